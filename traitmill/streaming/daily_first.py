@@ -1,0 +1,182 @@
+"""One visit per customer and UTC day: the first to arrive, or the earliest to have happened."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from traitmill.concurrency import run_together
+from traitmill.functions.instants import DAY, day_start, micros, shift, utc_date
+from traitmill.operators.reshape import first_per_key, stack
+from traitmill.sources.small_tables import collect_small, literal_frame
+from traitmill.streaming.feed import ARRIVAL_ORDER
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch
+from traitmill.workspace import Workspace
+
+MAX_DELAY = timedelta(hours=24)
+CUSTOMER_DAY = ["customer_id", "window_start"]
+
+_SLOTS = ("a", "b")
+
+
+def is_usable() -> Column:
+    """Whether a row of the feed has the customer and the time that every feature needs."""
+    return F.isnotnull("customer_id") & F.isnotnull("visit_timestamp")
+
+
+@dataclass(frozen=True)
+class Screened:
+    """A micro-batch after de-duplication: all its ``rows``, with ``cutoff_ts`` and ``is_late``, and the ``kept`` ones."""
+
+    rows: DataFrame
+    kept: DataFrame
+
+
+class FirstArrivalFilter:
+    """Lets through the first arrival of each customer and day, unless it is late.
+
+    A row is late if it is at least ``max_delay`` older than the newest time in any earlier batch of the feed. This is a
+    watermark, but one that is exact to the microsecond and independent of the trigger.
+
+    The state is the customer-days seen, without the days that only late rows could still reach, and a note of the
+    newest time. Each micro-batch writes it into the one of two slots that it did not read, so the state stays bounded
+    and a repeated micro-batch finds its predecessor's intact.
+    """
+
+    def __init__(self, job: StreamJob, max_delay: timedelta = MAX_DELAY):
+        self.seen = job.tables.table("seen_days")
+        self._notes = job.checkpoint / "first_arrivals"
+        self._max_delay = micros(max_delay)
+
+    def apply(self, batch: DataFrame, batch_id: int, eligible: Column | None = None) -> Screened:
+        """Screen one micro-batch and advance the state. Rows that are not ``eligible`` only move the cutoff."""
+        previous_slot, previous = self._previous_note(batch_id)
+        slot = next(slot for slot in _SLOTS if slot != previous_slot)
+        cutoffs, newest = self._cutoffs(batch, previous["newest"])
+
+        cutoff_rows = literal_frame(batch.sparkSession, cutoffs.items(), "batch_no int, cutoff bigint")
+        rows = batch.join(cutoff_rows.selectExpr("batch_no", "timestamp_micros(cutoff) AS cutoff_ts"), "batch_no")
+        rows = rows.withColumn("is_late", F.expr("coalesce(visit_timestamp <= cutoff_ts, false)"))
+        on_time = rows.where(is_usable() & ~F.col("is_late") & (F.lit(True) if eligible is None else eligible))
+        others = [name for name in batch.columns if name not in (*ARRIVAL_ORDER, "customer_id")]
+        candidates = on_time.select(
+            "customer_id", day_start("visit_timestamp").alias("window_start"), F.struct(*ARRIVAL_ORDER, *others).alias("visit")
+        )
+        if previous_slot:
+            still_open = self._state(previous_slot, previous[MICRO_BATCH]).select(CUSTOMER_DAY)
+            if cutoffs and None not in cutoffs.values():
+                still_open = still_open.where(F.unix_micros("window_start") > min(cutoffs.values()) - micros(DAY))
+            candidates = stack([candidates, still_open])
+
+        # A day seen before has a row without a visit, and so gets no visit now.
+        state = candidates.groupBy(CUSTOMER_DAY).agg(F.expr("if(count(visit) = count(*), min(visit), NULL) AS visit"))
+        self.seen.replace_partitions(state.withColumns({MICRO_BATCH: F.lit(batch_id).cast("long"), "slot": F.lit(slot)}), "slot")
+        self._notes.write_note(f"{slot}.json", {MICRO_BATCH: batch_id, "newest": newest})
+        return Screened(rows, self._state(slot, batch_id).where("visit IS NOT NULL").select(*CUSTOMER_DAY, "visit.*"))
+
+    def _previous_note(self, batch_id: int) -> tuple[str | None, dict[str, Any]]:
+        notes = [(slot, self._notes.read_note(f"{slot}.json")) for slot in _SLOTS]
+        earlier = [(slot, note) for slot, note in notes if note and note[MICRO_BATCH] < batch_id]
+        return max(earlier, key=lambda found: found[1][MICRO_BATCH], default=(None, {"newest": []}))
+
+    def _state(self, slot: str, batch_id: int) -> DataFrame:
+        return self.seen.read().where((F.col("slot") == slot) & (F.col(MICRO_BATCH) == batch_id))
+
+    def _cutoffs(self, batch: DataFrame, known: list[list[int]]) -> tuple[dict[int, int | None], list[list[int]]]:
+        """The cutoff of each feed batch in this micro-batch, and the (batch number, newest time) pairs to carry on.
+
+        Two pairs are carried on, because the last feed batch may continue in the next micro-batch.
+        """
+        times = batch.groupBy("batch_no").agg(F.unix_micros(F.max("visit_timestamp")))
+        cutoffs, marks = {}, list(known)
+        for batch_no, time in sorted(collect_small(times, "feed batches in one micro-batch")):
+            before = max((newest for number, newest in marks if number < batch_no), default=None)
+            cutoffs[batch_no] = None if before is None else before - self._max_delay
+            if time is not None:
+                reached = max([time, *(newest for _, newest in marks)])
+                marks = [mark for mark in marks if mark[0] < batch_no][-1:] + [[batch_no, reached]]
+        return cutoffs, marks
+
+
+class FirstArrivals(MicroBatchJob):
+    """Appends the first on-time arrival of each customer and day to the table ``kept``."""
+
+    def __init__(self, workspace: Workspace, name: str = "first_arrivals", max_delay: timedelta = MAX_DELAY):
+        super().__init__(workspace, name)
+        self.filter = FirstArrivalFilter(self, max_delay)
+        self.kept = self.tables.table("kept")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        append_batch(self.kept, self.filter.apply(batch, batch_id).kept, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.kept.read().drop(MICRO_BATCH)
+
+
+class LateRowAudit(MicroBatchJob):
+    """Counts, per batch of the feed, what de-duplication does with its rows, and saves the late ones."""
+
+    _COUNTS = ("input_rows", "unusable_rows", "late_rows", "kept_rows")
+
+    def __init__(self, workspace: Workspace, name: str = "late_rows", max_delay: timedelta = MAX_DELAY):
+        super().__init__(workspace, name)
+        self.filter = FirstArrivalFilter(self, max_delay)
+        self.late = self.tables.table("late")
+        self.counts = self.tables.table("counts")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        screened = self.filter.apply(batch, batch_id)
+        is_late = is_usable() & F.col("is_late")
+        arrived = screened.rows.select(
+            "batch_no",
+            "cutoff_ts",
+            F.lit(1).alias("input_rows"),
+            (~is_usable()).cast("int").alias("unusable_rows"),
+            is_late.cast("int").alias("late_rows"),
+        )
+        counts = self._per_batch(stack([arrived, screened.kept.selectExpr("batch_no", "1 AS kept_rows")]))
+        run_together(
+            batch.sparkSession,
+            partial(append_batch, self.late, screened.rows.where(is_late).drop("is_late"), batch_id),
+            partial(append_batch, self.counts, counts, batch_id),
+        )
+
+    def result(self) -> DataFrame:
+        return self._per_batch(self.counts.read()).selectExpr(
+            "* EXCEPT (kept_rows)", "input_rows - unusable_rows - late_rows - kept_rows AS repeat_rows", "kept_rows"
+        )
+
+    def _per_batch(self, rows: DataFrame) -> DataFrame:
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self._COUNTS]
+        return rows.groupBy("batch_no").agg(F.max("cutoff_ts").alias("cutoff_ts"), *totals)
+
+
+class EarliestVisits(MicroBatchJob):
+    """Keeps the table ``earliest`` at each customer's earliest visit of every day, however late it arrives.
+
+    The table is the only state. A micro-batch rewrites just the days it has rows for, and taking a minimum twice
+    changes nothing, so repeats are harmless.
+    """
+
+    def __init__(self, workspace: Workspace, name: str = "earliest_visits"):
+        super().__init__(workspace, name)
+        self.earliest = self.tables.table("earliest")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        visits = batch.where(is_usable()).select(
+            "customer_id", "arrival_id", "visit_timestamp", "url", utc_date("visit_timestamp").cast("string").alias("day")
+        )
+        if self.earliest.exists():
+            days = [row.day for row in collect_small(visits.select("day").distinct(), "days in one micro-batch")]
+            visits = visits.unionByName(self.earliest.read().where(F.col("day").isin(days)))
+        self.earliest.replace_partitions(first_per_key(visits, ["customer_id", "day"], ["visit_timestamp", "arrival_id"]), "day")
+
+    def result(self) -> DataFrame:
+        midnight = day_start("visit_timestamp")
+        bounds = [midnight.alias("window_start"), shift(midnight, DAY).alias("window_end")]
+        return self.earliest.read().select("customer_id", *bounds, "arrival_id", "visit_timestamp", "url")
