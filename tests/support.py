@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from traitmill.bank import SCHEMAS
 from traitmill.functions.instants import parse_instant
@@ -29,6 +33,31 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write all of the bank's tables into ``folder``; those that are not given are empty. Needs a running session."""
+    for name, columns in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_duckdb(folder: str, sql: str) -> pa.Table:
     """Run SQL over the bank's tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -42,9 +71,10 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """A small frame's rows as sorted tuples, with times in UTC."""
-    return in_order(record.values() for record in frame.toArrow().to_pylist())
+    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    return in_order(record.values() for record in table.to_pylist())
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -62,6 +92,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    zoneless = pa.timestamp("us")
+    fields = [(field.name, zoneless if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
     exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
