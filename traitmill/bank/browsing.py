@@ -14,10 +14,10 @@ from traitmill.features.definition import FeatureContext, FeatureDefinition
 from traitmill.functions.instants import DAY, floor_div, micros
 from traitmill.functions.text import mentions, quoted, sql_text
 from traitmill.functions.windows import TrailingWindow, WindowLike
-from traitmill.operators.asof import History, asof_join
-from traitmill.operators.reshape import explode_mentions
+from traitmill.operators.reshape import explode_mentions, stack
 from traitmill.operators.sessions import sessionize
 from traitmill.operators.spine import SNAPSHOT, Spine
+from traitmill.operators.timeline import AT, look_back
 from traitmill.operators.trailing import one_row_per_window, trailing_aggregates
 from traitmill.sources.small_tables import collect_small
 
@@ -98,15 +98,18 @@ def page_variety(customers: DataFrame, visits: DataFrame, snapshot: datetime, wi
 
 def recency(spine: Spine, visits: DataFrame, payments: DataFrame) -> DataFrame:
     """For each spine row, the last visit, mortgage-page visit and payment strictly before it, however long ago."""
-    any_page = visits.selectExpr("customer_id", "visit_timestamp AS last_visit_ts", "url AS last_url")
-    mortgage_page = visits.where(mentions("url", MORTGAGES)).withColumnRenamed("visit_timestamp", "last_mortgage_visit_ts")
-    found = asof_join(
-        spine.rows,
-        spine.id_column,
-        SNAPSHOT,
-        History(any_page, "last_visit_ts", ["last_visit_ts", "last_url"], strict=True),
-        History(mortgage_page, "last_mortgage_visit_ts", ["last_mortgage_visit_ts"], strict=True),
-        History(payments, "process_date", ["process_date"], strict=True),
+
+    def just_after(time: str) -> Column:
+        return (F.unix_micros(time) + 1).alias(AT)
+
+    visited = visits.select(
+        "customer_id",
+        just_after("visit_timestamp"),
+        F.expr("struct(visit_timestamp AS last_visit_ts, url AS last_url) AS visit"),
+        F.when(mentions("url", MORTGAGES), F.col("visit_timestamp")).alias("last_mortgage_visit_ts"),
     )
-    since_payment = floor_div(F.unix_micros(SNAPSHOT) - F.unix_micros("process_date"), micros(DAY))
-    return found.withColumn("days_since_payment", since_payment).drop("process_date")
+    paid = payments.select("customer_id", just_after("process_date"), "process_date")
+    probes = spine.rows.withColumn(AT, F.unix_micros(SNAPSHOT))
+    found = look_back(probes, stack([visited, paid]), "customer_id", F.max, distinct_probes=True)
+    since_payment = floor_div(F.col(AT) - F.unix_micros("process_date"), micros(DAY))
+    return found.select(*spine.keys, "visit.*", "last_mortgage_visit_ts", since_payment.alias("days_since_payment"))

@@ -39,14 +39,18 @@ SPEND_FEATURES = tuple(spend_feature(window) for window in SPEND_WINDOWS)
 PRODUCT_FEATURES = VISIT_FEATURES + SPEND_FEATURES
 
 
-def visit_counts(products: Sequence[str] = PRODUCTS, windows: Sequence[WindowLike] = VISIT_WINDOWS) -> FeatureDefinition:
+def visit_counts(
+    products: Sequence[str] = PRODUCTS, windows: Sequence[WindowLike] = VISIT_WINDOWS
+) -> FeatureDefinition:
     """Counts of a customer's visits to each product's pages. One url may count for several products."""
 
     def measures() -> list[Measure]:
-        return [Measure.count(visit_feature(product, WINDOW_PLACEHOLDER), mentions("url", product)) for product in products]
+        return [Measure.count(visit_feature(word, WINDOW_PLACEHOLDER), mentions("url", word)) for word in products]
 
     template = FeatureTemplate(
-        visit_feature("{product}", "{time_window}"), "Number of {product} web visits in last {time_window}", fillna_with=0
+        name=visit_feature("{product}", "{time_window}"),
+        description="Number of {product} web visits in last {time_window}",
+        fillna_with=0,
     )
     return FeatureDefinition(
         name="visit_counts",
@@ -58,7 +62,10 @@ def visit_counts(products: Sequence[str] = PRODUCTS, windows: Sequence[WindowLik
 
 
 def _card_sums(feature: str) -> WindowedSums:
-    return WindowedSums("card_transactions", "process_date", lambda: [Measure.money(feature, F.col("amount_czk"))], SPEND_WINDOWS)
+    def measures() -> list[Measure]:
+        return [Measure.money(feature, F.col("amount_czk"))]
+
+    return WindowedSums("card_transactions", "process_date", measures, SPEND_WINDOWS)
 
 
 VISIT_COUNTS = visit_counts()
@@ -70,10 +77,8 @@ EMAIL = FeatureDefinition(
     table="simple_features",
     category="personal",
     templates=[FeatureTemplate("customer_email", "User's email", tags=["email", "sensitive"])],
-    compute="""
-        WITH customers AS (SELECT DISTINCT customer_id, customer_email FROM {bank_customers})
-        SELECT * FROM {spine} JOIN customers USING (customer_id)
-    """,
+    # A customer's rows are copies of each other. Grouping by id alone leaves them partitioned for the spine join.
+    compute="SELECT customer_id, max(customer_email) AS customer_email FROM {bank_customers} GROUP BY customer_id",
     rules=[VALID_EMAIL],
 )
 
@@ -82,7 +87,11 @@ TRANSACTION_SUMS = FeatureDefinition(
     table="product_features",
     category="transactions",
     templates=[
-        FeatureTemplate(spend_feature("{time_window}"), "Total volume of transactions in last {time_window}", fillna_with=0)
+        FeatureTemplate(
+            name=spend_feature("{time_window}"),
+            description="Total volume of transactions in last {time_window}",
+            fillna_with=0,
+        )
     ],
     compute=_card_sums(spend_feature(WINDOW_PLACEHOLDER)),
     rules=[
@@ -101,7 +110,7 @@ DELIVERED_ACCOUNT_FEATURES = FeatureDefinition(
         FeatureTemplate("customer_id", "Owner of the account"),
         FeatureTemplate("{feature}", "{feature}, as delivered by the accounts team"),
     ],
-    compute="SELECT * FROM {spine} JOIN {account_features} USING (account_id)",
+    compute="SELECT * FROM {account_features}",
 )
 
 ACCOUNT_CARD_SUMS = FeatureDefinition(
@@ -110,7 +119,9 @@ ACCOUNT_CARD_SUMS = FeatureDefinition(
     category="transactions",
     templates=[
         FeatureTemplate(
-            "card_sum_amount_in_last_{time_window}", "Card payments charged to the account in last {time_window}", fillna_with=0
+            name="card_sum_amount_in_last_{time_window}",
+            description="Card payments charged to the account in last {time_window}",
+            fillna_with=0,
         )
     ],
     compute=_card_sums("card_sum_amount_in_last_{time_window}"),

@@ -27,7 +27,8 @@ def account_rollup(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.min(best_first).alias("main"),
     )
     everyone = customers.join(per_owner, "customer_id", "left").fillna(0)
-    return everyone.selectExpr("* EXCEPT (main)", "main.account_id AS main_account_id", "main.currency AS main_currency")
+    main = {"main_account_id": F.col("main.account_id"), "main_currency": F.col("main.currency")}
+    return everyone.withColumns(main).drop("main")
 
 
 def households(customers: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
@@ -45,6 +46,6 @@ def households(customers: DataFrame, accounts: DataFrame, payments: DataFrame) -
         links_by_shared_key(uses, "customer_id", ["account_id"])
     )
     roots = connected_components(links).withColumnRenamed("node", "customer_id")
-    members = ids.join(roots, "customer_id", "left").selectExpr("customer_id", "coalesce(root, customer_id) AS household_id")
+    members = ids.join(roots, "customer_id", "left").withColumn("household_id", F.coalesce("root", "customer_id"))
     sized = with_group_aggregate(members, ["household_id"], F.sum, F.lit(1), "household_size", spread_by="customer_id")
     return sized.select("customer_id", "household_id", "household_size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.instants import DAY, micros
@@ -14,32 +14,59 @@ from traitmill.functions.windows import TrailingWindow, WindowLike
 from traitmill.operators.ranking import exact_median
 from traitmill.operators.skew import find_hot_keys
 
+_CUSTOMER_WINDOW = ["customer_id", "window_days"]
 
-def spend_statistics(customers: DataFrame, payments: DataFrame, snapshot: datetime, window_days: Sequence[int]) -> DataFrame:
+
+def spend_statistics(
+    customers: DataFrame, payments: DataFrame, snapshot: datetime, window_days: Sequence[int]
+) -> DataFrame:
     """Per customer and window: count, mean, maximum, exact median and spread of payments, and how they were made."""
-    keys, each_window = ["customer_id", "window_days"], F.explode(F.lit(list(window_days)))
-    recent = payments.where(TrailingWindow.of(max(window_days)).holds("process_date", snapshot) & F.isnotnull("customer_id"))
+    each_window, widest = F.explode(F.lit(list(window_days))), TrailingWindow.of(max(window_days))
+    recent = payments.where(widest.holds("process_date", snapshot) & F.isnotnull("customer_id"))
     age = micros(snapshot) - F.unix_micros("process_date")
     windowed = recent.withColumn("window_days", each_window).where(age < F.col("window_days") * micros(DAY))
 
-    # Spark's median holds a group's amounts in one task. Customers with too many are ranked across tasks instead.
-    amount, is_hot = F.col("amount_czk"), find_hot_keys("customer_id", recent)
-    statistics = windowed.groupBy(keys).agg(
+    is_hot = find_hot_keys("customer_id", recent)
+    if is_hot is None:
+        statistics = _statistics_of_few(windowed)
+    else:
+        ordinary = _statistics_of_few(windowed.where(~is_hot))
+        statistics = ordinary.unionByName(_statistics_of_many(windowed.where(is_hot)))
+    everyone = customers.withColumn("window_days", each_window).join(statistics, _CUSTOMER_WINDOW, "left")
+    amounts = ["avg_amount", "max_amount", "median_amount", "stddev_amount"]
+    filled = everyone.fillna(0, ["payments", "categories", "points"])
+    return filled.select(*_CUSTOMER_WINDOW, "payments", *amounts, "categories", "points", "online_share")
+
+
+def _statistics_of_few(payments: DataFrame) -> DataFrame:
+    """For ordinary customers: one aggregation, which gathers each one's amounts and categories."""
+    gathered = payments.groupBy(_CUSTOMER_WINDOW).agg(
+        *_mergeable_statistics(),
+        F.size(F.collect_set("merchant_category")).cast("long").alias("categories"),
+        F.sort_array(F.collect_list("amount_czk")).alias("amounts"),
+    )
+    middle = "(get(amounts, int((size(amounts) - 1) div 2)) + get(amounts, int(size(amounts) div 2))) / 2"
+    return gathered.withColumn("median_amount", F.expr(middle)).drop("amounts")
+
+
+def _statistics_of_many(payments: DataFrame) -> DataFrame:
+    """For customers with too many payments for one task: their amounts are ranked across tasks."""
+    categories = F.count_distinct("merchant_category").alias("categories")
+    medians = exact_median(payments, "amount_czk", _CUSTOMER_WINDOW, "median_amount")
+    others = payments.groupBy(_CUSTOMER_WINDOW).agg(*_mergeable_statistics(), categories)
+    return others.join(medians, _CUSTOMER_WINDOW, "left")
+
+
+def _mergeable_statistics() -> list[Column]:
+    amount = F.col("amount_czk")
+    return [
         F.count("*").alias("payments"),
         F.try_divide(sum_money(amount), F.count(amount)).alias("avg_amount"),
         F.max(amount).alias("max_amount"),
-        F.median(amount if is_hot is None else F.when(~is_hot, amount)).alias("median_amount"),
         F.stddev_samp(amount).alias("stddev_amount"),
-        F.count_distinct("merchant_category").alias("categories"),
         F.sum("reward_points").alias("points"),
         F.avg(F.col("is_online").cast("int")).alias("online_share"),
-    )
-    if is_hot is not None:
-        ranked = exact_median(windowed.where(is_hot), "amount_czk", keys, "ranked_median")
-        statistics = statistics.join(ranked, keys, "left")
-        statistics = statistics.withColumn("median_amount", F.coalesce("median_amount", "ranked_median")).drop("ranked_median")
-    everyone = customers.withColumn("window_days", each_window).join(statistics, keys, "left")
-    return everyone.fillna(0, ["payments", "categories", "points"])
+    ]
 
 
 def top_category(customers: DataFrame, payments: DataFrame, snapshot: datetime, window: WindowLike) -> DataFrame:

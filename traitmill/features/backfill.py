@@ -19,6 +19,8 @@ from traitmill.workspace import Workspace
 
 PROGRESS_TABLE = "backfill_progress"
 
+_PROGRESS_SCHEMA = "entity string, definition string, snapshot_ts timestamp"
+
 logger = logging.getLogger(__name__)
 
 
@@ -51,20 +53,23 @@ def backfill(
         spine = workspace.spine_at(*times, entity=entity)
         merge_features(store, compute_features(spine, workspace.read, chosen, checked=False))
         done = [(store.entity, name, time) for name in names for time in times]
-        progress.append(literal_frame(workspace.spark, done, "entity string, definition string, snapshot_ts timestamp").coalesce(1))
+        progress.append(literal_frame(workspace.spark, done, _PROGRESS_SCHEMA).coalesce(1))
 
     if passes[:max_passes] == passes:
-        periods = {definition.table: store.table(definition.table).period for definition in chosen}
-        store.refresh_latest({name: [period.of_instant(time) for time in snapshots] for name, period in periods.items()})
+        tables = {definition.table for definition in chosen}
+        store.refresh_latest({name: list(map(store.table(name).period.of_instant, snapshots)) for name in tables})
     return [time for times in passes[:max_passes] for time in times]
 
 
-def _complete_snapshots(progress: Table, entity: str, definitions: Sequence[str], snapshots: Sequence[datetime]) -> set[int]:
+def _complete_snapshots(
+    progress: Table, entity: str, definitions: Sequence[str], snapshots: Sequence[datetime]
+) -> set[int]:
     """Those of the snapshots, in microseconds, that are recorded for all of the definitions."""
     if not progress.exists():
         return set()
     recorded = progress.read().where(
         (F.col("entity") == entity) & F.col("definition").isin(definitions) & F.col("snapshot_ts").isin(snapshots)
     )
-    counted = recorded.groupBy(F.unix_micros("snapshot_ts").alias("at")).agg(F.count_distinct("definition").alias("done"))
-    return {row.at for row in counted.where(F.col("done") == len(set(definitions))).collect()}
+    counted = recorded.groupBy("snapshot_ts").agg(F.count_distinct("definition").alias("done"))
+    complete = counted.where(F.col("done") == len(set(definitions))).select(F.unix_micros("snapshot_ts"))
+    return {time for (time,) in complete.collect()}

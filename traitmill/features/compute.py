@@ -52,8 +52,8 @@ class ComputedFeatures:
             return (F.round(value, 2) if types[feature.feature_name] == "double" else value) != fill
 
         types = dict(self.rows.dtypes)
-        counted = self.rows.select([F.count_if(has_value(feature)).alias(feature.feature_name) for feature in self.features])
-        return counted.unpivot([], None, "feature_name", "rows_with_value")
+        counts = [F.count_if(has_value(feature)).alias(feature.feature_name) for feature in self.features]
+        return self.rows.select(counts).unpivot([], None, "feature_name", "rows_with_value")
 
     def checks(self) -> DataFrame:
         """The outcome of every definition's quality rules."""
@@ -80,7 +80,7 @@ def compute_features(
         features += [definition.describe(column) for column in frame.columns if column not in spine.keys]
         if definition.rules:
             frame = frame.withColumn(_marker(position), F.lit(True))
-        rows = rows.join(frame, spine.keys, "left")
+        rows = rows.join(frame, [key for key in spine.keys if key in frame.columns], "left")
     if repeated := [name for name, count in Counter(f.feature_name for f in features).items() if count > 1]:
         raise ValueError(f"features defined more than once: {', '.join(repeated)}")
     return ComputedFeatures(spine, definitions, features, rows)

@@ -67,7 +67,8 @@ class FeatureContext:
     def sql(self, query: str) -> DataFrame:
         """Run SQL with ``{spine}``, any ``{source_table}`` and the trailing-window functions in scope."""
         spark = self.spine.rows.sparkSession
-        register_window_functions(spark)
+        if "time_window" in query.lower():
+            register_window_functions(spark)
         return run_sql(spark, query, with_tables(self.read, spine=self.spine.rows))
 
 
@@ -76,7 +77,8 @@ class FeatureDefinition:
     """Features that are computed together and stored in ``table``, which other definitions may share.
 
     ``compute`` is SQL text or a function of a ``FeatureContext``. It gives the entity id, ``snapshot_ts`` and the
-    feature columns, at most once per id and snapshot. Rows that are not in the spine are ignored.
+    feature columns, at most once per id and snapshot. Features that are the same at every time leave ``snapshot_ts``
+    out. Rows that are not in the spine are ignored.
     """
 
     name: str
@@ -93,14 +95,14 @@ class FeatureDefinition:
     def evaluate(self, context: FeatureContext) -> DataFrame:
         """The rows as ``compute`` gives them."""
         rows = context.sql(self.compute) if isinstance(self.compute, str) else self.compute(context)
-        needed = [*context.spine.keys, *(rule.feature for rule in self.rules)]
+        needed = [context.spine.id_column, *(rule.feature for rule in self.rules)]
         if missing := [name for name in needed if name not in rows.columns]:
             raise ValueError(f"feature definition {self.name!r} does not give {', '.join(missing)}")
         return rows
 
     def frame(self, spine: Spine, read: Sources) -> DataFrame:
         """This definition alone, for the spine's rows that it has data for, before any filling."""
-        return self.evaluate(FeatureContext(spine, read)).join(spine.rows, spine.keys, "left_semi")
+        return spine.restrict(self.evaluate(FeatureContext(spine, read)))
 
     def describe(self, column: str) -> Feature:
         """The metadata of one computed column, from the first template that fits it."""

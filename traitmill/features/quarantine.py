@@ -21,8 +21,9 @@ class Quarantined:
 
 
 def quarantine(workspace: Workspace, name: str, frame: DataFrame, rule: Rule) -> Quarantined:
-    """Report a validity rule, and replace the table ``quarantined_<name>`` with the missing and invalid values' rows."""
+    """Report a validity rule, and replace the table ``quarantined_<name>`` with the rows that lack a valid value."""
     table = workspace.operations.table(f"quarantined_{name}")
-    _, outcome = run_together(workspace.spark, partial(table.replace, failing_rows(frame, rule)), check(frame, [rule]).first)
+    set_aside = partial(table.replace, failing_rows(frame, rule))
+    _, outcome = run_together(workspace.spark, set_aside, check(frame, [rule]).first)
     log_outcome(outcome)
     return Quarantined(table.read(), outcome)

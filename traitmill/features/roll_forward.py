@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from traitmill.features.compute import compute_features
@@ -12,8 +14,8 @@ from traitmill.features.run import merge_features
 from traitmill.features.windowed import WindowedSums
 from traitmill.functions.instants import DAY, Instant, day_start, micros, parse_instant, shift
 from traitmill.functions.windows import TrailingWindow
-from traitmill.operators.trailing import Measure
 from traitmill.sources.inputs import with_tables
+from traitmill.sources.warehouse import Table
 from traitmill.workspace import Workspace
 
 _LOAD = "loaded_until"
@@ -40,32 +42,39 @@ def roll_forward(
     """
     chosen = workspace.project.entity(entity)
     (definition,) = chosen.choose_definitions([definition])
-    sums, snapshot, loaded_until = definition.compute, parse_instant(snapshot), parse_instant(loaded_until)
-    if not isinstance(sums, WindowedSums):
-        raise ValueError(f"feature definition {definition.name!r} is not made of windowed sums")
+    sums, snapshot, loaded_until = WindowedSums.of(definition), parse_instant(snapshot), parse_instant(loaded_until)
     lengths = [TrailingWindow.of(window).length for window in sums.windows]
     if any(micros(value) % micros(DAY) for value in (snapshot, *lengths)):
         raise ValueError("rolling forward needs snapshots at midnight UTC and windows of whole days")
 
     ledger = workspace.operations.table(f"{chosen.name}_{definition.name}_ledger")
-    load, loads = loaded_until.strftime(_LOAD_FORMAT), sorted(partition[_LOAD] for partition in ledger.partitions())
-    if loads and load < loads[-1] and load not in loads:
-        raise ValueError(f"rows loaded up to {parse_instant(loads[-1])} were already taken in; run nights in order")
-
-    is_new = F.col(load_time) <= loaded_until
-    if earlier := [other for other in loads if other < load]:
-        is_new &= F.col(load_time) > parse_instant(earlier[-1])
-    time, measures = F.col(sums.time), {f"subtotal_{n}": measure for n, measure in enumerate(sums.measures())}
-    arrived = workspace.read(sums.source).where(is_new & (time > snapshot - max(lengths)))
-
-    # Windows exclude their edges, so events exactly at midnight stay apart from the rest of their day.
-    midnight = day_start(time)
-    slot = F.when(time == midnight, midnight).otherwise(shift(midnight, DAY / 2)).alias(sums.time)
-    subtotals = arrived.groupBy(chosen.id_column, slot).agg(*[F.sum(m.value).alias(name) for name, m in measures.items()])
+    load = loaded_until.strftime(_LOAD_FORMAT)
+    arrived = workspace.read(sums.source).where(_is_new(ledger, F.col(load_time), loaded_until))
+    in_reach = arrived.where(F.col(sums.time) > snapshot - max(lengths))
+    measures = {f"subtotal_{position}": measure for position, measure in enumerate(sums.measures())}
+    subtotals = in_reach.groupBy(chosen.id_column, _part_of_day(sums.time)).agg(
+        *[F.sum(measure.value).alias(name) for name, measure in measures.items()]
+    )
     ledger.replace_partitions(subtotals.withColumn(_LOAD, F.lit(load)), _LOAD)
 
-    carried = [Measure(measure.name, F.col(name), measure.divisor) for name, measure in measures.items()]
+    carried = [replace(measure, value=F.col(name)) for name, measure in measures.items()]
     from_ledger = replace(definition, compute=replace(sums, measures=lambda: carried))
     known = with_tables(workspace.read, **{sums.source: ledger.read().where(F.col(_LOAD) <= load)})
     computed = compute_features(workspace.spine_at(snapshot, entity=entity), known, [from_ledger], checked=False)
     return merge_features(workspace.store(entity), computed)
+
+
+def _is_new(ledger: Table, loaded_at: Column, loaded_until: datetime) -> Column:
+    """Whether a row was loaded after the run before this one, and in time for this one."""
+    limits = sorted(parse_instant(partition[_LOAD]) for partition in ledger.partitions())
+    if limits and loaded_until < limits[-1] and loaded_until not in limits:
+        raise ValueError(f"rows loaded up to {limits[-1]} were already taken in; run nights in order")
+    in_time = loaded_at <= loaded_until
+    earlier = [limit for limit in limits if limit < loaded_until]
+    return in_time & (loaded_at > earlier[-1]) if earlier else in_time
+
+
+def _part_of_day(time: str) -> Column:
+    """Noon stands for a whole day but its midnight, which stays apart because windows exclude their edges."""
+    midnight = day_start(time)
+    return F.when(F.col(time) == midnight, midnight).otherwise(shift(midnight, DAY / 2)).alias(time)

@@ -18,6 +18,8 @@ from traitmill.functions.instants import Instant
 from traitmill.functions.text import fingerprint
 from traitmill.operators.quality import RESULT_SCHEMA, log_outcome
 from traitmill.operators.spine import NO_TARGET
+from traitmill.project import Entity
+from traitmill.sources.inputs import Sources
 from traitmill.sources.scratch import Scratch
 from traitmill.sources.small_tables import literal_frame
 from traitmill.workspace import Workspace
@@ -53,43 +55,53 @@ def run_features(
     Every rule's outcome is logged and kept in the table ``quality_results``. A rule that does not pass stops the run
     only with ``require_quality``; the store is then left untouched.
     """
-    chosen = workspace.project.entity(entity).choose_definitions(definitions)
-    spine = workspace.spine(target, timestamp, timeshift, entity)
-    store = workspace.store(entity)
+    subject, store = workspace.project.entity(entity), workspace.store(entity)
+    chosen = subject.choose_definitions(definitions)
+    spine = subject.spine(workspace.read, target, timestamp, timeshift)
     with Scratch(workspace.spark) as scratch:
         if not spine.shared_snapshots:
             spine = replace(spine, rows=scratch.materialize(spine.rows))
         planned = compute_features(spine, workspace.read, chosen)
         # The events are read once; the rules and all tables then see the very same values.
         computed = replace(planned, rows=scratch.materialize(planned.rows))
-        checks = computed.checks().collect()
-        report = RunReport(checks, published=not require_quality or all(check.passed for check in checks))
 
         def publish() -> None:
-            if report.published:
-                store.refresh_latest(merge_features(store, computed))
+            store.refresh_latest(merge_features(store, computed))
 
-        run_together(workspace.spark, publish, partial(_record_checks, workspace, store.entity, target, computed, report))
-    return report
+        def check() -> RunReport:
+            outcomes = computed.checks().collect()
+            report = RunReport(outcomes, published=not require_quality or all(row.passed for row in outcomes))
+            _record_checks(workspace, store.entity, target, computed, report)
+            return report
+
+        if not require_quality:
+            return run_together(workspace.spark, check, publish)[0]
+        report = check()
+        if report.published:
+            publish()
+        return report
 
 
 def dry_run(
-    workspace: Workspace,
+    entity: Entity,
+    read: Sources,
     *,
     timestamp: Instant | None = None,
     target: str = NO_TARGET,
     timeshift: int | str = 0,
     definitions: Iterable[str | FeatureDefinition] | None = None,
-    entity: str | None = None,
 ) -> DataFrame:
-    """Compute every chosen feature in full and return the outcome of the quality rules. Nothing is written."""
-    chosen = workspace.project.entity(entity).choose_definitions(definitions)
-    planned = compute_features(workspace.spine(target, timestamp, timeshift, entity), workspace.read, chosen)
+    """Compute every chosen feature in full and return the outcome of the quality rules.
+
+    It takes the inputs but no warehouse, so it cannot write anything.
+    """
+    spine = entity.spine(read, target, timestamp, timeshift)
+    planned = compute_features(spine, read, entity.choose_definitions(definitions))
     # Caching computes all columns, so a definition that no rule looks at still shows its errors.
     rows = planned.rows.persist()
     try:
         logger.info("computed %d features for %d rows", len(planned.features), rows.count())
-        return literal_frame(workspace.spark, planned.checks().collect(), RESULT_SCHEMA)
+        return literal_frame(rows.sparkSession, planned.checks().collect(), RESULT_SCHEMA)
     finally:
         rows.unpersist()
 
@@ -102,7 +114,9 @@ def merge_features(store: FeatureStore, computed: ComputedFeatures) -> dict[str,
     return dict(zip(computed.tables, touched, strict=True))
 
 
-def _record_checks(workspace: Workspace, entity: str, target: str, computed: ComputedFeatures, report: RunReport) -> None:
+def _record_checks(
+    workspace: Workspace, entity: str, target: str, computed: ComputedFeatures, report: RunReport
+) -> None:
     """Log each outcome, and store them under a name of the run, so that a repeated run replaces its own rows."""
     for check in report.checks:
         log_outcome(check)

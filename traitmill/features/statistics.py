@@ -26,11 +26,14 @@ def profile(features: DataFrame, names: Sequence[str]) -> DataFrame:
         f"stddev_samp({column}) AS stddev_value)"
         for name, column in zip(names, map(quoted, names), strict=True)
     ]
-    medians = exact_median(feature_values(features, names).where("value != 0"), "value", ["feature_name"], "nonzero_median")
+    nonzero = feature_values(features, names).where("value != 0")
+    medians = exact_median(nonzero, "value", ["feature_name"], "nonzero_median")
     return _as_rows(features, summaries).join(medians, "feature_name", "left")
 
 
-def nonzero_percentiles(features: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 2_000) -> DataFrame:
+def nonzero_percentiles(
+    features: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 2_000
+) -> DataFrame:
     """Per feature and percent, a non-zero value whose rank is off by at most ``1 / accuracy`` of those values.
 
     All features are sketched in one pass, and only the sketches are shuffled.
@@ -41,8 +44,9 @@ def nonzero_percentiles(features: DataFrame, names: Sequence[str], percents: Seq
         f"percentile_approx(nullif(double({quoted(name)}), 0), array({fractions}), {accuracy}) AS cuts)"
         for name in names
     ]
-    each_percent = _as_rows(features, sketches).select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
-    return each_percent.selectExpr("feature_name", "pct", "cuts[position] AS cut_value")
+    each_percent = F.posexplode(F.lit(list(percents))).alias("position", "pct")
+    cuts = _as_rows(features, sketches).select("*", each_percent)
+    return cuts.selectExpr("feature_name", "pct", "cuts[position] AS cut_value")
 
 
 def drift(features: DataFrame, bin_ends: Mapping[str, Sequence[float]], old: datetime, new: datetime) -> DataFrame:
@@ -56,7 +60,7 @@ def drift(features: DataFrame, bin_ends: Mapping[str, Sequence[float]], old: dat
         for name, ends in bin_ends.items()
     )
     values = features.selectExpr(SNAPSHOT, f"stack({len(bin_ends)}, {binned}) AS (feature_name, value, bin)")
-    sides = {side: F.when(F.col(SNAPSHOT) == snapshot, F.col("value")) for side, snapshot in (("old", old), ("new", new))}
+    sides = {side: F.when(F.col(SNAPSHOT) == time, F.col("value")) for side, time in (("old", old), ("new", new))}
     filled_bins = values.groupBy("feature_name", "bin").agg(
         *[F.count(value).alias(f"{side}_count") for side, value in sides.items()],
         *[F.sum(value).alias(f"{side}_sum") for side, value in sides.items()],
@@ -64,32 +68,18 @@ def drift(features: DataFrame, bin_ends: Mapping[str, Sequence[float]], old: dat
     every_bin = [(name, number) for name, ends in bin_ends.items() for number in range(len(ends) + 1)]
     bins = literal_frame(features.sparkSession, every_bin, "feature_name string, bin int")
     bins = bins.join(filled_bins, ["feature_name", "bin"], "left").fillna(0)
-    shares = [f"({side}_count + 1) / sum({side}_count + 1) OVER (PARTITION BY feature_name) AS {side}" for side in sides]
-    return bins.selectExpr("*", *shares).groupBy("feature_name").agg(
+    per_feature = "OVER (PARTITION BY feature_name)"
+    shares = [f"({side}_count + 1) / sum({side}_count + 1) {per_feature} AS {side}" for side in sides]
+    with_shares = bins.selectExpr("*", *shares)
+    return with_shares.groupBy("feature_name").agg(
         *[F.expr(f"try_divide(sum({side}_sum), sum({side}_count)) AS {side}_avg") for side in sides],
         F.expr("sum((new - old) * ln(new / old)) AS stability_index"),
     )
 
 
 def rank_correlations(features: DataFrame, id_column: str, names: Sequence[str]) -> DataFrame:
-    """Spearman's coefficient for every pair of filled features; null where a feature is constant.
-
-    Tied values share their mean rank. Correlation ignores a shift, so ranks are measured from that of the value 0.
-    Zeros, by far the commonest value, then need no lookup and cannot skew the join.
-    """
+    """Spearman's coefficient for every pair of filled features; null where a feature is constant."""
     names = sorted(names)
-    numbered = ", ".join(f"{position}, double({quoted(name)})" for position, name in enumerate(names))
-    values = materialize(features.select(id_column, *map(quoted, names))).selectExpr(
-        id_column, f"stack({len(names)}, {numbered}) AS (feature, value)"
-    )
-    ranks = value_ranks(values, "value", ["feature"]).selectExpr("feature", "value", "rows_before + tied_rows / 2 AS rank")
-    origins = values.groupBy("feature").agg(F.expr("count_if(value < 0) + count_if(value = 0) / 2 AS origin"))
-    ranks = ranks.join(origins, "feature").selectExpr("feature", "value", "rank - origin AS rank")
-
-    ranked = values.where("value != 0").join(ranks, ["feature", "value"]).select(id_column, "feature", "rank")
-    everyone = values.where("feature = 0").selectExpr(id_column, "feature", "0D AS rank")
-    columns = [F.expr(f"sum(if(feature = {n}, rank, 0D)) AS rank_{n}") for n in range(len(names))]
-    wide = ranked.unionByName(everyone).groupBy(id_column).agg(*columns)
 
     def spread(a: int, b: int) -> str:
         return f"(sum(rank_{a} * rank_{b}) - try_divide(sum(rank_{a}) * sum(rank_{b}), count(*)))"
@@ -100,7 +90,26 @@ def rank_correlations(features: DataFrame, id_column: str, names: Sequence[str])
         f"try_divide({spread(a, b)}, sqrt({spread(a, a)} * {spread(b, b)})), NULL) AS rank_correlation)"
         for a, b in combinations(range(len(names)), 2)
     ]
-    return _as_rows(wide, pairs)
+    return _as_rows(_ranks_from_zero(features, id_column, names), pairs)
+
+
+def _ranks_from_zero(features: DataFrame, id_column: str, names: Sequence[str]) -> DataFrame:
+    """Each entity's ``rank_<n>`` in the n-th feature, where tied values share their mean rank.
+
+    Correlation ignores a shift, so ranks are measured from that of the value 0. Zeros, by far the commonest value,
+    then need no lookup and cannot skew the join.
+    """
+    features = materialize(features.select(id_column, *map(quoted, names)))
+    numbered = ", ".join(f"{position}, double({quoted(name)})" for position, name in enumerate(names))
+    values = features.selectExpr(id_column, f"stack({len(names)}, {numbered}) AS (feature, value)")
+    origins = values.groupBy("feature").agg(F.expr("count_if(value < 0) + count_if(value = 0) / 2 AS origin"))
+    places = value_ranks(values, "value", ["feature"]).join(origins, "feature")
+    ranks = places.selectExpr("feature", "value", "rows_before + tied_rows / 2 - origin AS rank")
+
+    ranked = values.where("value != 0").join(ranks, ["feature", "value"]).select(id_column, "feature", "rank")
+    everyone = features.selectExpr(id_column, "0 AS feature", "0D AS rank")
+    columns = [F.expr(f"sum(if(feature = {n}, rank, 0D)) AS rank_{n}") for n in range(len(names))]
+    return ranked.unionByName(everyone).groupBy(id_column).agg(*columns)
 
 
 def _as_rows(rows: DataFrame, aggregated_structs: Sequence[str]) -> DataFrame:

@@ -84,23 +84,23 @@ class FeatureStore:
         """
         previous = self.latest() if changed is not None and self.latest_table.exists() else None
         names = self.table_names()
-        candidates = []
-        for name in names:
-            table, time = self.table(name), _time_column(name)
-            incremental = previous is not None and time in previous.columns
-            fresh = table.read(changed.get(name, ()) if incremental else None).withColumnRenamed(SNAPSHOT, time)
-            rows = fresh.withColumn("_fresh", F.lit(True))
-            if incremental:
-                known = [quoted(column) for column in fresh.columns if column in previous.columns]
-                rows = stack([rows, previous.where(f"{time} IS NOT NULL").selectExpr(*known, "false AS _fresh")])
-            payload = ", ".join(quoted(column) for column in fresh.columns if column != self.id_column)
-            candidates.append(
-                rows.selectExpr(self.id_column, f"struct({payload}) AS _{name}", f"struct({time}, _fresh) AS _{name}_rank")
-            )
-
-        newest = stack(candidates).groupBy(self.id_column).agg(*[F.expr(f"max_by(_{n}, _{n}_rank) AS _{n}") for n in names])
-        overall = f"array_max(array({', '.join(f'_{name}.{_time_column(name)}' for name in names)})) AS {SNAPSHOT}"
-        self.publish_latest(newest.selectExpr(self.id_column, overall, *[f"_{name}.*" for name in names]))
+        candidates = stack(self._candidates(name, previous, (changed or {}).get(name, ())) for name in names)
+        winners = [F.max_by(f"{name}_row", f"{name}_rank").alias(f"{name}_row") for name in names]
+        newest = candidates.groupBy(self.id_column).agg(*winners)
+        overall = F.array_max(F.array(*[f"{name}_row.{_time_column(name)}" for name in names])).alias(SNAPSHOT)
+        self.publish_latest(newest.select(self.id_column, overall, *[f"{name}_row.*" for name in names]))
+
+    def _candidates(self, name: str, previous: DataFrame | None, changed: Sequence[str]) -> DataFrame:
+        """The rows of one table that may be an entity's newest, each packed into a struct beside its rank."""
+        time = _time_column(name)
+        incremental = previous is not None and time in previous.columns
+        stored = self.table(name).read(changed if incremental else None).withColumnRenamed(SNAPSHOT, time)
+        rows = stored.withColumn("_fresh", F.lit(True))
+        if incremental:
+            known = [quoted(column) for column in stored.columns if column in previous.columns]
+            rows = stack([rows, previous.where(F.isnotnull(time)).select(*known, F.lit(False).alias("_fresh"))])
+        row = F.struct(*[quoted(column) for column in stored.columns if column != self.id_column])
+        return rows.select(self.id_column, row.alias(f"{name}_row"), F.struct(time, "_fresh").alias(f"{name}_rank"))
 
     def _swap(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows as one partition, so that the old ones stay readable until the new ones are complete."""

@@ -21,6 +21,12 @@ class Lookup:
     table: str
     features: Sequence[str] = ()
 
+    @classmethod
+    def parse(cls, text: str) -> Lookup:
+        """Read ``"table"`` or ``"table:feature,feature"``."""
+        table, _, features = text.partition(":")
+        return cls(table, features.split(",") if features else ())
+
 
 def load_training_set(
     workspace: Workspace,
@@ -35,15 +41,13 @@ def load_training_set(
 
     Each table supplies the entity's newest row at or before the event. Without one the features are null.
     """
-    spine, store = workspace.spine(target, timestamp, timeshift, entity), workspace.store(entity)
-    histories = []
+    spine = workspace.project.entity(entity).spine(workspace.read, target, timestamp, timeshift)
+    store, histories = workspace.store(entity), []
     for lookup in lookups:
         stored = store.table(lookup.table).read()
         available = [name for name in stored.columns if name not in spine.keys]
         if unknown := [name for name in lookup.features if name not in available]:
             raise ValueError(f"feature table {lookup.table!r} has no feature {', '.join(unknown)}")
-        # A target concerns few of the entities, and the history of the others need not be sorted.
-        concerned = stored.join(spine.rows, spine.id_column, "left_semi")
-        histories.append(History(concerned, SNAPSHOT, lookup.features or available))
+        histories.append(History(stored, SNAPSHOT, lookup.features or available))
     labels = spine.rows.withColumnRenamed(SNAPSHOT, "target_ts")
     return asof_join(labels, spine.id_column, "target_ts", *histories).withColumn("target_name", F.lit(target))

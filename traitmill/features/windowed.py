@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from traitmill.features.definition import FeatureContext
+from traitmill.features.definition import FeatureContext, FeatureDefinition
 from traitmill.functions.windows import WindowLike
 from traitmill.operators.trailing import Measure, trailing_sums
 
@@ -25,6 +25,13 @@ class WindowedSums:
     measures: Callable[[], Sequence[Measure]]
     windows: Sequence[WindowLike]
 
+    @classmethod
+    def of(cls, definition: FeatureDefinition) -> WindowedSums:
+        """The sums behind a definition, for jobs that rely on adding up partial results."""
+        if not isinstance(definition.compute, cls):
+            raise ValueError(f"feature definition {definition.name!r} is not made of windowed sums")
+        return definition.compute
+
     def __call__(self, context: FeatureContext) -> DataFrame:
-        events = context.read(self.source)
-        return trailing_sums(context.spine, events, self.time, self.measures(), self.windows, keep_gaps=context.keep_gaps)
+        events, measures = context.read(self.source), self.measures()
+        return trailing_sums(context.spine, events, self.time, measures, self.windows, keep_gaps=context.keep_gaps)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.models.logistic import log_scaled
-from traitmill.sources.scratch import materialize
+from traitmill.sources.scratch import Scratch, materialize
 
 
-def cluster_entities(features: DataFrame, id_column: str, names: Sequence[str], clusters: int, seed: int = 1) -> DataFrame:
+def cluster_entities(
+    features: DataFrame, id_column: str, names: Sequence[str], clusters: int, seed: int = 1
+) -> DataFrame:
     """Each entity's ``cluster_no`` and its ``centre_distance`` from the mean of that cluster.
 
     The features are log-scaled and standardised, so counts and amounts weigh alike. Many entities have equal features,
@@ -24,15 +26,14 @@ def cluster_entities(features: DataFrame, id_column: str, names: Sequence[str],
     points = _standardised(materialize(features.selectExpr(id_column, *logged)), axes)
     vector = array_to_vector(F.array(*axes))
 
-    distinct = points.groupBy(axes).count().withColumn("features", vector).persist()
-    try:
+    with Scratch(features.sparkSession) as scratch:
+        distinct = scratch.materialize(points.groupBy(axes).count())
         if distinct.count() > 1:
-            model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=5e-3)
-            assigned = model.fit(distinct).transform(points.withColumn("features", vector))
+            means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=5e-3)
+            model = means.fit(distinct.withColumn("features", vector))
+            assigned = model.transform(points.withColumn("features", vector))
         else:
             assigned = points.withColumn("cluster_no", F.lit(0))
-    finally:
-        distinct.unpersist()
 
     # One row per cluster, so the broadcast is bounded by ``clusters``.
     centres = F.broadcast(assigned.groupBy("cluster_no").agg(*[F.avg(axis).alias(f"{axis}_mean") for axis in axes]))
@@ -43,5 +44,8 @@ def cluster_entities(features: DataFrame, id_column: str, names: Sequence[str],
 def _standardised(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Scale each axis to mean 0 and variance 1; a constant one becomes 0."""
     moments = points.select([F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    scaled = [(F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments, strict=True)]
-    return points.withColumns(dict(zip(axes, scaled, strict=True)))
+    scaled = {
+        axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, moments, strict=True)
+    }
+    return points.withColumns(scaled)

@@ -40,19 +40,20 @@ class LogisticScore(Transformer, HasInputCols, HasOutputCol, DefaultParamsReadab
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         weighted = zip(self.getOrDefault(self.weights), self.getInputCols(), strict=True)
-        terms = [f"{self.getOrDefault(self.intercept)}D", *(f"{weight}D * {log_scaled(name)}" for weight, name in weighted)]
-        return dataset.withColumn(self.getOutputCol(), F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))"))
+        terms = [f"{weight}D * {log_scaled(name)}" for weight, name in weighted]
+        log_odds = " + ".join([f"{self.getOrDefault(self.intercept)}D", *terms])
+        return dataset.withColumn(self.getOutputCol(), F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LogisticScore:
-    """Learn the probability of the boolean ``label``. With only one outcome to learn from, everybody scores alike."""
+    """Learn the probability of the boolean ``label``. With only one outcome to learn from, everybody scores alike.
+
+    ``examples`` are read several times, so they should be stored rows rather than a long computation.
+    """
+    positives, negatives = examples.select(F.count_if(label), F.count_if(~F.col(label))).first()
+    if not (positives and negatives):
+        return LogisticScore(intercept=math.log((positives + 1) / (negatives + 1)))
     vector = array_to_vector(F.expr(f"array({', '.join(map(log_scaled, features))})"))
-    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label")).persist()
-    try:
-        positives, negatives = training.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        if not (positives and negatives):
-            return LogisticScore(intercept=math.log((positives + 1) / (negatives + 1)))
-        fitted = LogisticRegression(regParam=RIDGE, tol=1e-5).fit(training)
-        return LogisticScore(features, fitted.coefficients.toArray().tolist(), fitted.intercept)
-    finally:
-        training.unpersist()
+    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    fitted = LogisticRegression(regParam=RIDGE, tol=1e-5).fit(training)
+    return LogisticScore(features, fitted.coefficients.toArray().tolist(), fitted.intercept)

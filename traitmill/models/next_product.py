@@ -1,13 +1,13 @@
 """Which products to offer next, learned from what entities with a similar history looked at.
 
 Interest in each product is regressed on the interest in all the others, with the closed form of Steck, "Embarrassingly
-Shallow Autoencoders for Sparse Data" (2019). Spark reduces all histories to product-by-product sums in one pass, so only
-a matrix as large as the product list squared is solved outside it, and scoring needs no shuffle.
+Shallow Autoencoders for Sparse Data" (2019). Spark reduces all histories to product-by-product sums in one pass, so
+only a matrix as large as the product list squared is solved outside it, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,35 +28,37 @@ def next_products(views: DataFrame, ids: DataFrame, products: Sequence[str], off
     (id_column,) = ids.columns
     if not products:
         return views.selectExpr(id_column, "1 AS offer_rank", "product").limit(0)
-    interest = [f"log1p(count_if(product = {sql_text(product)})) AS interest_{n}" for n, product in enumerate(products)]
-    histories = materialize(views.groupBy(id_column).agg(*map(F.expr, interest)).join(ids, id_column))
+    interest = _array(f"log1p(count_if(product = {sql_text(product)}))" for product in products)
+    histories = materialize(views.groupBy(id_column).agg(F.expr(interest).alias("interest")).join(ids, id_column))
     weights, intercepts = _fit(histories, len(products))
 
     # Each product's weights travel as data, which keeps the generated code small however long the list is.
-    candidates = ", ".join(
-        f"struct({sql_text(product)} AS product, {n} AS position, {intercepts[n]}D AS intercept, "
-        f"array({', '.join(f'{weight}D' for weight in weights[:, n])}) AS weights)"
-        for n, product in enumerate(products)
+    candidates = _array(
+        f"struct({sql_text(product)} AS product, {position} AS position, {intercepts[position]}D AS intercept, "
+        f"{_array(f'{weight}D' for weight in weights[:, position])} AS weights)"
+        for position, product in enumerate(products)
     )
-    score = "aggregate(zip_with(interest, c.weights, (x, w) -> x * w), c.intercept, (total, term) -> total + term)"
-    unseen = f"filter(array({candidates}), c -> interest[c.position] = 0)"
-    best = f"slice(sort_array(transform({unseen}, c -> struct(-{score} AS place, c.product AS product))), 1, {offers})"
-    ranked = _as_vectors(histories, id_column, len(products)).selectExpr(id_column, f"posexplode({best}) AS (position, offer)")
+    seen = f"filter(sequence(0, {len(products) - 1}), position -> interest[position] > 0)"
+    unseen = f"filter({candidates}, c -> interest[c.position] = 0)"
+    score = "aggregate(seen, c.intercept, (total, position) -> total + interest[position] * c.weights[position])"
+    ranking = f"sort_array(transform({unseen}, c -> struct(-{score} AS place, c.product AS product)))"
+    best = F.posexplode(F.slice(F.expr(ranking), 1, offers)).alias("position", "offer")
+    ranked = histories.withColumn("seen", F.expr(seen)).select(id_column, best)
     return ranked.selectExpr(id_column, "position + 1 AS offer_rank", "offer.product")
 
 
-def _as_vectors(histories: DataFrame, keep: str, size: int) -> DataFrame:
-    return histories.selectExpr(keep, f"array({', '.join(f'interest_{n}' for n in range(size))}) AS interest")
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _fit(histories: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Ridge weights from interests to "has seen the product", with no product allowed to predict itself."""
     # A constant 1 as one more product makes its row of sums the totals over everybody.
-    each_seen = histories.selectExpr("*", f"posexplode(array({', '.join(f'interest_{n}' for n in range(size))}, 1D)) AS (seen, own)")
-    sums = each_seen.where("own > 0").groupBy("seen").agg(
+    each_seen = histories.selectExpr("interest", "posexplode(interest || array(1D)) AS (seen, own)").where("own > 0")
+    sums = each_seen.groupBy("seen").agg(
         F.count("*").alias("entities"),
-        F.expr(f"array({', '.join(f'sum(interest_{n})' for n in range(size))}) AS plain"),
-        F.expr(f"array({', '.join(f'sum(own * interest_{n})' for n in range(size))}) AS weighted"),
+        F.expr(_array(f"sum(interest[{position}])" for position in range(size))).alias("plain"),
+        F.expr(_array(f"sum(own * interest[{position}])" for position in range(size))).alias("weighted"),
     )
     entities, plain, weighted = np.zeros(size + 1), np.zeros((size + 1, size)), np.zeros((size + 1, size))
     for row in sums.collect():

@@ -31,7 +31,9 @@ class TargetModels:
     definitions: Sequence[FeatureDefinition]
     entity: str | None = None
 
-    def train_propensity(self, name: str, snapshot: datetime, horizon_days: int, *, first_time_only: bool) -> LogisticScore:
+    def train_propensity(
+        self, name: str, snapshot: datetime, horizon_days: int, *, first_time_only: bool
+    ) -> LogisticScore:
         """Learn the chance of the target within ``horizon_days`` from ``snapshot``, and save the model as ``name``.
 
         With ``first_time_only``, entities that had reached the target before the snapshot are left out.
@@ -39,7 +41,8 @@ class TargetModels:
         features = self._features(snapshot)
         in_horizon = (F.col("target_ts") >= snapshot) & (F.col("target_ts") < snapshot + horizon_days * DAY)
         examples = self._flag(self._not_yet(features, snapshot) if first_time_only else features, in_horizon)
-        model = fit_logistic(examples, features.drop(self._id).columns, "reached")
+        with Scratch(self.workspace.spark) as scratch:
+            model = fit_logistic(scratch.materialize(examples), features.drop(self._id).columns, "reached")
         model.write().overwrite().save((self.workspace.models_folder / name).path)
         return model
 
@@ -80,4 +83,5 @@ class TargetModels:
         return rows.join(self._reached(F.col("target_ts") < snapshot), self._id, "left_anti")
 
     def _flag(self, rows: DataFrame, when: Column) -> DataFrame:
-        return rows.join(self._reached(when).withColumn("reached", F.lit(True)), self._id, "left").fillna({"reached": False})
+        reached = self._reached(when).withColumn("reached", F.lit(True))
+        return rows.join(reached, self._id, "left").fillna({"reached": False})

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import stack
-from traitmill.operators.skew import find_hot_keys
 from traitmill.operators.timeline import AT, look_back
 
 
@@ -40,8 +39,7 @@ def asof_join(rows: DataFrame, key: str, time: str, *histories: History) -> Data
         raise ValueError(f"the as-of join would give these columns twice: {', '.join(repeated)}")
     slots = {f"_match_{position}": history for position, history in enumerate(histories)}
     events = stack(_as_events(history, key, slot) for slot, history in slots.items())
-    probes = rows.withColumn(AT, F.unix_micros(time))
-    matched = look_back(probes, events, key, F.max, find_hot_keys(key, probes, events))
+    matched = look_back(rows.withColumn(AT, F.unix_micros(time)), events, key, F.max)
     found = [f"{slot}.{quoted(name)} AS {quoted(name)}" for slot, history in slots.items() for name in history.columns]
     return matched.selectExpr(*map(quoted, rows.columns), *found)
 

@@ -14,18 +14,25 @@ from traitmill.functions.text import matches_whole, quoted
 
 RESULT_SCHEMA = "feature_name string, metric string, metric_value double, rows_checked bigint, passed boolean"
 
+
+def _percent(condition: Column) -> Column:
+    return F.try_divide(F.count_if(condition) * 100, F.count("*"))
+
+
 _METRICS: dict[str, Callable[[Column, str | None], Column]] = {
     "missing_count": lambda value, _: F.count_if(value.isNull()),
-    "missing_percent": lambda value, _: F.try_divide(F.count_if(value.isNull()) * 100, F.count("*")),
+    "missing_percent": lambda value, _: _percent(value.isNull()),
     "invalid_count": lambda value, pattern: F.count_if(~matches_whole(value, pattern)),
-    "invalid_percent": lambda value, pattern: F.try_divide(F.count_if(~matches_whole(value, pattern)) * 100, F.count("*")),
+    "invalid_percent": lambda value, pattern: _percent(~matches_whole(value, pattern)),
     "avg": lambda value, _: F.avg(value),
     "min": lambda value, _: F.min(value),
     "max": lambda value, _: F.max(value),
     "sum": lambda value, _: F.sum(value),
 }
 _OPPOSITES = {"<": ">=", "<=": ">", ">": "<=", ">=": "<", "=": "!=", "!=": "="}
-_RULE_TEXT = re.compile(r"(?P<fail>fail when )?(?P<metric>\w+)\((?P<feature>.+)\) ?(?P<is>[<>!=]+) ?(?P<limit>-?[0-9.]+)%?")
+_RULE_TEXT = re.compile(
+    r"(?P<fail>fail when )?(?P<metric>\w+)\((?P<feature>.+)\) ?(?P<is>[<>!=]+) ?(?P<limit>-?[0-9.]+)%?"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +83,8 @@ def check(frame: DataFrame, rules: Sequence[Rule], groups: DataFrame | None = No
     """
     by = groups.columns if groups is not None else []
     slots = {f"_metric_{position}": rule for position, rule in enumerate(rules)}
-    measured = frame.groupBy(*by).agg(F.count("*").alias("_rows"), *[rule.measure().alias(slot) for slot, rule in slots.items()])
+    metrics = [rule.measure().alias(slot) for slot, rule in slots.items()]
+    measured = frame.groupBy(*by).agg(F.count("*").alias("_rows"), *metrics)
     if groups is not None:
         counts = ["_rows", *(slot for slot, rule in slots.items() if rule.metric.endswith("_count"))]
         measured = groups.join(measured, by, "left").fillna(0, counts)
@@ -102,7 +110,7 @@ def log_outcome(result: Row) -> None:
 def validity_summary(frame: DataFrame, rule: Rule) -> DataFrame:
     """One row for a validity rule: ``row_count``, ``missing_count``, ``invalid_count`` and whether it ``passed``."""
     value = F.col(quoted(rule.feature))
-    counts = [_METRICS[metric](value, rule.valid_pattern).alias(metric) for metric in ("missing_count", "invalid_count")]
+    counts = [_METRICS[name](value, rule.valid_pattern).alias(name) for name in ("missing_count", "invalid_count")]
     measured = frame.select(F.count("*").alias("row_count"), *counts, rule.measure().alias("_metric"))
     return measured.withColumn("passed", rule.passes("_metric")).drop("_metric")
 

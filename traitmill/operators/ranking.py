@@ -55,7 +55,9 @@ def exact_median(rows: DataFrame, value: str, by: Sequence[str], output: str) ->
     return value_ranks(rows, value, by).where(middle).groupBy(*by).agg(F.avg(value).alias(output))
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, output: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, output: str
+) -> DataFrame:
     """The first ``count`` rows of each group, with their position, from 1, in ``output``."""
     if count <= int(rows.sparkSession.conf.get(_LOCAL_TOP_SETTING)):
         # For short lists Spark keeps only each task's own best rows before it shuffles.

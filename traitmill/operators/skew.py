@@ -15,17 +15,21 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 2_000
 SALTS = 1_024
 
+# How often a key right at the threshold is expected to be seen, which estimates its size to about a tenth.
+_SIGHTINGS = 100
+
 
 def find_hot_keys(key: str, *frames: DataFrame) -> Column | None:
     """A never-null test for the keys that need splitting in these frames, or ``None`` if no key does.
 
-    A key, null included, is hot above ``spark.traitmill.hotKeyRows`` rows. Operators only use this to choose between
-    two exact routes. Just the heaviest ``MAX_HOT_KEYS`` are listed: any other key holds less than that fraction of
-    the rows and can safely take the ordinary route.
+    A key, null included, is hot from about ``spark.traitmill.hotKeyRows`` rows. An estimate is enough, because
+    operators only use it to choose between two exact routes. Just the heaviest ``MAX_HOT_KEYS`` are listed: any
+    other key holds less than that fraction of the rows and takes the ordinary route.
     """
     threshold = int(frames[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    keys = stack([frame.select(key) for frame in frames])
-    heavy = keys.groupBy(key).count().where(F.col("count") > threshold)
+    share = _SIGHTINGS / max(threshold, _SIGHTINGS)
+    seen = stack([frame.select(key) for frame in frames]).sample(share, seed=0)
+    heavy = seen.groupBy(key).count().where(F.col("count") > threshold * share)
     hot = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot:
         return None
@@ -63,5 +67,6 @@ def left_join_optional_key(rows: DataFrame, lookup: DataFrame, key: str) -> Data
     Null keys match nothing, yet would all be shuffled to the same task. A second key spreads them out.
     """
     spread = F.when(F.col(key).isNull(), F.xxhash64(*map(quoted, rows.columns))).otherwise(F.xxhash64(key))
-    joined = rows.withColumn("_spread", spread).join(lookup.withColumn("_spread", F.xxhash64(key)), [key, "_spread"], "left")
+    matches = lookup.withColumn("_spread", F.xxhash64(key))
+    joined = rows.withColumn("_spread", spread).join(matches, [key, "_spread"], "left")
     return joined.select(*map(quoted, dict.fromkeys(rows.columns + lookup.columns)))

@@ -18,13 +18,14 @@ SNAPSHOT = "snapshot_ts"
 class Spine:
     """Distinct, non-null pairs of entity id and ``snapshot_ts``.
 
-    ``shared_snapshots`` lists the times, in order, when every entity has the same ones. Operators then push
-    constant time bounds into their scans and aggregate events without joining them to the spine first.
+    When all entities have the same times, ``shared_snapshots`` lists these in order and ``shared_ids`` the entities.
+    Operators then push constant time bounds into their scans and aggregate events without a join to the spine.
     """
 
     rows: DataFrame
     id_column: str
     shared_snapshots: tuple[datetime, ...] = ()
+    shared_ids: DataFrame | None = None
 
     @classmethod
     def at(cls, entities: DataFrame, id_column: str, *snapshots: Instant) -> Spine:
@@ -33,7 +34,7 @@ class Spine:
         if not times:
             raise ValueError("a spine needs at least one snapshot")
         ids = entities.select(id_column).where(F.col(id_column).isNotNull()).distinct()
-        return cls(ids.withColumn(SNAPSHOT, each_snapshot(times)), id_column, times)
+        return cls(ids.withColumn(SNAPSHOT, each_snapshot(times)), id_column, times, ids)
 
     @classmethod
     def of_events(cls, events: DataFrame, id_column: str, time_column: str) -> Spine:
@@ -46,6 +47,15 @@ class Spine:
         """The columns that identify a feature row."""
         return [self.id_column, SNAPSHOT]
 
+    def restrict(self, frame: DataFrame) -> DataFrame:
+        """The rows of ``frame`` that belong to the spine. A frame without snapshots holds at all of its id's."""
+        if SNAPSHOT not in frame.columns:
+            return self.rows.join(frame, self.id_column)
+        if self.shared_ids is None:
+            return frame.join(self.rows, self.keys, "left_semi")
+        on_time = frame.where(F.col(SNAPSHOT).isin(*self.shared_snapshots))
+        return on_time.join(self.shared_ids, self.id_column, "left_semi")
+
 
 def each_snapshot(snapshots: tuple[datetime, ...]) -> Column:
     """A column that repeats its row for every snapshot. A single one stays a constant, which joins need not hash."""

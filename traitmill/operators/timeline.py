@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from traitmill.concurrency import run_together
 from traitmill.functions.instants import floor_div, micros
 from traitmill.operators.reshape import stack
+from traitmill.operators.skew import find_hot_keys
 
 AT = "_at"
 SLICE_WIDTH = timedelta(minutes=10)
+BROADCAST_KEYS_SETTING = "spark.traitmill.maxBroadcastKeys"
+DEFAULT_BROADCAST_KEYS = 1_000_000
 
 _SLICE = "_slice"
 _IS_PROBE = "_is_probe"
@@ -24,21 +29,44 @@ _IS_PROBE = "_is_probe"
 Combine = Callable[[str], Column]
 
 
-def look_back(probes: DataFrame, events: DataFrame, key: str, combine: Combine, is_hot: Column | None) -> DataFrame:
+def look_back(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    combine: Combine,
+    *,
+    distinct_probes: bool = False,
+    since_first_probe: bool = False,
+) -> DataFrame:
     """Give every probe the combined values of its key's events at or before it; null if there are none.
 
     Both frames carry ``key`` and ``AT``, a time in microseconds. The other columns of ``events`` are the values.
-    ``combine`` must be an aggregate that can merge its own results, such as ``F.sum`` or ``F.max``.
+    ``combine`` must be an aggregate that skips nulls and can merge its own results, such as ``F.sum`` or ``F.max``.
 
-    Ordinary keys take one shuffle. The timelines of the keys that ``is_hot`` (see ``find_hot_keys``) are cut into
-    slices, which different tasks work on.
+    Ordinary keys take one shuffle. The timelines of hot keys are cut into slices, which different tasks work on.
+    Two promises save work: ``distinct_probes``, that only a few probes can share a key and an instant, and
+    ``since_first_probe``, that events before a key's first probe are not needed, as when totals are only subtracted.
     """
-    values = [name for name in events.columns if name not in (key, AT)]
-    events = events.where(F.col(key).isNotNull() & F.col(AT).isNotNull())
+    spark, values = probes.sparkSession, [name for name in events.columns if name not in (key, AT)]
+    events = events.where(F.isnotnull(key) & F.isnotnull(AT))
+    spans = probes.groupBy(F.col(key).alias("_key")).agg(F.min(AT).alias("_first"), F.max(AT).alias("_last"))
+    is_hot, probed_keys = run_together(spark, partial(find_hot_keys, key, probes, events), spans.count)
+
+    events = events.where(" OR ".join(f"{name} IS NOT NULL" for name in values))
+    if probed_keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))):
+        # With this few keys, the events that no probe needs can be dropped before they are shuffled.
+        in_span = F.expr(f"{AT} BETWEEN _first AND _last" if since_first_probe else f"{AT} <= _last")
+        events = events.join(F.broadcast(spans), (F.col(key) == F.col("_key")) & in_span, "left_semi")
     if is_hot is None:
         return _sweep(probes, events, [key], values, combine)
+
     ordinary = _sweep(probes.where(~is_hot), events.where(~is_hot), [key], values, combine)
-    return ordinary.unionByName(_sweep_in_slices(probes.where(is_hot), events.where(is_hot), key, values, combine))
+    hot_probes, hot_events = probes.where(is_hot), events.where(is_hot)
+    if distinct_probes:
+        return ordinary.unionByName(_sweep_in_slices(hot_probes, hot_events, key, values, combine))
+    # Probes at the same instant cannot be sliced apart, so each instant is asked once and the answer joined back.
+    answers = _sweep_in_slices(hot_probes.select(key, AT).dropna().distinct(), hot_events, key, values, combine)
+    return ordinary.unionByName(hot_probes.join(answers, [key, AT], "left"))
 
 
 def _sweep(
@@ -55,17 +83,15 @@ def _sweep_in_slices(
 ) -> DataFrame:
     """Sweep each slice alone, opening it with one event that stands for all earlier slices.
 
-    Rows at the same instant cannot be sliced apart, so they are merged first and the answers joined back.
+    Events at the same instant are merged first, so that a heap of copies does not fill one slice.
     """
     merged = [combine(name).alias(name) for name in values]
     slice_number = floor_div(F.col(AT), micros(SLICE_WIDTH))
     instants = events.groupBy(key, AT).agg(*merged).withColumn(_SLICE, slice_number)
-    asked = probes.select(key, AT).dropna().distinct().withColumn(_SLICE, slice_number)
+    probes = probes.withColumn(_SLICE, slice_number)
 
     earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = stack([instants, asked]).groupBy(key, _SLICE).agg(*merged)
+    totals = stack([instants, probes.select(key, _SLICE).dropna()]).groupBy(key, _SLICE).agg(*merged)
     openings = totals.withColumns({name: combine(name).over(earlier) for name in values})
     openings = openings.withColumn(AT, F.col(_SLICE) * micros(SLICE_WIDTH))
-
-    answers = _sweep(asked, instants.unionByName(openings), [key, _SLICE], values, combine)
-    return probes.join(answers.drop(_SLICE), [key, AT], "left")
+    return _sweep(probes, instants.unionByName(openings), [key, _SLICE], values, combine).drop(_SLICE)

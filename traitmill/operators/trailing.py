@@ -22,7 +22,6 @@ from traitmill.functions.instants import micros
 from traitmill.functions.money import CENTS, to_cents
 from traitmill.functions.text import quoted
 from traitmill.functions.windows import TrailingWindow, WindowLike
-from traitmill.operators.skew import find_hot_keys
 from traitmill.operators.spine import SNAPSHOT, Spine, each_snapshot
 from traitmill.operators.timeline import AT, look_back
 
@@ -79,14 +78,10 @@ def trailing_sums(
 
     values = [measure.value.alias(slot) for slot, measure in slots.items()]
     narrow = events.select(spine.id_column, F.unix_micros(time).alias(AT), *values)
-    if not keep_gaps:
-        narrow = narrow.where(" OR ".join(f"{slot} != 0" for slot in slots))
-
     if spine.shared_snapshots:
         parts, total = _aged_events(spine, narrow, list(slots), windows, keep_gaps), _sum_by_age
     else:
-        is_hot = find_hot_keys(spine.id_column, spine.rows, events)
-        parts = _totals_at_edges(spine, narrow, list(slots), windows, keep_gaps, is_hot)
+        parts = _totals_at_edges(spine, narrow, list(slots), windows, keep_gaps)
         total = _difference_or_null if keep_gaps else _difference
 
     sums = [
@@ -115,7 +110,9 @@ def trailing_aggregates(
     return events.where(max(windows).holds(time, snapshot)).groupBy(*by).agg(*columns)
 
 
-def one_row_per_window(wide: DataFrame, keys: Sequence[str], window_days: Sequence[int], names: Sequence[str]) -> DataFrame:
+def one_row_per_window(
+    wide: DataFrame, keys: Sequence[str], window_days: Sequence[int], names: Sequence[str]
+) -> DataFrame:
     """Turn the columns ``<name>_<days>d`` into rows of ``window_days`` with one column per name."""
     rows = ", ".join(f"{days}, {', '.join(f'{name}_{days}d' for name in names)}" for days in window_days)
     return wide.selectExpr(*keys, f"stack({len(window_days)}, {rows}) AS (window_days, {', '.join(names)})")
@@ -130,6 +127,8 @@ def _aged_events(
 ) -> DataFrame:
     """Events, or subtotals of them, once per shared snapshot that they matter to, with their ``_age`` at it."""
     snapshots, widest = spine.shared_snapshots, micros(max(windows).length)
+    if not keep_gaps:
+        events = events.where(" OR ".join(f"{slot} != 0" for slot in slots))
     if len(snapshots) > 1:
         # Subtotals are few per id, so gathering them by id is safe, and the rows multiply only after the shuffle.
         events = _subtotals_between_edges(spine, events, slots, windows).repartition(spine.id_column)
@@ -159,12 +158,7 @@ def _sum_by_age(slot: str, window: TrailingWindow) -> str:
 
 
 def _totals_at_edges(
-    spine: Spine,
-    events: DataFrame,
-    slots: Sequence[str],
-    windows: Sequence[TrailingWindow],
-    keep_gaps: bool,
-    is_hot: Column | None,
+    spine: Spine, events: DataFrame, slots: Sequence[str], windows: Sequence[TrailingWindow], keep_gaps: bool
 ) -> DataFrame:
     """Running totals at each snapshot's window edges; ``_age`` tells how long before the snapshot an edge lies.
 
@@ -176,9 +170,11 @@ def _totals_at_edges(
         ages.append(0)
         counts = [f"bigint({slot} IS NOT NULL) AS {slot}_count" for slot in slots]
         events = events.selectExpr("*", *counts)
+    else:
+        events = events.selectExpr(spine.id_column, AT, *[f"nullif({slot}, 0) AS {slot}" for slot in slots])
     edges = spine.rows.selectExpr("*", f"explode(array({', '.join(f'{age}L' for age in ages)})) AS _age")
     probes = edges.withColumn(AT, F.unix_micros(SNAPSHOT) - F.col("_age"))
-    totals = look_back(probes, events, spine.id_column, F.sum, is_hot)
+    totals = look_back(probes, events, spine.id_column, F.sum, distinct_probes=True, since_first_probe=not keep_gaps)
     return totals.where(f"{slots[0]}_count IS NOT NULL") if keep_gaps else totals
 
 

@@ -1,6 +1,6 @@
 """The bank's jobs, ready to run: each takes a session and a folder of input tables and returns a DataFrame.
 
 A plan wires the library's parts together with the bank's parameters. Plans that store something get a new warehouse
-below ``spark.checkpoint.dir``, so they can be tried on any data without touching a real one. The ``*_sql`` module beside
-each one states the same results in plain DuckDB SQL, which the tests compare them with.
+below ``spark.checkpoint.dir``, so they can be tried on any data without touching a real one. The ``*_sql`` module
+beside each one states the same results in plain DuckDB SQL, which the tests compare them with.
 """

@@ -49,7 +49,8 @@ SEGMENT_MEMBERSHIP_SPELLS = statement(
     FROM numbered GROUP BY segment, customer_id, day - position
     """,
     numbered=f"""
-        SELECT *, snapshot_ts::DATE AS day, (row_number() OVER (PARTITION BY segment, customer_id ORDER BY snapshot_ts))::INT AS position
+        SELECT *, snapshot_ts::DATE AS day,
+               (row_number() OVER (PARTITION BY segment, customer_id ORDER BY snapshot_ts))::INT AS position
         FROM ({interested(_YEAR)})
     """,
 )
@@ -61,14 +62,17 @@ EXACT_ROLLING_REACH = statement(
     GROUP BY ALL
     """,
     grid=f"SELECT snapshot_ts, unnest((SELECT list(product) FROM bank_products)) AS product FROM ({_YEAR})",
-    product_visits="SELECT product, customer_id, visit_timestamp FROM visits JOIN bank_products ON contains(lower(url), product)",
+    product_visits="""
+        SELECT product, customer_id, visit_timestamp FROM visits JOIN bank_products ON contains(lower(url), product)
+    """,
 )
 
 SEGMENT_CONVERSION_LIFT = statement(
     """
     SELECT segment, target_name,
            count(*) FILTER (is_member) AS members, count(*) FILTER (is_member AND converted) AS member_converters,
-           count(*) FILTER (NOT is_member) AS non_members, count(*) FILTER (NOT is_member AND converted) AS other_converters,
+           count(*) FILTER (NOT is_member) AS non_members,
+           count(*) FILTER (NOT is_member AND converted) AS other_converters,
            (member_converters / nullif(members, 0)) / (nullif(other_converters, 0) / non_members) AS lift
     FROM flagged GROUP BY segment, target_name
     """,
@@ -103,7 +107,9 @@ SEGMENT_THRESHOLD_SWEEP = statement(
 
 TOP_CUSTOMERS_PER_SEGMENT = statement(
     f"""
-    SELECT segment, (row_number() OVER (PARTITION BY segment ORDER BY interest.visits DESC, spend DESC, customer_id))::INT AS list_position,
+    SELECT segment,
+           (row_number() OVER (PARTITION BY segment ORDER BY interest.visits DESC, spend DESC, customer_id))::INT
+               AS list_position,
            customer_id, customer_email, interest.visits, spend
     FROM interest JOIN customers USING (customer_id) JOIN spending USING (customer_id)
     WHERE {is_valid_email("customer_email")}
@@ -134,7 +140,10 @@ HOUSEHOLD_AUDIENCE = statement(
         UNION
         SELECT customer_id, account_id::VARCHAR FROM payments SEMI JOIN customers USING (customer_id)
     """,
-    links="SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holdings AS a JOIN holdings AS b USING (shared)",
+    links="""
+        SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
+        FROM holdings AS a JOIN holdings AS b USING (shared)
+    """,
     reached="""
         SELECT customer_id, customer_id AS relative_id FROM customers
         UNION

@@ -51,7 +51,9 @@ def target_times(read: Sources) -> Spine:
 
 
 def customer_features(
-    read: Sources, definitions: Sequence[FeatureDefinition] = PRODUCT_DEFINITIONS, snapshots: Sequence[datetime] = (RUN_TIME,)
+    read: Sources,
+    definitions: Sequence[FeatureDefinition] = PRODUCT_DEFINITIONS,
+    snapshots: Sequence[datetime] = (RUN_TIME,),
 ) -> DataFrame:
     """Every customer's filled features, not stored, with sums of money rounded to two decimals."""
     rows = filled_features(Spine.at(read("bank_customers"), "customer_id", *snapshots), read, definitions)
@@ -59,7 +61,9 @@ def customer_features(
 
 
 def publish_latest(
-    workspace: Workspace, snapshot: datetime = RUN_TIME, definitions: Sequence[FeatureDefinition] = (EMAIL, INTEREST_COUNTS)
+    workspace: Workspace,
+    snapshot: datetime = RUN_TIME,
+    definitions: Sequence[FeatureDefinition] = (EMAIL, INTEREST_COUNTS),
 ) -> Workspace:
     """Store just the customers' latest table, which is all that exports and streams need of a feature run."""
     workspace.store().publish_latest(customer_features(workspace.read, definitions, [snapshot]))

@@ -16,7 +16,8 @@ PLACEHOLDER_SCORE = "('0x' || left(md5(customer_id || ':10'), 8))::BIGINT / 4294
 
 
 def _in_utc(table: str, *columns: str) -> str:
-    return f"SELECT * REPLACE ({', '.join(f'make_timestamp(epoch_us({name})) AS {name}' for name in columns)}) FROM {table}"
+    zoneless = ", ".join(f"make_timestamp(epoch_us({name})) AS {name}" for name in columns)
+    return f"SELECT * REPLACE ({zoneless}) FROM {table}"
 
 
 _INPUTS = {
@@ -29,7 +30,8 @@ _INPUTS = {
 }
 
 TARGET_TIMES = """
-    SELECT DISTINCT customer_id, target_ts AS snapshot_ts FROM targets WHERE customer_id IS NOT NULL AND target_ts IS NOT NULL
+    SELECT DISTINCT customer_id, target_ts AS snapshot_ts FROM targets
+    WHERE customer_id IS NOT NULL AND target_ts IS NOT NULL
 """
 
 
@@ -65,7 +67,10 @@ def everyone_at(snapshots: str = times("2020-12-12")) -> str:
 
 
 def visit_counts(
-    products: Sequence[str] = PRODUCTS, windows: Sequence[int] = (14, 30, 90), spine: str = "spine", visits: str = "visits"
+    products: Sequence[str] = PRODUCTS,
+    windows: Sequence[int] = (14, 30, 90),
+    spine: str = "spine",
+    visits: str = "visits",
 ) -> str:
     """The filled visit counts of every row of the spine."""
     counts = ", ".join(
@@ -103,7 +108,7 @@ UNFILLED_SPEND_SUMS = f"""
 
 
 def feature_steps(spine: str = everyone_at()) -> dict[str, str]:
-    """Steps that end in ``features``, the twelve filled product features, and in ``cells``, the same as rounded rows."""
+    """Steps that end in ``features``, the twelve filled features, and in ``cells``, the same as rounded rows."""
     cells = " UNION ALL ".join(
         f"SELECT customer_id, snapshot_ts, '{name}' AS feature_name, round({name}::DOUBLE, 2) AS value FROM features"
         for name in VISIT_FEATURES + SPEND_FEATURES
@@ -136,5 +141,7 @@ LABELS_WITH_PROFILES = """
     SELECT label.*, profiles.* EXCLUDE (customer_id)
     FROM (SELECT DISTINCT * FROM targets WHERE COLUMNS(*) IS NOT NULL) AS label
     LEFT JOIN profiles ON profiles.customer_id = label.customer_id AND snapshot_ts <= target_ts
-    QUALIFY row_number() OVER (PARTITION BY label.customer_id, target_name, target_ts ORDER BY snapshot_ts DESC, written_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY label.customer_id, target_name, target_ts ORDER BY snapshot_ts DESC, written_at DESC
+    ) = 1
 """

@@ -20,9 +20,12 @@ from traitmill.plans.common import (
     new_workspace,
     publish_latest,
 )
+from traitmill.segments.delivery import deliver
 from traitmill.segments.exports import ExportJob, export_catalogue, export_changes
 from traitmill.segments.history import RUN_ID, ExportHistory, ExportRun
 from traitmill.segments.membership import members_where, rule_members, segment_names
+from traitmill.sources.csv_files import read_csv
+from traitmill.sources.scratch import fresh_folder
 
 MIXED_EXPORT = "upsell_uc: upsell_uc_loan_or_investment_interest"
 
@@ -52,19 +55,28 @@ def ad_platform_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, data_dir, LOAN_EXPORT, destination="ad_platform")
 
 
+def platform_audience_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the mailing platform's audience to a new, empty inbox. Returns what the platform would import."""
+    workspace = publish_latest(new_workspace(spark, data_dir))
+    job = ExportJob(workspace, INVESTMENT_EXPORT, destination="mailing_platform", snapshot=RUN_TIME)
+    hand_over = job.run()
+    manifest = deliver(hand_over, job.identity, fresh_folder(spark, "inbox").path)
+    return read_csv(spark, manifest.folder, hand_over.schema)
+
+
 def export_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export on three days, the second of which breaks off after storing its members and is retried.
 
     Returns the segments table, with the member count that the log holds for each row's run and segment.
     """
     workspace = new_workspace(spark, data_dir)
+    history = ExportHistory(workspace)
     _, interrupted, _ = days = every_n_days(RUN_TIME - 2 * DAY, step_days=1, count=3)
     for day in days:
         job = ExportJob(publish_latest(workspace, day), LOAN_EXPORT, snapshot=day)
         if day == interrupted:
-            job.store_members()
+            history.store_members([job.identity], job.members())
         job.run()
-    history = ExportHistory(workspace)
     logged = history.log_table.read().select(RUN_ID, "segment", F.col("member_rows").alias("logged_rows"))
     members = history.members_table.read().join(logged, [RUN_ID, "segment"], "left")
     return members.select("export_name", SNAPSHOT, "segment", "customer_id", "logged_rows")
@@ -76,7 +88,9 @@ def rule_segments_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = workspace.read("segment_rules")
     members = rule_members(customer_features(workspace.read), "customer_id", PRODUCT_FEATURES, rules)
     run = ExportRun("catalogue", "rule_segments", RUN_TIME, dict.fromkeys(segment_names(rules)))
-    return ExportHistory(workspace).store_members([run], members).select("segment", "customer_id")
+    history = ExportHistory(workspace)
+    history.store_members([run], members)
+    return history.members(run).select("segment", "customer_id")
 
 
 def all_exports_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,22 +22,31 @@ UPSELL_STEPS = {
         FROM interest JOIN account_features USING (customer_id) JOIN customers USING (customer_id)
         WHERE interest.segment = 'investice' AND {INCOME} >= 150000
         UNION ALL
-        SELECT segment, customer_id, NULL, customer_email, NULL FROM ({_CREDIT_MEMBERS}) JOIN customers USING (customer_id)
+        SELECT segment, customer_id, NULL, customer_email, NULL
+        FROM ({_CREDIT_MEMBERS}) JOIN customers USING (customer_id)
     """,
 }
 
 
 def _csv(segments: list[str], columns: str) -> str:
-    rows = f"SELECT name, segment, {columns} FROM display_names LEFT JOIN members USING (segment) WHERE segment IN {segments}"
+    rows = f"""
+        SELECT name, segment, {columns}
+        FROM display_names LEFT JOIN members USING (segment) WHERE segment IN {segments}
+    """
     return statement(rows, **UPSELL_STEPS)
 
 
 def _hand_over(title: str, segments: list[str], fields: str) -> str:
-    rows = f"SELECT md5('{title}') AS export_id, '{title}' AS export_title, {fields} FROM members WHERE segment IN {segments}"
+    rows = f"""
+        SELECT md5('{title}') AS export_id, '{title}' AS export_title, {fields}
+        FROM members WHERE segment IN {segments}
+    """
     return statement(rows, **UPSELL_STEPS)
 
 
-_BOTH_ENTITIES = "customer_id, account_id, nullif(customer_email, '') AS customer_email, nullif(currency, '') AS currency"
+_BOTH_ENTITIES = """
+    customer_id, account_id, nullif(customer_email, '') AS customer_email, nullif(currency, '') AS currency
+"""
 
 INVESTMENT_INTEREST_EXPORT = _csv([_INVESTMENT], _BOTH_ENTITIES)
 
@@ -45,10 +54,18 @@ LOAN_INTEREST_EXPORT = _csv([_LOAN, _MORTGAGE], "customer_id, nullif(customer_em
 
 MIXED_ENTITY_EXPORT = _csv([_LOAN, _INVESTMENT], _BOTH_ENTITIES)
 
-MAILING_PLATFORM_EXPORT = _hand_over("upsell_uc_investment_interest", [_INVESTMENT], "customer_email AS subscriber_key, currency")
+MAILING_PLATFORM_EXPORT = _hand_over(
+    "upsell_uc_investment_interest", [_INVESTMENT], "customer_email AS subscriber_key, currency"
+)
 
 AD_PLATFORM_EXPORT = _hand_over("upsell_uc_loan_interest", [_LOAN, _MORTGAGE], "customer_email AS email")
 
+PLATFORM_AUDIENCE_DELIVERY = _hand_over(
+    "upsell_uc_investment_interest",
+    [_INVESTMENT],
+    "nullif(customer_email, '') AS subscriber_key, nullif(currency, '') AS currency",
+)
+
 EXPORT_HISTORY_APPEND = statement(
     f"""
     SELECT 'upsell_uc_loan_interest' AS export_name, *, count(*) OVER (PARTITION BY snapshot_ts, segment) AS logged_rows

@@ -76,7 +76,8 @@ ACCOUNT_FEATURES_FILL = statement(
     """,
     with_fills=f"""
         SELECT *,
-            (SELECT try_cast(fillna_with AS DOUBLE) FROM account_metadata WHERE feature_name = '{INCOME}') AS income_fill,
+            (SELECT try_cast(fillna_with AS DOUBLE) FROM account_metadata
+             WHERE feature_name = '{INCOME}') AS income_fill,
             (SELECT fillna_with FROM account_metadata WHERE feature_name = 'currency') AS currency_fill,
             (SELECT try_cast(fillna_with AS BIGINT) FROM account_metadata
              WHERE feature_name = 'overdraft_days_in_last_90d') AS overdraft_fill
@@ -109,7 +110,9 @@ SPEND_STATISTICS_FEATURES = statement(
            count(DISTINCT merchant_category) AS categories,
            coalesce(sum(reward_points), 0)::BIGINT AS points,
            avg(is_online::INT) AS online_share
-    FROM grid LEFT JOIN payments ON payments.customer_id = grid.customer_id AND {within("process_date", "window_days", RUN_TIME)}
+    FROM grid
+    LEFT JOIN payments
+        ON payments.customer_id = grid.customer_id AND {within("process_date", "window_days", RUN_TIME)}
     GROUP BY ALL
     """,
     grid="SELECT customer_id, unnest([30, 60, 90]) AS window_days FROM customers",
@@ -139,12 +142,16 @@ RECENCY_FEATURES = statement(
            (epoch_us(snapshot_ts) - epoch_us(process_date)) // 86400000000 AS days_since_payment
     FROM spine
     ASOF LEFT JOIN any_page ON any_page.customer_id = spine.customer_id AND snapshot_ts > last_visit_ts
-    ASOF LEFT JOIN mortgage_page ON mortgage_page.customer_id = spine.customer_id AND snapshot_ts > last_mortgage_visit_ts
+    ASOF LEFT JOIN mortgage_page
+        ON mortgage_page.customer_id = spine.customer_id AND snapshot_ts > last_mortgage_visit_ts
     ASOF LEFT JOIN payments ON payments.customer_id = spine.customer_id AND snapshot_ts > process_date
     """,
     spine=TARGET_TIMES,
     any_page="SELECT customer_id, visit_timestamp AS last_visit_ts, max(url) AS last_url FROM visits GROUP BY ALL",
-    mortgage_page="SELECT customer_id, visit_timestamp AS last_mortgage_visit_ts FROM visits WHERE contains(lower(url), 'hypoteky')",
+    mortgage_page="""
+        SELECT customer_id, visit_timestamp AS last_mortgage_visit_ts
+        FROM visits WHERE contains(lower(url), 'hypoteky')
+    """,
 )
 
 VISIT_SESSION_FEATURES = statement(
@@ -162,7 +169,10 @@ VISIT_SESSION_FEATURES = statement(
                                     + INTERVAL 30 MINUTE AS after_pause
         FROM visits WHERE {within("visit_timestamp", 90, RUN_TIME)}
     """,
-    numbered="SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY visit_timestamp) AS session_no FROM paused",
+    numbered="""
+        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY visit_timestamp) AS session_no
+        FROM paused
+    """,
     sittings="""
         SELECT customer_id, session_no, count(*) AS depth, bool_or(contains(lower(url), 'hypoteky')) AS about_mortgages,
                epoch_us(max(visit_timestamp)) - epoch_us(min(visit_timestamp)) AS micros
@@ -173,7 +183,8 @@ VISIT_SESSION_FEATURES = statement(
 EXACT_DISTINCT_PAGES = statement(
     f"""
     SELECT grid.customer_id, window_days, count(url) AS visits, count(DISTINCT lower(url)) AS distinct_urls
-    FROM grid LEFT JOIN visits ON visits.customer_id = grid.customer_id AND {within("visit_timestamp", "window_days", RUN_TIME)}
+    FROM grid
+    LEFT JOIN visits ON visits.customer_id = grid.customer_id AND {within("visit_timestamp", "window_days", RUN_TIME)}
     GROUP BY ALL
     """,
     grid="SELECT customer_id, unnest([14, 30, 90]) AS window_days FROM customers",

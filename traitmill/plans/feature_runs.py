@@ -35,7 +35,7 @@ from traitmill.features.training import Lookup, load_training_set
 from traitmill.functions.instants import every_month, every_n_days, parse_instant
 from traitmill.functions.text import quoted, sql_text
 from traitmill.operators.spine import SNAPSHOT
-from traitmill.plans.common import MORTGAGE_TARGET, PROFILE_FEATURES, RUN_TIME, new_workspace, target_times
+from traitmill.plans.common import MORTGAGE_TARGET, RUN_TIME, new_workspace, target_times
 from traitmill.sources.scratch import materialize
 
 KEYS = ("customer_id", SNAPSHOT)
@@ -143,7 +143,8 @@ def product_feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_features(store, compute_features(workspace.spine_at(RUN_TIME), workspace.read, [definition]))
 
     counts = ", ".join(quoted(visit_feature(product, f"{days}d")) for product in products for days in window_days)
-    cells = store.table(definition.table).read().selectExpr("customer_id", f"posexplode(array({counts})) AS (cell, visits)")
+    wide = store.table(definition.table).read()
+    cells = wide.selectExpr("customer_id", f"posexplode(array({counts})) AS (cell, visits)")
     return cells.where("visits != 0").selectExpr(
         "customer_id",
         f"array({', '.join(map(sql_text, products))})[cell div {len(window_days)}] AS product",
@@ -159,7 +160,8 @@ def feature_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     store = workspace.store()
     store.describe(computed.features, keep_others=False)
     described = store.metadata().withColumn("feature_tags", F.array_join("feature_tags", ","))
-    return described.join(computed.coverage().withColumnRenamed("rows_with_value", "customers_with_value"), "feature_name")
+    coverage = computed.coverage().withColumnRenamed("rows_with_value", "customers_with_value")
+    return described.join(coverage, "feature_name")
 
 
 def latest_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +172,10 @@ def latest_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     def store_visit_counts() -> None:
         store.table("visit").merge(filled_features(target_times(read), read, [visit_counts([MORTGAGES], ["30d"])]))
 
-    run_together(spark, store_visit_counts, partial(store.table("profile").upsert, read("profile_features"), "written_at"))
+    def store_profiles() -> None:
+        store.table("profile").upsert(read("profile_features"), version="written_at")
+
+    run_together(spark, store_visit_counts, store_profiles)
     store.refresh_latest()
     return store.latest().drop(SNAPSHOT, "written_at")
 

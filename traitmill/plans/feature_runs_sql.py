@@ -19,7 +19,8 @@ from traitmill.plans.common_sql import (
 _MORTGAGE_TIMES = f"{TARGET_TIMES} AND target_name = 'first_mortgage_payment'"
 _KNOWN_THAT_NIGHT = "loaded_at <= snapshot_ts + INTERVAL 2 HOUR"
 _FEATURES_WITH_EMAIL = """
-    SELECT customer_id, snapshot_ts, customer_email, COLUMNS('_in_last_') FROM features LEFT JOIN customers USING (customer_id)
+    SELECT customer_id, snapshot_ts, customer_email, COLUMNS('_in_last_')
+    FROM features LEFT JOIN customers USING (customer_id)
 """
 
 DAILY_FEATURE_RUN = statement(_FEATURES_WITH_EMAIL, **feature_steps())
@@ -70,9 +71,13 @@ QUALITY_GATED_PUBLISH = statement(
     """,
 )
 
-FEATURE_BACKFILL_RESUME = statement("FROM features", **feature_steps(everyone_at(series("2020-12-12", "2021-06-05", "7 DAY"))))
+FEATURE_BACKFILL_RESUME = statement(
+    "FROM features", **feature_steps(everyone_at(series("2020-12-12", "2021-06-05", "7 DAY")))
+)
 
-FEATURE_ROLL_FORWARD = statement(spend_sums(_KNOWN_THAT_NIGHT), spine=everyone_at(series("2020-12-06", "2020-12-12", "1 DAY")))
+FEATURE_ROLL_FORWARD = statement(
+    spend_sums(_KNOWN_THAT_NIGHT), spine=everyone_at(series("2020-12-06", "2020-12-12", "1 DAY"))
+)
 
 FEATURE_TABLE_UPSERT = statement(
     "FROM profiles QUALIFY row_number() OVER (PARTITION BY customer_id, snapshot_ts ORDER BY written_at DESC) = 1"
@@ -111,16 +116,23 @@ FEATURE_METADATA_CATALOG = statement(
     FROM counted
     """,
     **feature_steps(),
-    counted="SELECT feature_name, split(feature_name, '_') AS words, count(*) FILTER (value != 0) AS with_value FROM cells GROUP BY ALL",
+    counted="""
+        SELECT feature_name, split(feature_name, '_') AS words, count(*) FILTER (value != 0) AS with_value
+        FROM cells GROUP BY ALL
+    """,
 )
 
 LATEST_ACROSS_TABLES = statement(
     """
-    SELECT customer_id, profile.snapshot_ts AS profile_snapshot_ts, balance_czk, products_held, risk_band, has_mobile_app,
+    SELECT customer_id, profile.snapshot_ts AS profile_snapshot_ts,
+           balance_czk, products_held, risk_band, has_mobile_app,
            visit.snapshot_ts AS visit_snapshot_ts, hypoteky_web_visits_count_in_last_30d
     FROM profile FULL JOIN visit USING (customer_id)
     """,
-    profile="FROM profiles QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_ts DESC, written_at DESC) = 1",
+    profile="""
+        FROM profiles
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_ts DESC, written_at DESC) = 1
+    """,
     spine=f"SELECT customer_id, max(snapshot_ts) AS snapshot_ts FROM ({TARGET_TIMES}) GROUP BY ALL",
     visit=visit_counts(["hypoteky"], [30]),
 )

@@ -12,7 +12,14 @@ from traitmill.models.clusters import cluster_entities
 from traitmill.models.next_product import next_products
 from traitmill.models.propensity import TargetModels
 from traitmill.operators.reshape import explode_mentions
-from traitmill.plans.common import HALF_YEAR_LATER, MORTGAGE_TARGET, RUN_TIME, customer_features, customer_ids, new_workspace
+from traitmill.plans.common import (
+    HALF_YEAR_LATER,
+    MORTGAGE_TARGET,
+    RUN_TIME,
+    customer_features,
+    customer_ids,
+    new_workspace,
+)
 from traitmill.segments.history import ExportHistory, ExportRun
 
 
@@ -29,7 +36,7 @@ def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = TargetModels(workspace, "first_fund_purchase", PRODUCT_DEFINITIONS).lookalikes(RUN_TIME, percent=10)
     segment = "fund_lookalikes"
     run = ExportRun("upsell_uc", segment, RUN_TIME, {segment: "Resembles fund buyers"})
-    ExportHistory(workspace).store_members([run], ranked.where("in_audience").select(F.lit(segment).alias("segment"), "customer_id"))
+    ExportHistory(workspace).store_members([run], ranked.where("in_audience").withColumn("segment", F.lit(segment)))
     return ranked
 
 

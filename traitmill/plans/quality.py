@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.bank import bank_inputs
+from traitmill.bank import bank_inputs, bank_project
 from traitmill.bank.definitions import PRODUCT_FEATURES, SPEND_FEATURES, TRANSACTION_SUMS, VALID_EMAIL, VISIT_FEATURES
 from traitmill.features import statistics
 from traitmill.features.quarantine import quarantine
@@ -28,7 +28,7 @@ STALE_AFTER_DAYS = 30
 
 def feature_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try all customer features and report their quality rules, without writing a table."""
-    return dry_run(new_workspace(spark, data_dir), timestamp=YEAR_LATER)
+    return dry_run(bank_project().entity("customer"), bank_inputs(spark, data_dir), timestamp=YEAR_LATER)
 
 
 def email_check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +47,13 @@ def quality_checks_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event table: repeated rows, missing ids and times, unknown customers and the dominant customer."""
     read = bank_inputs(spark, data_dir)
-    audits = (audit_events(name, read(name), "customer_id", time, read("bank_customers")) for name, time in EVENT_TIMES.items())
+    known = read("bank_customers")
+    audits = (audit_events(name, read(name), "customer_id", time, known) for name, time in EVENT_TIMES.items())
     return stack(audits).withColumnsRenamed({"entities": "customers", "top_entity_rows": "top_customer_rows"})
 
 
 def lookup_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per target: how many labels find a profile, how old those profiles are, and how many were written in hindsight."""
+    """Per target: how many labels find a profile, how old those are, and how many were written in hindsight."""
     age = F.unix_micros("target_ts") - F.unix_micros(SNAPSHOT)
     return labels_with_profiles(spark, data_dir, features=()).groupBy("target_name").agg(
         F.count("*").alias("label_count"),
@@ -85,4 +86,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every two features, which shows the redundant ones whatever the outliers."""
-    return statistics.rank_correlations(customer_features(bank_inputs(spark, data_dir)), "customer_id", PRODUCT_FEATURES)
+    features = customer_features(bank_inputs(spark, data_dir))
+    return statistics.rank_correlations(features, "customer_id", PRODUCT_FEATURES)

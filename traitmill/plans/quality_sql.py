@@ -26,7 +26,12 @@ def _spend_check(days: int, metric: str, passes: str) -> str:
 
 
 def _spend_check_steps(snapshots: str) -> dict[str, str]:
-    rules = [(30, "missing_percent", "< 5"), (60, "missing_percent", "< 10"), (90, "missing_percent", "< 15"), (30, "avg", ">= 5000")]
+    rules = [
+        (30, "missing_percent", "< 5"),
+        (60, "missing_percent", "< 10"),
+        (90, "missing_percent", "< 15"),
+        (30, "avg", ">= 5000"),
+    ]
     checks = " UNION ALL ".join(_spend_check(*rule) for rule in rules)
     return {"snapshots": snapshots, "spine": everyone_at(snapshots), "sums": UNFILLED_SPEND_SUMS, "checks": checks}
 
@@ -40,7 +45,8 @@ def _audit(table: str, time: str) -> str:
                count(*) - count({time}) AS null_time_rows,
                count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM customers)) AS unknown_id_rows,
                count(DISTINCT customer_id) AS customers,
-               (SELECT coalesce(max(n), 0) FROM (SELECT count(customer_id) AS n FROM {table} GROUP BY customer_id)) AS top_customer_rows
+               (SELECT coalesce(max(n), 0) FROM (SELECT count(customer_id) AS n FROM {table} GROUP BY customer_id))
+                   AS top_customer_rows
         FROM {table}
     """
 
@@ -49,7 +55,8 @@ FEATURE_DRY_RUN = statement(
     f"""
     SELECT * EXCLUDE (snapshot_ts) FROM checks
     UNION ALL
-    SELECT 'customer_email', 'invalid_count', count(*) FILTER (NOT {is_valid_email("customer_email")}) AS invalid, count(*), invalid = 0
+    SELECT 'customer_email', 'invalid_count', count(*) FILTER (NOT {is_valid_email("customer_email")}) AS invalid,
+           count(*), invalid = 0
     FROM customers
     """,
     **_spend_check_steps(times("2021-12-12")),
@@ -60,11 +67,17 @@ EMAIL_CHECK_QUARANTINE = statement(f"""
     FROM customers WHERE {is_valid_email("customer_email")} IS NOT TRUE
 """)
 
-QUALITY_CHECKS_BY_SNAPSHOT = statement("FROM checks", **_spend_check_steps(series("2020-07-12", "2021-12-12", "1 MONTH")))
+QUALITY_CHECKS_BY_SNAPSHOT = statement(
+    "FROM checks", **_spend_check_steps(series("2020-07-12", "2021-12-12", "1 MONTH"))
+)
 
 SOURCE_AUDIT = statement(
     " UNION ALL ".join(
-        [_audit("web_visits", "visit_timestamp"), _audit("card_transactions", "process_date"), _audit("customer_targets", "target_ts")]
+        [
+            _audit("web_visits", "visit_timestamp"),
+            _audit("card_transactions", "process_date"),
+            _audit("customer_targets", "target_ts"),
+        ]
     )
 )
 
@@ -76,13 +89,17 @@ LOOKUP_COVERAGE_REPORT = statement(
            avg(age_days) AS avg_age_days, max(age_days) AS max_age_days
     FROM found GROUP BY ALL
     """,
-    found=f"SELECT *, (epoch_us(target_ts) - epoch_us(snapshot_ts)) / 86400e6 AS age_days FROM ({LABELS_WITH_PROFILES})",
+    found=f"""
+        SELECT *, (epoch_us(target_ts) - epoch_us(snapshot_ts)) / 86400e6 AS age_days
+        FROM ({LABELS_WITH_PROFILES})
+    """,
 )
 
 FEATURE_PROFILE = statement(
     """
     SELECT feature_name, count(*) AS customers, count(*) FILTER (value = 0) AS zero_count,
-           min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value, stddev_samp(value) AS stddev_value,
+           min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value,
+           stddev_samp(value) AS stddev_value,
            median(value) FILTER (value != 0) AS nonzero_median
     FROM cells GROUP BY ALL
     """,
@@ -90,7 +107,8 @@ FEATURE_PROFILE = statement(
 )
 
 SORTED_NONZERO_FEATURE_VALUES = statement(
-    "SELECT feature_name, list(value ORDER BY value) FILTER (value != 0) AS sorted_values FROM cells GROUP BY ALL", **feature_steps()
+    "SELECT feature_name, list(value ORDER BY value) FILTER (value != 0) AS sorted_values FROM cells GROUP BY ALL",
+    **feature_steps(),
 )
 
 FEATURE_DRIFT = statement(
@@ -118,7 +136,8 @@ FEATURE_DRIFT = statement(
 FEATURE_CORRELATIONS = statement(
     """
     SELECT a.feature_name AS feature_a, b.feature_name AS feature_b,
-           CASE WHEN min(a.place) < max(a.place) AND min(b.place) < max(b.place) THEN corr(a.place, b.place) END AS rank_correlation
+           CASE WHEN min(a.place) < max(a.place) AND min(b.place) < max(b.place)
+                THEN corr(a.place, b.place) END AS rank_correlation
     FROM ranked AS a JOIN ranked AS b ON a.customer_id = b.customer_id AND a.feature_name < b.feature_name
     GROUP BY ALL
     """,

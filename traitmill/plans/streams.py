@@ -28,23 +28,25 @@ from traitmill.plans.common import (
     new_workspace,
     publish_latest,
 )
-from traitmill.streaming.alerts import AlertStream, DailyVisitorScores, backtest
+from traitmill.streaming.alerts import AlertStream, AnyVisitAlerts, DailyVisitorScores, backtest
 from traitmill.streaming.closed_days import ClosedDays
 from traitmill.streaming.counts import DailyProductCounts
-from traitmill.streaming.daily_first import CUSTOMER_DAY, EarliestVisits, FirstArrivals, LateRowAudit
-from traitmill.streaming.feed import Replay
+from traitmill.streaming.earliest import EarliestVisits
+from traitmill.streaming.feed import CUSTOMER_DAY, Replay
+from traitmill.streaming.first_arrivals import FirstArrivals, LateRowAudit
 from traitmill.streaming.job import StreamJob
 from traitmill.streaming.landing import VisitLanding
 from traitmill.streaming.live_features import LiveFeatures, PointInTimeEnrichment, SegmentEntries
 from traitmill.workspace import Workspace
 
 STOP_AFTER_BATCH = 6
+MORTGAGE_VISITS = INTEREST_FEATURES[MORTGAGES]
 
 
 def mortgage_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a likely mortgage customer's first visit of the day is to a mortgage page."""
     alerts = _play(AlertStream(publish_latest(new_workspace(spark, data_dir)), mortgage_alert()))
-    return alerts.select(*CUSTOMER_DAY, "visit_timestamp", "url", "customer_email", INTEREST_FEATURES[MORTGAGES], "score")
+    return alerts.select(*CUSTOMER_DAY, "visit_timestamp", "url", "customer_email", MORTGAGE_VISITS, "score")
 
 
 def mortgage_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,13 @@ def mortgage_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for snapshot, last_batch in ((RUN_TIME, STOP_AFTER_BATCH), (parse_instant("2020-12-16"), None)):
         job = AlertStream(publish_latest(workspace, snapshot, [INTEREST_COUNTS]), mortgage_alert())
         feed.play(job, last_batch)
-    return job.result().select(*CUSTOMER_DAY, "arrival_id", SNAPSHOT, INTEREST_FEATURES[MORTGAGES], "score")
+    return job.result().select(*CUSTOMER_DAY, "arrival_id", SNAPSHOT, MORTGAGE_VISITS, "score")
+
+
+def mortgage_alert_any_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert once a day on a likely mortgage customer who opens a mortgage page, whichever page they opened first."""
+    alerts = _play(AnyVisitAlerts(publish_latest(new_workspace(spark, data_dir)), mortgage_alert()))
+    return alerts.select(*CUSTOMER_DAY, "customer_email", MORTGAGE_VISITS, "score")
 
 
 def mortgage_alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +117,14 @@ def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit with which each customer newly entered an interest segment."""
-    return _play(SegmentEntries(publish_latest(new_workspace(spark, data_dir)), INTEREST_SEGMENTS, ["customer_email"]))
+    workspace = publish_latest(new_workspace(spark, data_dir))
+    return _play(SegmentEntries(workspace, INTEREST_SEGMENTS, since=RUN_TIME, attributes=["customer_email"]))
 
 
 def stream_point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live visit with the customer's balance and risk band as they were known at that moment."""
-    return _play(PointInTimeEnrichment(new_workspace(spark, data_dir), "profile_features", [SNAPSHOT, "balance_czk", "risk_band"]))
+    workspace = new_workspace(spark, data_dir)
+    return _play(PointInTimeEnrichment(workspace, "profile_features", [SNAPSHOT, "balance_czk", "risk_band"]))
 
 
 def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the plans in ``streams`` must return, in DuckDB SQL."""
 
-from traitmill.plans.common_sql import PLACEHOLDER_SCORE, PRODUCTS, RUN_TIME, everyone_at, interested, statement, times, visit_counts
+from traitmill.plans.common_sql import (
+    PLACEHOLDER_SCORE,
+    PRODUCTS,
+    RUN_TIME,
+    everyone_at,
+    interested,
+    statement,
+    times,
+    visit_counts,
+)
 
 _USABLE = "customer_id IS NOT NULL AND visit_timestamp IS NOT NULL"
 _DAYS = "SELECT *, date_trunc('day', visit_timestamp)::TIMESTAMP AS window_start FROM feed"
@@ -48,6 +57,21 @@ MORTGAGE_ALERT_RESTART = statement(
     counts=visit_counts(["hypoteky"], [30]),
 )
 
+MORTGAGE_ALERT_ANY_VISIT = statement(
+    f"""
+    SELECT DISTINCT customer_id, window_start, customer_email, hypoteky_web_visits_count_in_last_30d,
+           {PLACEHOLDER_SCORE} AS score
+    FROM on_page JOIN customers USING (customer_id) JOIN counts USING (customer_id)
+    WHERE score >= 0.8 AND (batch_no > 6 AND visit_timestamp <= (FROM watermark)) IS NOT TRUE
+    """,
+    on_page=f"FROM ({_DAYS}) WHERE {_USABLE} AND contains(url, 'hypoteky') AND epoch_us(visit_timestamp) > 0",
+    watermark="""
+        SELECT date_trunc('millisecond', max(visit_timestamp)) - INTERVAL 24 HOUR FROM on_page WHERE batch_no <= 6
+    """,
+    spine=everyone_at(),
+    counts=visit_counts(["hypoteky"], [30]),
+)
+
 MORTGAGE_ALERT_BACKTEST = statement(
     """
     SELECT date_trunc('month', day)::DATE AS month_start, count(*) AS customer_days,
@@ -57,7 +81,8 @@ MORTGAGE_ALERT_BACKTEST = statement(
     """,
     days=f"""
         SELECT customer_id, visit_timestamp::DATE AS day, {PLACEHOLDER_SCORE} AS score,
-               first(url ORDER BY visit_timestamp, url NULLS LAST) AS first_url, bool_or(contains(url, 'hypoteky')) AS any_mortgage_page
+               first(url ORDER BY visit_timestamp, url NULLS LAST) AS first_url,
+               bool_or(contains(url, 'hypoteky')) AS any_mortgage_page
         FROM visits SEMI JOIN customers USING (customer_id)
         WHERE {_USABLE}
         GROUP BY ALL
@@ -65,7 +90,9 @@ MORTGAGE_ALERT_BACKTEST = statement(
 )
 
 VISIT_TABLE_APPEND = statement("""
-    SELECT *, CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN visit_timestamp IS NULL THEN 'no_time' ELSE 'stored' END AS outcome
+    SELECT *, CASE WHEN customer_id IS NULL THEN 'no_customer'
+                   WHEN visit_timestamp IS NULL THEN 'no_time'
+                   ELSE 'stored' END AS outcome
     FROM feed
 """)
 
@@ -93,19 +120,24 @@ STREAM_LATE_ROW_REPORT = statement(
 )
 
 STREAM_START_FROM_NEWEST = statement(
-    "SELECT customer_id, window_start, arrival_id, visit_timestamp, url, batch_no FROM kept", **_first_arrival_steps("batch_no > 3")
+    "SELECT customer_id, window_start, arrival_id, visit_timestamp, url, batch_no FROM kept",
+    **_first_arrival_steps("batch_no > 3"),
 )
 
 STREAM_CLOSED_DAYS = statement(
     """
     SELECT customer_id, window_start, count(*) AS visits,
-           first(arrival_id ORDER BY batch_no, arrival_id) AS first_arrival_id, first(url ORDER BY batch_no, arrival_id) AS first_url
+           first(arrival_id ORDER BY batch_no, arrival_id) AS first_arrival_id,
+           first(url ORDER BY batch_no, arrival_id) AS first_url
     FROM usable
     WHERE closes_at <= (SELECT max(visit_timestamp) FROM usable)
       AND (batch_no > 6 AND closes_at <= (SELECT max(visit_timestamp) FROM usable WHERE batch_no <= 6)) IS NOT TRUE
     GROUP BY ALL
     """,
-    usable=f"SELECT *, window_start + INTERVAL 48 HOUR AS closes_at FROM ({_DAYS}) WHERE {_USABLE}",
+    usable=f"""
+        SELECT *, window_start + INTERVAL 48 HOUR AS closes_at
+        FROM ({_DAYS}) WHERE {_USABLE} AND epoch_us(visit_timestamp) >= 0
+    """,
 )
 
 STREAM_DAILY_PRODUCT_COUNTS = statement("""
@@ -138,6 +170,7 @@ STREAM_SEGMENT_ENTRIES = statement(
 STREAM_POINT_IN_TIME_ENRICHMENT = statement("""
     SELECT arrival_id, feed.customer_id, visit_timestamp, snapshot_ts, balance_czk, risk_band
     FROM feed
-    LEFT JOIN profiles ON profiles.customer_id = feed.customer_id AND snapshot_ts <= visit_timestamp AND written_at <= visit_timestamp
+    LEFT JOIN profiles
+        ON profiles.customer_id = feed.customer_id AND snapshot_ts <= visit_timestamp AND written_at <= visit_timestamp
     QUALIFY row_number() OVER (PARTITION BY arrival_id ORDER BY snapshot_ts DESC, written_at DESC) = 1
 """)

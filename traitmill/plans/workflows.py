@@ -27,10 +27,12 @@ def raw_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_workflow_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up, compute features and run both exports, stopping between the two and resuming. Returns the export log."""
     workspace = Workspace(bank_project(), Warehouse.temporary(spark))
-    workflow = partial(run_workflow, workspace, RUN_TIME, [INVESTMENT_EXPORT, LOAN_EXPORT], inputs=bank_inputs(spark, data_dir))
+    exports = [INVESTMENT_EXPORT, LOAN_EXPORT]
+    workflow = partial(run_workflow, workspace, RUN_TIME, exports, inputs=bank_inputs(spark, data_dir))
     workflow(stop_after=INVESTMENT_EXPORT)
     workflow()
-    return ExportHistory(workspace).log_table.read().selectExpr(
+    log = ExportHistory(workspace).log_table.read()
+    return log.selectExpr(
         "export_name",
         "segment",
         "member_rows",

@@ -9,12 +9,20 @@ def _description(name: str, rows: str) -> str:
         SELECT '{name}' AS table_name,
                (SELECT string_agg(column_name, ',') FROM (DESCRIBE {rows})) AS column_names,
                count(*) AS row_count,
-               (SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(*) - count(COLUMNS(*)) FROM ({rows})))::BIGINT AS null_cells
+               (SELECT list_sum([*COLUMNS(*)]) FROM (SELECT count(*) - count(COLUMNS(*)) FROM ({rows})))::BIGINT
+                   AS null_cells
         FROM ({rows})
     """
 
 
-_INPUTS = ("bank_customers", "card_transactions", "web_visits", "customer_targets", "account_features", "account_metadata")
+_INPUTS = (
+    "bank_customers",
+    "card_transactions",
+    "web_visits",
+    "customer_targets",
+    "account_features",
+    "account_metadata",
+)
 _PUBLISHED = {name: f"FROM {name}" for name in _INPUTS} | {"live_visits": "FROM web_visits WHERE false"}
 
 RAW_TABLES_LOAD = " UNION ALL ".join(_description(name, rows) for name, rows in _PUBLISHED.items())

@@ -17,6 +17,9 @@ from pathlib import Path
 from typing import Any, TypeVar
 
 from traitmill.features.definition import FeatureDefinition
+from traitmill.functions.instants import Instant
+from traitmill.operators.spine import NO_TARGET, Spine, build_spine
+from traitmill.sources.inputs import Sources
 
 Item = TypeVar("Item")
 
@@ -55,6 +58,12 @@ class Entity:
             raise ValueError(f"no feature definition to run for entity {self.name!r}")
         return definitions
 
+    def spine(self, read: Sources, target: str, timestamp: Instant | None = None, timeshift: int | str = 0) -> Spine:
+        """The spine of a run: every id at one time for ``"no target"``, otherwise the target's stored events."""
+        ids = read(self.master)
+        targets = read(self.targets) if self.targets and target != NO_TARGET else None
+        return build_spine(ids, targets, self.id_column, target=target, timestamp=timestamp, timeshift=timeshift)
+
 
 @dataclass(frozen=True)
 class Destination:
@@ -79,6 +88,10 @@ class Destination:
         """The attributes of all entities, in their configured order."""
         return [column for columns in self.attributes.values() for column in columns]
 
+    def fields_filled_from(self, attribute: str) -> list[str]:
+        """The destination's names for an attribute; its own name if it is not mapped."""
+        return [name for name, source in self.mapping.items() if source == attribute] or [attribute]
+
 
 @dataclass(frozen=True)
 class Segment:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +56,10 @@ def conversion_lift(
         return flags.agg(F.count_if("is_member").alias(inside), F.count_if(~F.col("is_member")).alias(outside))
 
     every_segment = F.explode(F.lit([name for name in population.columns if name != id_column])).alias("segment")
-    counted = (
-        targets.select("target_name")
-        .distinct()
-        .select(every_segment, "target_name")
-        .join(split(population, [], "members", "non_members"), "segment", "left")
-        .join(split(converters, ["target_name"], "member_converters", "other_converters"), ["segment", "target_name"], "left")
-    )
+    grid = targets.select("target_name").distinct().select(every_segment, "target_name")
+    sizes = split(population, [], "members", "non_members")
+    conversions = split(converters, ["target_name"], "member_converters", "other_converters")
+    counted = grid.join(sizes, "segment", "left").join(conversions, grid.columns, "left")
     return counted.fillna(0).selectExpr(
         "segment",
         "target_name",
@@ -98,8 +96,7 @@ def threshold_sweep(
     cells = qualifying.groupBy("min_activity", "min_amount").agg(
         F.sum("items").alias("items"), F.count("*").alias("owners"), (F.sum("cents") / CENTS).alias("amount_total")
     )
-    combinations = [(least_activity, least_amount) for least_activity in activity_steps for least_amount in amount_steps]
-    grid = literal_frame(items.sparkSession, combinations, "min_activity int, min_amount int")
+    grid = literal_frame(items.sparkSession, product(activity_steps, amount_steps), "min_activity int, min_amount int")
     return grid.join(cells, grid.columns, "left").fillna(0)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
@@ -12,46 +12,55 @@ from pyspark.sql import functions as F
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import stack
 from traitmill.project import Destination
-from traitmill.segments.history import RUN_COLUMNS, RUN_ID, ExportRun, run_segments
+from traitmill.segments.history import ExportRun
 from traitmill.sources.csv_files import read_csv, write_csv
+from traitmill.sources.small_tables import literal_frame
 
 Exporter = Callable[[DataFrame, ExportRun, Destination, str], DataFrame]
-"""Takes the audience, the run, the destination and the export's folder; writes, and returns what it wrote."""
+"""Takes the audience (``segment``, ids and attributes), the run, the destination and the export's folder.
 
+It writes the audience and returns what it wrote, read back: the audience itself is gone once the run has ended.
+"""
 
-def with_display_names(audience: DataFrame, runs: Sequence[ExportRun]) -> DataFrame:
-    """Put each segment's display ``name`` first, and give an empty segment one row that is otherwise null.
 
-    This equals a full outer join with the runs' segments. Spark cannot broadcast such a join and would shuffle the
-    audience by segment, so it is split into a left join and a search for the segments that nobody is in.
+def with_display_names(audience: DataFrame, names: DataFrame) -> DataFrame:
+    """Put the columns of ``names`` before each member of their ``segment``; an empty segment gets one row of its own.
+
+    This equals a full outer join. Spark cannot broadcast such a join and would shuffle the audience by segment, so it
+    is split into a left join and a search for the segments that nobody is in.
     """
-    keys, listed = [RUN_ID, "segment"], run_segments(audience.sparkSession, runs)
-    named = audience.join(listed.select(*keys, "name"), keys, "left")
-    empty = listed.join(audience.select(keys).distinct(), keys, "left_anti")
-    return stack([named, empty]).select("name", *map(quoted, audience.columns))
+    named = audience.join(names, "segment", "left")
+    empty = names.join(audience.select("segment").distinct(), "segment", "left_anti")
+    return stack([named, empty]).select(*map(quoted, dict.fromkeys(names.columns + audience.columns)))
 
 
 def export_csv(audience: DataFrame, run: ExportRun, destination: Destination, path: str) -> DataFrame:
     """A CSV with header: display name, segment, ids and attributes."""
-    rows = with_display_names(audience, [run]).drop(*RUN_COLUMNS)
+    spark = audience.sparkSession
+    names = literal_frame(spark, [(name, key) for key, name in run.segments.items()], "name string, segment string")
+    rows = with_display_names(audience, names)
     rows = rows.withColumnsRenamed({attribute: field for field, attribute in destination.mapping.items()})
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return read_csv(spark, path, rows.schema)
+
+
+def platform_export_id(run: ExportRun) -> str:
+    """What a marketing platform knows an audience by: the MD5 of its title, the same for every run."""
+    return hashlib.md5(run.export_name.encode(), usedforsecurity=False).hexdigest()
 
 
 def export_for_platform(audience: DataFrame, run: ExportRun, destination: Destination, path: str) -> DataFrame:
     """The hand-over for a marketing platform: only the attributes, under the platform's field names.
 
-    Entity ids stay in the warehouse. The platform knows the audience by ``export_id``, the MD5 of its title. The
-    files are Parquet, which keeps null and empty text apart.
+    Entity ids stay in the warehouse. The files are Parquet, which keeps null and empty text apart.
     """
+    heading = [F.lit(platform_export_id(run)).alias("export_id"), F.lit(run.export_name).alias("export_title")]
     fields = [
         F.col(quoted(attribute)).alias(field)
         for attribute in destination.columns
-        for field in [field for field, source in destination.mapping.items() if source == attribute] or [attribute]
+        for field in destination.fields_filled_from(attribute)
     ]
-    export_id = hashlib.md5(run.export_name.encode(), usedforsecurity=False).hexdigest()
-    rows = audience.select(F.lit(export_id).alias("export_id"), F.lit(run.export_name).alias("export_title"), *fields)
+    rows = audience.select(*heading, *fields)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

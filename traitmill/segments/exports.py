@@ -6,19 +6,21 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.concurrency import run_together
 from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import quoted
 from traitmill.operators.skew import left_join_optional_key
-from traitmill.operators.spine import SNAPSHOT
 from traitmill.project import choose
 from traitmill.segments.exporters import EXPORTERS, Exporter, with_display_names
-from traitmill.segments.history import RUN_COLUMNS, RUN_ID, ExportHistory, ExportRun
+from traitmill.segments.history import RUN_COLUMNS, RUN_ID, ExportHistory, ExportRun, run_segments
 from traitmill.segments.membership import sql_members
 from traitmill.sources.csv_files import write_csv
+from traitmill.sources.scratch import Scratch, materialize
 from traitmill.sources.small_tables import collect_small
 from traitmill.workspace import Workspace
 
@@ -41,11 +43,11 @@ class ExportJob:
         snapshot: Instant | None = None,
         exporters: Mapping[str, Exporter] = EXPORTERS,
     ):
+        project = workspace.project
         self._workspace = workspace
-        self._export = workspace.project.export(address)
-        self._destination = choose(workspace.project.destinations, destination or self._export.destination, "destination")
+        self._export = project.export(address)
+        self._destination = choose(project.destinations, destination or self._export.destination, "destination")
         self._exporter = choose(exporters, self._destination.type, "destination type")
-        self._history = ExportHistory(workspace)
         self.path = (workspace.exports_folder / self._destination.path / self._export.name).path
         self.identity = ExportRun(
             self._export.use_case,
@@ -55,15 +57,23 @@ class ExportJob:
             self._destination.name,
         )
 
-    def store_members(self) -> DataFrame:
-        """The first step alone: select the members from the latest tables and keep them in the segments table."""
-        return self._history.store_members([self.identity], sql_members(self._workspace, self._export.segments))
+    def members(self) -> DataFrame:
+        """Who would be exported now: ``segment`` and ids, from the latest tables. Nothing is written."""
+        return sql_members(self._workspace, self._export.segments)
 
     def run(self) -> DataFrame:
         """Do the whole export and return what the destination received. Safe to repeat after any failure."""
-        audience = with_attributes(self._workspace, self.store_members(), self._destination.attributes)
-        written = self._exporter(audience, self.identity, self._destination, self.path)
-        self._history.log([self.identity], audience, self._destination.columns)
+        spark, history, destination = self._workspace.spark, ExportHistory(self._workspace), self._destination
+        with Scratch(spark) as scratch:
+            # The latest tables are read once; the files, the history and the log then show the very same rows.
+            audience = scratch.materialize(with_attributes(self._workspace, self.members(), destination.attributes))
+            written, figures, _ = run_together(
+                spark,
+                partial(self._exporter, audience, self.identity, destination, self.path),
+                partial(history.measure, audience, destination.columns),
+                partial(history.store_members, [self.identity], audience),
+            )
+        history.log([self.identity], figures)
         logger.info("exported %s to %s", self._export.address, self.path)
         return written
 
@@ -82,12 +92,18 @@ def export_catalogue(
         segments[row.use_case, row.export_name][row.segment] = row.segment_name
     runs = [ExportRun(*export, parse_instant(snapshot), names, target.name) for export, names in segments.items()]
 
-    history = ExportHistory(workspace)
-    audience = with_attributes(workspace, history.store_members(runs, members), target.attributes)
-    named = with_display_names(audience, runs)
-    rows = named.select("use_case", "export_name", *[quoted(name) for name in named.columns if name not in RUN_COLUMNS])
-    write_csv(rows, (workspace.exports_folder / target.path).path, split_by=("use_case", "export_name"))
-    history.log(runs, audience, target.columns)
+    spark, history = workspace.spark, ExportHistory(workspace)
+    names = run_segments(spark, runs).select("use_case", "export_name", "name", "segment")
+    exported = members.join(names, "segment", "left_semi")
+    audience = materialize(with_attributes(workspace, exported, target.attributes))
+    rows = with_display_names(audience, names)
+    _, figures, _ = run_together(
+        spark,
+        partial(write_csv, rows, (workspace.exports_folder / target.path).path, split_by=("use_case", "export_name")),
+        partial(history.measure, audience, target.columns),
+        partial(history.store_members, runs, audience),
+    )
+    history.log(runs, figures)
     return rows
 
 
@@ -97,7 +113,8 @@ def export_changes(workspace: Workspace, older: ExportRun, newer: ExportRun, des
     both = ExportHistory(workspace).members(older, newer)
     keys = [name for name in both.columns if name not in RUN_COLUMNS]
     seen = both.groupBy(keys).agg(
-        F.bool_or(F.col(RUN_ID) == older.run_id).alias("before"), F.bool_or(F.col(RUN_ID) == newer.run_id).alias("after")
+        F.bool_or(F.col(RUN_ID) == older.run_id).alias("before"),
+        F.bool_or(F.col(RUN_ID) == newer.run_id).alias("after"),
     )
     changes = seen.where("before != after").selectExpr(*keys, "if(after, 'added', 'removed') AS change_type")
     rows = with_attributes(workspace, changes, target.attributes)
@@ -106,14 +123,15 @@ def export_changes(workspace: Workspace, older: ExportRun, newer: ExportRun, des
 
 
 def with_attributes(workspace: Workspace, members: DataFrame, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add each entity's ``attributes`` from its latest table. They are null where its id is null, absent or unknown."""
+    """Add each entity's ``attributes`` from its latest table; null where its id is null, absent or unknown."""
     for name, columns in attributes.items():
         entity = workspace.project.entity(name)
         latest = workspace.latest(name).select(entity.id_column, *map(quoted, columns))
         if entity.id_column in members.columns:
             members = left_join_optional_key(members, latest, entity.id_column)
         else:
-            members = members.withColumns({column: F.lit(None).cast(latest.schema[column].dataType) for column in columns})
+            nulls = {column: F.lit(None).cast(latest.schema[column].dataType) for column in columns}
+            members = members.withColumns(nulls)
     return members
 
 

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.functions.text import fingerprint, quoted, sql_text
-from traitmill.sources.small_tables import literal_frame
+from traitmill.functions.text import fingerprint, quoted
+from traitmill.sources.small_tables import collect_small, literal_frame
 from traitmill.workspace import Workspace
 
 RUN_ID = "run_id"
 RUN_COLUMNS = (RUN_ID, "use_case", "export_name", "destination", "snapshot_ts")
 
+_SEGMENTS_SCHEMA = (
+    "run_id string, use_case string, export_name string, destination string, snapshot_ts timestamp, "
+    "segment string, name string"
+)
+_LOG_SCHEMA = f"{_SEGMENTS_SCHEMA}, member_rows bigint, distinct_ids map<string, bigint>, rows_with map<string, bigint>"
+
 
 @dataclass(frozen=True)
 class ExportRun:
@@ -32,19 +40,27 @@ class ExportRun:
         """The same for every attempt at this run, which is what makes retries harmless."""
         return fingerprint(self.use_case, self.export_name, self.destination, self.snapshot)
 
+    @property
+    def label(self) -> tuple:
+        """This run's values of the ``RUN_COLUMNS``."""
+        return self.run_id, self.use_case, self.export_name, self.destination, self.snapshot
+
+
+class SegmentFigures(NamedTuple):
+    """A segment's rows, its entities per id column, and per attribute the rows where it is neither null nor empty."""
+
+    member_rows: int
+    distinct_ids: dict[str, int]
+    rows_with: dict[str, int]
+
 
 def run_segments(spark: SparkSession, runs: Sequence[ExportRun]) -> DataFrame:
     """One row per run and segment: the ``RUN_COLUMNS``, ``segment`` and its display ``name``.
 
     Spark knows this frame's size and broadcasts it while it is small, so members are not shuffled by segment.
     """
-    rows = [
-        (run.run_id, run.use_case, run.export_name, run.destination, run.snapshot, segment, name)
-        for run in runs
-        for segment, name in run.segments.items()
-    ]
-    schema = "run_id string, use_case string, export_name string, destination string, snapshot_ts timestamp"
-    return literal_frame(spark, rows, f"{schema}, segment string, name string")
+    rows = [(*run.label, segment, name) for run in runs for segment, name in run.segments.items()]
+    return literal_frame(spark, rows, _SEGMENTS_SCHEMA)
 
 
 class ExportHistory:
@@ -64,33 +80,33 @@ class ExportHistory:
         """The stored members of the given runs."""
         return self.members_table.read().where(F.col(RUN_ID).isin([run.run_id for run in runs]))
 
-    def store_members(self, runs: Sequence[ExportRun], members: DataFrame) -> DataFrame:
-        """Store ``members`` (``segment`` and ids) under every run that holds their segment, and read them back."""
+    def store_members(self, runs: Sequence[ExportRun], members: DataFrame) -> None:
+        """Store the ``segment`` and ids of ``members`` under every run that holds their segment."""
         attempted = {partition[RUN_ID] for partition in self.members_table.partitions()}
         for run_id in attempted & {run.run_id for run in runs}:
             # This attempt may find nobody, and would then leave the earlier attempt's members in place.
             self.members_table.empty_partition(RUN_ID, run_id)
-        columns = [*RUN_COLUMNS, *members.columns]
-        self.members_table.replace_partitions(members.join(run_segments(self._spark, runs), "segment").select(columns), RUN_ID)
-        return self.members(*runs).select(columns)
-
-    def log(self, runs: Sequence[ExportRun], audience: DataFrame, attributes: Sequence[str] = ()) -> None:
-        """Record one row per run and segment, empty segments too.
-
-        ``member_rows`` counts the segment's rows in ``audience``. The map ``distinct_ids`` counts the entities per id
-        column, and ``rows_with`` the rows in which each attribute is neither null nor empty.
-        """
-        counts = {
-            "distinct_ids": {name: f"count(DISTINCT {name})" for name in self._id_columns if name in audience.columns},
-            "rows_with": {name: f"count_if(string({quoted(name)}) != '')" for name in attributes},
-        }
-        figures = [f"{count} AS {quoted(f'{kind} {name}')}" for kind in counts for name, count in counts[kind].items()]
-        counted = audience.groupBy(RUN_ID, "segment").agg(F.count("*").alias("member_rows"), *map(F.expr, figures))
-        every_segment = run_segments(self._spark, runs).join(counted, [RUN_ID, "segment"], "left").fillna(0)
-
-        def as_map(kind: str) -> str:
-            entries = ", ".join(f"{sql_text(name)}, {quoted(f'{kind} {name}')}" for name in counts[kind])
-            return f"CAST(map({entries}) AS map<string, bigint>) AS {kind}"
-
-        rows = every_segment.selectExpr(*RUN_COLUMNS, "segment", "name", "member_rows", *map(as_map, counts))
-        self.log_table.replace_partitions(rows.repartition(RUN_ID), RUN_ID)
+        filed = members.join(run_segments(self._spark, runs), "segment")
+        self.members_table.replace_partitions(filed.select(*RUN_COLUMNS, "segment", *self._ids_of(members)), RUN_ID)
+
+    def measure(self, audience: DataFrame, attributes: Sequence[str] = ()) -> Mapping[str, SegmentFigures]:
+        """The figures that the log keeps, by segment. A segment that ``audience`` lacks has zeros."""
+        ids = self._ids_of(audience)
+        counted = audience.groupBy("segment").agg(
+            F.count("*"),
+            F.array(*[F.count_distinct(name) for name in ids]),
+            F.array(*[F.count_if(F.col(quoted(name)).cast("string") != "") for name in attributes]),
+        )
+        figures = defaultdict(lambda: SegmentFigures(0, dict.fromkeys(ids, 0), dict.fromkeys(attributes, 0)))
+        for segment, rows, distinct, filled in collect_small(counted, "segments"):
+            per_id, per_attribute = dict(zip(ids, distinct, strict=True)), dict(zip(attributes, filled, strict=True))
+            figures[segment] = SegmentFigures(rows, per_id, per_attribute)
+        return figures
+
+    def log(self, runs: Sequence[ExportRun], figures: Mapping[str, SegmentFigures]) -> None:
+        """Record one row per run and segment, empty segments too, with the figures from ``measure``."""
+        rows = [(*run.label, key, name, *figures[key]) for run in runs for key, name in run.segments.items()]
+        self.log_table.replace_partitions(literal_frame(self._spark, rows, _LOG_SCHEMA).coalesce(1), RUN_ID)
+
+    def _ids_of(self, members: DataFrame) -> list[str]:
+        return [name for name in self._id_columns if name in members.columns]

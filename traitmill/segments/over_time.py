@@ -58,10 +58,11 @@ class RecentEventSegments:
         )
         members = F.sum(F.col("entered") - F.col("exited")).over(Window.partitionBy("segment").orderBy("day"))
         in_range = daily.withColumn("members", members).where(F.col("day").between(first, last))
-        return in_range.selectExpr("date_from_unix_date(day) AS snapshot_date", "segment", "members", "entered", "exited")
+        snapshot_date = F.date_from_unix_date("day").alias("snapshot_date")
+        return in_range.select(snapshot_date, "segment", "members", "entered", "exited")
 
     def estimated_sizes(self) -> DataFrame:
-        """Per day and segment, an estimate of its ``members``. Only one small sketch per segment and day is shuffled."""
+        """Per day and segment, an estimate of its ``members``. Sketches are shuffled in place of events."""
         first, last = self._days
         sketches = self._ranges(first, last).groupBy("segment", "first", "last").agg(
             F.hll_sketch_agg(self.id_column, _SKETCH_BITS).alias("sketch")
@@ -79,7 +80,8 @@ class RecentEventSegments:
 
     def _calendar(self, first: int, last: int) -> DataFrame:
         segments = F.explode(F.lit(list(self.segments)).cast("array<string>")).alias("segment")
-        return self.events.sparkSession.range(first, last + 1, 1, 1).select(F.col("id").cast("int").alias("day"), segments)
+        days = self.events.sparkSession.range(first, last + 1, numPartitions=1)
+        return days.select(F.col("id").cast("int").alias("day"), segments)
 
     def _ranges(self, first: int, last: int) -> DataFrame:
         """For each event, the ``first`` and ``last`` day between the given ones whose window holds it."""

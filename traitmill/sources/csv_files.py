@@ -25,6 +25,11 @@ def write_csv(rows: DataFrame, path: str, split_by: tuple[str, ...] = ()) -> Non
     writer.partitionBy(*split_by).csv(path, mode="overwrite")
 
 
+def write_new_csv(rows: DataFrame, path: str, max_rows_per_file: int) -> None:
+    """Write files of bounded length into a folder that must not exist yet."""
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=max_rows_per_file).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back, line breaks inside values included. Fails if the header differs from the schema."""
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).schema(schema).csv(path)

@@ -27,7 +27,9 @@ def with_tables(sources: Sources, **tables: DataFrame) -> Sources:
     return lambda name: tables[name] if name in tables else sources(name)
 
 
-def run_sql(spark: SparkSession, query: str, sources: Sources, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+def run_sql(
+    spark: SparkSession, query: str, sources: Sources, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Run SQL in which ``{name}`` is a table of ``sources`` and ``:name`` a parameter.
 
     The names are bound for this query alone, so concurrent jobs cannot see each other's tables. Catalog tables can

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,11 @@ from traitmill.sources.scratch import fresh_folder
 from traitmill.sources.small_tables import literal_frame
 
 _OWNER_NOTE = "_warehouse.json"
-_LAYOUT_NOTE = "_layout.json"
+_LAYOUT_NOTES = ".layouts"
+
+
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has written."""
 
 
 def _identifier(name: str) -> str:
@@ -95,13 +100,13 @@ class Table:
         """Whether the table exists. One that an earlier session wrote is entered into this session's catalog."""
         if self.spark.catalog.tableExists(self.full_name):
             return True
-        layout = self.folder.read_note(_LAYOUT_NOTE)
+        layout = self._noted_layout()
         if layout:
             self._register(StructType.fromJson(layout["schema"]), layout["partition_by"])
         return bool(layout)
 
     def read(self) -> DataFrame:
-        """The current rows, including those that streams and other sessions have written meanwhile."""
+        """The current rows, including those that a stream has written meanwhile."""
         self._require()
         self.spark.catalog.refreshTable(self.full_name)
         return self.spark.table(self.full_name)
@@ -161,7 +166,7 @@ class Table:
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay until the name is written again."""
         if self.exists():
-            self.folder.write_note(_LAYOUT_NOTE, None)
+            self._note_layout({})
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
@@ -169,7 +174,7 @@ class Table:
 
     def _require(self) -> None:
         if not self.exists():
-            raise LookupError(f"table {self.full_name} does not exist; run the job that writes it first")
+            raise MissingTableError(f"table {self.full_name} does not exist; run the job that writes it first")
 
     def _fit(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Widen the table by the columns it lacks, and line ``rows`` up with it by name."""
@@ -183,7 +188,18 @@ class Table:
         return rows.selectExpr(*[quoted(name) if name in given else f"NULL AS {quoted(name)}" for name in stored.names])
 
     def _remember(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.folder.write_note(_LAYOUT_NOTE, {"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+        self._note_layout({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+
+    def _note_layout(self, layout: dict[str, Any]) -> None:
+        """Notes are added and never rewritten, so a crash at this moment cannot make a filled table look absent."""
+        notes = self.folder / _LAYOUT_NOTES
+        notes.write_note(f"{len(notes.names()):06d}.json", layout)
+
+    def _noted_layout(self) -> dict[str, Any]:
+        """The newest complete note; empty for a table that was dropped or never written."""
+        notes = self.folder / _LAYOUT_NOTES
+        newest_first = map(notes.read_note, reversed(notes.names()))
+        return next((layout for layout in newest_first if layout is not None), {})
 
     def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
         namespace = self.namespace

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
+from typing import Any
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from traitmill.functions.instants import utc_date
-from traitmill.streaming.daily_first import FirstArrivalFilter, is_usable
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, append_unseen
+from traitmill.functions.instants import DAY, day_start, utc_date
+from traitmill.operators.skew import SALTS
+from traitmill.streaming.feed import CUSTOMER_DAY, MAX_DELAY, VISIT_DAY, days_of, is_usable, visit_day, with_watermark
+from traitmill.streaming.first_arrivals import FirstArrivalFilter
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, not_appended_yet
 from traitmill.workspace import Workspace
 
 
@@ -30,32 +35,64 @@ class AlertRule:
         """Whether a visit is to one of the rule's pages."""
         return F.col("url").contains(self.page_word)
 
+    def likely(self, customers: DataFrame) -> DataFrame:
+        """Those rows of customer features that score high enough, with their ``score``."""
+        return self.model.transform(customers).where(F.col("score") >= self.min_score)
+
 
 class AlertStream(MicroBatchJob):
     """Takes each customer's first visit of the day, adds their latest features, scores it and appends the alerts.
 
     A customer who opens another page first raises no alert that day; ``backtest`` shows how many are lost this way.
-    With ``any_visit`` the day's first visit to one of the rule's pages counts instead. The latest table is opened
-    for every micro-batch, so refreshed features take effect at once.
+    The latest table is opened for every micro-batch, so refreshed features take effect at once.
     """
 
-    def __init__(self, workspace: Workspace, rule: AlertRule, name: str = "alerts", *, any_visit: bool = False):
+    def __init__(self, workspace: Workspace, rule: AlertRule, name: str = "alerts", max_delay: timedelta = MAX_DELAY):
         super().__init__(workspace, name)
-        self.filter = FirstArrivalFilter(self)
+        self.filter = FirstArrivalFilter(self, max_delay)
         self.alerts = self.tables.table("alerts")
         self._rule = rule
-        self._any_visit = any_visit
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rule = self._rule
-        first_visits = self.filter.apply(batch, batch_id, eligible=rule.on_page if self._any_visit else None).kept
-        scored = rule.model.transform(first_visits.where(rule.on_page).join(self.workspace.latest(), "customer_id"))
-        append_batch(self.alerts, scored.where(F.col("score") >= rule.min_score), batch_id)
+        on_page = self.filter.apply(batch, batch_id).kept.where(self._rule.on_page)
+        append_batch(self.alerts, self._rule.likely(on_page.join(self.workspace.latest(), "customer_id")), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(MICRO_BATCH)
 
 
+class AnyVisitAlerts(StreamJob):
+    """Alerts once per customer and UTC day on a visit to the rule's pages, whichever page they opened first.
+
+    It does not matter which of a day's visits raises the alert, so Spark's own watermark, state store and
+    stream-static join do all the work. The latest table is opened at the start: stop the job to refresh it.
+    """
+
+    def __init__(
+        self, workspace: Workspace, rule: AlertRule, name: str = "any_visit_alerts", max_delay: timedelta = MAX_DELAY
+    ):
+        if max_delay < DAY:
+            raise ValueError("with a delay of less than a day, a customer would be forgotten before their day is over")
+        super().__init__(workspace, name)
+        self.alerts = self.tables.table("alerts")
+        self._rule = rule
+        self._max_delay = max_delay
+
+    def start(self, visits: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        on_page = with_watermark(visits.where(self._rule.on_page), self._max_delay)
+        salt = F.pmod(F.xxhash64(*visits.columns), F.lit(SALTS)).alias("salt")
+        midnight = day_start("visit_timestamp").alias("window_start")
+        days = on_page.select("customer_id", midnight, "visit_timestamp", salt)
+        # Streaming de-duplication has no map-side step, so a salted pass thins out the busiest customers first.
+        thinned = days.dropDuplicatesWithinWatermark([*CUSTOMER_DAY, "salt"])
+        once = thinned.dropDuplicatesWithinWatermark(CUSTOMER_DAY).select(CUSTOMER_DAY)
+        alerts = self._rule.likely(once.join(self.workspace.latest(), "customer_id"))
+        return [self.append_to(self.alerts, alerts, trigger)]
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+
 class DailyVisitorScores(MicroBatchJob):
     """Scores every known customer once for each UTC day on which they visit, however late the visit arrives."""
 
@@ -65,12 +102,14 @@ class DailyVisitorScores(MicroBatchJob):
         self._model = model
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.where(is_usable()).select("customer_id", utc_date("visit_timestamp").alias("visit_date")).distinct()
-        scored = self._model.transform(days.join(self.workspace.latest(), "customer_id"))
-        append_unseen(self.scores, scored.select(*days.columns, "score"), days.columns, batch_id)
+        visits = batch.where(is_usable())
+        days = visits.select("customer_id", visit_day()).distinct()
+        new = not_appended_yet(self.scores, days, days.columns, batch_id, F.col(VISIT_DAY).isin(days_of(visits)))
+        scored = self._model.transform(new.join(self.workspace.latest(), "customer_id"))
+        append_batch(self.scores, scored.select(*days.columns, "score"), batch_id, partition_by=[VISIT_DAY])
 
     def result(self) -> DataFrame:
-        return self.scores.read().drop(MICRO_BATCH)
+        return self.scores.read().select("customer_id", F.to_date(VISIT_DAY).alias("visit_date"), "score")
 
 
 def backtest(visits: DataFrame, customers: DataFrame, rule: AlertRule) -> DataFrame:
@@ -79,13 +118,16 @@ def backtest(visits: DataFrame, customers: DataFrame, rule: AlertRule) -> DataFr
     ``customers`` has one row per known customer, with the features that the model needs. Among visits at the same
     time, the smallest url comes first.
     """
-    days = visits.where(is_usable()).groupBy("customer_id", utc_date("visit_timestamp").alias("day")).agg(
+    usable = visits.where(is_usable())
+    days = usable.groupBy("customer_id", utc_date("visit_timestamp").alias("day")).agg(
         F.min(F.struct("visit_timestamp", F.isnull("url"), "url")).getField("url").alias("url"),
         F.bool_or(rule.on_page).alias("any_on_page"),
     )
+    days = days.withColumn("first_on_page", rule.on_page).withColumn("month_start", F.trunc("day", "month"))
     scored = rule.model.transform(customers).select("customer_id", (F.col("score") >= rule.min_score).alias("likely"))
-    return days.join(scored, "customer_id").groupBy(F.trunc("day", "month").alias("month_start")).agg(
+    known = days.join(scored, "customer_id")
+    return known.groupBy("month_start").agg(
         F.count("*").alias("customer_days"),
-        F.count_if(F.col("likely") & rule.on_page).alias("alerts_first_visit"),
+        F.count_if(F.col("likely") & F.col("first_on_page")).alias("alerts_first_visit"),
         F.count_if(F.col("likely") & F.col("any_on_page")).alias("alerts_any_visit"),
     )

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from traitmill.functions.instants import micros
-from traitmill.streaming.daily_first import MAX_DELAY, is_usable
-from traitmill.streaming.feed import ARRIVAL_ORDER
+from traitmill.streaming.feed import ARRIVAL_ORDER, MAX_DELAY, with_watermark
 from traitmill.streaming.job import StreamJob
 from traitmill.workspace import Workspace
 
@@ -19,26 +17,29 @@ from traitmill.workspace import Workspace
 class ClosedDays(StreamJob):
     """Appends one row per customer and UTC day, with its number of visits and its first arrival, once it is final.
 
-    A day is final when the newest usable visit is ``max_delay`` past its end. Spark then writes it, forgets it and drops
-    rows that come for it in later triggers; the query's progress reports these as ``numRowsDroppedByWatermark``. The
-    work per trigger follows the new rows alone, which suits short trigger intervals.
+    A day is final when the newest usable visit is ``max_delay`` past its end. Spark then writes it, forgets it and
+    drops rows that come for it in later triggers; the query's progress reports these as ``numRowsDroppedByWatermark``.
+    The work per trigger follows the new rows alone, which suits short trigger intervals.
     """
 
     def __init__(self, workspace: Workspace, name: str = "closed_days", max_delay: timedelta = MAX_DELAY):
         super().__init__(workspace, name)
         self.days = self.tables.table("days")
-        self._max_delay = f"{micros(max_delay)} microseconds"
+        self._max_delay = max_delay
 
     def start(self, visits: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        timed = visits.where(is_usable()).withWatermark("visit_timestamp", self._max_delay)
+        timed = with_watermark(visits, self._max_delay)
         days = timed.groupBy("customer_id", F.window("visit_timestamp", "24 hours")).agg(
             F.count("*").alias("visits"), F.min(F.struct(*ARRIVAL_ORDER, "url")).alias("first")
         )
         rows = days.selectExpr(
-            "customer_id", "window.start AS window_start", "visits", "first.arrival_id AS first_arrival_id", "first.url AS first_url"
+            "customer_id",
+            "window.start AS window_start",
+            "visits",
+            "first.arrival_id AS first_arrival_id",
+            "first.url AS first_url",
         )
-        self.days.create_if_absent(rows.schema)
-        return [self.writer(rows, trigger).toTable(self.days.full_name, "parquet")]
+        return [self.append_to(self.days, rows, trigger)]
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.instants import utc_date
 from traitmill.operators.reshape import explode_mentions
 from traitmill.sources.small_tables import literal_frame
+from traitmill.streaming.feed import VISIT_DAY, visit_day
 from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, batch_label
 from traitmill.workspace import Workspace
 
@@ -28,21 +28,22 @@ class DailyProductCounts(MicroBatchJob):
         self._product_groups = product_groups
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        visits = explode_mentions(batch.where(F.isnotnull("visit_timestamp")), "url", list(self._product_groups), "product")
-        day = utc_date("visit_timestamp").cast("string").alias("day")
-        per_visitor = visits.groupBy(day, "product", "customer_id").agg(F.count("*").alias("visits"))
-        append_batch(self.visitors, per_visitor, batch_id, partition_by=["day"])
-
-        days = [stored["day"] for stored in self.visitors.partitions() if stored[MICRO_BATCH] == batch_label(batch_id)]
-        totals = self.visitors.read().where(F.col("day").isin(days)).groupBy("day", "product").agg(
+        timed = batch.where(F.isnotnull("visit_timestamp"))
+        visits = explode_mentions(timed, "url", list(self._product_groups), "product")
+        per_visitor = visits.groupBy(visit_day(), "product", "customer_id").agg(F.count("*").alias("visits"))
+        append_batch(self.visitors, per_visitor, batch_id, partition_by=[VISIT_DAY])
+
+        days = [part[VISIT_DAY] for part in self.visitors.partitions() if part[MICRO_BATCH] == batch_label(batch_id)]
+        changed = self.visitors.read().where(F.col(VISIT_DAY).isin(days))
+        totals = changed.groupBy(VISIT_DAY, "product").agg(
             F.sum("visits").alias("visits"),
             F.expr("sum(if(customer_id IS NULL, visits, 0)) AS anonymous_visits"),
             F.count_distinct("customer_id").alias("visitors"),
         )
-        self.counts.replace_partitions(totals, "day")
+        self.counts.replace_partitions(totals, VISIT_DAY)
 
     def result(self) -> DataFrame:
-        groups = literal_frame(self.workspace.spark, self._product_groups.items(), "product string, product_group string")
-        return self.counts.read().join(groups, "product").selectExpr(
-            "date(day) AS visit_date", "product", "product_group", "visits", "anonymous_visits", "visitors"
-        )
+        spark = self.workspace.spark
+        groups = literal_frame(spark, self._product_groups.items(), "product string, product_group string")
+        counts = self.counts.read().join(groups, "product").withColumn("visit_date", F.to_date(VISIT_DAY))
+        return counts.select("visit_date", *groups.columns, "visits", "anonymous_visits", "visitors")

@@ -6,13 +6,46 @@ by these columns, not by Spark's micro-batches, so their results do not depend o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.functions.instants import micros, utc_date
+from traitmill.sources.small_tables import collect_small
 from traitmill.sources.warehouse import Table
 from traitmill.streaming.job import StreamJob
 
 ARRIVAL_ORDER = ("batch_no", "arrival_id")
+CUSTOMER_DAY = ["customer_id", "window_start"]
+VISIT_DAY = "visit_day"
+MAX_DELAY = timedelta(hours=24)
+
+
+def is_usable() -> Column:
+    """Whether a row of the feed has the customer and the time that every feature needs."""
+    return F.isnotnull("customer_id") & F.isnotnull("visit_timestamp")
+
+
+def visit_day() -> Column:
+    """The UTC day of a visit, as the text that tables are partitioned by."""
+    return utc_date("visit_timestamp").cast("string").alias(VISIT_DAY)
+
+
+def days_of(visits: DataFrame) -> list[str]:
+    """The days that a micro-batch has visits for, and so the only partitions it needs to look at."""
+    return [day for (day,) in collect_small(visits.select(visit_day()).distinct(), "days in one micro-batch")]
+
+
+def with_arrival_order(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Give a plain visit table an arrival order: each micro-batch is one batch, and its visits arrive in time order."""
+    defaults = {"batch_no": F.lit(batch_id), "arrival_id": F.unix_micros("visit_timestamp")}
+    return batch.select("*", *[value.alias(name) for name, value in defaults.items() if name not in batch.columns])
+
+
+def with_watermark(visits: DataFrame, max_delay: timedelta) -> DataFrame:
+    """The usable visits of a stream, under Spark's own watermark. It starts at 1970, so older times are late."""
+    return visits.where(is_usable()).withWatermark("visit_timestamp", f"{micros(max_delay)} microseconds")
 
 
 class Replay:

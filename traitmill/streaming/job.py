@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,6 +15,9 @@ from traitmill.workspace import Workspace
 
 MICRO_BATCH = "micro_batch"
 
+_POLL_SECONDS = 5
+_SKIPPED_NOTE = "started_at_end.json"
+
 
 class StreamJob(ABC):
     """A named job with its own tables and checkpoint. A job of the same name resumes where the last one stopped."""
@@ -34,10 +37,14 @@ class StreamJob(ABC):
 
     def catch_up(self, visits: DataFrame) -> None:
         """Process everything that has arrived since the last stop, then stop again."""
-        queries = self.start(visits, availableNow=True)
+        self.run(visits, availableNow=True)
+
+    def run(self, visits: DataFrame, **trigger: Any) -> None:
+        """Start and wait until the job ends. If one of its queries fails, the others are stopped too."""
+        queries = running = self.start(visits, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
@@ -47,6 +54,11 @@ class StreamJob(ABC):
         writer = rows.writeStream.option("checkpointLocation", (self.checkpoint / query).path)
         return writer.trigger(**trigger) if trigger else writer
 
+    def append_to(self, table: Table, rows: DataFrame, trigger: dict[str, Any]) -> StreamingQuery:
+        """Start appending a stream to a table. Spark's file sink logs each micro-batch, so every row lands once."""
+        table.create_if_absent(rows.schema)
+        return self.writer(rows, trigger, table.name).toTable(table.full_name, "parquet")
+
 
 class MicroBatchJob(StreamJob):
     """A job that handles each micro-batch with batch operators and keeps what it must remember in tables.
@@ -63,8 +75,13 @@ class MicroBatchJob(StreamJob):
         return [self.writer(visits, trigger).foreachBatch(self.process).start()]
 
     def skip_to_end(self, visits: DataFrame) -> None:
-        """Move the checkpoint past everything the source holds now, without reading it."""
-        self.writer(visits, {"availableNow": True}).foreachBatch(lambda *_: None).start().awaitTermination()
+        """Make a new job start at the source's current end, without reading what it holds.
+
+        A job that has run or skipped before keeps its position, so that a restart misses nothing.
+        """
+        if not (self.checkpoint.read_note(_SKIPPED_NOTE) or (self.checkpoint / "main/commits").names()):
+            self.writer(visits, {"availableNow": True}).foreachBatch(lambda *_: None).start().awaitTermination()
+            self.checkpoint.write_note(_SKIPPED_NOTE, True)
 
 
 def batch_label(batch_id: int) -> str:
@@ -77,9 +94,11 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Seq
     table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_label(batch_id))), *partition_by, MICRO_BATCH)
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Append those of ``rows`` whose keys no earlier micro-batch has appended."""
-    if table.exists():
-        earlier = table.read().where(F.col(MICRO_BATCH) < batch_label(batch_id))
-        rows = rows.join(earlier, list(keys), "left_anti").select(rows.columns)
-    append_batch(table, rows, batch_id)
+def not_appended_yet(
+    table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, within: Column | None = None
+) -> DataFrame:
+    """Those of ``rows`` whose keys no earlier micro-batch has appended. ``within`` narrows the partitions searched."""
+    if not table.exists():
+        return rows
+    earlier = table.read().where(F.col(MICRO_BATCH) < batch_label(batch_id))
+    return rows.join(earlier if within is None else earlier.where(within), list(keys), "left_anti")

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from traitmill.streaming.feed import is_usable
 from traitmill.streaming.job import StreamJob
 from traitmill.workspace import Workspace
 
 
 class VisitLanding(StreamJob):
-    """Appends usable visits to ``visits``, and rows without a customer or a time to ``rejects``, with the reason.
-
-    Spark's file sink commits each micro-batch through its own log, so every row lands exactly once.
-    """
+    """Appends usable visits to ``visits``, and rows without a customer or a time to ``rejects``, with the reason."""
 
     def __init__(self, workspace: Workspace, name: str = "landing"):
         super().__init__(workspace, name)
@@ -25,13 +23,11 @@ class VisitLanding(StreamJob):
 
     def start(self, visits: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         reason = F.when(F.isnull("customer_id"), "no_customer").when(F.isnull("visit_timestamp"), "no_time")
-        routes = {
-            self.visits: visits.where(reason.isNull()),
-            self.rejects: visits.withColumn("outcome", reason).where(reason.isNotNull()),
-        }
-        for table, rows in routes.items():
-            table.create_if_absent(rows.schema)
-        return [self.writer(rows, trigger, table.name).toTable(table.full_name, "parquet") for table, rows in routes.items()]
+        rejects = visits.withColumn("outcome", reason).where(~is_usable())
+        return [
+            self.append_to(self.visits, visits.where(is_usable()), trigger),
+            self.append_to(self.rejects, rejects, trigger),
+        ]
 
     def result(self) -> DataFrame:
         return self.visits.read().withColumn("outcome", F.lit("stored")).unionByName(self.rejects.read())

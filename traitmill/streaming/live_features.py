@@ -7,86 +7,94 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.features.compute import compute_features, filled_features
+from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition
 from traitmill.features.windowed import WindowedSums
 from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import quoted, sql_text
-from traitmill.functions.windows import TrailingWindow
 from traitmill.operators.asof import History, asof_join
 from traitmill.operators.reshape import explode_mentions, first_per_key
-from traitmill.operators.spine import SNAPSHOT, Spine
+from traitmill.operators.spine import SNAPSHOT
+from traitmill.operators.trailing import trailing_sums
 from traitmill.sources.inputs import with_tables
 from traitmill.streaming.feed import ARRIVAL_ORDER
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, append_unseen, batch_label
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, not_appended_yet
 from traitmill.workspace import Workspace
 
 
 class LiveFeatures(MicroBatchJob):
     """Keeps a ``WindowedSums`` definition current in its feature table, for a snapshot that is still to come.
 
-    The job stores the values it started from and every arrival that counts. A micro-batch then merges, for its own
-    customers, the total of both. Totals are set and never incremented, so nothing can be counted twice.
+    The job stores the values it started from and, apart from them, what each micro-batch adds per customer. The feature
+    table is set to their total and never incremented, so a repeated micro-batch cannot be counted twice.
     """
 
-    def __init__(self, workspace: Workspace, definition: FeatureDefinition, snapshot: Instant, name: str = "live_features"):
-        if not isinstance(definition.compute, WindowedSums):
-            raise ValueError(f"feature definition {definition.name!r} is not made of windowed sums")
+    def __init__(
+        self, workspace: Workspace, definition: FeatureDefinition, snapshot: Instant, name: str = "live_features"
+    ):
         super().__init__(workspace, name)
         self.starting = self.tables.table("starting_values")
-        self.arrivals = self.tables.table("arrivals")
+        self.additions = self.tables.table("additions")
         self.features = workspace.store().table(definition.table)
         self._definition = definition
-        self._sums = definition.compute
+        self._sums = WindowedSums.of(definition)
         self._snapshot = parse_instant(snapshot)
+        self._spine = workspace.spine_at(snapshot)
 
     def start_from(self, history: DataFrame) -> None:
         """Store every customer's values over the events from before the feed. Call it once, before the first start."""
         read = with_tables(self.workspace.read, **{self._sums.source: history})
-        computed = compute_features(self.workspace.spine_at(self._snapshot), read, [self._definition], checked=False)
+        computed = compute_features(self._spine, read, [self._definition], checked=False)
         self.starting.replace(computed.filled())
         self.features.merge(self.starting.read(), [self._snapshot])
         self.workspace.store().describe(computed.features)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sums = self._sums
-        widest = max(TrailingWindow.of(window) for window in sums.windows)
-        adds_something = F.array_contains(F.array(*[measure.value != 0 for measure in sums.measures()]), True)
-        counting = batch.where(F.isnotnull("customer_id") & widest.holds(sums.time, self._snapshot) & adds_something)
-        append_unseen(self.arrivals, counting.dropDuplicates(["arrival_id"]), ["arrival_id"], batch_id)
-
-        arrivals = self.arrivals.read()
-        spine = Spine.at(arrivals.where(F.col(MICRO_BATCH) == batch_label(batch_id)), "customer_id", self._snapshot)
-        live = filled_features(spine, with_tables(self.workspace.read, **{sums.source: arrivals}), [self._definition])
-        both = live.alias("live").join(self.starting.read().drop(SNAPSHOT).alias("starting"), "customer_id")
-        columns = [quoted(name) for name in live.columns if name not in spine.keys]
-        totals = both.selectExpr(*spine.keys, *[f"starting.{column} + live.{column} AS {column}" for column in columns])
-        self.features.merge(totals, [self._snapshot])
+        sums, keys = self._sums, self._spine.keys
+        added = trailing_sums(self._spine, batch, sums.time, sums.measures(), sums.windows, keep_gaps=False)
+        append_batch(self.additions, added, batch_id)
+
+        columns = [name for name in added.columns if name not in keys]
+        parts = self.starting.read().unionByName(self.additions.read(), allowMissingColumns=True)
+        is_known = F.bool_or(F.isnull(MICRO_BATCH)).alias("_is_known")
+        totals = parts.groupBy(keys).agg(is_known, *[F.sum(quoted(name)).alias(name) for name in columns])
+        self.features.merge(totals.where("_is_known").drop("_is_known"), [self._snapshot])
 
     def result(self) -> DataFrame:
-        return self.features.read().where(F.col(SNAPSHOT) == self._snapshot)
+        partition = self.features.period.of_instant(self._snapshot)
+        return self.features.read([partition]).where(F.col(SNAPSHOT) == self._snapshot)
 
 
 class SegmentEntries(MicroBatchJob):
-    """Signals, once, the first visit since the latest snapshot that brings a customer into an interest segment.
+    """Signals, once, the first visit from ``since`` on that brings a customer into an interest segment.
 
     ``members`` maps each segment, named by the url word that triggers it, to the SQL condition over the latest table
     that its present members meet. Entries carry the given ``attributes`` of the customer.
     """
 
-    def __init__(self, workspace: Workspace, members: Mapping[str, str], attributes: Sequence[str], name: str = "segment_entries"):
+    def __init__(
+        self,
+        workspace: Workspace,
+        members: Mapping[str, str],
+        since: Instant,
+        attributes: Sequence[str] = (),
+        name: str = "segment_entries",
+    ):
         super().__init__(workspace, name)
         self.entries = self.tables.table("entries")
         self._members = members
+        self._since = parse_instant(since)
         self._attributes = attributes
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        store, keys = self.workspace.store(), ["segment", "customer_id"]
-        recent = batch.where(F.isnotnull("customer_id") & (F.col("visit_timestamp") >= store.newest_snapshot()))
-        triggers = first_per_key(explode_mentions(recent, "url", list(self._members), "segment").drop("url"), keys, ARRIVAL_ORDER)
-        is_member = " ".join(f"WHEN {sql_text(segment)} THEN {condition}" for segment, condition in self._members.items())
-        entering = triggers.join(store.latest(), "customer_id").where(f"(CASE segment {is_member} END) IS NOT TRUE")
-        append_unseen(self.entries, entering.select(*keys, "arrival_id", "visit_timestamp", *self._attributes), keys, batch_id)
+        keys = ["segment", "customer_id"]
+        recent = batch.where(F.isnotnull("customer_id") & (F.col("visit_timestamp") >= self._since))
+        mentioning = explode_mentions(recent, "url", list(self._members), "segment").drop("url")
+        triggers = not_appended_yet(self.entries, first_per_key(mentioning, keys, ARRIVAL_ORDER), keys, batch_id)
+        cases = " ".join(f"WHEN {sql_text(segment)} THEN {condition}" for segment, condition in self._members.items())
+        known = triggers.join(self.workspace.latest(), "customer_id")
+        entering = known.where(f"(CASE segment {cases} END) IS NOT TRUE")
+        append_batch(self.entries, entering.select(*keys, "arrival_id", "visit_timestamp", *self._attributes), batch_id)
 
     def result(self) -> DataFrame:
         return self.entries.read().drop(MICRO_BATCH)
@@ -106,9 +114,8 @@ class PointInTimeEnrichment(MicroBatchJob):
         self._columns = columns
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        visits = batch.select("arrival_id", "customer_id", "visit_timestamp")
-        concerned = self.workspace.read(self._history).join(visits.select("customer_id").distinct(), "customer_id", "left_semi")
-        known = History(concerned, F.greatest(SNAPSHOT, "written_at"), self._columns, rank_by=[SNAPSHOT, "written_at"])
+        visits, version = batch.select("arrival_id", "customer_id", "visit_timestamp"), [SNAPSHOT, "written_at"]
+        known = History(self.workspace.read(self._history), F.greatest(*version), self._columns, rank_by=version)
         append_batch(self.enriched, asof_join(visits, "customer_id", "visit_timestamp", known), batch_id)
 
     def result(self) -> DataFrame:

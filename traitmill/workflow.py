@@ -31,8 +31,8 @@ def set_up(workspace: Workspace, inputs: Sources) -> list[str]:
     tables = {name: inputs(name) for name in project.inputs}
     tables |= {name: tables[model].limit(0) for name, model in project.live_tables.items()}
 
-    derived = [workspace.segments, workspace.operations, *(workspace.store(name).namespace for name in project.entities)]
-    for namespace in derived:
+    feature_stores = [workspace.store(name).namespace for name in project.entities]
+    for namespace in (*feature_stores, workspace.segments, workspace.operations):
         for table in namespace.tables():
             table.drop()
     run_together(workspace.spark, *[partial(workspace.raw.table(name).replace, rows) for name, rows in tables.items()])
