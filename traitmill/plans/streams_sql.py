@@ -174,3 +174,9 @@ STREAM_POINT_IN_TIME_ENRICHMENT = statement("""
         ON profiles.customer_id = feed.customer_id AND snapshot_ts <= visit_timestamp AND written_at <= visit_timestamp
     QUALIFY row_number() OVER (PARTITION BY arrival_id ORDER BY snapshot_ts DESC, written_at DESC) = 1
 """)
+
+KNOWN_VISITOR_DAYS = statement(f"""
+    SELECT DISTINCT customer_id, visit_timestamp::DATE AS visit_date
+    FROM feed SEMI JOIN customers USING (customer_id)
+    WHERE {_USABLE}
+""")
