@@ -61,6 +61,25 @@ def catalogue_visit_counts(products: Sequence[str], windows: Sequence[WindowLike
     return replace(general, name="catalogue_visit_counts", table="catalogue_features", compute=compute)
 
 
+def nonzero_visit_counts(features: DataFrame, products: Sequence[str], window_days: Sequence[int]) -> DataFrame:
+    """A wide table of visit counts as rows of ``product``, ``window_days`` and ``visits``, without the zeros.
+
+    Most customers visit few products, so only those with a visit in the widest window are turned into rows at all.
+    """
+
+    def counts(product: str) -> str:
+        cells = {days: quoted(visit_feature(product, f"{days}d")) for days in window_days}
+        by_window = ", ".join(f"{days}, {cell}" for days, cell in cells.items())
+        return f"if({cells[max(window_days)]} != 0, struct({sql_text(product)}, map({by_window})), NULL)"
+
+    listed = F.expr(f"array({', '.join(map(counts, products))})")
+    typed = listed.cast("array<struct<product: string, counts: map<int, bigint>>>")
+    visited = features.select("customer_id", F.array_compact(typed).alias("visited"))
+    per_product = visited.select("customer_id", F.inline("visited"))
+    cells = per_product.select("customer_id", "product", F.explode("counts").alias("window_days", "visits"))
+    return cells.where("visits != 0")
+
+
 def session_features(customers: DataFrame, visits: DataFrame, snapshot: datetime, window: WindowLike) -> DataFrame:
     """Per customer: how many sittings, how many about mortgages, the deepest one and their total length."""
     recent = visits.where(TrailingWindow.of(window).holds("visit_timestamp", snapshot))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition
 from traitmill.features.run import merge_features
-from traitmill.functions.instants import Instant, every_n_days, micros
+from traitmill.functions.instants import Instant, every_n_days, from_micros
 from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Table
 from traitmill.workspace import Workspace
 
 PROGRESS_TABLE = "backfill_progress"
 
-_PROGRESS_SCHEMA = "entity string, definition string, snapshot_ts timestamp"
+_PROGRESS_SCHEMA = "entity string, definition string, snapshot_ts timestamp, pass_end_ts timestamp"
 
 logger = logging.getLogger(__name__)
 
@@ -45,31 +45,34 @@ def backfill(
     names = [definition.name for definition in chosen]
     store, progress = workspace.store(entity), workspace.operations.table(PROGRESS_TABLE)
     snapshots = every_n_days(first, step_days, count)
-    complete = _complete_snapshots(progress, store.entity, names, snapshots)
-    passes = list(batched((time for time in snapshots if micros(time) not in complete), snapshots_per_pass))
+    pass_end_of = _recorded_passes(progress, store.entity, names, snapshots)
+    passes = list(batched((time for time in snapshots if time not in pass_end_of), snapshots_per_pass))[:max_passes]
 
-    for times in passes[:max_passes]:
+    for times in passes:
         logger.info("backfilling %d snapshots from %s", len(times), times[0])
         spine = workspace.spine_at(*times, entity=entity)
         merge_features(store, compute_features(spine, workspace.read, chosen, checked=False))
-        done = [(store.entity, name, time) for name in names for time in times]
+        done = [(store.entity, name, time, times[-1]) for name in names for time in times]
         progress.append(literal_frame(workspace.spark, done, _PROGRESS_SCHEMA).coalesce(1))
+        pass_end_of |= dict.fromkeys(times, times[-1])
 
-    if passes[:max_passes] == passes:
-        tables = {definition.table for definition in chosen}
-        store.refresh_latest({name: list(map(store.table(name).period.of_instant, snapshots)) for name in tables})
-    return [time for times in passes[:max_passes] for time in times]
+    if len(pass_end_of) == count:
+        # A pass gives each of its entities all of its snapshots, so only its last one can be anybody's latest.
+        ends, tables = set(pass_end_of.values()), {definition.table for definition in chosen}
+        store.refresh_latest({name: list(map(store.table(name).period.of_instant, ends)) for name in tables})
+    return [time for times in passes for time in times]
 
 
-def _complete_snapshots(
+def _recorded_passes(
     progress: Table, entity: str, definitions: Sequence[str], snapshots: Sequence[datetime]
-) -> set[int]:
-    """Those of the snapshots, in microseconds, that are recorded for all of the definitions."""
+) -> dict[datetime, datetime]:
+    """For each of the snapshots that is complete for all definitions, the last snapshot of its pass."""
     if not progress.exists():
-        return set()
+        return {}
     recorded = progress.read().where(
         (F.col("entity") == entity) & F.col("definition").isin(definitions) & F.col("snapshot_ts").isin(snapshots)
     )
-    counted = recorded.groupBy("snapshot_ts").agg(F.count_distinct("definition").alias("done"))
-    complete = counted.where(F.col("done") == len(set(definitions))).select(F.unix_micros("snapshot_ts"))
-    return {time for (time,) in complete.collect()}
+    counted = recorded.groupBy("snapshot_ts", "pass_end_ts").agg(F.count_distinct("definition").alias("done"))
+    complete = counted.where(F.col("done") == len(set(definitions)))
+    pairs = complete.select(F.unix_micros("snapshot_ts"), F.unix_micros("pass_end_ts")).collect()
+    return {from_micros(time): from_micros(end) for time, end in pairs}

@@ -34,7 +34,7 @@ class ComputedFeatures:
     @property
     def tables(self) -> list[str]:
         """Names of the feature tables that these features belong in."""
-        return list(dict.fromkeys(feature.table_name for feature in self.features))
+        return list(dict.fromkeys(definition.table for definition in self.definitions))
 
     def filled(self, table: str | None = None) -> DataFrame:
         """The keys and the features of one table, or of all, with nulls replaced as the templates say."""
@@ -74,16 +74,14 @@ def compute_features(
     """
     if not checked:
         definitions = [definition.without_rules() for definition in definitions]
-    rows, features = spine.rows, []
+    frames, features = [], []
     for position, definition in enumerate(definitions):
         frame = definition.evaluate(FeatureContext(spine, read, keep_gaps=bool(definition.rules)))
         features += [definition.describe(column) for column in frame.columns if column not in spine.keys]
-        if definition.rules:
-            frame = frame.withColumn(_marker(position), F.lit(True))
-        rows = rows.join(frame, [key for key in spine.keys if key in frame.columns], "left")
+        frames.append(frame.withColumn(_marker(position), F.lit(True)) if definition.rules else frame)
     if repeated := [name for name, count in Counter(f.feature_name for f in features).items() if count > 1]:
         raise ValueError(f"features defined more than once: {', '.join(repeated)}")
-    return ComputedFeatures(spine, definitions, features, rows)
+    return ComputedFeatures(spine, definitions, features, spine.attach(frames))
 
 
 def filled_features(spine: Spine, read: Sources, definitions: Sequence[FeatureDefinition]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from traitmill.features.definition import Feature
 from traitmill.features.metadata import metadata_rows
 from traitmill.features.tables import FeatureTable, Period
-from traitmill.functions.instants import EPOCH
+from traitmill.functions.instants import from_micros
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import stack
 from traitmill.operators.spine import SNAPSHOT
@@ -69,7 +69,7 @@ class FeatureStore:
         if not self.latest_table.exists():
             return None
         (newest,) = self.latest().select(F.unix_micros(F.max(SNAPSHOT))).first()
-        return None if newest is None else EPOCH + timedelta(microseconds=newest)
+        return None if newest is None else from_micros(newest)
 
     def publish_latest(self, rows: DataFrame) -> None:
         """Make ``rows``, one per entity, the latest table."""

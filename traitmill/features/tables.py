@@ -94,7 +94,8 @@ class FeatureTable:
             touched = {partition for (partition,) in collect_small(occurring, "partitions in one merge")}
 
         merged = combine(self.read(sorted(touched & stored)), rows) if touched & stored else first_rows
-        merged = merged.withColumn(period.value, period.of_column(SNAPSHOT))
+        # A constant partition value spares the writer from sorting the rows by it.
+        merged = merged.withColumn(period.value, F.lit(*touched) if len(touched) == 1 else period.of_column(SNAPSHOT))
         # Scattered snapshots would otherwise leave a file in every partition from every task.
         self.table.replace_partitions(merged if snapshots else merged.hint("rebalance", period.value), period.value)
         return sorted(touched if stored else self._partitions())

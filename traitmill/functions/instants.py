@@ -37,6 +37,11 @@ def micros(value: datetime | timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def from_micros(count: int) -> datetime:
+    """The instant that many microseconds after the epoch. Rows that Spark collects hold local, zoneless times."""
+    return EPOCH + timedelta(microseconds=count)
+
+
 def every_n_days(first: Instant, step_days: int, count: int) -> list[datetime]:
     """``count`` instants, ``step_days`` apart."""
     if step_days < 1 or count < 1:

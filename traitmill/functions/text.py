@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def quoted(name: str) -> str:
 
 
 def sql_text(text: str) -> str:
-    """Text as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as an SQL string literal. Braces are escaped too, or Spark would replace ``${name}`` by a setting."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def fingerprint(*parts: object) -> str:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.text import quoted
@@ -32,6 +32,15 @@ def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], order: Sequence[
     return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, even if they are filtered on.
+
+    Spark pushes a filter below a projection by copying the expressions into it, where common parts, such as a
+    lower-cased url, are no longer shared. It cannot push one below the generator that the values pass through here.
+    """
+    return rows.withColumns(dict(columns)).select(*map(quoted, rows.columns), F.inline(F.array(F.struct(*columns))))
+
+
 def explode_mentions(rows: DataFrame, text: str, words: Sequence[str], output: str) -> DataFrame:
     """One row for each of the ``words`` that a row's lower-cased ``text`` contains, with the word in ``output``."""
     lowered = rows.withColumn("_lowered", F.lower(text))

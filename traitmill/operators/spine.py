@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.instants import Instant, parse_instant, parse_timeshift
+from traitmill.functions.text import quoted
 
 NO_TARGET = "no target"
 SNAPSHOT = "snapshot_ts"
@@ -56,6 +58,34 @@ class Spine:
         on_time = frame.where(F.col(SNAPSHOT).isin(*self.shared_snapshots))
         return on_time.join(self.shared_ids, self.id_column, "left_semi")
 
+    def attach(self, frames: Sequence[DataFrame]) -> DataFrame:
+        """Every spine row with the columns of all ``frames``; null where a frame has no row for it."""
+        if len(self.shared_snapshots) > 1:
+            return self._attach_by_id(frames)
+        rows = self.rows
+        for frame in frames:
+            rows = rows.join(frame, [key for key in self.keys if key in frame.columns], "left")
+        return rows
+
+    def _attach_by_id(self, frames: Sequence[DataFrame]) -> DataFrame:
+        """Join one row per id, which holds a value per shared snapshot, and multiply the rows only afterwards.
+
+        Frames usually come partitioned by id, so the many pairs of id and snapshot are never shuffled.
+        """
+        rows, lookups, columns = self.shared_ids, {}, []
+        for position, frame in enumerate(frames):
+            values = [quoted(name) for name in frame.columns if name not in self.keys]
+            if SNAPSHOT in frame.columns:
+                packed = f"_by_snapshot_{position}"
+                entries = F.collect_list(F.struct(SNAPSHOT, F.struct(*values)))
+                on_time = frame.where(F.col(SNAPSHOT).isin(*self.shared_snapshots))
+                frame = on_time.groupBy(self.id_column).agg(F.map_from_entries(entries).alias(packed))
+                lookups[packed], values = F.try_element_at(packed, F.col(SNAPSHOT)), [f"{packed}.*"]
+            rows = rows.join(frame, self.id_column, "left")
+            columns += values
+        multiplied = rows.withColumn(SNAPSHOT, each_snapshot(self.shared_snapshots))
+        return multiplied.withColumns(lookups).select(*self.keys, *columns)
+
 
 def each_snapshot(snapshots: tuple[datetime, ...]) -> Column:
     """A column that repeats its row for every snapshot. A single one stays a constant, which joins need not hash."""

@@ -22,6 +22,7 @@ from traitmill.functions.instants import micros
 from traitmill.functions.money import CENTS, to_cents
 from traitmill.functions.text import quoted
 from traitmill.functions.windows import TrailingWindow, WindowLike
+from traitmill.operators.reshape import with_costly_columns
 from traitmill.operators.spine import SNAPSHOT, Spine, each_snapshot
 from traitmill.operators.timeline import AT, look_back
 
@@ -76,8 +77,8 @@ def trailing_sums(
         if not keep_gaps:
             events = events.where(F.col(time) > spine.shared_snapshots[0] - max(windows).length)
 
-    values = [measure.value.alias(slot) for slot, measure in slots.items()]
-    narrow = events.select(spine.id_column, F.unix_micros(time).alias(AT), *values)
+    measured = with_costly_columns(events, {slot: measure.value for slot, measure in slots.items()})
+    narrow = measured.select(spine.id_column, F.unix_micros(time).alias(AT), *slots)
     if spine.shared_snapshots:
         parts, total = _aged_events(spine, narrow, list(slots), windows, keep_gaps), _sum_by_age
     else:
@@ -89,7 +90,12 @@ def trailing_sums(
         for slot, measure in slots.items()
         for window in windows
     ]
-    return parts.groupBy(*spine.keys).agg(*sums)
+    if len(spine.shared_snapshots) != 1:
+        return parts.groupBy(*spine.keys).agg(*sums)
+    # Grouped by id alone, the sums are already partitioned as the join to the spine needs them.
+    per_id = parts.groupBy(spine.id_column).agg(*sums)
+    snapshot = each_snapshot(spine.shared_snapshots).alias(SNAPSHOT)
+    return per_id.select(spine.id_column, snapshot, *map(quoted, per_id.columns[1:]))
 
 
 def trailing_aggregates(

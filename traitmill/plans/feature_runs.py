@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.bank.browsing import catalogue_visit_counts, product_groups
+from traitmill.bank.browsing import catalogue_visit_counts, nonzero_visit_counts, product_groups
 from traitmill.bank.definitions import (
     CUSTOMER_DEFINITIONS,
     EMAIL,
@@ -33,7 +33,6 @@ from traitmill.features.store import FeatureStore
 from traitmill.features.tables import Period
 from traitmill.features.training import Lookup, load_training_set
 from traitmill.functions.instants import every_month, every_n_days, parse_instant
-from traitmill.functions.text import quoted, sql_text
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.plans.common import MORTGAGE_TARGET, RUN_TIME, new_workspace, target_times
 from traitmill.sources.scratch import materialize
@@ -141,16 +140,7 @@ def product_feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     products, window_days = list(product_groups(workspace.read("bank_products"))), (7, 14, 30, 90, 180)
     definition, store = catalogue_visit_counts(products, window_days), workspace.store()
     merge_features(store, compute_features(workspace.spine_at(RUN_TIME), workspace.read, [definition]))
-
-    counts = ", ".join(quoted(visit_feature(product, f"{days}d")) for product in products for days in window_days)
-    wide = store.table(definition.table).read()
-    cells = wide.selectExpr("customer_id", f"posexplode(array({counts})) AS (cell, visits)")
-    return cells.where("visits != 0").selectExpr(
-        "customer_id",
-        f"array({', '.join(map(sql_text, products))})[cell div {len(window_days)}] AS product",
-        f"array{window_days}[cell % {len(window_days)}] AS window_days",
-        "visits",
-    )
+    return nonzero_visit_counts(store.table(definition.table).read(), products, window_days)
 
 
 def feature_metadata_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
