@@ -49,6 +49,7 @@ CATEGORIES = [None, "", " ", "fuel", "Fuel ", "café", "unknown"]
 
 PRODUCTS = [
     ("hypoteky", "housing"),
+    ("Hypoteky", "housing"),
     ("investice", "wealth"),
     ("pujcky", "credit"),
     ("sporeni", "wealth"),

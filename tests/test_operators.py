@@ -14,7 +14,7 @@ from traitmill.functions.instants import micros
 from traitmill.operators.components import connected_components, links_by_shared_key
 from traitmill.operators.ranking import exact_median, top_per_group, value_ranks
 from traitmill.operators.sessions import sessionize
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, left_join_optional_key
+from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, join_skewed
 from traitmill.sources.small_tables import literal_frame
 
 GROUPS = {
@@ -100,4 +100,4 @@ def test_a_join_on_an_optional_key_keeps_every_row(spark):
     rows = literal_frame(spark, [("a", 1), ("b", None), ("b", None), ("c", 2)], "name string, key bigint")
     lookup = literal_frame(spark, [(1, "one"), (None, "nothing")], "key bigint, label string")
     expected = [("a", 1, "one"), ("b", None, None), ("b", None, None), ("c", 2, None)]
-    assert rows_of(left_join_optional_key(rows, lookup, "key")) == expected
+    assert rows_of(join_skewed(rows, lookup, "key")) == expected

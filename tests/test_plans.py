@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.support import assert_same_table, data_dir, run_duckdb, settings
 from traitmill.operators.skew import HOT_KEY_ROWS_SETTING
+from traitmill.plans.catalogue import all_plans
 
-MODULES = ("audiences", "exports", "feature_frames", "feature_runs", "quality", "streams", "workflows")
 PLANS_AT_ONCE = 6
 
 
 def stated_plans():
     """Each plan with the SQL of its name, from the module beside its own."""
-    for module in MODULES:
-        statements = vars(import_module(f"traitmill.plans.{module}_sql"))
-        for name, plan in inspect.getmembers(import_module(f"traitmill.plans.{module}"), inspect.isfunction):
-            if name.upper() in statements and list(inspect.signature(plan).parameters) == ["spark", "data_dir"]:
-                yield pytest.param(plan, statements[name.upper()], id=name)
+    for name, plan in all_plans().items():
+        beside = f"{plan.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(plan, sql, id=name)
 
 
 @pytest.fixture(scope="module")

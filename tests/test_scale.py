@@ -1,12 +1,13 @@
 """Properties of the physical plans that decide whether a job still works on very large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, left_join_optional_key, with_group_min
+from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, join_skewed, with_group_min
 from traitmill.operators.timeline import AT, BROADCAST_KEYS_SETTING, look_back
 from traitmill.plans import audiences, feature_frames, quality, streams
 from traitmill.plans.common import customer_features
@@ -26,12 +27,12 @@ def skewed(spark):
     rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS, HOT_KEY_ROWS_SETTING: 2_000}
     with settings(spark, AS_IF_LARGE | rigid):
         key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 30 END AS key"
-        yield spark.range(30_000).selectExpr("id", key, f"id * 60000000 AS {AT}")
+        yield spark.range(30_000, numPartitions=TASKS).selectExpr("id", key, f"id * 60000000 AS {AT}")
 
 
 def largest_task_share(frame):
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize("distinct_probes", [True, False])
@@ -47,10 +48,23 @@ def test_a_hot_group_is_spread_over_tasks(skewed):
 
 def test_null_keys_are_spread_over_tasks(spark, skewed):
     lookup = spark.range(100).selectExpr("id AS key", "id AS label")
-    joined = left_join_optional_key(skewed.where("key IS DISTINCT FROM -1"), lookup, "key")
+    joined = join_skewed(skewed.where("key IS DISTINCT FROM -1"), lookup, "key")
     assert largest_task_share(joined) < 2 / TASKS
 
 
+def test_adaptive_execution_can_split_a_hot_key_that_meets_an_aggregated_lookup(spark, skewed):
+    lookup = spark.range(3_000).groupBy(F.expr("id % 1001 - 1 AS key")).agg(F.max("id").alias("label"))
+    splitting_early = {
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, splitting_early):
+        assert largest_task_share(skewed.dropna().join(lookup, "key")) >= 1 / 2
+        assert largest_task_share(join_skewed(skewed.dropna(), lookup, "key", "inner")) < 2 / TASKS
+
+
 def test_nightly_features_read_only_what_they_need_and_shuffle_each_input_once(spark, odd_bank, capsys):
     with settings(spark, AS_IF_LARGE):
         plan = physical_plan(customer_features(odd_bank.read), capsys)

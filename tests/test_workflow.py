@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 
 from tests.odd_bank import CUSTOMERS
-from tests.support import NOW, days_ago, rows_of
+from tests.support import NOW, days_ago, rows_of, write_tables
 from traitmill.bank import SCHEMAS, bank_project
 from traitmill.cli import main
+from traitmill.plans.__main__ import main as run_plan
 from traitmill.plans.common import INVESTMENT_EXPORT, LOAN_EXPORT, MORTGAGE_TARGET
 from traitmill.segments.history import ExportHistory
 from traitmill.sources.small_tables import literal_frame
@@ -72,10 +73,14 @@ def test_from_a_backfill_to_a_training_set_and_alerts(spark, traitmill, workspac
     assert traitmill("training-set", "simple_features", "--target", MORTGAGE_TARGET, "--output", output) == 0
     assert spark.read.parquet(str(output)).columns == ["customer_id", "target_ts", "customer_email", "target_name"]
 
+    night = ["--timestamp", "2020-12-12", "--loaded-until", "2020-12-12 02:00"]
+    assert traitmill("roll-forward", "transaction_sums", *night) == 0
+    examples = ["--target", MORTGAGE_TARGET, "--timestamp", "2020-09-12", "--definitions", "email", "transaction_sums"]
+    assert traitmill("train", "mortgage", *examples) == 0
     for time in (days_ago(1), NOW):
         visit = literal_frame(spark, [(CUSTOMERS[0], time, "/hypoteky")], SCHEMAS["web_visits"])
         workspace.raw.table("live_visits").append(visit)
-        assert traitmill("alerts", "--from-newest", "--min-score", 0) == 0
+        assert traitmill("alerts", "--model", "mortgage", "--from-newest", "--min-score", 0) == 0
     alerts = workspace.warehouse.namespace("stream_alerts").read("alerts")
     assert rows_of(alerts.select("customer_id", "visit_timestamp")) == [(CUSTOMERS[0], NOW)]
 
@@ -88,3 +93,12 @@ def test_a_wrong_request_ends_with_a_message_and_status_two(traitmill, capsys, a
     with pytest.raises(SystemExit, match="2"):
         traitmill(*arguments)
     assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"), [("product_feature_fanout", 0), ("loan_interest_export", 2), ("mortgage_alert_stream", 0)]
+)
+def test_plans_run_by_name_even_on_empty_tables(spark, tmp_path, name, rows):
+    output = str(tmp_path / "result")
+    run_plan([name, write_tables(tmp_path, {}), "--output", output], spark)
+    assert spark.read.parquet(output).count() == rows

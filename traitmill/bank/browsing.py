@@ -31,6 +31,14 @@ def product_groups(products: DataFrame) -> dict[str, str | None]:
     return {row.product: row.product_group for row in sorted(listed, key=lambda row: row.product)}
 
 
+def product_columns(products: DataFrame) -> list[str]:
+    """The products that get feature columns.
+
+    Column names ignore case. Of products that differ only in case, the lower-case one stays, which alone can match.
+    """
+    return list({product.lower(): product for product in product_groups(products)}.values())
+
+
 def catalogue_visit_counts(products: Sequence[str], windows: Sequence[WindowLike]) -> FeatureDefinition:
     """The same features as ``visit_counts``, computed in a way that suits a long product list.
 

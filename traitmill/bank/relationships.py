@@ -9,7 +9,7 @@ from traitmill.bank.definitions import EMAIL_PATTERN, INCOME
 from traitmill.functions.money import sum_money
 from traitmill.functions.text import matches_whole
 from traitmill.operators.components import connected_components, links_by_shared_key
-from traitmill.operators.skew import with_group_aggregate
+from traitmill.operators.skew import join_skewed, with_group_aggregate
 
 # The income over 90 days, in CZK, from which an account counts as well funded.
 FUNDED_INCOME = 150_000
@@ -40,7 +40,7 @@ def households(customers: DataFrame, accounts: DataFrame, payments: DataFrame) -
     emails = customers.select("customer_id", F.lower(F.trim("customer_email")).alias("email")).distinct()
     emails = emails.where(matches_whole(F.col("email"), EMAIL_PATTERN))
     uses = accounts.select("customer_id", "account_id").unionByName(payments.select("customer_id", "account_id"))
-    uses = uses.dropna().distinct().join(ids, "customer_id")
+    uses = join_skewed(uses.dropna().distinct(), ids, "customer_id", "inner")
 
     links = links_by_shared_key(emails, "customer_id", ["email"]).unionByName(
         links_by_shared_key(uses, "customer_id", ["account_id"])

@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from traitmill.bank import PROJECT_FOLDER
 from traitmill.bank.mortgage_alert import ALERT_SCORE, mortgage_alert
 from traitmill.features.backfill import backfill
+from traitmill.features.roll_forward import roll_forward
 from traitmill.features.run import dry_run, run_features
 from traitmill.features.tables import Period
 from traitmill.features.training import Lookup, load_training_set
-from traitmill.models.logistic import LogisticScore
+from traitmill.functions.instants import parse_instant
+from traitmill.models.propensity import TargetModels, load_model
 from traitmill.operators.spine import NO_TARGET
 from traitmill.project import Project
 from traitmill.segments.delivery import deliver
@@ -78,12 +80,25 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--count", type=int, required=True)
     _add_definition_options(job)
 
+    job = add("roll-forward", _roll_forward)
+    job.add_argument("definition", help="a feature definition made of windowed sums")
+    job.add_argument("--timestamp", required=True, help="the snapshot, a UTC midnight")
+    job.add_argument("--loaded-until", required=True, help="take in the rows whose loaded_at is not later")
+    job.add_argument("--entity", help="the project's first by default")
+
     job = add("training-set", _training_set)
     job.add_argument("lookups", nargs="+", type=Lookup.parse, metavar="TABLE[:FEATURE,...]")
     job.add_argument("--output", required=True, help="new folder for the Parquet files")
     job.add_argument("--entity", help="the project's first by default")
     _add_spine_options(job)
 
+    job = add("train", _train)
+    job.add_argument("model", help="the name to save it under")
+    job.add_argument("--target", required=True)
+    job.add_argument("--timestamp", required=True, help="the snapshot to learn from, a whole horizon ago")
+    job.add_argument("--horizon-days", type=int, default=90)
+    _add_definition_options(job)
+
     job = add("export", _export)
     job.add_argument("address", metavar="'USE_CASE: EXPORT'")
     job.add_argument("--destination", help="instead of the configured one")
@@ -152,6 +167,14 @@ def _backfill(workspace: Workspace, options: Namespace) -> int:
     return SUCCESS
 
 
+def _roll_forward(workspace: Workspace, options: Namespace) -> int:
+    """Add a night's snapshot from the newly loaded rows alone."""
+    night = options.timestamp, options.loaded_until
+    touched = roll_forward(workspace, options.definition, *night, entity=options.entity)
+    workspace.store(options.entity).refresh_latest(touched)
+    return SUCCESS
+
+
 def _training_set(workspace: Workspace, options: Namespace) -> int:
     """Write a target's events with the stored features that were current at their times."""
     rows = load_training_set(workspace, lookups=options.lookups, entity=options.entity, **_spine_options(options))
@@ -159,6 +182,14 @@ def _training_set(workspace: Workspace, options: Namespace) -> int:
     return SUCCESS
 
 
+def _train(workspace: Workspace, options: Namespace) -> int:
+    """Learn and save the chance that an entity reaches a target for the first time within the horizon."""
+    definitions = workspace.project.entity(options.entity).choose_definitions(options.definitions)
+    models = TargetModels(workspace, options.target, definitions, options.entity)
+    models.train_propensity(options.model, parse_instant(options.timestamp), options.horizon_days, first_time_only=True)
+    return SUCCESS
+
+
 def _export(workspace: Workspace, options: Namespace) -> int:
     """Select an export's segments from the latest features and write them to its destination."""
     job = ExportJob(workspace, options.address, destination=options.destination)
@@ -177,7 +208,7 @@ def _workflow(workspace: Workspace, options: Namespace) -> int:
 
 def _alerts(workspace: Workspace, options: Namespace) -> int:
     """Raise the bank's mortgage alerts from a table of live visits."""
-    model = LogisticScore.load((workspace.models_folder / options.model).path) if options.model else None
+    model = load_model(workspace, options.model) if options.model else None
     job = AlertStream(workspace, mortgage_alert(model, options.min_score))
     visits = workspace.raw.table(options.table).read_stream()
     if options.from_newest:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.concurrency import run_together
 from traitmill.models.logistic import log_scaled
 from traitmill.sources.scratch import Scratch, materialize
 
 
 def cluster_entities(
-    features: DataFrame, id_column: str, names: Sequence[str], clusters: int, seed: int = 1
+    features: DataFrame, id_column: str, names: Sequence[str], clusters: int, starts: int = 3
 ) -> DataFrame:
     """Each entity's ``cluster_no`` and its ``centre_distance`` from the mean of that cluster.
 
@@ -29,8 +31,7 @@ def cluster_entities(
     with Scratch(features.sparkSession) as scratch:
         distinct = scratch.materialize(points.groupBy(axes).count())
         if distinct.count() > 1:
-            means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=5e-3)
-            model = means.fit(distinct.withColumn("features", vector))
+            model = _tightest_fit(distinct.withColumn("features", vector), clusters, starts)
             assigned = model.transform(points.withColumn("features", vector))
         else:
             assigned = points.withColumn("cluster_no", F.lit(0))
@@ -41,6 +42,17 @@ def cluster_entities(
     return assigned.join(centres, "cluster_no").selectExpr(id_column, "cluster_no", distance)
 
 
+def _tightest_fit(weighted: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """The best of several random starts, since one alone can waste its clusters on a few outliers."""
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=5e-3)
+        return means.fit(weighted)
+
+    fitted = run_together(weighted.sparkSession, *[partial(fit, seed) for seed in range(starts)])
+    return min(fitted, key=lambda model: model.summary.trainingCost)
+
+
 def _standardised(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Scale each axis to mean 0 and variance 1; a constant one becomes 0."""
     moments = points.select([F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from traitmill.functions.text import quoted
 # Windows of the same measure are strongly correlated; a mild ridge keeps their weights stable with few positives.
 RIDGE = 0.03
 
+logger = logging.getLogger(__name__)
+
 
 def log_scaled(name: str) -> str:
     """SQL for ``ln(1 + max(x, 0))``, which keeps a few very active entities from dominating a model."""
@@ -52,6 +55,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Lo
     """
     positives, negatives = examples.select(F.count_if(label), F.count_if(~F.col(label))).first()
     if not (positives and negatives):
+        logger.warning("cannot learn from %d positive and %d negative examples", positives, negatives)
         return LogisticScore(intercept=math.log((positives + 1) / (negatives + 1)))
     vector = array_to_vector(F.expr(f"array({', '.join(map(log_scaled, features))})"))
     training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))

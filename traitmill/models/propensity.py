@@ -8,17 +8,25 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from traitmill.features.compute import filled_features
 from traitmill.features.definition import FeatureDefinition
 from traitmill.functions.instants import DAY
+from traitmill.functions.text import quoted
 from traitmill.models.logistic import LogisticScore, fit_logistic
 from traitmill.operators.ranking import with_rows_before
-from traitmill.operators.spine import SNAPSHOT
+from traitmill.project import choose
 from traitmill.sources.scratch import Scratch
 from traitmill.workspace import Workspace
 
 
+def load_model(workspace: Workspace, name: str) -> LogisticScore:
+    """A model that ``TargetModels.train_propensity`` has saved."""
+    folder = workspace.models_folder
+    return LogisticScore.load(choose({saved: folder / saved for saved in folder.names()}, name, "model").path)
+
+
 @dataclass(frozen=True)
 class TargetModels:
     """Models of one stored ``target`` on the numeric features of ``definitions``.
@@ -46,10 +54,6 @@ class TargetModels:
         model.write().overwrite().save((self.workspace.models_folder / name).path)
         return model
 
-    def load(self, name: str) -> LogisticScore:
-        """A model that was saved earlier."""
-        return LogisticScore.load((self.workspace.models_folder / name).path)
-
     def score_prospects(self, model: LogisticScore, snapshot: datetime) -> DataFrame:
         """The id and ``score`` of every entity that has not reached the target before ``snapshot``."""
         return model.transform(self._not_yet(self._features(snapshot), snapshot)).select(self._id, "score")
@@ -73,7 +77,9 @@ class TargetModels:
 
     def _features(self, snapshot: datetime) -> DataFrame:
         spine = self.workspace.spine_at(snapshot, entity=self.entity)
-        return filled_features(spine, self.workspace.read, self.definitions).drop(SNAPSHOT)
+        features = filled_features(spine, self.workspace.read, self.definitions)
+        numeric = [field.name for field in features.drop(self._id).schema if isinstance(field.dataType, NumericType)]
+        return features.select(self._id, *map(quoted, numeric))
 
     def _reached(self, when: Column) -> DataFrame:
         targets = self.workspace.read(self.workspace.project.entity(self.entity).targets)

@@ -61,12 +61,14 @@ def with_group_min(rows: DataFrame, by: Sequence[str], value: str, output: str)
     return with_group_aggregate(rows, by, F.min, value, output, spread_by=value)
 
 
-def left_join_optional_key(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A left join on a key that is null in many ``rows``; the columns of ``rows`` come first.
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join on a key that may be the same, or null, in very many ``rows``. Their columns come first.
 
-    Null keys match nothing, yet would all be shuffled to the same task. A second key spreads them out.
+    A second join key spreads out the null keys, which match nothing. It also gives both sides a shuffle of their own
+    right before the join. Adaptive execution needs that to split a hot key over tasks, and would not get it from a
+    ``lookup`` that was just aggregated by the key.
     """
     spread = F.when(F.col(key).isNull(), F.xxhash64(*map(quoted, rows.columns))).otherwise(F.xxhash64(key))
     matches = lookup.withColumn("_spread", F.xxhash64(key))
-    joined = rows.withColumn("_spread", spread).join(matches, [key, "_spread"], "left")
+    joined = rows.withColumn("_spread", spread).join(matches, [key, "_spread"], how)
     return joined.select(*map(quoted, dict.fromkeys(rows.columns + lookup.columns)))

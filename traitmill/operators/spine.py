@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from traitmill.functions.instants import Instant, parse_instant, parse_timeshift
 from traitmill.functions.text import quoted
+from traitmill.operators.skew import join_skewed
 
 NO_TARGET = "no target"
 SNAPSHOT = "snapshot_ts"
@@ -52,7 +53,7 @@ class Spine:
     def restrict(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` that belong to the spine. A frame without snapshots holds at all of its id's."""
         if SNAPSHOT not in frame.columns:
-            return self.rows.join(frame, self.id_column)
+            return join_skewed(self.rows, frame, self.id_column, "inner")
         if self.shared_ids is None:
             return frame.join(self.rows, self.keys, "left_semi")
         on_time = frame.where(F.col(SNAPSHOT).isin(*self.shared_snapshots))
@@ -64,7 +65,12 @@ class Spine:
             return self._attach_by_id(frames)
         rows = self.rows
         for frame in frames:
-            rows = rows.join(frame, [key for key in self.keys if key in frame.columns], "left")
+            if SNAPSHOT in frame.columns:
+                rows = rows.join(frame, self.keys, "left")
+            elif self.shared_snapshots:
+                rows = rows.join(frame, self.id_column, "left")
+            else:
+                rows = join_skewed(rows, frame, self.id_column)
         return rows
 
     def _attach_by_id(self, frames: Sequence[DataFrame]) -> DataFrame:

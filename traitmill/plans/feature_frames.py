@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.bank import bank_inputs, browsing, relationships, spending
-from traitmill.bank.definitions import MORTGAGES, PRODUCT_DEFINITIONS, TRANSACTION_SUMS, VISIT_COUNTS
+from traitmill.bank.definitions import (
+    MORTGAGES,
+    PRODUCT_DEFINITIONS,
+    PRODUCTS,
+    TRANSACTION_SUMS,
+    VISIT_WINDOWS,
+    visit_counts,
+)
 from traitmill.features.compute import filled_features
 from traitmill.features.definition import FeatureContext
 from traitmill.features.metadata import fill_from_metadata
@@ -55,7 +62,8 @@ def customer_id_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_count_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit counts alone and unfilled, for every customer who has ever visited."""
     read = bank_inputs(spark, data_dir)
-    return VISIT_COUNTS.frame(Spine.at(read("bank_customers"), "customer_id", RUN_TIME), read)
+    spine = Spine.at(read("bank_customers"), "customer_id", RUN_TIME)
+    return visit_counts(PRODUCTS, VISIT_WINDOWS).frame(spine, read)
 
 
 def transaction_sum_frame(spark: SparkSession, data_dir: str) -> DataFrame:

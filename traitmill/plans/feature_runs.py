@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.bank.browsing import catalogue_visit_counts, nonzero_visit_counts, product_groups
+from traitmill.bank.browsing import catalogue_visit_counts, nonzero_visit_counts, product_columns
 from traitmill.bank.definitions import (
     CUSTOMER_DEFINITIONS,
     EMAIL,
@@ -137,7 +137,7 @@ def feature_table_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store visit counts for the whole product list and five windows as one wide table. Returns its non-zero cells."""
     workspace = new_workspace(spark, data_dir)
-    products, window_days = list(product_groups(workspace.read("bank_products"))), (7, 14, 30, 90, 180)
+    products, window_days = product_columns(workspace.read("bank_products")), (7, 14, 30, 90, 180)
     definition, store = catalogue_visit_counts(products, window_days), workspace.store()
     merge_features(store, compute_features(workspace.spine_at(RUN_TIME), workspace.read, [definition]))
     return nonzero_visit_counts(store.table(definition.table).read(), products, window_days)

@@ -16,7 +16,7 @@ from traitmill.bank.definitions import MORTGAGES, PRODUCT_DEFINITIONS, VISIT_COU
 from traitmill.bank.mortgage_alert import mortgage_alert
 from traitmill.concurrency import run_together
 from traitmill.functions.instants import parse_instant
-from traitmill.models.propensity import TargetModels
+from traitmill.models.propensity import TargetModels, load_model
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.plans.common import (
     INTEREST_COUNTS,
@@ -136,7 +136,7 @@ def stream_learned_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(models.train_propensity, name, parse_instant("2020-09-12"), horizon_days=90, first_time_only=False),
         partial(publish_latest, workspace, definitions=PRODUCT_DEFINITIONS),
     )
-    return _play(DailyVisitorScores(workspace, models.load(name)))
+    return _play(DailyVisitorScores(workspace, load_model(workspace, name)))
 
 
 def _feed(workspace: Workspace) -> Replay:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from traitmill.concurrency import run_together
 from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import quoted
-from traitmill.operators.skew import left_join_optional_key
+from traitmill.operators.skew import join_skewed
 from traitmill.project import choose
 from traitmill.segments.exporters import EXPORTERS, Exporter, with_display_names
 from traitmill.segments.history import RUN_COLUMNS, RUN_ID, ExportHistory, ExportRun, run_segments
@@ -128,7 +128,7 @@ def with_attributes(workspace: Workspace, members: DataFrame, attributes: Mappin
         entity = workspace.project.entity(name)
         latest = workspace.latest(name).select(entity.id_column, *map(quoted, columns))
         if entity.id_column in members.columns:
-            members = left_join_optional_key(members, latest, entity.id_column)
+            members = join_skewed(members, latest, entity.id_column)
         else:
             nulls = {column: F.lit(None).cast(latest.schema[column].dataType) for column in columns}
             members = members.withColumns(nulls)

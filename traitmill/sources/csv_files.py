@@ -16,12 +16,13 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, split_by: tuple[str, ...] = ()) -> None:
-    """Replace the export at ``path``. Executors write the parts in parallel, each with the header.
+    """Replace the export at ``path``: one file if it is small, else evenly sized parts that each have the header.
 
     With ``split_by`` there is one sub-folder per value of those columns, and only the ones written are replaced.
     CSV cannot tell empty text from null; both are written as an empty field.
     """
-    writer = rows.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic")
+    balanced = rows.hint("rebalance", *split_by)
+    writer = balanced.write.options(**_DIALECT, emptyValue="", partitionOverwriteMode="dynamic")
     writer.partitionBy(*split_by).csv(path, mode="overwrite")
 
 
