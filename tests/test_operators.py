@@ -14,7 +14,7 @@ from traitmill.functions.instants import micros
 from traitmill.operators.components import connected_components, links_by_shared_key
 from traitmill.operators.ranking import exact_median, top_per_group, value_ranks
 from traitmill.operators.sessions import sessionize
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, join_skewed
+from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, is_hot_key, join_skewed, measure_hot_keys
 from traitmill.sources.small_tables import literal_frame
 
 GROUPS = {
@@ -91,9 +91,11 @@ def test_a_shared_key_gives_one_link_per_holder_and_a_null_key_none(spark):
 
 def test_hot_keys_are_found_from_an_estimate(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    assert find_hot_keys("key", rows) is None
+    assert measure_hot_keys(rows, "key") == []
     with settings(spark, {HOT_KEY_ROWS_SETTING: 10_000}):
-        assert rows_of(rows.where(find_hot_keys("key", rows)).distinct()) == [(None,), (-1,)]
+        hot_keys = measure_hot_keys(rows, "key")
+    assert [hot.weight for hot in hot_keys] == pytest.approx([3, 3], rel=0.2)
+    assert rows_of(rows.where(is_hot_key("key", hot_keys)).distinct()) == [(None,), (-1,)]
 
 
 def test_a_join_on_an_optional_key_keeps_every_row(spark):

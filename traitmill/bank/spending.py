@@ -12,7 +12,7 @@ from traitmill.functions.instants import DAY, micros
 from traitmill.functions.money import CENTS, sum_money, to_cents
 from traitmill.functions.windows import TrailingWindow, WindowLike
 from traitmill.operators.ranking import exact_median
-from traitmill.operators.skew import find_hot_keys
+from traitmill.operators.skew import is_hot_key, measure_hot_keys
 
 _CUSTOMER_WINDOW = ["customer_id", "window_days"]
 
@@ -26,12 +26,12 @@ def spend_statistics(
     age = micros(snapshot) - F.unix_micros("process_date")
     windowed = recent.withColumn("window_days", each_window).where(age < F.col("window_days") * micros(DAY))
 
-    is_hot = find_hot_keys("customer_id", recent)
-    if is_hot is None:
-        statistics = _statistics_of_few(windowed)
-    else:
+    if hot_keys := measure_hot_keys(recent.select("customer_id"), "customer_id"):
+        is_hot = is_hot_key("customer_id", hot_keys)
         ordinary = _statistics_of_few(windowed.where(~is_hot))
         statistics = ordinary.unionByName(_statistics_of_many(windowed.where(is_hot)))
+    else:
+        statistics = _statistics_of_few(windowed)
     everyone = customers.withColumn("window_days", each_window).join(statistics, _CUSTOMER_WINDOW, "left")
     amounts = ["avg_amount", "max_amount", "median_amount", "stddev_amount"]
     filled = everyone.fillna(0, ["payments", "categories", "points"])

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from traitmill.functions.text import quoted
-from traitmill.operators.reshape import stack
 
 HOT_KEY_ROWS_SETTING = "spark.traitmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -19,22 +18,25 @@ SALTS = 1_024
 _SIGHTINGS = 100
 
 
-def find_hot_keys(key: str, *frames: DataFrame) -> Column | None:
-    """A never-null test for the keys that need splitting in these frames, or ``None`` if no key does.
+def measure_hot_keys(rows: DataFrame, key: str, *estimates: Column) -> list[Row]:
+    """The keys that need splitting: each ``key``, its ``weight`` in multiples of the threshold, and the ``estimates``.
 
-    A key, null included, is hot from about ``spark.traitmill.hotKeyRows`` rows. An estimate is enough, because
-    operators only use it to choose between two exact routes. Just the heaviest ``MAX_HOT_KEYS`` are listed: any
+    A key, null included, is hot from about ``spark.traitmill.hotKeyRows`` rows. A look at some of the rows is enough,
+    because operators only use this to choose between exact routes. Just the heaviest ``MAX_HOT_KEYS`` are listed: any
     other key holds less than that fraction of the rows and takes the ordinary route.
     """
-    threshold = int(frames[0].sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    share = _SIGHTINGS / max(threshold, _SIGHTINGS)
-    seen = stack([frame.select(key) for frame in frames]).sample(share, seed=0)
-    heavy = seen.groupBy(key).count().where(F.col("count") > threshold * share)
-    hot = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    if not hot:
-        return None
-    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in hot if value is not None])
-    return listed | F.col(key).isNull() if None in hot else listed
+    threshold = max(int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), 1)
+    sightings = min(threshold, _SIGHTINGS)
+    seen = rows.sample(sightings / threshold, seed=0)
+    weighed = seen.groupBy(F.col(key).alias("key")).agg((F.count("*") / sightings).alias("weight"), *estimates)
+    return weighed.where("weight >= 1").orderBy(F.desc("weight")).take(MAX_HOT_KEYS)
+
+
+def is_hot_key(key: str, hot_keys: Sequence[Row]) -> Column:
+    """A never-null test for the keys that ``measure_hot_keys`` has found."""
+    values = [hot.key for hot in hot_keys]
+    listed = F.isnotnull(key) & F.col(key).isin([value for value in values if value is not None])
+    return listed | F.isnull(key) if None in values else listed
 
 
 def with_group_aggregate(

@@ -6,23 +6,27 @@ running aggregate hands each probe what came before it. As-of joins and trailing
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from traitmill.concurrency import run_together
 from traitmill.functions.instants import floor_div, micros
 from traitmill.operators.reshape import stack
-from traitmill.operators.skew import find_hot_keys
+from traitmill.operators.skew import is_hot_key, measure_hot_keys
 
 AT = "_at"
-SLICE_WIDTH = timedelta(minutes=10)
 BROADCAST_KEYS_SETTING = "spark.traitmill.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 1_000_000
+# One task adds up the slices of a key, so their number must be bounded by the calendar.
+NARROWEST_SLICE = timedelta(minutes=1)
 
+# The rows that a slice should hold, as a fraction of those from which a key is hot.
+_SLICE_WEIGHT = 0.02
 _SLICE = "_slice"
 _IS_PROBE = "_is_probe"
 
@@ -50,48 +54,63 @@ def look_back(
     spark, values = probes.sparkSession, [name for name in events.columns if name not in (key, AT)]
     events = events.where(F.isnotnull(key) & F.isnotnull(AT))
     spans = probes.groupBy(F.col(key).alias("_key")).agg(F.min(AT).alias("_first"), F.max(AT).alias("_last"))
-    is_hot, probed_keys = run_together(spark, partial(find_hot_keys, key, probes, events), spans.count)
+    hot_keys, probed_keys = run_together(spark, partial(_hot_timelines, probes, events, key), spans.count)
 
     events = events.where(" OR ".join(f"{name} IS NOT NULL" for name in values))
     if probed_keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))):
         # With this few keys, the events that no probe needs can be dropped before they are shuffled.
         in_span = F.expr(f"{AT} BETWEEN _first AND _last" if since_first_probe else f"{AT} <= _last")
         events = events.join(F.broadcast(spans), (F.col(key) == F.col("_key")) & in_span, "left_semi")
-    if is_hot is None:
-        return _sweep(probes, events, [key], values, combine)
+    combined = {name: combine(name) for name in values}
+    if not hot_keys:
+        return _sweep(probes, events, [key], combined)
 
-    ordinary = _sweep(probes.where(~is_hot), events.where(~is_hot), [key], values, combine)
-    hot_probes, hot_events = probes.where(is_hot), events.where(is_hot)
-    if distinct_probes:
-        return ordinary.unionByName(_sweep_in_slices(hot_probes, hot_events, key, values, combine))
+    is_hot = is_hot_key(key, hot_keys)
+    ordinary = _sweep(probes.where(~is_hot), events.where(~is_hot), [key], combined)
     # Probes at the same instant cannot be sliced apart, so each instant is asked once and the answer joined back.
-    answers = _sweep_in_slices(hot_probes.select(key, AT).dropna().distinct(), hot_events, key, values, combine)
-    return ordinary.unionByName(hot_probes.join(answers, [key, AT], "left"))
+    hot_probes = probes.where(is_hot)
+    asked = hot_probes if distinct_probes else hot_probes.select(key, AT).dropna().distinct()
+    answers = _sweep_in_slices(asked, events.where(is_hot), key, combined, _slice_width(hot_keys))
+    return ordinary.unionByName(answers if distinct_probes else hot_probes.join(answers, [key, AT], "left"))
 
 
-def _sweep(
-    probes: DataFrame, events: DataFrame, partition: Sequence[str], values: Sequence[str], combine: Combine
-) -> DataFrame:
+def _hot_timelines(probes: DataFrame, events: DataFrame, key: str) -> list[Row]:
+    """The hot keys, each with the ``deciles`` of its times."""
+    deciles = F.percentile_approx(AT, [tenth / 10 for tenth in range(11)], accuracy=100).alias("deciles")
+    return measure_hot_keys(stack([probes.select(key, AT), events.select(key, AT)]), key, deciles)
+
+
+def _slice_width(hot_keys: Sequence[Row]) -> int:
+    """Microseconds in which no key, even in the busiest tenth of its timeline, gathers enough rows to be hot."""
+    widths = [
+        (later - earlier) / (hot.weight / 10) * _SLICE_WEIGHT
+        for hot in hot_keys
+        for earlier, later in pairwise(sorted(set(hot.deciles or ())))
+    ]
+    return max(int(min(widths, default=0)), micros(NARROWEST_SLICE))
+
+
+def _sweep(probes: DataFrame, events: DataFrame, partition: Sequence[str], combined: Mapping[str, Column]) -> DataFrame:
     timeline = stack([probes.withColumn(_IS_PROBE, F.lit(True)), events.withColumn(_IS_PROBE, F.lit(False))])
     so_far = Window.partitionBy(*partition).orderBy(AT, _IS_PROBE).rowsBetween(Window.unboundedPreceding, 0)
-    running = timeline.withColumns({name: combine(name).over(so_far) for name in values})
+    running = timeline.withColumns({name: value.over(so_far) for name, value in combined.items()})
     return running.where(_IS_PROBE).drop(_IS_PROBE)
 
 
 def _sweep_in_slices(
-    probes: DataFrame, events: DataFrame, key: str, values: Sequence[str], combine: Combine
+    probes: DataFrame, events: DataFrame, key: str, combined: Mapping[str, Column], width: int
 ) -> DataFrame:
     """Sweep each slice alone, opening it with one event that stands for all earlier slices.
 
     Events at the same instant are merged first, so that a heap of copies does not fill one slice.
     """
-    merged = [combine(name).alias(name) for name in values]
-    slice_number = floor_div(F.col(AT), micros(SLICE_WIDTH))
+    merged = [value.alias(name) for name, value in combined.items()]
+    slice_number = floor_div(F.col(AT), width)
     instants = events.groupBy(key, AT).agg(*merged).withColumn(_SLICE, slice_number)
     probes = probes.withColumn(_SLICE, slice_number)
 
     earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals = stack([instants, probes.select(key, _SLICE).dropna()]).groupBy(key, _SLICE).agg(*merged)
-    openings = totals.withColumns({name: combine(name).over(earlier) for name in values})
-    openings = openings.withColumn(AT, F.col(_SLICE) * micros(SLICE_WIDTH))
-    return _sweep(probes, instants.unionByName(openings), [key, _SLICE], values, combine).drop(_SLICE)
+    openings = totals.withColumns({name: value.over(earlier) for name, value in combined.items()})
+    openings = openings.withColumn(AT, F.col(_SLICE) * width)
+    return _sweep(probes, instants.unionByName(openings), [key, _SLICE], combined).drop(_SLICE)
