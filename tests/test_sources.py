@@ -15,7 +15,7 @@ from traitmill.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materializ
 from traitmill.sources.small_tables import collect_small, literal_frame
 from traitmill.sources.warehouse import MissingTableError, Warehouse
 
-AWKWARD_TEXTS = [" ", " padded ", '"', 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "b\r", "#x", "null", "ž😀"]
+AWKWARD_TEXTS = [" ", " padded ", '"', 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", ",\0", "#x", "null", "ž😀"]
 
 
 @pytest.fixture

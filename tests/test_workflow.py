@@ -13,7 +13,7 @@ from traitmill.plans.common import INVESTMENT_EXPORT, LOAN_EXPORT, MORTGAGE_TARG
 from traitmill.segments.history import ExportHistory
 from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Warehouse
-from traitmill.workflow import run_workflow, set_up
+from traitmill.workflow import FEATURES, run_workflow, set_up
 from traitmill.workspace import Workspace
 
 
@@ -39,7 +39,7 @@ def test_set_up_replaces_raw_tables_and_drops_derived_ones(spark, odd_bank):
     assert odd_bank.raw.read("live_visits").isEmpty()
 
 
-def test_a_workflow_resumes_with_the_task_that_failed(odd_bank):
+def test_a_workflow_resumes_with_the_task_that_failed_and_starts_over_after_a_set_up(odd_bank):
     project, exports = odd_bank.project, [INVESTMENT_EXPORT, LOAN_EXPORT]
     export = project.export(INVESTMENT_EXPORT)
     faulty = replace(export, segments=[replace(export.segments[0], query="SELECT 1 AS no_id")])
@@ -49,6 +49,8 @@ def test_a_workflow_resumes_with_the_task_that_failed(odd_bank):
     assert not ExportHistory(odd_bank).log_table.exists()
     assert run_workflow(odd_bank, NOW, exports) == exports
     assert run_workflow(odd_bank, NOW, exports) == []
+    set_up(odd_bank, odd_bank.inputs)
+    assert run_workflow(odd_bank, NOW, exports, stop_after=FEATURES) == [FEATURES]
 
 
 def test_from_raw_files_to_a_delivered_audience(traitmill, workspace, odd_dir, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,12 +13,16 @@ from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import fingerprint
 from traitmill.project import choose
 from traitmill.segments.exports import ExportJob
+from traitmill.sources.folders import Folder
 from traitmill.sources.inputs import Sources
 from traitmill.workspace import Workspace
 
 SET_UP = "set-up"
 FEATURES = "features"
 
+# Names the last set-up. Tasks that finished before it count as unfinished, since it dropped their tables.
+_LOAD_NOTE = "load.json"
+
 logger = logging.getLogger(__name__)
 
 
@@ -31,6 +36,7 @@ def set_up(workspace: Workspace, inputs: Sources) -> list[str]:
     tables = {name: inputs(name) for name in project.inputs}
     tables |= {name: tables[model].limit(0) for name, model in project.live_tables.items()}
 
+    _notes(workspace).write_note(_LOAD_NOTE, uuid.uuid4().hex)
     feature_stores = [workspace.store(name).namespace for name in project.entities]
     for namespace in (*feature_stores, workspace.segments, workspace.operations):
         for table in namespace.tables():
@@ -59,15 +65,21 @@ def run_workflow(
     if stop_after is not None:
         choose(tasks, stop_after, "task")
 
-    notes = workspace.warehouse.root / "workflow"
-    ran = []
+    notes, ran = _notes(workspace), []
+
+    def note_of(name: str) -> str:
+        return f"{fingerprint(notes.read_note(_LOAD_NOTE), snapshot, name)}.json"
+
     for name, task in tasks.items():
-        note = f"{fingerprint(snapshot, name)}.json"
-        if ran or not notes.read_note(note):
+        if ran or not notes.read_note(note_of(name)):
             logger.info("starting task %s", name)
             task()
-            notes.write_note(note, {"timestamp": snapshot.isoformat(), "finished": name})
+            notes.write_note(note_of(name), {"timestamp": snapshot.isoformat(), "finished": name})
             ran.append(name)
         if name == stop_after:
             break
     return ran
+
+
+def _notes(workspace: Workspace) -> Folder:
+    return workspace.warehouse.root / "workflow"
