@@ -9,12 +9,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, TICK, in_order, rows_of, settings
+from tests.support import NOW, TICK, in_order, rows_of
 from traitmill.functions.instants import micros
 from traitmill.operators.components import connected_components, links_by_shared_key
 from traitmill.operators.ranking import exact_median, top_per_group, value_ranks
 from traitmill.operators.sessions import sessionize
 from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, is_hot_key, join_skewed, measure_hot_keys
+from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 
 GROUPS = {
@@ -29,7 +30,8 @@ GROUPS = {
 def grouped(spark):
     """The groups with some nulls, in a session that keeps their ranges in separate tasks."""
     rows = [(name, value) for name, values in GROUPS.items() for value in [*values, None]]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 5}):
+    five_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 5}
+    with using_settings(spark, five_tasks):
         yield literal_frame(spark, [(n, *row) for n, row in enumerate(rows)], "id int, name string, value bigint")
 
 
@@ -49,7 +51,7 @@ def test_exact_median(grouped):
 
 @pytest.mark.parametrize("longest_short_list", [1_000, 2])
 def test_top_lists_are_the_same_by_either_route(spark, grouped, longest_short_list):
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": longest_short_list}):
+    with using_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": longest_short_list}):
         top = rows_of(top_per_group(grouped.dropna(), ["name"], [F.desc("value"), "id"], 3, "place").drop("id"))
     best = {name: sorted(values, reverse=True)[:3] for name, values in GROUPS.items()}
     assert top == in_order((name, value, place) for name in best for place, value in enumerate(best[name], 1))
@@ -92,7 +94,7 @@ def test_a_shared_key_gives_one_link_per_holder_and_a_null_key_none(spark):
 def test_hot_keys_are_found_from_an_estimate(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
     assert measure_hot_keys(rows, "key") == []
-    with settings(spark, {HOT_KEY_ROWS_SETTING: 10_000}):
+    with using_settings(spark, {HOT_KEY_ROWS_SETTING: 10_000}):
         hot_keys = measure_hot_keys(rows, "key")
     assert [hot.weight for hot in hot_keys] == pytest.approx([3, 3], rel=0.2)
     assert rows_of(rows.where(is_hot_key("key", hot_keys)).distinct()) == [(None,), (-1,)]

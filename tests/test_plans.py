@@ -8,9 +8,10 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_same_table, data_dir, run_duckdb, settings
+from tests.support import assert_same_table, data_dir, run_duckdb
 from traitmill.operators.skew import HOT_KEY_ROWS_SETTING
 from traitmill.plans.catalogue import all_plans
+from traitmill.session import using_settings
 
 PLANS_AT_ONCE = 6
 
@@ -39,7 +40,7 @@ def results(request, spark, folders):
         return plan(spark, folders[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with settings(spark, {HOT_KEY_ROWS_SETTING: 100}), ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+    with using_settings(spark, {HOT_KEY_ROWS_SETTING: 100}), ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
         yield {(case["plan"], case["data"]): pool.submit(run, case["plan"], case["data"]) for case in selected}
         pool.shutdown(cancel_futures=True)
 

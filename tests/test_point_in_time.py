@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, TICK, days_ago, in_order, rows_of, settings
+from tests.support import NOW, TICK, days_ago, in_order, rows_of
 from traitmill.operators.asof import History, asof_join
 from traitmill.operators.skew import HOT_KEY_ROWS_SETTING
 from traitmill.operators.spine import Spine, build_spine
 from traitmill.operators.timeline import BROADCAST_KEYS_SETTING
 from traitmill.operators.trailing import Measure, trailing_sums
+from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 
 ROUTES = {
@@ -52,7 +53,7 @@ def assert_sums_equal_brute_force(spark, spine, keep_gaps):
 
 @pytest.fixture(params=ROUTES)
 def route(request, spark):
-    with settings(spark, ROUTES[request.param]):
+    with using_settings(spark, ROUTES[request.param]):
         yield
 
 

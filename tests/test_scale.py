@@ -6,11 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
 from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, join_skewed, with_group_min
 from traitmill.operators.timeline import AT, BROADCAST_KEYS_SETTING, look_back
 from traitmill.plans import audiences, feature_frames, quality, streams
 from traitmill.plans.common import customer_features
+from traitmill.session import using_settings
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_KEYS_SETTING: 0}
 TASKS = 12
@@ -25,7 +25,7 @@ def physical_plan(frame, capsys):
 def skewed(spark):
     """Rows a minute apart, a third under one key and a third without any, in a session that repairs no skew."""
     rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS, HOT_KEY_ROWS_SETTING: 2_000}
-    with settings(spark, AS_IF_LARGE | rigid):
+    with using_settings(spark, AS_IF_LARGE | rigid):
         key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 30 END AS key"
         yield spark.range(30_000, numPartitions=TASKS).selectExpr("id", key, f"id * 60000000 AS {AT}")
 
@@ -60,13 +60,13 @@ def test_adaptive_execution_can_split_a_hot_key_that_meets_an_aggregated_lookup(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(spark, splitting_early):
+    with using_settings(spark, splitting_early):
         assert largest_task_share(skewed.dropna().join(lookup, "key")) >= 1 / 2
         assert largest_task_share(join_skewed(skewed.dropna(), lookup, "key", "inner")) < 2 / TASKS
 
 
 def test_nightly_features_read_only_what_they_need_and_shuffle_each_input_once(spark, odd_bank, capsys):
-    with settings(spark, AS_IF_LARGE):
+    with using_settings(spark, AS_IF_LARGE):
         plan = physical_plan(customer_features(odd_bank.read), capsys)
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
     assert "ReadSchema: struct<customer_id:bigint,process_date:timestamp,amount_czk:double>" in plan
@@ -88,5 +88,5 @@ def test_nightly_features_read_only_what_they_need_and_shuffle_each_input_once(s
     ],
 )
 def test_large_inputs_are_never_broadcast_paired_up_or_gathered(spark, odd_dir, capsys, plan):
-    with settings(spark, AS_IF_LARGE):
+    with using_settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", physical_plan(plan(spark, odd_dir), capsys))

@@ -13,6 +13,7 @@ from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import fingerprint
 from traitmill.project import choose
 from traitmill.segments.exports import ExportJob
+from traitmill.session import FILTERABLE_TIMESTAMPS, using_settings
 from traitmill.sources.folders import Folder
 from traitmill.sources.inputs import Sources
 from traitmill.workspace import Workspace
@@ -41,7 +42,9 @@ def set_up(workspace: Workspace, inputs: Sources) -> list[str]:
     for namespace in (*feature_stores, workspace.segments, workspace.operations):
         for table in namespace.tables():
             table.drop()
-    run_together(workspace.spark, *[partial(workspace.raw.table(name).replace, rows) for name, rows in tables.items()])
+    writes = [partial(workspace.raw.table(name).replace, rows) for name, rows in tables.items()]
+    with using_settings(workspace.spark, FILTERABLE_TIMESTAMPS):
+        run_together(workspace.spark, *writes)
     return list(tables)
 
 
