@@ -141,6 +141,17 @@ def test_faulty_definitions_are_explained(odd_bank, definitions, message):
         compute_features(odd_bank.spine_at(NOW), odd_bank.read, definitions)
 
 
+def test_a_definition_that_repeats_a_key_stores_nothing(bank):
+    with pytest.raises(ValueError, match="3 feature rows for 2 spine rows"):
+        run_features(bank, timestamp=NOW, definitions=[custom("SELECT customer_id, 1 AS x FROM {bank_customers}")])
+    assert everything_stored(bank) == {}
+
+
+def test_a_fill_value_other_than_zero_does_not_replace_real_zeros(bank):
+    loans = replace(visit_counts(["pujcky"], ["30d"]), templates=[FeatureTemplate("{all}", "Visits", fillna_with=-1)])
+    assert rows_of(compute_features(bank.spine_at(NOW), bank.read, [loans]).filled()) == [(1, NOW, 0), (2, NOW, -1)]
+
+
 def test_a_dry_run_computes_features_that_no_rule_looks_at(bank):
     broken = custom("SELECT *, int(raise_error('cannot compute')) AS x FROM {spine}")
     with pytest.raises(PySparkException, match="cannot compute"):

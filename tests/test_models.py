@@ -1,4 +1,4 @@
-"""Models are judged on outcomes that they could not see, and must cope with data that teaches them nothing."""
+"""Models are measured on outcomes that they could not see, and must cope with data that teaches them nothing."""
 
 import math
 import random

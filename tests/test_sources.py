@@ -86,6 +86,19 @@ def test_a_folder_with_other_files_is_not_taken_as_a_warehouse(spark, tmp_path):
         Warehouse(spark, str(tmp_path))
 
 
+def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "first one"), "shop").namespace("raw").table("things").replace(spark.range(1))
+    assert Warehouse(spark, str(tmp_path / "first one")).namespace("raw").name == "shop_raw"
+    with pytest.raises(ValueError, match="belongs to the warehouse at"):
+        Warehouse(spark, str(tmp_path / "second"), "shop")
+
+
+def test_a_column_of_another_type_is_refused_and_not_cast(table, things):
+    table.replace(things((1, "a")))
+    with pytest.raises(ValueError, match="is bigint, not double"):
+        table.append(things((1, "a")).withColumn("value", F.lit(1.5)))
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/../..", "/etc", "a//b"])
 def test_names_cannot_leave_their_folder(spark, name):
     with pytest.raises(ValueError, match="below"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.concurrency import run_together
 from traitmill.features.definition import Feature, FeatureContext, FeatureDefinition
 from traitmill.functions.text import quoted
 from traitmill.operators.quality import RESULT_SCHEMA, check
@@ -17,12 +19,14 @@ from traitmill.operators.spine import Spine
 from traitmill.sources.inputs import Sources
 from traitmill.sources.small_tables import literal_frame
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ComputedFeatures:
     """The features of every spine row, side by side.
 
-    ``rows`` is not filled yet and marks which definitions had a row, since quality rules judge what a definition
+    ``rows`` is not filled yet and marks which definitions had a row, since quality rules check what a definition
     gave, not what filling made of it.
     """
 
@@ -36,6 +40,14 @@ class ComputedFeatures:
         """Names of the feature tables that these features belong in."""
         return list(dict.fromkeys(definition.table for definition in self.definitions))
 
+    def require_unique_keys(self) -> None:
+        """Count the rows, and fail if a definition multiplied them by giving an id and snapshot twice."""
+        count, expected = run_together(self.rows.sparkSession, self.rows.count, self.spine.rows.count)
+        if count != expected:
+            names = ", ".join(definition.name for definition in self.definitions)
+            raise ValueError(f"got {count} feature rows for {expected} spine rows; one of these repeats a key: {names}")
+        logger.info("computed %d features for %d rows", len(self.features), count)
+
     def filled(self, table: str | None = None) -> DataFrame:
         """The keys and the features of one table, or of all, with nulls replaced as the templates say."""
         chosen = [feature for feature in self.features if table in (None, feature.table_name)]
@@ -76,7 +88,7 @@ def compute_features(
         definitions = [definition.without_rules() for definition in definitions]
     frames, features = [], []
     for position, definition in enumerate(definitions):
-        frame = definition.evaluate(FeatureContext(spine, read, keep_gaps=bool(definition.rules)))
+        frame = definition.evaluate(FeatureContext(spine, read, keep_gaps=definition.gaps_matter))
         features += [definition.describe(column) for column in frame.columns if column not in spine.keys]
         frames.append(frame.withColumn(_marker(position), F.lit(True)) if definition.rules else frame)
     if repeated := [name for name, count in Counter(f.feature_name for f in features).items() if count > 1]:

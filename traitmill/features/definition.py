@@ -56,8 +56,8 @@ class Feature:
 class FeatureContext:
     """What a definition computes from.
 
-    ``keep_gaps`` is false when nothing will look at the frame before its gaps are filled; a definition that fills
-    with 0 passes it on to ``trailing_sums`` to read less.
+    ``keep_gaps`` is false when all gaps will be filled with 0 before anything looks at the frame. A definition passes
+    it on to ``trailing_sums`` to read less.
     """
 
     spine: Spine
@@ -88,6 +88,11 @@ class FeatureDefinition:
     compute: str | Callable[[FeatureContext], DataFrame]
     rules: Sequence[Rule] = ()
 
+    @property
+    def gaps_matter(self) -> bool:
+        """Whether a missing value must be told from a 0: rules look at it, or it is not filled with 0."""
+        return bool(self.rules) or any(template.fillna_with != 0 for template in self.templates)
+
     def without_rules(self) -> FeatureDefinition:
         """The same features, unchecked."""
         return replace(self, rules=())

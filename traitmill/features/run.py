@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -26,8 +25,6 @@ from traitmill.workspace import Workspace
 
 QUALITY_RESULTS_TABLE = "quality_results"
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -64,6 +61,7 @@ def run_features(
         planned = compute_features(spine, workspace.read, chosen)
         # The events are read once; the rules and all tables then see the very same values.
         computed = replace(planned, rows=scratch.materialize(planned.rows))
+        computed.require_unique_keys()
 
         def publish() -> None:
             store.refresh_latest(merge_features(store, computed))
@@ -100,7 +98,7 @@ def dry_run(
     # Caching computes all columns, so a definition that no rule looks at still shows its errors.
     rows = planned.rows.persist()
     try:
-        logger.info("computed %d features for %d rows", len(planned.features), rows.count())
+        planned.require_unique_keys()
         return literal_frame(rows.sparkSession, planned.checks().collect(), RESULT_SCHEMA)
     finally:
         rows.unpersist()

@@ -14,7 +14,7 @@ from traitmill.operators.trailing import Measure, trailing_sums
 
 @dataclass(frozen=True)
 class WindowedSums:
-    """A ``compute`` for feature definitions that fill with 0: every measure of ``source`` over every window.
+    """A ``compute`` for feature definitions: every measure of ``source`` over every window.
 
     ``measures`` is a function because column expressions cannot be built before a session runs. Definitions of this
     kind can also be advanced from newly loaded rows alone; see ``roll_forward``.

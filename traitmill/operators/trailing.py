@@ -31,7 +31,10 @@ WINDOW_PLACEHOLDER = "{time_window}"
 
 @dataclass(frozen=True)
 class Measure:
-    """Something to add up per event. ``{time_window}`` in its name is replaced by each window's label."""
+    """Something to add up per event. ``{time_window}`` in its name is replaced by each window's label.
+
+    Sums may be taken as differences of running totals, so values must be finite, and are exact only if they are whole.
+    """
 
     name: str
     value: Column

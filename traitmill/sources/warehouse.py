@@ -48,13 +48,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = Folder(spark, Folder(spark, root).uri)
-        owner = self.root.read_note(_OWNER_NOTE)
+        owner, unique_name = self.root.read_note(_OWNER_NOTE), f"traitmill_{fingerprint(self.root.path)}"
+        self.name: str = owner["name"] if owner else _identifier(name or unique_name)
+        if self.name != unique_name:
+            self._require_free_name()
         if owner is None:
             if set(self.root.names()) - {_OWNER_NOTE}:
                 raise ValueError(f"{root} is neither empty nor a warehouse")
-            owner = {"name": _identifier(name or f"traitmill_{fingerprint(self.root.path)}")}
-            self.root.write_note(_OWNER_NOTE, owner)
-        self.name: str = owner["name"]
+            self.root.write_note(_OWNER_NOTE, {"name": self.name})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -65,6 +66,13 @@ class Warehouse:
         """A group of tables; it appears in the catalog with its first table."""
         return Namespace(f"{self.name}_{_identifier(name)}", self.root / name)
 
+    def _require_free_name(self) -> None:
+        """Jobs write through the catalog, so under another warehouse's name they would change its tables."""
+        for database in self.spark.catalog.listDatabases(f"{self.name}_*"):
+            root, _, namespace = unquote(database.locationUri).rpartition("/")
+            if database.name == f"{self.name}_{namespace}" and root != self.root.path:
+                raise ValueError(f"the name {self.name!r} belongs to the warehouse at {root}")
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -177,9 +185,13 @@ class Table:
             raise MissingTableError(f"table {self.full_name} does not exist; run the job that writes it first")
 
     def _fit(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Widen the table by the columns it lacks, and line ``rows`` up with it by name."""
+        """Widen the table by the columns it lacks, and line ``rows`` up with it by name. Nothing is cast."""
         stored = self.spark.table(self.full_name).schema
-        added = [field for field in rows.schema if field.name not in stored.names]
+        types = {field.name: field.dataType.simpleString() for field in stored}
+        for name, kind in rows.dtypes:
+            if types.get(name, kind) != kind:
+                raise ValueError(f"column {name} of table {self.full_name} is {types[name]}, not {kind}")
+        added = [field for field in rows.schema if field.name not in types]
         if added:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({_column_list(added)})")
             stored = self.spark.table(self.full_name).schema
