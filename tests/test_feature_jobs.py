@@ -142,7 +142,7 @@ def test_faulty_definitions_are_explained(odd_bank, definitions, message):
 
 
 def test_a_definition_that_repeats_a_key_stores_nothing(bank):
-    with pytest.raises(ValueError, match="3 feature rows for 2 spine rows"):
+    with pytest.raises(ValueError, match="several rows for id 1: custom"):
         run_features(bank, timestamp=NOW, definitions=[custom("SELECT customer_id, 1 AS x FROM {bank_customers}")])
     assert everything_stored(bank) == {}
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.odd_bank import odd_tables
-from tests.support import NOW, data_dir, rows_of, run_duckdb, write_tables
+from tests.support import NOW, data_dir, days_ago, rows_of, run_duckdb, write_tables
 from traitmill.models.clusters import cluster_entities
 from traitmill.models.logistic import LogisticScore, fit_logistic
 from traitmill.models.next_product import next_products
@@ -22,11 +22,34 @@ from traitmill.plans.streams_sql import KNOWN_VISITOR_DAYS
 from traitmill.sources.small_tables import literal_frame
 
 FOR_EVER = 36_500
+# Made-up kinds of customer: the page they keep reading, one they open at some point, and the target they reach.
+HABITS = [
+    ("/hypoteky", "/stavebni-sporeni", MORTGAGE_TARGET),
+    ("/investice", "/e.konto+", "first_fund_purchase"),
+    ("/pujcky", "/kid's-account", None),
+]
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return data_dir("sf0.1")
+def bank_with_habits():
+    """The dirty bank, with further customers whose reading tells what they will do."""
+    rng, tables = random.Random(5), odd_tables()
+
+    def some_day():
+        return days_ago(rng.uniform(-365, 190))
+
+    for customer in range(1_000, 1_600):
+        usual_page, rare_page, target = rng.choice(HABITS)
+        tables["bank_customers"].append((customer, None))
+        tables["web_visits"] += [(customer, some_day(), url) for url in [rare_page, *[usual_page] * 15]]
+        tables["customer_targets"].append((customer, target, some_day()))
+    return tables
+
+
+@pytest.fixture(scope="module", params=["built", "sf0.1"])
+def folder(request, spark, tmp_path_factory):
+    if request.param == "built":
+        return write_tables(tmp_path_factory.mktemp("habits"), bank_with_habits())
+    return data_dir(request.param)
 
 
 def table(folder, name):
@@ -123,11 +146,10 @@ def test_next_products_follow_similar_histories_and_run_out_gracefully(spark):
     assert rows_of(offers.where("id >= 90")) == [(90, 1, "b"), (91, 1, "d")]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_clusters_are_tight_and_their_distances_exact(spark, scale):
-    clustered = np.array(rows_of(models.behaviour_clusters(spark, data_dir(scale))))
+def test_clusters_are_tight_and_their_distances_exact(spark, folder):
+    clustered = np.array(rows_of(models.behaviour_clusters(spark, folder)))
     sql = statement("SELECT customer_id, COLUMNS('_90d') FROM features", **feature_steps())
-    points = np.log1p(np.array(rows_of(run_duckdb(data_dir(scale), sql)))[:, 1:].clip(min=0))
+    points = np.log1p(np.array(rows_of(run_duckdb(folder, sql)))[:, 1:].clip(min=0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     cluster = clustered[:, 1].astype(int)
     assert set(cluster) == set(range(5))

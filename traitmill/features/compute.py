@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.concurrency import run_together
 from traitmill.features.definition import Feature, FeatureContext, FeatureDefinition
 from traitmill.functions.text import quoted
 from traitmill.operators.quality import RESULT_SCHEMA, check
@@ -19,8 +17,6 @@ from traitmill.operators.spine import Spine
 from traitmill.sources.inputs import Sources
 from traitmill.sources.small_tables import literal_frame
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class ComputedFeatures:
@@ -41,12 +37,12 @@ class ComputedFeatures:
         return list(dict.fromkeys(definition.table for definition in self.definitions))
 
     def require_unique_keys(self) -> None:
-        """Count the rows, and fail if a definition multiplied them by giving an id and snapshot twice."""
-        count, expected = run_together(self.rows.sparkSession, self.rows.count, self.spine.rows.count)
-        if count != expected:
+        """Fail if a definition multiplied the rows by giving an id and snapshot twice."""
+        repeated = self.rows.groupBy(self.spine.keys).count().where("count > 1")
+        (example,) = repeated.select(F.min(self.spine.id_column)).first()
+        if example is not None:
             names = ", ".join(definition.name for definition in self.definitions)
-            raise ValueError(f"got {count} feature rows for {expected} spine rows; one of these repeats a key: {names}")
-        logger.info("computed %d features for %d rows", len(self.features), count)
+            raise ValueError(f"one of these definitions gives several rows for id {example!r}: {names}")
 
     def filled(self, table: str | None = None) -> DataFrame:
         """The keys and the features of one table, or of all, with nulls replaced as the templates say."""
