@@ -41,6 +41,7 @@ def bank_with_habits():
         usual_page, rare_page, target = rng.choice(HABITS)
         tables["bank_customers"].append((customer, None))
         tables["web_visits"] += [(customer, some_day(), url) for url in [rare_page, *[usual_page] * 15]]
+        tables["web_visits_stream"].append((customer, customer, days_ago(-1), usual_page, rng.randint(1, 8)))
         tables["customer_targets"].append((customer, target, some_day()))
     return tables
 

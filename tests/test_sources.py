@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -121,7 +122,8 @@ def test_csv_reads_back_unchanged_here_and_in_other_tools(spark, tmp_path):
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own_files(spark):
     kept = materialize(spark.range(2))
     with Scratch(spark) as scratch:
-        (file,) = map(Path.from_uri, scratch.materialize(spark.range(3).coalesce(1)).inputFiles())
+        (uri,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
+        file = Path(urlparse(uri).path)
         assert file.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
     assert not file.exists()
     assert kept.count() == 2

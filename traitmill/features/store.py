@@ -50,7 +50,7 @@ class FeatureStore:
 
     def metadata(self) -> DataFrame:
         """One row per feature that was ever described."""
-        return self.metadata_table.read().drop(_ENTITY)
+        return self._swapped_in(self.metadata_table)
 
     def describe(self, features: Sequence[Feature], *, keep_others: bool = True) -> None:
         """Write these features' metadata rows; without ``keep_others`` they replace the whole table."""
@@ -62,7 +62,7 @@ class FeatureStore:
 
     def latest(self) -> DataFrame:
         """One row per entity, with its newest values from every feature table."""
-        return self.latest_table.read().drop(_ENTITY)
+        return self._swapped_in(self.latest_table)
 
     def newest_snapshot(self) -> datetime | None:
         """The time of the newest row in the latest table; ``None`` without one."""
@@ -106,6 +106,10 @@ class FeatureStore:
         """Replace all rows as one partition, so that the old ones stay readable until the new ones are complete."""
         table.replace_partitions(rows.withColumn(_ENTITY, F.lit(self.entity)), _ENTITY)
 
+    def _swapped_in(self, table: Table) -> DataFrame:
+        """Naming the partition lets Spark see its size, which it needs to choose how to join it."""
+        return table.read().where(F.col(_ENTITY) == self.entity).drop(_ENTITY)
+
 
 def _time_column(table: str) -> str:
     return f"{table}_{SNAPSHOT}"

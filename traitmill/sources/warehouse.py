@@ -7,7 +7,7 @@ note beside each one records its columns, so a session without a persistent meta
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -38,6 +38,11 @@ def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def _partition_clause(values: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"{column} = {sql_text(value)}" for column, value in values.items())
+    return f"PARTITION ({pairs})" if pairs else ""
+
+
 class Warehouse:
     """All tables, exports, models and job progress of one project.
 
@@ -124,11 +129,11 @@ class Table:
         self._require()
         return self.spark.readStream.table(self.full_name)
 
-    def partitions(self) -> list[dict[str, str]]:
-        """The stored partitions, from the catalog alone; none if the table is absent."""
+    def partitions(self, **values: str) -> list[dict[str, str]]:
+        """The stored partitions, or those with the given values, from the catalog; none if the table is absent."""
         if not self.exists():
             return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name} {_partition_clause(values)}").collect()
         specs = ([level.split("=") for level in row.partition.split("/")] for row in listed)
         return [{column: unquote(value) for column, value in spec} for spec in specs]
 
@@ -166,7 +171,7 @@ class Table:
     def empty_partition(self, column: str, value: str) -> None:
         """Replace one partition with no rows, which ``replace_partitions`` cannot express."""
         self.spark.sql(
-            f"INSERT OVERWRITE {self.full_name} PARTITION ({column} = {sql_text(value)}) "
+            f"INSERT OVERWRITE {self.full_name} {_partition_clause({column: value})} "
             f"SELECT * EXCEPT ({column}) FROM {{nothing}}",
             nothing=self._no_rows(self.read().schema),
         )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from traitmill.functions.instants import DAY, day_start, utc_date
 from traitmill.operators.skew import SALTS
+from traitmill.sources.scratch import Scratch
 from traitmill.streaming.feed import CUSTOMER_DAY, MAX_DELAY, VISIT_DAY, days_of, is_usable, visit_day, with_watermark
 from traitmill.streaming.first_arrivals import FirstArrivalFilter
 from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, not_appended_yet
@@ -54,8 +55,12 @@ class AlertStream(MicroBatchJob):
         self._rule = rule
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        on_page = self.filter.apply(batch, batch_id).kept.where(self._rule.on_page)
-        append_batch(self.alerts, self._rule.likely(on_page.join(self.workspace.latest(), "customer_id")), batch_id)
+        first_visits = self.filter.apply(batch, batch_id).kept
+        with Scratch(batch.sparkSession) as scratch:
+            # Stored rows have a known size. While they are few, Spark broadcasts them and shuffles no features.
+            on_page = scratch.materialize(first_visits.where(self._rule.on_page))
+            alerts = self._rule.likely(on_page.join(self.workspace.latest(), "customer_id"))
+            append_batch(self.alerts, alerts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(MICRO_BATCH)

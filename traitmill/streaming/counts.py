@@ -33,7 +33,7 @@ class DailyProductCounts(MicroBatchJob):
         per_visitor = visits.groupBy(visit_day(), "product", "customer_id").agg(F.count("*").alias("visits"))
         append_batch(self.visitors, per_visitor, batch_id, partition_by=[VISIT_DAY])
 
-        days = [part[VISIT_DAY] for part in self.visitors.partitions() if part[MICRO_BATCH] == batch_label(batch_id)]
+        days = [partition[VISIT_DAY] for partition in self.visitors.partitions(**{MICRO_BATCH: batch_label(batch_id)})]
         changed = self.visitors.read().where(F.col(VISIT_DAY).isin(days))
         totals = changed.groupBy(VISIT_DAY, "product").agg(
             F.sum("visits").alias("visits"),
