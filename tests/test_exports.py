@@ -134,13 +134,15 @@ def test_a_delivery_is_announced_once_and_again_only_if_its_rows_changed(spark,
     hand_over = literal_frame(spark, rows, "export_title string, email string").coalesce(1)
 
     manifest = deliver(hand_over, run, str(tmp_path), max_rows_per_file=2)
-    (announced,) = (tmp_path / manifest.export_id).glob("*.json")
+    (announced,) = (tmp_path / manifest.export_id).glob("manifests/*.json")
     assert json.loads(announced.read_text()) == asdict(manifest)
     assert (manifest.row_count, len(list(Path(manifest.folder).glob("*.csv")))) == (5, 3)
     assert rows_of(read_csv(spark, manifest.folder, hand_over.schema)) == rows_of(hand_over)
 
     assert deliver(hand_over.repartition(2), run, str(tmp_path)) == manifest
     assert deliver(hand_over.dropna(), run, str(tmp_path)).row_count == 3
+    assert deliver(hand_over, run, str(tmp_path)).folder != manifest.folder
+    assert json.loads(max(announced.parent.glob("*.json")).read_text())["row_count"] == 5
     assert Path(manifest.folder).exists()
 
 

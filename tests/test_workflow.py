@@ -60,7 +60,7 @@ def test_from_raw_files_to_a_delivered_audience(traitmill, workspace, odd_dir, t
     assert traitmill("export", INVESTMENT_EXPORT, "--destination", "mailing_platform", "--deliver-to", inbox) == 0
     logged = ExportHistory(workspace).log_table.read().where("member_rows > 0").select("destination", "snapshot_ts")
     assert rows_of(logged) == [("email_csv", NOW), ("email_csv", NOW), ("mailing_platform", NOW)]
-    assert len(list(inbox.glob("*/*.json"))) == 1
+    assert len(list(inbox.glob("*/manifests/*.json"))) == 1
 
 
 def test_from_a_backfill_to_a_training_set_and_alerts(spark, traitmill, workspace, odd_dir, tmp_path, capsys):

@@ -3,7 +3,7 @@
 An inbox is a folder on any file system that Hadoop can reach, typically a bucket that the platform owns::
 
     <inbox>/<export id>/<attempt>/part-*.csv    the rows, written by the executors
-    <inbox>/<export id>/<delivery>.json         the manifest, which names the attempt to import
+    <inbox>/<export id>/manifests/<n>.json      one per delivery, in order; it names the attempt to import
 
 The manifest comes last, so the platform never imports half an audience. Earlier files are never touched.
 """
@@ -34,35 +34,38 @@ class Manifest:
 
     export_id: str
     export_title: str
+    run_id: str
     snapshot: str | None
     folder: str
     row_count: int
+    checksum: str
 
 
 def deliver(hand_over: DataFrame, run: ExportRun, inbox: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> Manifest:
     """Upload the rows that an export run has prepared, check them by reading them back, and announce them.
 
-    Delivering the same rows of the same run again does nothing, so a retry cannot make a campaign go out twice.
+    Nothing is sent if the run's last delivery had the same rows, so a retry cannot make a campaign go out twice.
     """
     spark, export_id = hand_over.sparkSession, platform_export_id(run)
     audience = Folder(spark, inbox) / export_id
-    row_count, checksum = _digest(hand_over)
-    manifest_name = f"{fingerprint(run.run_id, row_count, checksum)}.json"
-    if delivered := audience.read_note(manifest_name):
-        return Manifest(**delivered)
+    manifests, digest = audience / "manifests", _digest(hand_over)
+    last = next((Manifest(**note) for note in manifests.numbered_notes() if note["run_id"] == run.run_id), None)
+    if last and (last.row_count, last.checksum) == digest:
+        return last
 
     attempt = (audience / uuid.uuid4().hex).path
     write_new_csv(hand_over, attempt, max_rows_per_file)
-    if _digest(read_csv(spark, attempt, hand_over.schema)) != (row_count, checksum):
+    if _digest(read_csv(spark, attempt, hand_over.schema)) != digest:
         raise OSError(f"the files in {attempt} differ from the rows that were sent")
-    manifest = Manifest(export_id, run.export_name, run.snapshot and run.snapshot.isoformat(), attempt, row_count)
-    audience.write_note(manifest_name, asdict(manifest))
-    logger.info("delivered %d rows of %s to %s", row_count, run.export_name, attempt)
+    snapshot = run.snapshot.isoformat() if run.snapshot else None
+    manifest = Manifest(export_id, run.export_name, run.run_id, snapshot, attempt, *digest)
+    manifests.add_numbered_note(asdict(manifest))
+    logger.info("delivered %d rows of %s to %s", manifest.row_count, run.export_name, attempt)
     return manifest
 
 
-def _digest(rows: DataFrame) -> tuple[int, int]:
+def _digest(rows: DataFrame) -> tuple[int, str]:
     """The number of rows and a checksum of their text that does not depend on their order."""
     fields = [F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in rows.columns]
     count, checksum = rows.select(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(38, 0)"))).first()
-    return count, int(checksum or 0)
+    return count, fingerprint(checksum)

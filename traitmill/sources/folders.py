@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -62,3 +63,12 @@ class Folder:
             return json.loads(stream.readAllBytes() or "null")
         finally:
             stream.close()
+
+    def add_numbered_note(self, content: Any) -> None:
+        """Add to a folder of notes that are never rewritten, so that a crash cannot spoil an earlier one."""
+        last = max((int(name.removesuffix(".json")) for name in self.names()), default=-1)
+        self.write_note(f"{last + 1:06d}.json", content)
+
+    def numbered_notes(self) -> Iterator[Any]:
+        """The values of the complete notes in such a folder, newest first."""
+        return (note for name in reversed(self.names()) if (note := self.read_note(name)) is not None)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from traitmill.sources.scratch import fresh_folder
 from traitmill.sources.small_tables import literal_frame
 
 _OWNER_NOTE = "_warehouse.json"
+# The newest note gives a table's columns and partitioning, or is empty if the table was dropped.
 _LAYOUT_NOTES = ".layouts"
 
 
@@ -108,12 +108,13 @@ class Table:
         self.full_name = f"{namespace.name}.{name}"
         self.folder = namespace.folder / name
         self.spark = self.folder.spark
+        self._layouts = self.folder / _LAYOUT_NOTES
 
     def exists(self) -> bool:
         """Whether the table exists. One that an earlier session wrote is entered into this session's catalog."""
         if self.spark.catalog.tableExists(self.full_name):
             return True
-        layout = self._noted_layout()
+        layout = next(self._layouts.numbered_notes(), None)
         if layout:
             self._register(StructType.fromJson(layout["schema"]), layout["partition_by"])
         return bool(layout)
@@ -179,7 +180,7 @@ class Table:
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay until the name is written again."""
         if self.exists():
-            self._note_layout({})
+            self._layouts.add_numbered_note({})
             self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
@@ -205,18 +206,7 @@ class Table:
         return rows.selectExpr(*[quoted(name) if name in given else f"NULL AS {quoted(name)}" for name in stored.names])
 
     def _remember(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        self._note_layout({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
-
-    def _note_layout(self, layout: dict[str, Any]) -> None:
-        """Notes are added and never rewritten, so a crash at this moment cannot make a filled table look absent."""
-        notes = self.folder / _LAYOUT_NOTES
-        notes.write_note(f"{len(notes.names()):06d}.json", layout)
-
-    def _noted_layout(self) -> dict[str, Any]:
-        """The newest complete note; empty for a table that was dropped or never written."""
-        notes = self.folder / _LAYOUT_NOTES
-        newest_first = map(notes.read_note, reversed(notes.names()))
-        return next((layout for layout in newest_first if layout is not None), {})
+        self._layouts.add_numbered_note({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
 
     def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
         namespace = self.namespace
