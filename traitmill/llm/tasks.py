@@ -20,6 +20,7 @@ from traitmill.llm.arrays import run_bounds
 from traitmill.sources.scratch import fresh_folder
 
 SLICE_BYTES = 1 << 20
+_STRIPES = 512
 _ARCHIVE = "traitmill-code.zip"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
@@ -89,3 +90,34 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
         waiting.append(batch.slice(last_group))
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def total_counts(
+    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], size: int, sized_by: str = "text"
+) -> np.ndarray:
+    """A table of ``size`` counts over all rows. ``add`` counts some rows into the table that it is given.
+
+    Each task fills its own table. The tables are added up stripe by stripe in further tasks, so the caller receives
+    one table however many tasks there were.
+    """
+    width = -(-size // _STRIPES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        table = np.zeros((_STRIPES, width), np.int64)
+        for batch in slices(batches, sized_by):
+            add(table.reshape(-1)[:size], batch)
+        used = np.flatnonzero(table.any(axis=1))
+        yield used, [table[stripe].tobytes() for stripe in used]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"], strict=True):
+                sums[stripe] = sums.get(stripe, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield list(sums), [counts.tobytes() for counts in sums.values()]
+
+    schema = "stripe int, counts binary"
+    totals = np.zeros((_STRIPES, width), np.int64)
+    for row in map_partitions(map_partitions(rows, count, schema).repartition("stripe"), merge, schema).collect():
+        totals[row.stripe] = np.frombuffer(row.counts, np.int64)
+    return totals.reshape(-1)[:size]
