@@ -8,7 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.llm import chat, packing, secret_scan, token_files
+from traitmill.llm import chat, neighbours, packing, secret_scan, token_files
+from traitmill.llm.decontamination import flag_contaminated
+from traitmill.llm.language import LanguageModel, identify_languages
+from traitmill.llm.licenses import LicenseModel, document_licenses
+from traitmill.llm.near_duplicates import near_duplicate_classes
+from traitmill.llm.repeated_substrings import remove_repeated_substrings
 from traitmill.llm.tables import documents
 from traitmill.llm.tokens import tokenize, tokenizer_file
 from traitmill.sources.inputs import parquet_inputs
@@ -17,6 +22,44 @@ from traitmill.sources.scratch import fresh_folder
 SEQUENCE_TOKENS = 1024
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, exact or edited, and where."""
+    return flag_contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states."""
+    found = document_licenses(_table(spark, data_dir, "documents"), LicenseModel.standard(spark))
+    return found.withColumn("families", F.array_join("families", ","))
+
+
+def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes when strings of 50 bytes that an earlier document holds are cut out."""
+    cut = remove_repeated_substrings(_table(spark, data_dir, "documents"), min_bytes=50)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the quarter of them marked ``held_out``."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = identify_languages(docs, LanguageModel.fit(docs.where(~held_out)))
+    mixture = F.array_join("languages.lang", ",").alias("languages")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return neighbours.search_index(neighbours.build_index(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, scanned into a new ledger: counts and a digest of the base kinds, and all spans."""
     ledger = secret_scan.SecretLedger(spark, fresh_folder(spark, "secret-ledger").path)

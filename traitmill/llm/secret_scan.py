@@ -81,7 +81,7 @@ class SecretLedger:
             return spark.range(0).select(F.lit(None).cast(f"struct<{_LEDGER}>").alias("entry")).select("entry.*")
         return spark.read.schema(_LEDGER).parquet(self._folder.path)
 
-    def scan(self, versions: DataFrame) -> DataFrame:
+    def scan(self, versions: DataFrame, text: str = "text") -> DataFrame:
         """Bring the ledger up to date and return ``versions`` with their ``blob_id`` and ``findings``.
 
         ``versions`` needs a ``text``; whatever else names a version, such as a path and a commit, is passed through,
@@ -89,9 +89,9 @@ class SecretLedger:
         ``start`` and ``end`` in code points, end exclusive, ordered by start and then as the rules are listed. Texts
         are scanned whole, a null text is the empty blob, and no rows give no rows.
         """
-        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-        addressed = versions.drop("findings").withColumn("blob_id", F.unhex(F.sha2(text, 256)))
-        blobs = addressed.select("blob_id", text.alias("text")).dropDuplicates(["blob_id"])
+        content = F.coalesce(F.col(text).cast("string"), F.lit(""))
+        addressed = versions.drop("findings").withColumn("blob_id", F.unhex(F.sha2(content, 256)))
+        blobs = addressed.select("blob_id", content.alias("text")).dropDuplicates(["blob_id"])
         with using_settings(self._folder.spark, WRITE_SETTINGS):
             self._scan_unseen(blobs).write.mode("append").parquet(self._folder.path)
 
