@@ -1,8 +1,8 @@
-"""An exact filter for repeated substrings: the stretches of text outside which no window can occur twice.
+"""An exact filter for repeated substrings: the stretches of text outside which no two documents share a window.
 
 A window is a string of a given length at some position. Each window has an anchor, a shorter string inside it that is
 chosen by the window's content alone (the mod-minimizer of Groot Koerkamp and Pibiri, 2024). Equal windows have equal
-anchors, so a window whose anchor occurs only once is unique. Neighbouring windows mostly share their anchor: at a
+anchors, so a window is not shared unless its anchor is. Neighbouring windows mostly have the same anchor: at a
 length of 50, about one position in fourteen is shuffled.
 """
 
@@ -20,7 +20,9 @@ from traitmill.llm.arrays import (
     hash_spans,
     integers_at,
     list_column,
+    mix,
     offsets_of,
+    owners,
     ranges,
     run_bounds,
 )
@@ -31,7 +33,10 @@ PART_WINDOWS = 1 << 20
 """The most windows that one input row may have."""
 
 _TEXT_BYTES_PER_BUCKET = 24 << 20
-_ENTRY = np.dtype([("anchor", "<u8"), ("part", "<i8"), ("run", "<i4")])
+_PART = ["doc_id", "start"]
+_ENTRY = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("run", "<i4")])
+# An anchor this frequent is passed on even if one document holds it alone, which keeps periodic text out of one bucket.
+_ALWAYS_SHARED = 1024
 
 # A run of windows with one anchor is packed as its first window, a mark for "cut here", and its number of windows.
 _FIRST_SHIFT, _CUT_MARK, _COUNT_MASK = 8, 0x80, 0x7F
@@ -39,31 +44,27 @@ _ANCHORS_PER_CUT = 3
 
 
 def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool = False) -> DataFrame:
-    """The stretches of ``parts`` that hold every window of ``length`` bytes that occurs more than once.
+    """The stretches of ``parts`` that hold every window of ``length`` bytes that occurs in several documents.
 
     Both have ``doc_id``, ``start`` and ``bytes``, and each window lies in one row at most. With ``cut``, stretches are
     also cut at places chosen by their content, so that copies of a passage fall into identical short stretches.
     """
-    named = parts.withColumn("part", F.xxhash64("doc_id", "start"))
-    runs = bench.materialize(_shared_runs(named, length))
+    runs = bench.materialize(_shared_runs(parts, length))
 
     def extract(batch: pa.RecordBatch) -> Columns:
         data, offsets = flatten(batch["bytes"])
-        run, row = batch["runs"].flatten().to_numpy(), batch["runs"].value_parent_indices().to_numpy()
-        row = row - row[0]
+        run = batch["runs"].flatten().to_numpy()
+        row = owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
         first = run >> _FIRST_SHIFT
         end = first + (run & _COUNT_MASK)
-        begins = np.ones(len(run), bool)
-        begins[1:] = (row[1:] != row[:-1]) | (first[1:] > end[:-1]) | (cut & (run[1:] & _CUT_MARK > 0))
-        row, first, end = row[begins], first[begins], np.maximum.reduceat(end, np.flatnonzero(begins))
-
-        # Two parts with the same hash as their name get each other's runs as well, which may lie beyond their end.
-        sizes = np.minimum(end + length - 1, np.diff(offsets)[row]) - first
-        row, first, sizes = (column[sizes >= length] for column in (row, first, sizes))
+        begins = np.ones(len(run) + 1, bool)
+        begins[1:-1] = (row[1:] != row[:-1]) | (first[1:] > end[:-1]) | (cut & (run[1:] & _CUT_MARK > 0))
+        row, first, end = row[begins[:-1]], first[begins[:-1]], end[begins[1:]]
+        sizes = end - first + length - 1
         content = binary_column(data[ranges(offsets[row] + first, sizes)], offsets_of(sizes))
         return batch["doc_id"].take(row), batch["start"].to_numpy()[row] + first, content
 
-    return map_slices(named.join(runs, "part"), extract, "doc_id long, start long, bytes binary", "bytes")
+    return map_slices(parts.join(runs, _PART), extract, "doc_id long, start long, bytes binary", "bytes")
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -89,45 +90,50 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return text, first - offsets[text], count, hash_spans(data, at, at + choices + 8)
 
 
-def _shared_runs(named: DataFrame, length: int) -> DataFrame:
-    """Per ``part`` that has any, the sorted ``runs`` whose anchor occurs more than once."""
-    partitions = shuffle_partitions(named.sparkSession)
-    total = named.agg(F.sum(F.length("bytes"))).first()[0] or 0
+def _shared_runs(parts: DataFrame, length: int) -> DataFrame:
+    """Per part that has any, the sorted ``runs`` whose anchor may occur in another document."""
+    partitions = shuffle_partitions(parts.sparkSession)
+    total = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = partitions * (1 + total // (partitions * _TEXT_BYTES_PER_BUCKET))
-    schema = "part long, runs array<int>"
+    schema = "doc_id long, start long, runs array<int>"
     layout = arrow_schema(schema)
 
     def scatter(batch: pa.RecordBatch) -> Columns:
         text, first, count, anchor = anchor_runs(*flatten(batch["bytes"]), length)
         marks = _CUT_MARK * ((anchor % _ANCHORS_PER_CUT == 0) & (count >= min(length // 6, _COUNT_MASK)))
-        names = batch["part"].to_numpy()
-        entries = np.rec.fromarrays([anchor, names[text], first << _FIRST_SHIFT | marks | count], _ENTRY)
-
-        # Only one entry per anchor goes to the anchor's own bucket, however common it is. Entries that are known to
-        # be repeated from this slice alone meet each other in a bucket that changes from slice to slice.
-        order = np.argsort(anchor)
-        bounds = run_bounds(anchor[order])
-        sent_home, repeated = np.sort(order[bounds[:-1]]), np.sort(order[_in_longer_runs(bounds)])
-        hashes = np.concatenate([anchor[sent_home], anchor[repeated] ^ names[:1].view(np.uint64)])
-        bucket = ((hashes >> 8) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
+        doc_id, start = (batch[name].to_numpy()[text] for name in _PART)
+        entries = np.rec.fromarrays([anchor, doc_id, start, first << _FIRST_SHIFT | marks | count], _ENTRY)
+
+        # Of an anchor that this slice alone shows to be shared, just one entry goes to the anchor's own bucket,
+        # however common it is. Its entries meet each other in a bucket that changes from slice to slice.
+        order, bounds, is_shared = _by_anchor(entries)
+        goes_home = ~is_shared
+        goes_home[bounds[:-1]] = True
+        home, spread = np.sort(order[goes_home]), np.sort(order[is_shared])
+        salt = mix((doc_id[:1] + start[:1]).view(np.uint64))
+        bucket = (np.concatenate([anchor[home], anchor[spread] ^ salt]) >> 8) % buckets
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         bounds = run_bounds(bucket[order])
-        chosen = entries.take(np.concatenate([sent_home, repeated])[order])
+        chosen = entries.take(np.concatenate([home, spread])[order])
         return bucket[order[bounds[:-1]]].astype(np.int32), binary_column(chosen, bounds)
 
     def gather(bucket: pa.Table) -> pa.Table:
         entries = np.concatenate([flatten(chunk, _ENTRY)[0] for chunk in bucket["entries"].chunks])
-        order = np.argsort(entries["anchor"])
-        shared = entries.take(order[_in_longer_runs(run_bounds(entries["anchor"][order]))])
-        shared = shared.take(np.argsort(shared["part"]))
-        bounds = run_bounds(shared["part"])
-        return pa.table([shared["part"][bounds[:-1]], list_column(shared["run"].copy(), bounds)], schema=layout)
-
-    scattered = map_slices(named.select("part", "bytes"), scatter, "bucket int, entries binary", "bytes")
+        order, _, is_shared = _by_anchor(entries)
+        shared = entries.take(order[is_shared])
+        shared = shared.take(np.lexsort((shared["start"], shared["doc_id"])))
+        bounds = run_bounds(shared["doc_id"], shared["start"])
+        keys = (shared[name][bounds[:-1]] for name in _PART)
+        return pa.table([*keys, list_column(shared["run"].copy(), bounds)], schema=layout)
+
+    scattered = map_slices(parts, scatter, "bucket int, entries binary", "bytes")
     found = scattered.repartitionById(partitions, F.col("bucket")).groupBy("bucket").applyInArrow(gather, schema)
-    return found.groupBy("part").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
+    return found.groupBy(_PART).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
 
 
-def _in_longer_runs(bounds: np.ndarray) -> np.ndarray:
-    sizes = np.diff(bounds)
-    return np.repeat(sizes > 1, sizes)
+def _by_anchor(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries' order by anchor, where each anchor begins in it, and which entries in it count as shared."""
+    order = np.argsort(entries["anchor"])
+    bounds, doc_id = run_bounds(entries["anchor"][order]), entries["doc_id"][order]
+    several = np.minimum.reduceat(doc_id, bounds[:-1]) != np.maximum.reduceat(doc_id, bounds[:-1])
+    return order, bounds, np.repeat(several | (np.diff(bounds) > _ALWAYS_SHARED), np.diff(bounds))
