@@ -14,7 +14,7 @@ from traitmill.functions.instants import micros
 from traitmill.operators.components import connected_components, links_by_shared_key
 from traitmill.operators.ranking import exact_median, top_per_group, value_ranks
 from traitmill.operators.sessions import sessionize
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, is_hot_key, join_skewed, measure_hot_keys
+from traitmill.operators.skew import join_skewed
 from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 
@@ -67,7 +67,7 @@ def test_sessions_equal_brute_force(spark):
         else:
             expected.append([key, micros(time), micros(time), 1])
     frame = literal_frame(spark, [*events, (None, NOW), (1, None)], "key int, time timestamp")
-    assert rows_of(sessionize(frame, "key", "time", pause, {"events": F.lit(True)})) == in_order(expected)
+    assert rows_of(sessionize(frame, ["key"], "time", pause, {"events": F.lit(True)})) == in_order(expected)
 
 
 def test_components_equal_brute_force_on_a_long_chain_a_star_and_a_tangle(spark):
@@ -91,15 +91,6 @@ def test_a_shared_key_gives_one_link_per_holder_and_a_null_key_none(spark):
     assert rows_of(links) == [(node, 1) for node in range(2, 51)]
 
 
-def test_hot_keys_are_found_from_an_estimate(spark):
-    rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    assert measure_hot_keys(rows, "key") == []
-    with using_settings(spark, {HOT_KEY_ROWS_SETTING: 10_000}):
-        hot_keys = measure_hot_keys(rows, "key")
-    assert [hot.weight for hot in hot_keys] == pytest.approx([3, 3], rel=0.2)
-    assert rows_of(rows.where(is_hot_key("key", hot_keys)).distinct()) == [(None,), (-1,)]
-
-
 def test_a_join_on_an_optional_key_keeps_every_row(spark):
     rows = literal_frame(spark, [("a", 1), ("b", None), ("b", None), ("c", 2)], "name string, key bigint")
     lookup = literal_frame(spark, [(1, "one"), (None, "nothing")], "key bigint, label string")

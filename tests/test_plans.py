@@ -9,7 +9,7 @@ from importlib.util import find_spec
 import pytest
 
 from tests.support import assert_same_table, data_dir, run_duckdb
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING
+from traitmill.operators.timeline import MIN_RANGE_ROWS_SETTING
 from traitmill.plans.catalogue import all_plans
 from traitmill.session import using_settings
 
@@ -33,14 +33,14 @@ def folders(odd_dir):
 def results(request, spark, folders):
     """The selected plans' results as futures. Small jobs mostly wait, so several run at once.
 
-    The threshold is low enough for the busiest customers to take the route for hot keys.
+    Ranges are small enough for the busiest customers' timelines to be cut.
     """
 
     def run(plan, data):
         return plan(spark, folders[data]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with using_settings(spark, {HOT_KEY_ROWS_SETTING: 100}), ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+    with using_settings(spark, {MIN_RANGE_ROWS_SETTING: 100}), ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
         yield {(case["plan"], case["data"]): pool.submit(run, case["plan"], case["data"]) for case in selected}
         pool.shutdown(cancel_futures=True)
 

@@ -1,4 +1,4 @@
-"""Spines, trailing sums and as-of joins, against brute force and along every route."""
+"""Spines, trailing sums and as-of joins, against brute force and however the timeline is cut."""
 
 import random
 
@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, TICK, days_ago, in_order, rows_of
 from traitmill.operators.asof import History, asof_join
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING
 from traitmill.operators.spine import Spine, build_spine
-from traitmill.operators.timeline import BROADCAST_KEYS_SETTING
-from traitmill.operators.trailing import Measure, trailing_sums
+from traitmill.operators.timeline import MIN_RANGE_ROWS_SETTING
+from traitmill.operators.trailing import Measure, events_in_window, trailing_sums
 from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 
-ROUTES = {
-    "ordinary": {},
-    "ordinary, no broadcast": {BROADCAST_KEYS_SETTING: 0},
-    "one hot key": {HOT_KEY_ROWS_SETTING: 100},
-    "all keys hot, no broadcast": {HOT_KEY_ROWS_SETTING: 0, BROADCAST_KEYS_SETTING: 0},
+CUTS = {
+    "one range": {},
+    "many ranges": {MIN_RANGE_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 17},
+    "three ranges, no broadcast": {MIN_RANGE_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1},
 }
 EVENT_COLUMNS = "id bigint, time timestamp, value bigint"
 WINDOW_DAYS = (1, 3)
@@ -51,9 +49,9 @@ def assert_sums_equal_brute_force(spark, spine, keep_gaps):
         assert rows_of(spine.rows.join(sums, spine.keys, "left").fillna(0)) == filled
 
 
-@pytest.fixture(params=ROUTES)
-def route(request, spark):
-    with using_settings(spark, ROUTES[request.param]):
+@pytest.fixture(params=CUTS)
+def cuts(request, spark):
+    with using_settings(spark, CUTS[request.param]):
         yield
 
 
@@ -67,14 +65,14 @@ def test_trailing_sums_at_shared_snapshots(spark, snapshots, keep_gaps):
     assert_sums_equal_brute_force(spark, Spine.at(spark.range(-2, 18), "id", *snapshots), keep_gaps)
 
 
-@pytest.mark.usefixtures("route")
+@pytest.mark.usefixtures("cuts")
 @pytest.mark.parametrize("keep_gaps", [True, False])
 def test_trailing_sums_at_each_entitys_own_snapshots(spark, keep_gaps):
     labels = literal_frame(spark, random_events(seed=2, count=150), EVENT_COLUMNS)
     assert_sums_equal_brute_force(spark, Spine.of_events(labels, "id", "time"), keep_gaps)
 
 
-@pytest.mark.usefixtures("route")
+@pytest.mark.usefixtures("cuts")
 def test_asof_join_equals_brute_force(spark):
     events, rows = random_events(seed=3, count=300), [row[:2] for row in random_events(seed=4, count=200)]
     history = literal_frame(spark, events, "id bigint, seen timestamp, value bigint")
@@ -95,6 +93,19 @@ def test_asof_join_equals_brute_force(spark):
     assert rows_of(joined) == in_order((*row, *newest(*row, 0 * TICK), newest(*row, TICK)[0]) for row in rows)
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_any_aggregate_sees_exactly_the_events_in_each_window(spark, shared):
+    events, labels = random_events(seed=5, count=300), literal_frame(spark, random_events(6, 80), EVENT_COLUMNS)
+    spine = Spine.at(labels, "id", NOW, days_ago(2)) if shared else Spine.of_events(labels, "id", "time")
+    inside = spine.restrict(events_in_window(spine, literal_frame(spark, events, EVENT_COLUMNS), "time", "3d"))
+    assert rows_of(inside.select(*spine.keys, "time", "value")) == in_order(
+        (entity, snapshot, time, value)
+        for entity, snapshot in rows_of(spine.rows)
+        for owner, time, value in events
+        if owner == entity and time and time < snapshot and (snapshot - time).days < 3
+    )
+
+
 def test_asof_join_does_not_fill_nulls_from_older_rows(spark):
     history = literal_frame(spark, [(1, days_ago(2), 7), (1, days_ago(1), None)], EVENT_COLUMNS)
     rows = literal_frame(spark, [(1, NOW)], "id bigint, asked timestamp")

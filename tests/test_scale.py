@@ -6,13 +6,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from traitmill.operators.skew import HOT_KEY_ROWS_SETTING, join_skewed, with_group_min
-from traitmill.operators.timeline import AT, BROADCAST_KEYS_SETTING, look_back
+from tests.support import NOW
+from traitmill.bank.definitions import VISIT_COUNTS
+from traitmill.features.backfill import backfill
+from traitmill.features.compute import filled_features
+from traitmill.features.training import Lookup, load_training_set
+from traitmill.operators.skew import join_skewed, with_group_min
+from traitmill.operators.timeline import AT, MIN_RANGE_ROWS_SETTING, look_back
 from traitmill.plans import audiences, feature_frames, quality, streams
-from traitmill.plans.common import customer_features
+from traitmill.plans.common import MORTGAGE_TARGET, customer_features, target_times
 from traitmill.session import using_settings
+from traitmill.sources.scratch import Scratch
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_KEYS_SETTING: 0}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TASKS = 12
 
 
@@ -24,7 +30,7 @@ def physical_plan(frame, capsys):
 @pytest.fixture
 def skewed(spark):
     """Rows a minute apart, a third under one key and a third without any, in a session that repairs no skew."""
-    rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS, HOT_KEY_ROWS_SETTING: 2_000}
+    rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS, MIN_RANGE_ROWS_SETTING: 1}
     with using_settings(spark, AS_IF_LARGE | rigid):
         key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 30 END AS key"
         yield spark.range(30_000, numPartitions=TASKS).selectExpr("id", key, f"id * 60000000 AS {AT}")
@@ -35,11 +41,26 @@ def largest_task_share(frame):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("distinct_probes", [True, False])
-def test_a_hot_timeline_is_spread_over_tasks(skewed, distinct_probes):
-    rows = skewed.dropna()
-    totals = look_back(rows.drop("id"), rows, "key", F.sum, distinct_probes=distinct_probes)
-    assert largest_task_share(totals) < 2 / TASKS
+@pytest.mark.parametrize(
+    ("key", "time"),
+    [("key", AT), ("key", "id % 60000000"), ("key", "0L"), ("if(id % 3 = 0, -1, id % 2500)", AT)],
+    ids=["hot and null keys", "a burst within a minute", "one instant", "thousands of equal keys"],
+)
+def test_a_hot_timeline_is_spread_over_tasks(skewed, key, time):
+    rows = skewed.selectExpr("id", f"{key} AS key", f"{time} AS {AT}")
+    assert largest_task_share(look_back(rows.drop("id"), rows, "key", F.sum)) < 2 / TASKS
+
+
+def test_lookups_at_own_times_push_their_time_bounds_into_the_scans(spark, odd_bank, capsys, monkeypatch):
+    backfill(odd_bank, NOW, 400, 2, definitions=["email"])
+    plans, store = [], Scratch.materialize
+    monkeypatch.setattr(Scratch, "materialize", lambda self, rows: plans.append(rows) or store(self, rows))
+    filled_features(target_times(odd_bank.read), odd_bank.read, [VISIT_COUNTS])
+    load_training_set(odd_bank, MORTGAGE_TARGET, [Lookup("simple_features")])
+    sums, lookup = (physical_plan(rows, capsys) for rows in plans)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(visit_timestamp.*GreaterThan\(visit_timestamp", sums)
+    assert sums.count("url:string") == 1 and "LeftSemi" in sums
+    assert re.search(r"PartitionFilters: .*snapshot_day#\d+ <=", lookup) and "LeftSemi" in lookup
 
 
 def test_a_hot_group_is_spread_over_tasks(skewed):

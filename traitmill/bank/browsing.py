@@ -18,16 +18,15 @@ from traitmill.operators.reshape import explode_mentions, stack
 from traitmill.operators.sessions import sessionize
 from traitmill.operators.spine import SNAPSHOT, Spine
 from traitmill.operators.timeline import AT, look_back
-from traitmill.operators.trailing import one_row_per_window, trailing_aggregates
-from traitmill.sources.small_tables import collect_small
+from traitmill.operators.trailing import events_in_window, one_row_per_window, trailing_aggregates
+from traitmill.sources.scratch import Scratch
 
-MAX_PRODUCTS = 2_000
 SESSION_PAUSE = timedelta(minutes=30)
 
 
 def product_groups(products: DataFrame) -> dict[str, str | None]:
     """The product list, in code point order: each product's url word and its line of business."""
-    listed = collect_small(products.select("product", "product_group"), "products", MAX_PRODUCTS)
+    listed = products.select("product", "product_group").collect()
     return {row.product: row.product_group for row in sorted(listed, key=lambda row: row.product)}
 
 
@@ -88,18 +87,18 @@ def nonzero_visit_counts(features: DataFrame, products: Sequence[str], window_da
     return cells.where("visits != 0")
 
 
-def session_features(customers: DataFrame, visits: DataFrame, snapshot: datetime, window: WindowLike) -> DataFrame:
-    """Per customer: how many sittings, how many about mortgages, the deepest one and their total length."""
-    recent = visits.where(TrailingWindow.of(window).holds("visit_timestamp", snapshot))
-    counts = {"visits": F.lit(True), "mortgage_visits": mentions("url", MORTGAGES)}
-    sessions = sessionize(recent, "customer_id", "visit_timestamp", SESSION_PAUSE, counts)
-    per_customer = sessions.groupBy("customer_id").agg(
+def session_features(spine: Spine, visits: DataFrame, window: WindowLike) -> DataFrame:
+    """How many sittings, how many about mortgages, the deepest one and their total length; no row without a visit."""
+    pages = visits.select("customer_id", "visit_timestamp", mentions("url", MORTGAGES).alias("on_mortgages"))
+    recent = events_in_window(spine, pages, "visit_timestamp", window)
+    counts = {"visits": F.lit(True), "mortgage_visits": F.col("on_mortgages")}
+    sessions = sessionize(recent, spine.keys, "visit_timestamp", SESSION_PAUSE, counts)
+    return sessions.groupBy(spine.keys).agg(
         F.count("*").alias("sessions"),
         F.count_if(F.col("mortgage_visits") > 0).alias("mortgage_sessions"),
         F.max("visits").alias("max_session_visits"),
         (F.sum(F.col("last") - F.col("first")) / 1e6).alias("total_seconds"),
     )
-    return customers.join(per_customer, "customer_id", "left").fillna(0)
 
 
 def page_variety(customers: DataFrame, visits: DataFrame, snapshot: datetime, window_days: Sequence[int]) -> DataFrame:
@@ -123,20 +122,20 @@ def page_variety(customers: DataFrame, visits: DataFrame, snapshot: datetime, wi
     return one_row_per_window(everyone, ["customer_id"], window_days, ["visits", "distinct_urls"]).fillna(0)
 
 
-def recency(spine: Spine, visits: DataFrame, payments: DataFrame) -> DataFrame:
+def recency(spine: Spine, visits: DataFrame, payments: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """For each spine row, the last visit, mortgage-page visit and payment strictly before it, however long ago."""
 
     def just_after(time: str) -> Column:
         return (F.unix_micros(time) + 1).alias(AT)
 
-    visited = visits.select(
+    visited = spine.in_reach(visits, "visit_timestamp").select(
         "customer_id",
         just_after("visit_timestamp"),
         F.expr("struct(visit_timestamp AS last_visit_ts, url AS last_url) AS visit"),
         F.when(mentions("url", MORTGAGES), F.col("visit_timestamp")).alias("last_mortgage_visit_ts"),
     )
-    paid = payments.select("customer_id", just_after("process_date"), "process_date")
+    paid = spine.in_reach(payments, "process_date").select("customer_id", just_after("process_date"), "process_date")
     probes = spine.rows.withColumn(AT, F.unix_micros(SNAPSHOT))
-    found = look_back(probes, stack([visited, paid]), "customer_id", F.max, distinct_probes=True)
+    found = look_back(probes, stack([visited, paid]), "customer_id", F.max, scratch=scratch)
     since_payment = floor_div(F.col(AT) - F.unix_micros("process_date"), micros(DAY))
     return found.select(*spine.keys, "visit.*", "last_mortgage_visit_ts", since_payment.alias("days_since_payment"))

@@ -15,8 +15,8 @@ from traitmill.operators.skew import join_skewed, with_group_aggregate
 FUNDED_INCOME = 150_000
 
 
-def account_rollup(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per customer that sums up their accounts. The main one has the highest income, then the lowest id."""
+def account_rollup(accounts: DataFrame) -> DataFrame:
+    """One row per owner that sums up their accounts. The main one has the highest income, then the lowest id."""
     income = F.col(INCOME)
     best_first = F.struct(income.isNull(), -income, "account_id", "currency")
     per_owner = accounts.groupBy("customer_id").agg(
@@ -26,9 +26,8 @@ def account_rollup(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count_distinct("currency").alias("currencies"),
         F.min(best_first).alias("main"),
     )
-    everyone = customers.join(per_owner, "customer_id", "left").fillna(0)
     main = {"main_account_id": F.col("main.account_id"), "main_currency": F.col("main.currency")}
-    return everyone.withColumns(main).drop("main")
+    return per_owner.withColumns(main).drop("main")
 
 
 def households(customers: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:

@@ -1,87 +1,59 @@
-"""Features of how customers pay by card, beyond the nightly sums."""
+"""Features of how customers pay by card, beyond the nightly sums. A snapshot without a payment has no row."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.instants import DAY, micros
 from traitmill.functions.money import CENTS, sum_money, to_cents
-from traitmill.functions.windows import TrailingWindow, WindowLike
+from traitmill.functions.windows import WindowLike
 from traitmill.operators.ranking import exact_median
-from traitmill.operators.skew import is_hot_key, measure_hot_keys
+from traitmill.operators.spine import SNAPSHOT, Spine
+from traitmill.operators.trailing import events_in_window
 
-_CUSTOMER_WINDOW = ["customer_id", "window_days"]
 
+def spend_statistics(spine: Spine, payments: DataFrame, window_days: Sequence[int]) -> DataFrame:
+    """Per snapshot and window: count, mean, maximum, exact median and spread of payments, and how they were made.
 
-def spend_statistics(
-    customers: DataFrame, payments: DataFrame, snapshot: datetime, window_days: Sequence[int]
-) -> DataFrame:
-    """Per customer and window: count, mean, maximum, exact median and spread of payments, and how they were made."""
-    each_window, widest = F.explode(F.lit(list(window_days))), TrailingWindow.of(max(window_days))
-    recent = payments.where(widest.holds("process_date", snapshot) & F.isnotnull("customer_id"))
-    age = micros(snapshot) - F.unix_micros("process_date")
-    windowed = recent.withColumn("window_days", each_window).where(age < F.col("window_days") * micros(DAY))
-
-    if hot_keys := measure_hot_keys(recent.select("customer_id"), "customer_id"):
-        is_hot = is_hot_key("customer_id", hot_keys)
-        ordinary = _statistics_of_few(windowed.where(~is_hot))
-        statistics = ordinary.unionByName(_statistics_of_many(windowed.where(is_hot)))
-    else:
-        statistics = _statistics_of_few(windowed)
-    everyone = customers.withColumn("window_days", each_window).join(statistics, _CUSTOMER_WINDOW, "left")
-    amounts = ["avg_amount", "max_amount", "median_amount", "stddev_amount"]
-    filled = everyone.fillna(0, ["payments", "categories", "points"])
-    return filled.select(*_CUSTOMER_WINDOW, "payments", *amounts, "categories", "points", "online_share")
-
-
-def _statistics_of_few(payments: DataFrame) -> DataFrame:
-    """For ordinary customers: one aggregation, which gathers each one's amounts and categories."""
-    gathered = payments.groupBy(_CUSTOMER_WINDOW).agg(
-        *_mergeable_statistics(),
-        F.size(F.collect_set("merchant_category")).cast("long").alias("categories"),
-        F.sort_array(F.collect_list("amount_czk")).alias("amounts"),
+    No customer's payments are gathered in one task: amounts are ranked across tasks, and all else merges.
+    """
+    age, amount = F.unix_micros(SNAPSHOT) - F.unix_micros("process_date"), F.col("amount_czk")
+    windowed = (
+        events_in_window(spine, payments, "process_date", max(window_days))
+        .withColumn("window_days", F.explode(F.lit(list(window_days))))
+        .where(age < F.col("window_days") * micros(DAY))
     )
-    middle = "(get(amounts, int((size(amounts) - 1) div 2)) + get(amounts, int(size(amounts) div 2))) / 2"
-    return gathered.withColumn("median_amount", F.expr(middle)).drop("amounts")
-
-
-def _statistics_of_many(payments: DataFrame) -> DataFrame:
-    """For customers with too many payments for one task: their amounts are ranked across tasks."""
-    categories = F.count_distinct("merchant_category").alias("categories")
-    medians = exact_median(payments, "amount_czk", _CUSTOMER_WINDOW, "median_amount")
-    others = payments.groupBy(_CUSTOMER_WINDOW).agg(*_mergeable_statistics(), categories)
-    return others.join(medians, _CUSTOMER_WINDOW, "left")
-
-
-def _mergeable_statistics() -> list[Column]:
-    amount = F.col("amount_czk")
-    return [
+    keys = [*spine.keys, "window_days"]
+    statistics = windowed.groupBy(keys).agg(
         F.count("*").alias("payments"),
         F.try_divide(sum_money(amount), F.count(amount)).alias("avg_amount"),
         F.max(amount).alias("max_amount"),
         F.stddev_samp(amount).alias("stddev_amount"),
+        F.count_distinct("merchant_category").alias("categories"),
         F.sum("reward_points").alias("points"),
         F.avg(F.col("is_online").cast("int")).alias("online_share"),
-    ]
+    )
+    amounts = ["avg_amount", "max_amount", "median_amount", "stddev_amount"]
+    complete = statistics.join(exact_median(windowed, "amount_czk", keys, "median_amount"), keys, "left")
+    return complete.select(*keys, "payments", *amounts, "categories", "points", "online_share")
 
 
-def top_category(customers: DataFrame, payments: DataFrame, snapshot: datetime, window: WindowLike) -> DataFrame:
-    """Per customer: the merchant category with the highest spend, refunds aside, that spend and its share.
+def top_category(spine: Spine, payments: DataFrame, window: WindowLike) -> DataFrame:
+    """Per snapshot: the merchant category with the highest spend, refunds aside, that spend and its share.
 
     Categories are compared lower-cased and trimmed, and a tie goes to the first in code point order.
     """
-    purchases = payments.where(TrailingWindow.of(window).holds("process_date", snapshot) & (F.col("amount_czk") > 0))
+    purchases = events_in_window(spine, payments.where("amount_czk > 0"), "process_date", window)
     category = F.expr("coalesce(nullif(lower(trim(merchant_category)), ''), 'unknown') AS category")
-    per_category = purchases.groupBy("customer_id", category).agg(F.sum(to_cents(F.col("amount_czk"))).alias("cents"))
-    per_customer = per_category.groupBy("customer_id").agg(
+    per_category = purchases.groupBy(*spine.keys, category).agg(F.sum(to_cents(F.col("amount_czk"))).alias("cents"))
+    per_snapshot = per_category.groupBy(spine.keys).agg(
         F.expr("min(struct(-round(cents) AS place, category, cents)) AS top"), F.sum("cents").alias("all_cents")
     )
-    return customers.join(per_customer, "customer_id", "left").select(
-        "customer_id",
+    return per_snapshot.select(
+        *spine.keys,
         F.col("top.category").alias("top_category"),
         (F.col("top.cents") / CENTS).alias("top_amount"),
         (F.col("top.cents") / F.col("all_cents")).alias("top_share"),

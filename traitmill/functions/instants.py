@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Instant = str | date | datetime
@@ -42,6 +42,12 @@ def from_micros(count: int) -> datetime:
     return EPOCH + timedelta(microseconds=count)
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+    """The oldest and the newest value of a column; ``None`` if it has none. As constants they can bound a scan."""
+    oldest, newest = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return None if oldest is None else (from_micros(oldest), from_micros(newest))
+
+
 def every_n_days(first: Instant, step_days: int, count: int) -> list[datetime]:
     """``count`` instants, ``step_days`` apart."""
     if step_days < 1 or count < 1:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.functions.instants import EPOCH, time_span
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import stack
 from traitmill.operators.timeline import AT, look_back
+from traitmill.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -28,25 +31,36 @@ class History:
     strict: bool = False
 
 
-def asof_join(rows: DataFrame, key: str, time: str, *histories: History) -> DataFrame:
+def asof_join(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    *histories: History,
+    until: datetime | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Add each history's ``columns`` to ``rows``, as of the row's ``time``.
 
     Every row stays, exactly once; without a visible history row the new columns are null. The values all come from
     the one winning row, so its nulls are not filled from older ones. Any number of histories share one shuffle.
+    They are scanned only up to the rows' newest time; passing it as ``until`` saves looking for it. ``scratch`` holds
+    the intermediate table, if the caller wants it removed afterwards.
     """
     names = [*rows.columns, *(name for history in histories for name in history.columns)]
     if repeated := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"the as-of join would give these columns twice: {', '.join(repeated)}")
     slots = {f"_match_{position}": history for position, history in enumerate(histories)}
-    events = stack(_as_events(history, key, slot) for slot, history in slots.items())
-    matched = look_back(rows.withColumn(AT, F.unix_micros(time)), events, key, F.max)
+    until = until or (time_span(rows, time) or [EPOCH])[-1]
+    events = stack(_as_events(history, key, slot, until) for slot, history in slots.items())
+    matched = look_back(rows.withColumn(AT, F.unix_micros(time)), events, key, F.max, scratch=scratch)
     found = [f"{slot}.{quoted(name)} AS {quoted(name)}" for slot, history in slots.items() for name in history.columns]
     return matched.selectExpr(*map(quoted, rows.columns), *found)
 
 
-def _as_events(history: History, key: str, slot: str) -> DataFrame:
+def _as_events(history: History, key: str, slot: str, until: datetime) -> DataFrame:
     """Pack each row into a struct that sorts by rank, so that a running maximum picks the winner."""
     rank = F.struct(*(history.rank_by or [history.time])).alias("_rank")
     visible_from = F.unix_micros(history.time) + int(history.strict)
     packed = F.struct(rank, *map(quoted, history.columns))
-    return history.rows.select(key, visible_from.alias(AT), packed.alias(slot))
+    time = F.col(history.time) if isinstance(history.time, str) else history.time
+    return history.rows.where(time <= until).select(key, visible_from.alias(AT), packed.alias(slot))

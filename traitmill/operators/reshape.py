@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.text import quoted
+from traitmill.sources.small_tables import literal_array
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,9 +44,18 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
 
 def explode_mentions(rows: DataFrame, text: str, words: Sequence[str], output: str) -> DataFrame:
     """One row for each of the ``words`` that a row's lower-cased ``text`` contains, with the word in ``output``."""
-    lowered = rows.withColumn("_lowered", F.lower(text))
-    candidates = lowered.withColumn(output, F.explode(F.lit(list(words)).cast("array<string>")))
-    return candidates.where(F.contains("_lowered", output)).drop("_lowered")
+    found = F.filter(literal_array(words, "string"), lambda word: F.contains("_lowered", word))
+    return rows.withColumn("_lowered", F.lower(text)).withColumn(output, F.explode(found)).drop("_lowered")
+
+
+def position_among(bounds: Column, count: int, value: Column) -> Column:
+    """How many of ``count`` sorted ``bounds`` are at most ``value``, by binary search."""
+    steps = literal_array((1 << bit for bit in reversed(range(count.bit_length()))), "int")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def feature_values(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -26,16 +26,18 @@ def merge_ranges(ranges: DataFrame, by: Sequence[str], max_gap: int, sums: Seque
     return merged.drop("_stretch")
 
 
-def sessionize(events: DataFrame, key: str, time: str, max_gap: timedelta, counts: Mapping[str, Column]) -> DataFrame:
-    """One row per session: ``key``, its ``first`` and ``last`` time in microseconds, and the named ``counts``.
+def sessionize(
+    events: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, counts: Mapping[str, Column]
+) -> DataFrame:
+    """One row per session: its ``keys``, ``first`` and ``last`` time in microseconds, and the named ``counts``.
 
     A session ends at a pause longer than ``max_gap``. No such pause fits into a time bucket of that width, so each
     bucket is first reduced to one row, on the map side. Even the busiest key then has few rows to sort.
     """
     at = F.unix_micros(time)
     tallies = [F.count_if(condition).alias(name) for name, condition in counts.items()]
-    usable = events.where(F.col(key).isNotNull() & F.col(time).isNotNull())
-    buckets = usable.groupBy(key, time_bucket(time, max_gap).alias("_bucket")).agg(
+    usable = events.dropna(subset=[*keys, time])
+    buckets = usable.groupBy(*keys, time_bucket(time, max_gap).alias("_bucket")).agg(
         F.min(at).alias("first"), F.max(at).alias("last"), *tallies
     )
-    return merge_ranges(buckets, [key], micros(max_gap), sums=list(counts))
+    return merge_ranges(buckets, keys, micros(max_gap), sums=list(counts))

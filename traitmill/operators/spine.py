@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.instants import Instant, parse_instant, parse_timeshift
+from traitmill.functions.instants import Instant, parse_instant, parse_timeshift, shift, time_span
 from traitmill.functions.text import quoted
 from traitmill.operators.skew import join_skewed
 
@@ -50,6 +51,24 @@ class Spine:
         """The columns that identify a feature row."""
         return [self.id_column, SNAPSHOT]
 
+    @cached_property
+    def span(self) -> tuple[datetime, datetime] | None:
+        """The oldest and the newest snapshot; ``None`` for a spine without rows."""
+        if self.shared_snapshots:
+            return self.shared_snapshots[0], self.shared_snapshots[-1]
+        return time_span(self.rows, SNAPSHOT)
+
+    def in_reach(self, events: DataFrame, time: str, length: timedelta | None = None) -> DataFrame:
+        """The events with an id that some snapshot may see, looking back by ``length`` or without limit.
+
+        The bounds are constants, so they reach the scan.
+        """
+        if self.span is None:
+            return events.limit(0)
+        oldest, newest = self.span
+        events = events.where(F.isnotnull(self.id_column) & (F.col(time) <= newest))
+        return events if length is None else events.where(F.col(time) > shift(F.lit(oldest), -length))
+
     def restrict(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` that belong to the spine. A frame without snapshots holds at all of its id's."""
         if SNAPSHOT not in frame.columns:
@@ -113,8 +132,8 @@ def build_spine(
     ``target_name``, ``target_ts``) with exactly the chosen name join at their own times, whether or not the entity
     is known; the timestamp and the timeshift do not apply to them.
     """
-    shift = parse_timeshift(timeshift)
-    snapshot = parse_instant(timestamp) - shift if target == NO_TARGET or timestamp is not None else None
+    back = parse_timeshift(timeshift)
+    snapshot = parse_instant(timestamp) - back if target == NO_TARGET or timestamp is not None else None
     if targets is None:
         if target != NO_TARGET:
             raise ValueError(f"target {target!r} needs a table of stored targets")

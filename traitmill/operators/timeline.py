@@ -1,34 +1,31 @@
-"""Looking back along each key's timeline, in time linear in the rows and safe against hot keys.
+"""Looking back along each key's timeline, in time linear in the rows and in tasks of even size.
 
 Joining probes to earlier events costs their product per key. Here both are sorted into one timeline instead, and a
 running aggregate hands each probe what came before it. As-of joins and trailing sums are both built on this.
+
+The timeline is ordered by key and time and cut into ranges of equal size, wherever the cuts fall: inside a hot key,
+or among rows of the same instant. A range that begins inside a key opens with one row that stands for that key's
+events in all earlier ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traitmill.concurrency import run_together
-from traitmill.functions.instants import floor_div, micros
-from traitmill.operators.reshape import stack
-from traitmill.operators.skew import is_hot_key, measure_hot_keys
+from traitmill.operators.reshape import position_among, stack
+from traitmill.sources.scratch import Scratch
 
 AT = "_at"
-BROADCAST_KEYS_SETTING = "spark.traitmill.maxBroadcastKeys"
-DEFAULT_BROADCAST_KEYS = 1_000_000
-# One task adds up the slices of a key, so their number must be bounded by the calendar.
-NARROWEST_SLICE = timedelta(minutes=1)
+MIN_RANGE_ROWS_SETTING = "spark.traitmill.minRangeRows"
+DEFAULT_MIN_RANGE_ROWS = 50_000
 
-# The rows that a slice should hold, as a fraction of those from which a key is hot.
-_SLICE_WEIGHT = 0.02
-_SLICE = "_slice"
-_IS_PROBE = "_is_probe"
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 500, 1_000_000
+_RANGE = "_range"
+# Orders the rows of one instant: events have negative turns and so come before probes.
+_TURN = "_turn"
 
 Combine = Callable[[str], Column]
 
@@ -39,78 +36,63 @@ def look_back(
     key: str,
     combine: Combine,
     *,
-    distinct_probes: bool = False,
     since_first_probe: bool = False,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Give every probe the combined values of its key's events at or before it; null if there are none.
 
     Both frames carry ``key`` and ``AT``, a time in microseconds. The other columns of ``events`` are the values.
     ``combine`` must be an aggregate that skips nulls and can merge its own results, such as ``F.sum`` or ``F.max``.
 
-    Ordinary keys take one shuffle. The timelines of hot keys are cut into slices, which different tasks work on.
-    Two promises save work: ``distinct_probes``, that only a few probes can share a key and an instant, and
-    ``since_first_probe``, that events before a key's first probe are not needed, as when totals are only subtracted.
+    The events are read once, and only those that some probe needs are kept. ``since_first_probe`` promises that
+    events before a key's first probe are not needed either, as when totals are only subtracted. The timeline is
+    stored in ``scratch``, by default in a folder that outlives the call.
     """
     spark, values = probes.sparkSession, [name for name in events.columns if name not in (key, AT)]
-    events = events.where(F.isnotnull(key) & F.isnotnull(AT))
-    spans = probes.groupBy(F.col(key).alias("_key")).agg(F.min(AT).alias("_first"), F.max(AT).alias("_last"))
-    hot_keys, probed_keys = run_together(spark, partial(_hot_timelines, probes, events, key), spans.count)
+    valued = events.where(" OR ".join(f"{name} IS NOT NULL" for name in values))
+    needed, turn = _within_spans(valued, probes, key, since_first_probe), F.monotonically_increasing_id()
+    timeline = stack([probes.withColumn(_TURN, turn), needed.withColumn(_TURN, -1 - turn)])
+    timeline = (scratch or Scratch(spark)).materialize(timeline)
 
-    events = events.where(" OR ".join(f"{name} IS NOT NULL" for name in values))
-    if probed_keys <= int(spark.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))):
-        # With this few keys, the events that no probe needs can be dropped before they are shuffled.
-        in_span = F.expr(f"{AT} BETWEEN _first AND _last" if since_first_probe else f"{AT} <= _last")
-        events = events.join(F.broadcast(spans), (F.col(key) == F.col("_key")) & in_span, "left_semi")
+    rows, least = timeline.count(), int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(DEFAULT_MIN_RANGE_ROWS)))
+    ranges = max(min(rows // max(least, 1), int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
     combined = {name: combine(name) for name in values}
-    if not hot_keys:
-        return _sweep(probes, events, [key], combined)
-
-    is_hot = is_hot_key(key, hot_keys)
-    ordinary = _sweep(probes.where(~is_hot), events.where(~is_hot), [key], combined)
-    # Probes at the same instant cannot be sliced apart, so each instant is asked once and the answer joined back.
-    hot_probes = probes.where(is_hot)
-    asked = hot_probes if distinct_probes else hot_probes.select(key, AT).dropna().distinct()
-    answers = _sweep_in_slices(asked, events.where(is_hot), key, combined, _slice_width(hot_keys))
-    return ordinary.unionByName(answers if distinct_probes else hot_probes.join(answers, [key, AT], "left"))
-
-
-def _hot_timelines(probes: DataFrame, events: DataFrame, key: str) -> list[Row]:
-    """The hot keys, each with the ``deciles`` of its times."""
-    deciles = F.percentile_approx(AT, [tenth / 10 for tenth in range(11)], accuracy=100).alias("deciles")
-    return measure_hot_keys(stack([probes.select(key, AT), events.select(key, AT)]), key, deciles)
+    cut = _cut_into_ranges(timeline, key, combined, ranges, rows).repartitionById(ranges, F.col(_RANGE))
 
+    so_far = Window.partitionBy(key, _RANGE).orderBy(AT, _TURN).rowsBetween(Window.unboundedPreceding, 0)
+    running = cut.withColumns({name: value.over(so_far) for name, value in combined.items()})
+    return running.where(F.col(_TURN) >= 0).drop(_TURN, _RANGE)
 
-def _slice_width(hot_keys: Sequence[Row]) -> int:
-    """Microseconds in which no key, even in the busiest tenth of its timeline, gathers enough rows to be hot."""
-    widths = [
-        (later - earlier) / (hot.weight / 10) * _SLICE_WEIGHT
-        for hot in hot_keys
-        for earlier, later in pairwise(sorted(set(hot.deciles or ())))
-    ]
-    return max(int(min(widths, default=0)), micros(NARROWEST_SLICE))
 
+def _within_spans(events: DataFrame, probes: DataFrame, key: str, since_first_probe: bool) -> DataFrame:
+    """The events of probed keys, up to each key's last probe.
 
-def _sweep(probes: DataFrame, events: DataFrame, partition: Sequence[str], combined: Mapping[str, Column]) -> DataFrame:
-    timeline = stack([probes.withColumn(_IS_PROBE, F.lit(True)), events.withColumn(_IS_PROBE, F.lit(False))])
-    so_far = Window.partitionBy(*partition).orderBy(AT, _IS_PROBE).rowsBetween(Window.unboundedPreceding, 0)
-    running = timeline.withColumns({name: value.over(so_far) for name, value in combined.items()})
-    return running.where(_IS_PROBE).drop(_IS_PROBE)
+    Spark broadcasts the spans if it finds them small. Otherwise the second join key gives them a shuffle of their
+    own, which adaptive execution needs to split a hot key.
+    """
+    spans = probes.groupBy(F.col(key).alias("_key")).agg(F.min(AT).alias("_first"), F.max(AT).alias("_last"))
+    typed = F.col("_key").try_cast(events.schema[key].dataType)
+    same_key = (F.col(key) == F.col("_key")) & (F.hash(key) == F.hash(typed))
+    in_span = F.expr(f"{AT} BETWEEN _first AND _last" if since_first_probe else f"{AT} <= _last")
+    return events.join(spans, same_key & in_span, "left_semi")
 
 
-def _sweep_in_slices(
-    probes: DataFrame, events: DataFrame, key: str, combined: Mapping[str, Column], width: int
+def _cut_into_ranges(
+    timeline: DataFrame, key: str, combined: Mapping[str, Column], ranges: int, rows: int
 ) -> DataFrame:
-    """Sweep each slice alone, opening it with one event that stands for all earlier slices.
-
-    Events at the same instant are merged first, so that a heap of copies does not fill one slice.
-    """
-    merged = [value.alias(name) for name, value in combined.items()]
-    slice_number = floor_div(F.col(AT), width)
-    instants = events.groupBy(key, AT).agg(*merged).withColumn(_SLICE, slice_number)
-    probes = probes.withColumn(_SLICE, slice_number)
-
-    earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = stack([instants, probes.select(key, _SLICE).dropna()]).groupBy(key, _SLICE).agg(*merged)
-    openings = totals.withColumns({name: value.over(earlier) for name, value in combined.items()})
-    openings = openings.withColumn(AT, F.col(_SLICE) * width)
-    return _sweep(probes, instants.unionByName(openings), [key, _SLICE], combined).drop(_SLICE)
+    """The timeline with each row's range, and the ranges' opening rows. These have no time, so they sort first."""
+    if ranges == 1:
+        return timeline.withColumn(_RANGE, F.lit(0))
+    place = F.struct(key, AT, _TURN)
+    sample = timeline.sample(min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES, rows) / rows, seed=0)
+    picked = sample.select(F.sort_array(F.collect_list(place)).alias("places")).selectExpr(
+        f"transform(sequence(1L, {ranges - 1}), n -> get(places, int(n * size(places) div {ranges}))) AS cuts"
+    )
+    cuts = F.from_json(F.lit(picked.select(F.to_json("cuts")).first()[0]), picked.schema["cuts"].dataType)
+    placed = timeline.withColumn(_RANGE, position_among(cuts, ranges - 1, place))
+
+    goes_on = F.col(key) == F.get(cuts, F.col(_RANGE))[key]
+    totals = placed.where(goes_on).groupBy(key, _RANGE).agg(*[value.alias(name) for name, value in combined.items()])
+    so_far = Window.partitionBy(key).orderBy(_RANGE)
+    carried = totals.withColumns({name: value.over(so_far) for name, value in combined.items()})
+    return stack([placed, carried.withColumn(_RANGE, F.col(_RANGE) + 1)])

@@ -1,39 +1,46 @@
 """Aggregates of events over trailing windows, as of the snapshots of a spine.
 
-Events are never joined to snapshots pair by pair. The plan follows the shape of the spine:
+For sums and counts, events are never joined to snapshots pair by pair. The plan follows the shape of the spine:
 
 * One shared snapshot: a time-bounded scan and a single aggregation by id.
 * Several shared snapshots: events are first added up between window edges, which leaves every id a bounded number of
   rows, and only these subtotals are handed to the snapshots that cover them.
 * Each entity with its own snapshots: a window's sum is the difference of two running totals along the timeline.
+
+Any other aggregate needs the events themselves; ``events_in_window`` hands each snapshot just those inside its window.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.instants import micros
+from traitmill.functions.instants import micros, time_bucket
 from traitmill.functions.money import CENTS, to_cents
 from traitmill.functions.text import quoted
 from traitmill.functions.windows import TrailingWindow, WindowLike
-from traitmill.operators.reshape import with_costly_columns
+from traitmill.operators.reshape import position_among, with_costly_columns
 from traitmill.operators.spine import SNAPSHOT, Spine, each_snapshot
 from traitmill.operators.timeline import AT, look_back
+from traitmill.sources.scratch import Scratch
+from traitmill.sources.small_tables import literal_array
 
 WINDOW_PLACEHOLDER = "{time_window}"
 
+# Running totals of fractional values are decimals. Values too large for those have a running total of their own.
+_EXACT_TYPE, _EXACT_BELOW = "decimal(38, 6)", 1e22
+
 
 @dataclass(frozen=True)
 class Measure:
     """Something to add up per event. ``{time_window}`` in its name is replaced by each window's label.
 
-    Sums may be taken as differences of running totals, so values must be finite, and are exact only if they are whole.
+    Values must be finite. Where each entity has its own snapshots, fractional values count to six decimals.
     """
 
     name: str
@@ -63,6 +70,7 @@ def trailing_sums(
     windows: Iterable[WindowLike],
     *,
     keep_gaps: bool = True,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Sum every measure over every window: id, ``snapshot_ts`` and one column per measure and window.
 
@@ -70,23 +78,20 @@ def trailing_sums(
     window holds no value. A caller that will fill gaps with 0 anyway passes ``False``; old events and events that
     add nothing are then skipped at the scan, and a zero may come as 0, as null or as no row.
 
-    Ids that the spine lacks may appear; joining the result to the spine removes them.
+    Ids that the spine lacks may appear; joining the result to the spine removes them. ``scratch`` holds the
+    intermediate table, if the caller wants it removed afterwards.
     """
     windows = [TrailingWindow.of(window) for window in windows]
     slots = {f"_value_{position}": measure for position, measure in enumerate(measures)}
-    events = events.where(F.col(spine.id_column).isNotNull() & F.col(time).isNotNull())
-    if spine.shared_snapshots:
-        events = events.where(F.col(time) <= spine.shared_snapshots[-1])
-        if not keep_gaps:
-            events = events.where(F.col(time) > spine.shared_snapshots[0] - max(windows).length)
-
+    events = spine.in_reach(events, time, None if keep_gaps else max(windows).length)
     measured = with_costly_columns(events, {slot: measure.value for slot, measure in slots.items()})
     narrow = measured.select(spine.id_column, F.unix_micros(time).alias(AT), *slots)
     if spine.shared_snapshots:
         parts, total = _aged_events(spine, narrow, list(slots), windows, keep_gaps), _sum_by_age
     else:
-        parts = _totals_at_edges(spine, narrow, list(slots), windows, keep_gaps)
-        total = _difference_or_null if keep_gaps else _difference
+        fractional = {name for name, kind in narrow.dtypes if kind in ("double", "float")}
+        parts = _totals_at_edges(spine, narrow, list(slots), windows, keep_gaps, fractional, scratch)
+        total = partial(_between_edges, keep_gaps=keep_gaps, fractional=fractional)
 
     sums = [
         F.expr(f"{total(slot, window)}{_scaling(measure)} AS {quoted(measure.feature_name(window))}")
@@ -119,6 +124,25 @@ def trailing_aggregates(
     return events.where(max(windows).holds(time, snapshot)).groupBy(*by).agg(*columns)
 
 
+def events_in_window(spine: Spine, events: DataFrame, time: str, window: WindowLike) -> DataFrame:
+    """Each event once for every snapshot of its entity whose window holds it, with that ``snapshot_ts``.
+
+    Grouping the result by ``spine.keys`` gives any aggregate at each row's own snapshot. Events meet only the
+    snapshots of their own and the next window-length of time, and shared snapshots need no join at all; ids that the
+    spine lacks may then appear. For sums and counts ``trailing_sums`` is cheaper, as it never repeats an event.
+    """
+    window = TrailingWindow.of(window)
+    recent = spine.in_reach(events, time, window.length)
+    if spine.shared_snapshots:
+        paired = recent.withColumn(SNAPSHOT, each_snapshot(spine.shared_snapshots))
+    else:
+        own = time_bucket(SNAPSHOT, window.length)
+        snapshots = spine.rows.withColumn("_bucket", F.explode(F.array(own - 1, own)))
+        bucketed = recent.withColumn("_bucket", time_bucket(time, window.length))
+        paired = bucketed.join(snapshots, [spine.id_column, "_bucket"]).drop("_bucket")
+    return paired.where(window.holds(time, F.col(SNAPSHOT)))
+
+
 def one_row_per_window(
     wide: DataFrame, keys: Sequence[str], window_days: Sequence[int], names: Sequence[str]
 ) -> DataFrame:
@@ -151,14 +175,14 @@ def _subtotals_between_edges(
 ) -> DataFrame:
     """Merge the events that no window can tell apart.
 
-    All window edges lie on a grid. Events on a grid point keep their time, those between two points move to one
-    microsecond after the first, and those before the oldest edge move onto it.
+    Events on a window's edge keep their time, those between two edges move to one microsecond after the first, and
+    those before the oldest edge move onto it.
     """
     lengths = [0, *(micros(window.length) for window in windows)]
-    edges = [micros(snapshot) - length for snapshot in spine.shared_snapshots for length in lengths]
-    oldest = min(edges)
-    past_point = f"pmod({AT} - {oldest}L, {math.gcd(*(edge - oldest for edge in edges))}L)"
-    moved = F.expr(f"greatest({oldest}L, {AT} - {past_point} + least({past_point}, 1)) AS {AT}")
+    edges = {micros(snapshot) - length for snapshot in spine.shared_snapshots for length in lengths}
+    stops = sorted(edges | {edge + 1 for edge in edges})
+    listed = literal_array(stops, "bigint")
+    moved = F.element_at(listed, F.greatest(position_among(listed, len(stops), F.col(AT)), F.lit(1))).alias(AT)
     return events.groupBy(spine.id_column, moved).agg(*[F.sum(slot).alias(slot) for slot in slots])
 
 
@@ -167,29 +191,40 @@ def _sum_by_age(slot: str, window: TrailingWindow) -> str:
 
 
 def _totals_at_edges(
-    spine: Spine, events: DataFrame, slots: Sequence[str], windows: Sequence[TrailingWindow], keep_gaps: bool
+    spine: Spine,
+    events: DataFrame,
+    slots: Sequence[str],
+    windows: Sequence[TrailingWindow],
+    keep_gaps: bool,
+    fractional: Collection[str],
+    scratch: Scratch | None,
 ) -> DataFrame:
     """Running totals at each snapshot's window edges; ``_age`` tells how long before the snapshot an edge lies.
 
     The edge of age 1 closes all windows, leaving out the snapshot's own instant. The edge of age 0 only reveals
-    whether the entity has any event yet.
+    whether the entity has any event yet. Totals are exact, so an event outside a window cannot disturb its sum.
     """
-    ages = [1, *{micros(window.length) for window in windows}]
-    if keep_gaps:
-        ages.append(0)
-        counts = [f"bigint({slot} IS NOT NULL) AS {slot}_count" for slot in slots]
-        events = events.selectExpr("*", *counts)
-    else:
-        events = events.selectExpr(spine.id_column, AT, *[f"nullif({slot}, 0) AS {slot}" for slot in slots])
+    ages = [1, *{micros(window.length) for window in windows}, *([0] if keep_gaps else [])]
+    values = [f"bigint({slot} IS NOT NULL) AS {slot}_count" for slot in slots if keep_gaps]
+    for slot in slots:
+        value = slot if keep_gaps else f"nullif({slot}, 0)"
+        if slot in fractional:
+            vast = f"abs({slot}) >= {_EXACT_BELOW}"
+            values += [f"if({vast}, {slot}, NULL) AS {slot}_vast", f"if({vast}, 1L, NULL) AS {slot}_vast_count"]
+            value = f"CAST(if({vast}, 0, {value}) AS {_EXACT_TYPE})"
+        values.append(f"{value} AS {slot}")
     edges = spine.rows.selectExpr("*", f"explode(array({', '.join(f'{age}L' for age in ages)})) AS _age")
     probes = edges.withColumn(AT, F.unix_micros(SNAPSHOT) - F.col("_age"))
-    totals = look_back(probes, events, spine.id_column, F.sum, distinct_probes=True, since_first_probe=not keep_gaps)
+    valued = events.selectExpr(spine.id_column, AT, *values)
+    totals = look_back(probes, valued, spine.id_column, F.sum, since_first_probe=not keep_gaps, scratch=scratch)
     return totals.where(f"{slots[0]}_count IS NOT NULL") if keep_gaps else totals
 
 
-def _difference(slot: str, window: TrailingWindow) -> str:
-    return f"sum(CASE _age WHEN 1 THEN {slot} WHEN {micros(window.length)} THEN -{slot} END)"
-
+def _between_edges(slot: str, window: TrailingWindow, keep_gaps: bool, fractional: Collection[str]) -> str:
+    def growth(total: str) -> str:
+        return f"sum(CASE _age WHEN 1 THEN {total} WHEN {micros(window.length)} THEN -{total} END)"
 
-def _difference_or_null(slot: str, window: TrailingWindow) -> str:
-    return f"if({_difference(f'{slot}_count', window)} > 0, {_difference(slot, window)}, NULL)"
+    inside = growth(slot)
+    if slot in fractional:
+        inside = f"(double({inside}) + if({growth(f'{slot}_vast_count')} > 0, {growth(f'{slot}_vast')}, 0))"
+    return f"if({growth(f'{slot}_count')} > 0, {inside}, NULL)" if keep_gaps else inside

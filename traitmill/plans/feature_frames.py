@@ -7,8 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitmill.bank import bank_inputs, browsing, relationships, spending
+from traitmill.bank import bank_inputs, behaviour, browsing, spending
 from traitmill.bank.definitions import (
+    ACCOUNT_IDS,
     MORTGAGES,
     PRODUCT_DEFINITIONS,
     PRODUCTS,
@@ -17,7 +18,7 @@ from traitmill.bank.definitions import (
     visit_counts,
 )
 from traitmill.features.compute import filled_features
-from traitmill.features.definition import FeatureContext
+from traitmill.features.definition import FeatureContext, FeatureDefinition
 from traitmill.features.metadata import fill_from_metadata
 from traitmill.functions.text import mentions
 from traitmill.functions.windows import register_window_functions
@@ -89,7 +90,7 @@ def windowed_values_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_features_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered account features, with their gaps filled as the delivered metadata declares."""
     read = bank_inputs(spark, data_dir)
-    return fill_from_metadata(read("account_features"), read("account_metadata"), keys=["account_id", "customer_id"])
+    return fill_from_metadata(read("account_features"), read("account_metadata"), keys=ACCOUNT_IDS)
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,20 +108,21 @@ def labels_with_profiles(spark: SparkSession, data_dir: str, features: tuple[str
 
 def customer_account_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account features summed up per owner, so that customer segments can use them without multiplying rows."""
-    read = bank_inputs(spark, data_dir)
-    return relationships.account_rollup(customer_ids(read), read("account_features"))
+    return _at_run_time(spark, data_dir, behaviour.ACCOUNT_ROLLUP)
 
 
 def spend_statistics_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each customer's card payments over 30, 60 and 90 days."""
     read = bank_inputs(spark, data_dir)
-    return spending.spend_statistics(customer_ids(read), read("card_transactions"), RUN_TIME, (30, 60, 90))
+    spine, window_days = Spine.at(read("bank_customers"), "customer_id", RUN_TIME), [30, 60, 90]
+    statistics = spending.spend_statistics(spine, read("card_transactions"), window_days).drop(SNAPSHOT)
+    everyone = customer_ids(read).withColumn("window_days", F.explode(F.lit(window_days)))
+    return everyone.join(statistics, everyone.columns, "left").fillna(0, ["payments", "categories", "points"])
 
 
 def top_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each customer spent most in 90 days, and what share of their spending that was."""
-    read = bank_inputs(spark, data_dir)
-    return spending.top_category(customer_ids(read), read("card_transactions"), RUN_TIME, "90d")
+    return _at_run_time(spark, data_dir, behaviour.TOP_CATEGORY)
 
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +133,15 @@ def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's browsing sessions of the last 90 days, summed up."""
-    read = bank_inputs(spark, data_dir)
-    return browsing.session_features(customer_ids(read), read("web_visits"), RUN_TIME, "90d")
+    return _at_run_time(spark, data_dir, behaviour.SESSIONS)
 
 
 def approx_distinct_pages_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different addresses each customer opened in 14, 30 and 90 days."""
     read = bank_inputs(spark, data_dir)
     return browsing.page_variety(customer_ids(read), read("web_visits"), RUN_TIME, (14, 30, 90))
+
+
+def _at_run_time(spark: SparkSession, data_dir: str, definition: FeatureDefinition) -> DataFrame:
+    read = bank_inputs(spark, data_dir)
+    return filled_features(Spine.at(read("bank_customers"), "customer_id", RUN_TIME), read, [definition]).drop(SNAPSHOT)

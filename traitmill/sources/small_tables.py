@@ -1,16 +1,16 @@
-"""Moving configuration-sized data between Python and Spark."""
+"""Moving configuration-sized data from Python into Spark plans."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_SMALL_ROWS = 100_000
-
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of Python rows, with a size that the optimizer knows and no Python worker behind it."""
@@ -19,15 +19,6 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_if_small(rows: DataFrame, limit: int = MAX_SMALL_ROWS) -> list[Row] | None:
-    """All rows if there are at most ``limit``, otherwise ``None``. Never a part of them."""
-    fetched = rows.take(limit + 1)
-    return fetched if len(fetched) <= limit else None
-
-
-def collect_small(rows: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> list[Row]:
-    """All rows of a list that shapes a plan, such as products that become columns. Refuses a large one."""
-    fetched = collect_if_small(rows, limit)
-    if fetched is None:
-        raise ValueError(f"expected at most {limit} {what}")
-    return fetched
+def literal_array(values: Iterable, item_type: str) -> Column:
+    """An array as one constant, which keeps plans and generated code small however long it is. Structs are dicts."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
