@@ -6,11 +6,12 @@ from dataclasses import asdict
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import NOW, days_ago, rows_of
 from traitmill.bank import PROJECT_FOLDER
-from traitmill.bank.definitions import PRODUCT_FEATURES, visit_feature
-from traitmill.plans.common import LOAN_EXPORT, customer_features
+from traitmill.bank.definitions import visit_feature
+from traitmill.plans.common import LOAN_EXPORT
 from traitmill.project import Project
 from traitmill.segments.delivery import deliver
 from traitmill.segments.exporters import with_display_names
@@ -123,9 +124,23 @@ def test_equal_export_names_in_two_use_cases_get_their_own_files(spark, odd_bank
     assert log(odd_bank) == [(NOW, "a", 1, 1), (NOW, "b", 0, 0)]
 
 
-def test_a_long_rule_table_gives_the_same_members_as_a_short_one(odd_bank):
-    arguments = customer_features(odd_bank.read), "customer_id", PRODUCT_FEATURES, odd_bank.read("segment_rules")
-    assert rows_of(rule_members(*arguments, max_inlined=1)) == rows_of(rule_members(*arguments))
+def test_a_long_rule_table_is_resolved_without_a_shuffle(spark, capsys):
+    listed = [(f"from {low}", "id", float(low), low + 2.0) for low in range(3_000)]
+    listed += [("all", "id", None, float("inf")), ("nobody", "id", None, None), ("nobody", "shoe_size", None, None)]
+    rules = literal_frame(spark, listed, "segment string, feature_name string, min_value double, max_value double")
+    selected = rule_members(spark.range(1, 3_000, 1_500), "id", ["id"], rules)
+    assert rows_of(selected) == sorted((name, n) for n in (1, 1_501) for name in ("all", f"from {n - 1}", f"from {n}"))
+    selected.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_retry_that_fails_keeps_the_members_of_the_first_attempt(odd_bank):
+    job = ExportJob(publish(odd_bank, NOW, {1}), LOAN_EXPORT)
+    job.run()
+    failing = job.members().selectExpr("segment", "bigint(raise_error('cluster lost')) AS customer_id")
+    with pytest.raises(PySparkException, match="cluster lost"):
+        ExportHistory(odd_bank).store_members([job.identity], failing)
+    assert members(odd_bank) == [(NOW, LOAN, 1)]
 
 
 def test_a_delivery_is_announced_once_and_again_only_if_its_rows_changed(spark, tmp_path):

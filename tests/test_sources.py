@@ -13,7 +13,7 @@ from traitmill.sources.csv_files import read_csv, write_csv
 from traitmill.sources.folders import Folder
 from traitmill.sources.inputs import run_sql
 from traitmill.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize
-from traitmill.sources.small_tables import collect_small, literal_frame
+from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import MissingTableError, Warehouse
 
 AWKWARD_TEXTS = [" ", " padded ", '"', 'a "b", c', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", ",\0", "#x", "null", "ž😀"]
@@ -57,6 +57,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, things):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, table, things):
+    for value in (1, 2):
+        table.replace(things((value, "a")))
+    with pytest.raises(PySparkException, match="lost"):
+        table.replace(spark.range(1).selectExpr("int(raise_error('lost')) AS other"))
+    forget(table)
+    assert rows_of(table.read()) == [(2, "a")]
+
+
 def test_a_later_session_finds_a_widened_table(table, things):
     table.replace_partitions(things((1, "007")), "part")
     table.replace_partitions(things((2, "008")).withColumn("a.b", F.lit(True)), "part")
@@ -129,12 +138,6 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own_files(spark)
     assert kept.count() == 2
 
 
-def test_a_list_that_is_too_long_is_refused_and_not_cut(spark):
-    assert len(collect_small(spark.range(3), "things", limit=3)) == 3
-    with pytest.raises(ValueError, match="at most 3 things"):
-        collect_small(spark.range(4), "things", limit=3)
-
-
 def test_sql_takes_tables_and_parameters(spark):
     tables = {"numbers": spark.range(5)}
     assert rows_of(run_sql(spark, "SELECT * FROM {numbers} WHERE id > :least", tables.get, {"least": 3})) == [(4,)]

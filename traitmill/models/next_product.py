@@ -7,14 +7,14 @@ only a matrix as large as the product list squared is solved outside it, and sco
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.text import sql_text
 from traitmill.sources.scratch import materialize
+from traitmill.sources.small_tables import literal_array
 
 # The weights are shrunk as if this many more entities had shown no link between any two products.
 PRIOR_ENTITIES = 300
@@ -28,44 +28,39 @@ def next_products(views: DataFrame, ids: DataFrame, products: Sequence[str], off
     (id_column,) = ids.columns
     if not products:
         return views.selectExpr(id_column, "1 AS offer_rank", "product").limit(0)
-    interest = _array(f"log1p(count_if(product = {sql_text(product)}))" for product in products)
-    histories = materialize(views.groupBy(id_column).agg(F.expr(interest).alias("interest")).join(ids, id_column))
-    weights, intercepts = _fit(histories, len(products))
+    size, names = len(products), literal_array(products, "string")
+    counted = views.groupBy(id_column, "product").agg(F.log1p(F.count("*")).alias("interest"))
+    entry = F.struct((F.array_position(names, F.col("product")) - 1).cast("int").alias("position"), "interest")
+    seen = counted.groupBy(id_column).agg(F.sort_array(F.collect_list(entry)).alias("seen"))
+    histories = materialize(seen.join(ids, id_column))
+    weights, intercepts = _fit(histories, size)
 
-    # Each product's weights travel as data, which keeps the generated code small however long the list is.
-    candidates = _array(
-        f"struct({sql_text(product)} AS product, {position} AS position, {intercepts[position]}D AS intercept, "
-        f"{_array(f'{weight}D' for weight in weights[:, position])} AS weights)"
-        for position, product in enumerate(products)
-    )
-    seen = f"filter(sequence(0, {len(products) - 1}), position -> interest[position] > 0)"
-    unseen = f"filter({candidates}, c -> interest[c.position] = 0)"
-    score = "aggregate(seen, c.intercept, (total, position) -> total + interest[position] * c.weights[position])"
-    ranking = f"sort_array(transform({unseen}, c -> struct(-{score} AS place, c.product AS product)))"
-    best = F.posexplode(F.slice(F.expr(ranking), 1, offers)).alias("position", "offer")
-    ranked = histories.withColumn("seen", F.expr(seen)).select(id_column, best)
-    return ranked.selectExpr(id_column, "position + 1 AS offer_rank", "offer.product")
+    # The model travels as two constants, which keeps the plan and the generated code small however long the list is.
+    rows = literal_array(weights.tolist(), "array<double>")
 
+    def add(scores: Column, one: Column) -> Column:
+        return F.zip_with(scores, rows[one.position], lambda score, weight: score + one.interest * weight)
 
-def _array(items: Iterable[str]) -> str:
-    return f"array({', '.join(items)})"
+    scores = F.aggregate("seen", literal_array(intercepts.tolist(), "double"), add)
+    scored = F.transform(scores, lambda score, n: F.struct(-score, names[n].alias("product"), n.alias("position")))
+    unseen = F.filter(scored, lambda offer: ~F.array_contains("seen.position", offer.position))
+    best = F.posexplode(F.slice(F.sort_array(unseen), 1, offers)).alias("place", "offer")
+    return histories.select(id_column, best).selectExpr(id_column, "place + 1 AS offer_rank", "offer.product")
 
 
 def _fit(histories: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Ridge weights from interests to "has seen the product", with no product allowed to predict itself."""
     # A constant 1 as one more product makes its row of sums the totals over everybody.
-    each_seen = histories.selectExpr("interest", "posexplode(interest || array(1D)) AS (seen, own)").where("own > 0")
-    sums = each_seen.groupBy("seen").agg(
-        F.count("*").alias("entities"),
-        F.expr(_array(f"sum(interest[{position}])" for position in range(size))).alias("plain"),
-        F.expr(_array(f"sum(own * interest[{position}])" for position in range(size))).alias("weighted"),
-    )
-    entities, plain, weighted = np.zeros(size + 1), np.zeros((size + 1, size)), np.zeros((size + 1, size))
-    for row in sums.collect():
-        entities[row.seen], plain[row.seen], weighted[row.seen] = row.entities, row.plain, row.weighted
+    constant = f"array(struct({size} AS position, 1D AS interest))"
+    each_seen = histories.selectExpr("seen", f"inline(seen || {constant}) AS (row, own)")
+    sums = each_seen.select("row", "own", F.inline("seen")).groupBy("row", "position")
+    sums = sums.agg(F.count("*"), F.sum("interest"), F.sum(F.col("own") * F.col("interest")))
+    row, position, *totals = (column.to_numpy() for column in sums.toArrow().columns)
+    together, plain, weighted = matrices = np.zeros((3, size + 1, size))
+    matrices[:, row, position] = totals
 
-    everybody = max(entities[size], 1)
-    mean_interest, seen_share = plain[size] / everybody, entities[:size] / everybody
+    everybody = max(histories.count(), 1)
+    mean_interest, seen_share = plain[size] / everybody, together[size] / everybody
     scatter = weighted[:size] - everybody * np.outer(mean_interest, mean_interest)
     with_seen = plain[:size].T - everybody * np.outer(mean_interest, seen_share)
     ridge = max(PRIOR_ENTITIES * np.trace(scatter) / (size * everybody), 1.0)

@@ -21,7 +21,6 @@ from traitmill.segments.history import RUN_COLUMNS, RUN_ID, ExportHistory, Expor
 from traitmill.segments.membership import sql_members
 from traitmill.sources.csv_files import write_csv
 from traitmill.sources.scratch import Scratch, materialize
-from traitmill.sources.small_tables import collect_small
 from traitmill.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -31,7 +30,8 @@ class ExportJob:
     """One run of a configured export, addressed as ``"use_case: export"``.
 
     ``destination`` sends it somewhere else than configured. The run is filed under ``snapshot``, by default the
-    newest one in the latest tables. Further types of destination are added through ``exporters``.
+    newest one in the latest tables. The destination's type picks the exporter among the built-in ones, the
+    project's own and any further ``exporters``.
     """
 
     def __init__(
@@ -41,13 +41,14 @@ class ExportJob:
         *,
         destination: str | None = None,
         snapshot: Instant | None = None,
-        exporters: Mapping[str, Exporter] = EXPORTERS,
+        exporters: Mapping[str, Exporter] | None = None,
     ):
         project = workspace.project
         self._workspace = workspace
         self._export = project.export(address)
         self._destination = choose(project.destinations, destination or self._export.destination, "destination")
-        self._exporter = choose(exporters, self._destination.type, "destination type")
+        known = {**EXPORTERS, **project.exporters, **(exporters or {})}
+        self._exporter = choose(known, self._destination.type, "destination type")
         self.path = (workspace.exports_folder / self._destination.path / self._export.name).path
         self.identity = ExportRun(
             self._export.use_case,
@@ -88,7 +89,7 @@ def export_catalogue(
     """
     target = choose(workspace.project.destinations, destination, "destination")
     segments = defaultdict(dict)
-    for row in collect_small(exports, "segments in all exports"):
+    for row in exports.collect():
         segments[row.use_case, row.export_name][row.segment] = row.segment_name
     runs = [ExportRun(*export, parse_instant(snapshot), names, target.name) for export, names in segments.items()]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitmill.functions.text import fingerprint, quoted
-from traitmill.sources.small_tables import collect_small, literal_frame
+from traitmill.sources.small_tables import literal_frame
 from traitmill.workspace import Workspace
 
 RUN_ID = "run_id"
@@ -81,13 +81,17 @@ class ExportHistory:
         return self.members_table.read().where(F.col(RUN_ID).isin([run.run_id for run in runs]))
 
     def store_members(self, runs: Sequence[ExportRun], members: DataFrame) -> None:
-        """Store the ``segment`` and ids of ``members`` under every run that holds their segment."""
-        attempted = {partition[RUN_ID] for partition in self.members_table.partitions()}
-        for run_id in attempted & {run.run_id for run in runs}:
-            # This attempt may find nobody, and would then leave the earlier attempt's members in place.
+        """Store the ``segment`` and ids of ``members`` under every run that holds their segment.
+
+        An earlier attempt's members stay until the new ones are complete, or until this one is known to find nobody.
+        """
+        retried = {run.run_id for run in runs if self.members_table.partitions(**{RUN_ID: run.run_id})}
+        columns = ["segment", *self._ids_of(members)]
+        filed = members.select(columns).join(run_segments(self._spark, runs), "segment")
+        filled = {run_id for (run_id,) in filed.select(RUN_ID).distinct().collect()} if retried else set()
+        self.members_table.replace_partitions(filed.select(*RUN_COLUMNS, *columns), RUN_ID)
+        for run_id in retried - filled:
             self.members_table.empty_partition(RUN_ID, run_id)
-        filed = members.join(run_segments(self._spark, runs), "segment")
-        self.members_table.replace_partitions(filed.select(*RUN_COLUMNS, "segment", *self._ids_of(members)), RUN_ID)
 
     def measure(self, audience: DataFrame, attributes: Sequence[str] = ()) -> Mapping[str, SegmentFigures]:
         """The figures that the log keeps, by segment. A segment that ``audience`` lacks has zeros."""
@@ -98,7 +102,7 @@ class ExportHistory:
             F.array(*[F.count_if(F.col(quoted(name)).cast("string") != "") for name in attributes]),
         )
         figures = defaultdict(lambda: SegmentFigures(0, dict.fromkeys(ids, 0), dict.fromkeys(attributes, 0)))
-        for segment, rows, distinct, filled in collect_small(counted, "segments"):
+        for segment, rows, distinct, filled in counted.collect():
             per_id, per_attribute = dict(zip(ids, distinct, strict=True)), dict(zip(attributes, filled, strict=True))
             figures[segment] = SegmentFigures(rows, per_id, per_attribute)
         return figures

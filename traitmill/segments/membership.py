@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.features.store import latest_table_name
 from traitmill.functions.text import quoted, sql_text
-from traitmill.operators.reshape import feature_values, stack
+from traitmill.operators.reshape import stack
 from traitmill.project import Segment, choose
 from traitmill.sources.inputs import run_sql
-from traitmill.sources.small_tables import collect_if_small, collect_small
+from traitmill.sources.small_tables import literal_array
 from traitmill.workspace import Workspace
 
-MAX_INLINED_RULES = 1_000
-
 
 def sql_members(workspace: Workspace, segments: Sequence[Segment]) -> DataFrame:
     """All segments stacked: ``segment`` and the id columns that any of them selects, null where one does not."""
@@ -47,36 +45,30 @@ def members_where(features: DataFrame, id_column: str, conditions: Mapping[str,
 
 def segment_names(rules: DataFrame) -> list[str]:
     """The segments that a rule table defines, in code point order."""
-    return sorted(row.segment for row in collect_small(rules.select("segment").distinct(), "segments"))
+    return sorted(row.segment for row in rules.select("segment").distinct().collect())
 
 
-def rule_members(
-    features: DataFrame, id_column: str, names: Sequence[str], rules: DataFrame, max_inlined: int = MAX_INLINED_RULES
-) -> DataFrame:
+def rule_members(features: DataFrame, id_column: str, names: Sequence[str], rules: DataFrame) -> DataFrame:
     """``segment`` and id for every entity that meets all of a segment's rules.
 
     A row of ``rules`` holds if ``min_value <= feature < max_value``. A null bound is open, and a ``feature_name``
-    that is not among ``names`` never holds. Up to ``max_inlined`` rules become one expression, which needs no
-    shuffle at all; a larger catalogue is joined to the feature values instead.
+    that is not among ``names`` never holds. The rules travel with the plan as one constant, so any number of them is
+    resolved in a single scan without a shuffle.
     """
-    rules = rules.select("segment", "feature_name", "min_value", "max_value")
-    listed = collect_if_small(rules, max_inlined)
-    if listed is None:
-        return _join_rules(features, id_column, names, rules)
-    conditions = defaultdict(list)
-    for rule in listed:
-        conditions[rule.segment].append(_condition(rule) if rule.feature_name in names else "false")
-    return members_where(features, id_column, {segment: " AND ".join(parts) for segment, parts in conditions.items()})
-
-
-def _condition(rule: Row) -> str:
-    bounds = ((">=", rule.min_value), ("<", rule.max_value))
-    tests = [f"{quoted(rule.feature_name)} {test} double('{bound}')" for test, bound in bounds if bound is not None]
-    return " AND ".join(tests) or "true"
-
-
-def _join_rules(features: DataFrame, id_column: str, names: Sequence[str], rules: DataFrame) -> DataFrame:
-    rules = rules.join(rules.groupBy("segment").agg(F.count("*").alias("needed")), "segment")
-    tried = feature_values(features, names, keep=[id_column]).join(rules, "feature_name")
-    held = tried.where("(min_value IS NULL OR value >= min_value) AND (max_value IS NULL OR value < max_value)")
-    return held.groupBy("segment", id_column, "needed").count().where("count = needed").select("segment", id_column)
+    places, by_segment = {name: place for place, name in enumerate(names)}, defaultdict(list)
+    for rule in rules.select("segment", "feature_name", "min_value", "max_value").collect():
+        bounds = {"low": rule.min_value, "high": rule.max_value}
+        by_segment[rule.segment].append({"place": places.get(rule.feature_name), **bounds})
+    catalogue = literal_array(
+        ({"segment": segment, "rules": listed} for segment, listed in by_segment.items()),
+        "struct<segment: string, rules: array<struct<place: int, low: double, high: double>>>",
+    )
+
+    def holds(rule: Column) -> Column:
+        value = F.get("_values", rule.place)
+        above, below = rule.low.isNull() | (value >= rule.low), rule.high.isNull() | (value < rule.high)
+        return rule.place.isNotNull() & above & below
+
+    values = F.array(*[F.col(quoted(name)).cast("double") for name in names]).alias("_values")
+    met = F.filter(catalogue, lambda entry: F.forall(entry.rules, holds))
+    return features.select(id_column, values).select(F.explode(met["segment"]).alias("segment"), id_column)

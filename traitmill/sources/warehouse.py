@@ -7,7 +7,7 @@ note beside each one records its columns, so a session without a persistent meta
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -20,8 +20,10 @@ from traitmill.sources.scratch import fresh_folder
 from traitmill.sources.small_tables import literal_frame
 
 _OWNER_NOTE = "_warehouse.json"
-# The newest note gives a table's columns and partitioning, or is empty if the table was dropped.
+# The newest note gives a table's columns, partitioning and side, or is empty if the table was dropped.
 _LAYOUT_NOTES = ".layouts"
+# A table's files lie in one of two folders, and a replacement is written into the other one.
+_OTHER_SIDE = {None: "a", "a": "b", "b": "a"}
 
 
 class MissingTableError(LookupError):
@@ -116,7 +118,7 @@ class Table:
             return True
         layout = next(self._layouts.numbered_notes(), None)
         if layout:
-            self._register(StructType.fromJson(layout["schema"]), layout["partition_by"])
+            self._register(StructType.fromJson(layout["schema"]), layout["partition_by"], layout.get("side"))
         return bool(layout)
 
     def read(self) -> DataFrame:
@@ -144,12 +146,14 @@ class Table:
             self.replace(self._no_rows(schema))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table, or replace its rows and its schema. It is absent while this runs."""
-        self.drop()
+        """Create the table, or replace its rows and its schema. The old table stays until the new one is written."""
+        side = _OTHER_SIDE[self._side()]
         writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.parquet(self.folder.path, mode="overwrite")
-        self._remember(rows.schema, partition_by)
-        self._register(rows.schema, partition_by)
+        writer.parquet((self.folder / side).path, mode="overwrite")
+        if self.spark.catalog.tableExists(self.full_name):
+            self.spark.sql(f"DROP TABLE {self.full_name}")
+        self._remember(rows.schema, partition_by, side)
+        self._register(rows.schema, partition_by, side)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table without touching its earlier files."""
@@ -177,6 +181,12 @@ class Table:
             nothing=self._no_rows(self.read().schema),
         )
 
+    def forget_partitions(self, column: str, values: Collection[str]) -> None:
+        """Take the partitions with these values out of this catalog, so that no query lists them. Their files stay."""
+        clauses = [_partition_clause(partition) for value in values for partition in self.partitions(**{column: value})]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {', '.join(clauses)}")
+
     def drop(self) -> None:
         """Take the table out of the catalog, if it is there. Its files stay until the name is written again."""
         if self.exists():
@@ -201,20 +211,23 @@ class Table:
         if added:
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS ({_column_list(added)})")
             stored = self.spark.table(self.full_name).schema
-            self._remember(stored, partition_by)
+            self._remember(stored, partition_by, self._side())
         given = set(rows.columns)
         return rows.selectExpr(*[quoted(name) if name in given else f"NULL AS {quoted(name)}" for name in stored.names])
 
-    def _remember(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        self._layouts.add_numbered_note({"schema": schema.jsonValue(), "partition_by": list(partition_by)})
+    def _side(self) -> str | None:
+        return next(filter(None, self._layouts.numbered_notes()), {}).get("side")
+
+    def _remember(self, schema: StructType, partition_by: Sequence[str], side: str | None) -> None:
+        self._layouts.add_numbered_note({"schema": schema.jsonValue(), "partition_by": [*partition_by], "side": side})
 
-    def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
-        namespace = self.namespace
+    def _register(self, schema: StructType, partition_by: Sequence[str], side: str | None) -> None:
+        namespace, files = self.namespace, self.folder / side if side else self.folder
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace.name} LOCATION {sql_text(namespace.folder.path)}")
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_column_list(schema.fields)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_text(self.folder.path)}"
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {sql_text(files.path)}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(self.full_name)
