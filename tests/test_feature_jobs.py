@@ -2,20 +2,25 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import NOW, assert_same_table, days_ago, rows_of
+from tests.support import NOW, assert_same_table, days_ago, rows_of, write_tables
 from traitmill.bank.definitions import EMAIL, TRANSACTION_SUMS, spend_feature, visit_counts, visit_feature
 from traitmill.features.backfill import backfill
 from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition, FeatureTemplate
 from traitmill.features.metadata import fill_from_metadata
+from traitmill.features.nightly import Contribution, NightlyRuns
+from traitmill.features.retention import expire_history
 from traitmill.features.roll_forward import roll_forward
 from traitmill.features.run import QUALITY_RESULTS_TABLE, dry_run, run_features
 from traitmill.features.training import Lookup, load_training_set
-from traitmill.plans.common import target_times
+from traitmill.plans.common import MORTGAGE_TARGET, target_times
+from traitmill.plans.feature_frames import features_at_every_visit, transaction_sum_frame
+from traitmill.plans.feature_runs import KEYS, target_feature_run
 from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Table
 
@@ -91,18 +96,47 @@ def test_a_wrong_request_is_rejected_before_anything_is_written(odd_bank, option
     assert everything_stored(odd_bank) == {}
 
 
-def test_the_latest_table_kept_run_by_run_equals_one_built_from_the_whole_history(bank):
-    run_features(bank, timestamp=NOW, definitions=[MORTGAGE_COUNTS])
-    run_features(bank, timestamp=days_ago(5), definitions=[EMAIL, MORTGAGE_COUNTS])
-    run_features(bank, target="sale", definitions=[TRANSACTION_SUMS])
-    assert rows_of(bank.latest().select("customer_id", "snapshot_ts", "customer_email", VISITS, SPEND)) == [
-        (1, NOW, "one@example.test", 1, 6_000),
-        (2, NOW, None, 0, None),
-        (9, NOW, None, None, 0),
-    ]
-    kept = rows_of(bank.latest())
-    bank.store().refresh_latest()
-    assert rows_of(bank.latest()) == kept
+def test_only_a_complete_newer_night_moves_the_latest_table(bank):
+    def latest():
+        return rows_of(bank.latest().select("customer_id", "snapshot_ts", "customer_email", VISITS, SPEND))
+
+    run_features(bank, timestamp=days_ago(0.5))
+    first_night = [(1, days_ago(0.5), "one@example.test", 1, 6_000), (2, days_ago(0.5), None, 0, 0)]
+    for other_run in (
+        partial(run_features, bank, target="sale", definitions=[MORTGAGE_COUNTS]),
+        partial(roll_forward, bank, TRANSACTION_SUMS, NOW, NOW),
+        partial(run_features, bank, timestamp=NOW, definitions=["email"]),
+    ):
+        other_run()
+        assert latest() == first_night
+    run_features(bank, timestamp=NOW, definitions=["visit_counts"])
+    assert latest() == [(1, NOW, "one@example.test", 1, 6_000), (2, NOW, None, 0, 0)]
+    assert bank.store().table("product_features").read_at(NOW).where("customer_id = 9").count() == 1
+
+
+def test_a_definition_that_the_project_does_not_list_holds_no_night_up():
+    def ran(snapshot, *names):
+        return [Contribution(name, "extra" if name == "apart" else "shared", snapshot, (name,)) for name in names]
+
+    first = NightlyRuns().with_run(ran(1, "a", "b", "retired", "apart")).advanced(["a", "b"])
+    assert first.with_run(ran(2, "a") + ran(0, "a", "b")).advanced(["a", "b"]) is None
+    second = first.with_run(ran(3, "a") + ran(2, "a", "b")).advanced(["a", "b"])
+    assert (second.held, second.waiting) == (ran(2, "a", "b") + ran(1, "apart"), ran(3, "a"))
+
+
+@pytest.mark.parametrize("plan", [transaction_sum_frame, target_feature_run, features_at_every_visit])
+def test_a_vast_payment_outside_the_window_does_not_change_a_sum(spark, tmp_path, plan):
+    old = {1: 1e15, 2: 1e19, 3: -1e200}
+    paid = [(customer, days_ago(200), amount) for customer, amount in old.items()]
+    paid += [(customer, days_ago(3), 12.34) for customer in old]
+    times = [(customer, time) for customer in old for time in (days_ago(199), NOW)]
+    tables = {
+        "card_transactions": [(n, *payment, None, None, None, None, NOW) for n, payment in enumerate(paid)],
+        "customer_targets": [(customer, MORTGAGE_TARGET, time) for customer, time in times],
+        "web_visits": [(customer, time, "/hypoteky") for customer, time in times],
+    }
+    sums = [total for *_, total in rows_of(plan(spark, write_tables(tmp_path, tables)).select(*KEYS, SPEND))]
+    assert sums[1::2] == [12.34] * 3 and sums[::2] == pytest.approx(list(old.values()), rel=1e-15)
 
 
 def test_a_run_that_fails_its_rules_is_recorded_and_stores_nothing(bank):
@@ -142,8 +176,9 @@ def test_faulty_definitions_are_explained(odd_bank, definitions, message):
 
 
 def test_a_definition_that_repeats_a_key_stores_nothing(bank):
-    with pytest.raises(ValueError, match="several rows for id 1: custom"):
-        run_features(bank, timestamp=NOW, definitions=[custom("SELECT customer_id, 1 AS x FROM {bank_customers}")])
+    for job in (partial(run_features, bank, timestamp=NOW), partial(backfill, bank, NOW, 1, 2)):
+        with pytest.raises(ValueError, match="several rows for id 1: custom"):
+            job(definitions=[custom("SELECT customer_id, 1 AS x FROM {bank_customers}")])
     assert everything_stored(bank) == {}
 
 
@@ -205,6 +240,42 @@ def test_a_backfill_skips_complete_snapshots_and_redoes_the_one_it_died_in(bank,
     assert bank.store().newest_snapshot() == NOW
 
 
+def test_a_backfill_reports_rules_per_snapshot_and_redoes_a_changed_definition(bank):
+    fill = partial(backfill, bank, days_ago(7), 7, 2)
+    fill(definitions=[MORTGAGE_COUNTS, TRANSACTION_SUMS])
+    averages = bank.operations.read(QUALITY_RESULTS_TABLE).where("metric = 'avg'")
+    assert rows_of(averages.select("snapshot_ts", "metric_value")) == [(days_ago(7), 5), (NOW, 6_000)]
+    assert fill(definitions=[MORTGAGE_COUNTS]) == []
+    assert fill(definitions=[visit_counts(["hypoteky", "sporeni"], ["30d"])]) == [days_ago(7), NOW]
+    assert rows_of(bank.latest().select(visit_feature("sporeni", "30d"), SPEND)) == [(0, 0), (0, 6_000)]
+
+
+def test_rolling_forward_reports_the_same_rules_as_a_full_run(bank_of):
+    long_ago = (7, 2, days_ago(300), 7.0, None, None, None, None, days_ago(299))
+    bank = bank_of(bank_customers=CUSTOMERS, card_transactions=[payment(days_ago(2), 9.0), long_ago])
+    roll_forward(bank, TRANSACTION_SUMS, days_ago(1), days_ago(1))
+    checks = roll_forward(bank, TRANSACTION_SUMS, NOW, NOW).checks
+    assert [(check.metric_value, check.rows_checked) for check in checks] == [(50, 2), (50, 2), (50, 2), (9, 2)]
+
+
+def test_feature_sql_sees_the_parameters_of_its_run(bank):
+    told = custom("SELECT *, concat_ws(' ', :target, unix_seconds(:timestamp), :timeshift) AS x FROM {spine}")
+    run_features(bank, timestamp="1970-01-09", timeshift="7", definitions=[told])
+    backfill(bank, "1970-01-03", 1, 2, definitions=[told])
+    stored = bank.store().table("custom_features").read().where("customer_id = 1")
+    assert [row[2] for row in rows_of(stored)] == ["no target 691200 7", "no target 172800 0", "no target 259200 0"]
+
+
+def test_expiring_keeps_what_lookups_need_and_can_be_repeated(spark, bank):
+    history = [(1, days_ago(age)) for age in (40, 3, 2, 0.75, 0.5, -1)] + [(2, days_ago(age)) for age in (40, 30)]
+    table = bank.store().table("history")
+    table.merge(literal_frame(spark, history, "customer_id bigint, snapshot_ts timestamp"))
+    reasons = [(1, 2, "target"), (1, 0.5, "at_cutoff"), (1, -1, "recent"), (2, 30, "at_cutoff")]
+    for _ in range(2):
+        remaining = expire_history(table, NOW, target_times(bank.read))
+        assert rows_of(remaining) == [(customer, days_ago(age), reason) for customer, age, reason in reasons]
+
+
 def test_rolling_forward_needs_only_new_rows_and_any_night_can_be_repeated(bank_of):
     yesterday, delay = days_ago(1), timedelta(hours=2)
     on_time = [payment(days_ago(30), 1.0, days_ago(29)), payment(days_ago(29.5), 20.0, yesterday + delay)]

@@ -1,5 +1,8 @@
 """The set-up job, the daily chain and the command line."""
 
+import gzip
+import json
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -8,12 +11,13 @@ from tests.odd_bank import CUSTOMERS
 from tests.support import NOW, days_ago, rows_of, write_tables
 from traitmill.bank import SCHEMAS, bank_project
 from traitmill.cli import main
+from traitmill.examples import SAVINGS_CAMPAIGN
 from traitmill.plans.__main__ import main as run_plan
 from traitmill.plans.common import INVESTMENT_EXPORT, LOAN_EXPORT, MORTGAGE_TARGET
 from traitmill.segments.history import ExportHistory
 from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Warehouse
-from traitmill.workflow import FEATURES, run_workflow, set_up
+from traitmill.workflow import FEATURES, run_project, run_workflow, set_up
 from traitmill.workspace import Workspace
 
 
@@ -53,6 +57,36 @@ def test_a_workflow_resumes_with_the_task_that_failed_and_starts_over_after_a_se
     assert run_workflow(odd_bank, NOW, exports, stop_after=FEATURES) == [FEATURES]
 
 
+def test_a_workflow_does_not_export_todays_members_under_an_older_day(odd_bank):
+    run_workflow(odd_bank, NOW, [])
+    with pytest.raises(ValueError, match="the latest table shows 2020-12-12"):
+        run_workflow(odd_bank, days_ago(1), [LOAN_EXPORT])
+    assert not ExportHistory(odd_bank).members_table.exists()
+
+
+def test_the_command_line_runs_a_project_with_its_own_features_and_exporter(traitmill, odd_dir, tmp_path):
+    assert traitmill("--project", SAVINGS_CAMPAIGN, "workflow", "--timestamp", "2020-12-12", "--inputs", odd_dir) == 0
+    files = (tmp_path / "warehouse/exports/campaign_tool/savings_leads").glob("*.json.gz")
+    members = [json.loads(line) for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert members and {(member["run_target"], len(member)) for member in members} == {("no target", 7)}
+
+
+@pytest.mark.parametrize(
+    ("file", "right", "wrong", "message"),
+    [
+        ("project.toml", '"json_lines"', '"fax"', "unknown destination type 'fax'"),
+        ("exporters/json_lines.py", "def export", "def send", "no function named export"),
+        ("features/customer/contact.sql", "category =", "kind =", "does not state 'category'"),
+        ("features/customer/contact.sql", "/*", "", "must begin with a comment"),
+    ],
+)
+def test_faulty_project_files_are_explained(workspace, tmp_path, file, right, wrong, message):
+    project = shutil.copytree(SAVINGS_CAMPAIGN, tmp_path / "project")
+    (project / file).write_text((project / file).read_text().replace(right, wrong))
+    with pytest.raises(ValueError, match=message):
+        run_project(project, workspace.warehouse, "savings: savings_leads", timestamp=NOW)
+
+
 def test_from_raw_files_to_a_delivered_audience(traitmill, workspace, odd_dir, tmp_path):
     assert traitmill("workflow", LOAN_EXPORT, "--timestamp", "2020-12-12", "--inputs", odd_dir) == 0
     assert traitmill("features", "--entity", "account", "--timestamp", "2020-12-13", "--timeshift", 1) == 0

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.features.definition import FeatureDefinition, FeatureTemplate
+from traitmill.features.definition import STORED_METADATA, FeatureContext, FeatureDefinition, FeatureTemplate
+from traitmill.features.metadata import fill_from_metadata
 from traitmill.features.windowed import WindowedSums
 from traitmill.functions.text import mentions
 from traitmill.functions.windows import WindowLike
@@ -22,6 +24,7 @@ SPEND_WINDOWS = ("30d", "60d", "90d")
 EMAIL_PATTERN = "[a-zA-Z0-9.]+@[a-zA-Z0-9.-]+"
 
 INCOME = "incoming_transactions_sum_amount_in_last_90d"
+ACCOUNT_IDS = ("account_id", "customer_id")
 
 
 def visit_feature(product: str, window: str) -> str:
@@ -102,15 +105,20 @@ TRANSACTION_SUMS = FeatureDefinition(
     ],
 )
 
+
+def _delivered_accounts(context: FeatureContext) -> DataFrame:
+    """The accounts team's features, with gaps filled as the stored metadata says."""
+    delivered, metadata = context.read("account_features"), context.read(STORED_METADATA)
+    return fill_from_metadata(delivered, metadata, keys=ACCOUNT_IDS).drop("filled_cells")
+
+
 DELIVERED_ACCOUNT_FEATURES = FeatureDefinition(
     name="delivered",
     table="delivered_features",
     category="delivered",
-    templates=[
-        FeatureTemplate("customer_id", "Owner of the account"),
-        FeatureTemplate("{feature}", "{feature}, as delivered by the accounts team"),
-    ],
-    compute="SELECT * FROM {account_features}",
+    templates=[FeatureTemplate("{feature}", "{feature}")],
+    compute=_delivered_accounts,
+    delivered=True,
 )
 
 ACCOUNT_CARD_SUMS = FeatureDefinition(
@@ -120,7 +128,7 @@ ACCOUNT_CARD_SUMS = FeatureDefinition(
     templates=[
         FeatureTemplate(
             name="card_sum_amount_in_last_{time_window}",
-            description="Card payments charged to the account in last {time_window}",
+            description="Card spending in last {time_window}",
             fillna_with=0,
         )
     ],

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from traitmill.bank import PROJECT_FOLDER
 from traitmill.bank.mortgage_alert import ALERT_SCORE, mortgage_alert
 from traitmill.features.backfill import backfill
+from traitmill.features.retention import expire_history
 from traitmill.features.roll_forward import roll_forward
 from traitmill.features.run import dry_run, run_features
 from traitmill.features.tables import Period
 from traitmill.features.training import Lookup, load_training_set
 from traitmill.functions.instants import parse_instant
 from traitmill.models.propensity import TargetModels, load_model
-from traitmill.operators.spine import NO_TARGET
+from traitmill.operators.spine import NO_TARGET, Spine
 from traitmill.project import Project
 from traitmill.segments.delivery import deliver
 from traitmill.segments.exports import ExportJob
@@ -86,6 +87,11 @@ def build_parser() -> ArgumentParser:
     job.add_argument("--loaded-until", required=True, help="take in the rows whose loaded_at is not later")
     job.add_argument("--entity", help="the project's first by default")
 
+    job = add("expire", _expire)
+    job.add_argument("table", help="a feature table")
+    job.add_argument("--cutoff", required=True, help="lookups from this time on keep their results")
+    job.add_argument("--entity", help="the project's first by default")
+
     job = add("training-set", _training_set)
     job.add_argument("lookups", nargs="+", type=Lookup.parse, metavar="TABLE[:FEATURE,...]")
     job.add_argument("--output", required=True, help="new folder for the Parquet files")
@@ -170,8 +176,19 @@ def _backfill(workspace: Workspace, options: Namespace) -> int:
 def _roll_forward(workspace: Workspace, options: Namespace) -> int:
     """Add a night's snapshot from the newly loaded rows alone."""
     night = options.timestamp, options.loaded_until
-    touched = roll_forward(workspace, options.definition, *night, entity=options.entity)
-    workspace.store(options.entity).refresh_latest(touched)
+    roll_forward(workspace, options.definition, *night, entity=options.entity)
+    return SUCCESS
+
+
+def _expire(workspace: Workspace, options: Namespace) -> int:
+    """Remove a feature table's old rows, except those that a stored target or the cutoff itself looks up."""
+    entity = workspace.project.entity(options.entity)
+    table = workspace.store(options.entity).table(options.table)
+    if entity.targets:
+        protected = Spine.of_events(workspace.read(entity.targets), entity.id_column, "target_ts")
+    else:
+        protected = Spine(table.read().select(table.keys).limit(0), entity.id_column)
+    expire_history(table, options.cutoff, protected)
     return SUCCESS
 
 

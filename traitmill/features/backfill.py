@@ -9,17 +9,17 @@ from itertools import batched
 
 from pyspark.sql import functions as F
 
-from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition
-from traitmill.features.run import merge_features
+from traitmill.features.run import Latest, advance_latest, plan_features, store_features
 from traitmill.functions.instants import Instant, every_n_days, from_micros
+from traitmill.functions.text import fingerprint
 from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Table
 from traitmill.workspace import Workspace
 
 PROGRESS_TABLE = "backfill_progress"
 
-_PROGRESS_SCHEMA = "entity string, definition string, snapshot_ts timestamp, pass_end_ts timestamp"
+_PROGRESS_SCHEMA = "entity string, definition string, snapshot_ts timestamp"
 
 logger = logging.getLogger(__name__)
 
@@ -40,39 +40,36 @@ def backfill(
     Each pass reads the events once for several snapshots and is recorded as complete only after it is stored. A
     restart skips what is recorded and redoes the rest, which is harmless because merges are by key. ``max_passes``
     ends the job early, to fit it into a time slot. The latest table is refreshed when no snapshot is left.
+
+    Progress is kept by definition and columns, so a definition that has gained a feature is computed again. Quality
+    rules are reported per snapshot. SQL that uses ``:timestamp`` is run for one snapshot at a time.
     """
-    chosen = workspace.project.entity(entity).choose_definitions(definitions)
-    names = [definition.name for definition in chosen]
-    store, progress = workspace.store(entity), workspace.operations.table(PROGRESS_TABLE)
-    snapshots = every_n_days(first, step_days, count)
-    pass_end_of = _recorded_passes(progress, store.entity, names, snapshots)
-    passes = list(batched((time for time in snapshots if time not in pass_end_of), snapshots_per_pass))[:max_passes]
+    subject, progress = workspace.project.entity(entity), workspace.operations.table(PROGRESS_TABLE)
+    chosen, snapshots = subject.choose_definitions(definitions), every_n_days(first, step_days, count)
+    outline = plan_features(workspace, workspace.spine_at(snapshots[0], entity=entity), chosen, entity=entity)
+    versions = [f"{one.name} {fingerprint(one.table, outline.columns_of(one))}" for one in chosen]
+    done = _recorded(progress, subject.name, versions, snapshots)
+    per_pass = 1 if any(definition.needs_timestamp for definition in chosen) else snapshots_per_pass
+    passes = list(batched((time for time in snapshots if time not in done), per_pass))
 
-    for times in passes:
+    for times in passes[:max_passes]:
         logger.info("backfilling %d snapshots from %s", len(times), times[0])
-        spine = workspace.spine_at(*times, entity=entity)
-        merge_features(store, compute_features(spine, workspace.read, chosen, checked=False))
-        done = [(store.entity, name, time, times[-1]) for name in names for time in times]
-        progress.append(literal_frame(workspace.spark, done, _PROGRESS_SCHEMA).coalesce(1))
-        pass_end_of |= dict.fromkeys(times, times[-1])
+        store_features(workspace, workspace.spine_at(*times, entity=entity), chosen, entity=entity, latest=Latest.LATER)
+        stored = [(subject.name, version, time) for version in versions for time in times]
+        progress.append(literal_frame(workspace.spark, stored, _PROGRESS_SCHEMA).coalesce(1))
 
-    if len(pass_end_of) == count:
-        # A pass gives each of its entities all of its snapshots, so only its last one can be anybody's latest.
-        ends, tables = set(pass_end_of.values()), {definition.table for definition in chosen}
-        store.refresh_latest({name: list(map(store.table(name).period.of_instant, ends)) for name in tables})
-    return [time for times in passes for time in times]
+    if passes[:max_passes] == passes:
+        advance_latest(workspace, entity)
+    return [time for times in passes[:max_passes] for time in times]
 
 
-def _recorded_passes(
-    progress: Table, entity: str, definitions: Sequence[str], snapshots: Sequence[datetime]
-) -> dict[datetime, datetime]:
-    """For each of the snapshots that is complete for all definitions, the last snapshot of its pass."""
+def _recorded(progress: Table, entity: str, versions: Sequence[str], snapshots: Sequence[datetime]) -> set[datetime]:
+    """Those of the snapshots that are complete for all definitions."""
     if not progress.exists():
-        return {}
+        return set()
     recorded = progress.read().where(
-        (F.col("entity") == entity) & F.col("definition").isin(definitions) & F.col("snapshot_ts").isin(snapshots)
+        (F.col("entity") == entity) & F.col("definition").isin(versions) & F.col("snapshot_ts").isin(snapshots)
     )
-    counted = recorded.groupBy("snapshot_ts", "pass_end_ts").agg(F.count_distinct("definition").alias("done"))
-    complete = counted.where(F.col("done") == len(set(definitions)))
-    pairs = complete.select(F.unix_micros("snapshot_ts"), F.unix_micros("pass_end_ts")).collect()
-    return {from_micros(time): from_micros(end) for time, end in pairs}
+    counted = recorded.groupBy("snapshot_ts").agg(F.count_distinct("definition").alias("done"))
+    complete = counted.where(F.col("done") == len(set(versions))).select(F.unix_micros("snapshot_ts"))
+    return {from_micros(time) for (time,) in complete.collect()}

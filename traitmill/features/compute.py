@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.features.definition import Feature, FeatureContext, FeatureDefinition
+from traitmill.concurrency import run_together
+from traitmill.features.definition import Feature, FeatureContext, FeatureDefinition, RunParameters
 from traitmill.functions.text import quoted
 from traitmill.operators.quality import RESULT_SCHEMA, check
 from traitmill.operators.reshape import stack
-from traitmill.operators.spine import Spine
+from traitmill.operators.spine import SNAPSHOT, Spine
 from traitmill.sources.inputs import Sources
+from traitmill.sources.scratch import Scratch
 from traitmill.sources.small_tables import literal_frame
 
 
@@ -36,6 +39,16 @@ class ComputedFeatures:
         """Names of the feature tables that these features belong in."""
         return list(dict.fromkeys(definition.table for definition in self.definitions))
 
+    @property
+    def own_features(self) -> list[Feature]:
+        """The features that these definitions describe themselves, as opposed to delivered ones."""
+        delivered = {definition.name for definition in self.definitions if definition.delivered}
+        return [feature for feature in self.features if feature.definition not in delivered]
+
+    def columns_of(self, definition: FeatureDefinition) -> tuple[str, ...]:
+        """Names of the features that one definition gave."""
+        return tuple(feature.feature_name for feature in self.features if feature.definition == definition.name)
+
     def require_unique_keys(self) -> None:
         """Fail if a definition multiplied the rows by giving an id and snapshot twice."""
         repeated = self.rows.groupBy(self.spine.keys).count().where("count > 1")
@@ -64,9 +77,12 @@ class ComputedFeatures:
         return self.rows.select(counts).unpivot([], None, "feature_name", "rows_with_value")
 
     def checks(self) -> DataFrame:
-        """The outcome of every definition's quality rules."""
+        """The outcome of every definition's quality rules; per ``snapshot_ts`` if all entities share several."""
+        snapshots, groups = self.spine.shared_snapshots, None
+        if len(snapshots) > 1:
+            groups = literal_frame(self.rows.sparkSession, zip(snapshots), f"{SNAPSHOT} timestamp")
         results = [
-            check(self.rows.where(_marker(position)), definition.rules)
+            check(self.rows.where(_marker(position)), definition.rules, groups)
             for position, definition in enumerate(self.definitions)
             if definition.rules
         ]
@@ -74,17 +90,30 @@ class ComputedFeatures:
 
 
 def compute_features(
-    spine: Spine, read: Sources, definitions: Sequence[FeatureDefinition], *, checked: bool = True
+    spine: Spine,
+    read: Sources,
+    definitions: Sequence[FeatureDefinition],
+    *,
+    checked: bool = True,
+    parameters: RunParameters | None = None,
+    scratch: Scratch | None = None,
 ) -> ComputedFeatures:
-    """Plan the given definitions for a spine. Nothing is written.
+    """Plan the given definitions for a spine. Nothing is stored in a warehouse.
 
     With ``checked=False`` the quality rules are left out, so definitions need only the events inside their windows.
+    Without ``parameters``, a spine of one shared snapshot counts as a run for that timestamp.
     """
     if not checked:
         definitions = [definition.without_rules() for definition in definitions]
+    if parameters is None:
+        parameters = RunParameters(timestamp=spine.shared_snapshots[0] if len(spine.shared_snapshots) == 1 else None)
+    evaluations = [
+        partial(definition.evaluate, FeatureContext(spine, read, definition.gaps_matter, parameters, scratch))
+        for definition in definitions
+    ]
+    evaluated = run_together(spine.rows.sparkSession, *evaluations)
     frames, features = [], []
-    for position, definition in enumerate(definitions):
-        frame = definition.evaluate(FeatureContext(spine, read, keep_gaps=definition.gaps_matter))
+    for position, (definition, frame) in enumerate(zip(definitions, evaluated, strict=True)):
         features += [definition.describe(column) for column in frame.columns if column not in spine.keys]
         frames.append(frame.withColumn(_marker(position), F.lit(True)) if definition.rules else frame)
     if repeated := [name for name, count in Counter(f.feature_name for f in features).items() if count > 1]:

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from traitmill.functions.instants import Instant, parse_instant, parse_timeshift
 from traitmill.functions.windows import register_window_functions
 from traitmill.operators.quality import Rule
-from traitmill.operators.spine import Spine
+from traitmill.operators.spine import NO_TARGET, Spine
 from traitmill.sources.inputs import Sources, run_sql, with_tables
+from traitmill.sources.scratch import Scratch
 
 FillValue = bool | int | float | str
 
+STORED_METADATA = "feature_metadata"
+
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -50,6 +55,24 @@ class Feature:
     description: str
     feature_tags: Sequence[str] | None
     fillna_with: FillValue | None
+    definition: str
+
+
+@dataclass(frozen=True)
+class RunParameters:
+    """What a run was asked for. Feature SQL sees these as ``:target``, ``:timestamp`` and ``:timeshift``.
+
+    ``timestamp`` is not shifted. It is null in a target run that was given none, and in a run of many snapshots.
+    """
+
+    target: str = NO_TARGET
+    timestamp: datetime | None = None
+    timeshift: int = 0
+
+    @classmethod
+    def parse(cls, target: str, timestamp: Instant | None, timeshift: int | str) -> RunParameters:
+        """Read the parameters as a scheduler passes them."""
+        return cls(target, None if timestamp is None else parse_instant(timestamp), parse_timeshift(timeshift).days)
 
 
 @dataclass(frozen=True)
@@ -57,19 +80,21 @@ class FeatureContext:
     """What a definition computes from.
 
     ``keep_gaps`` is false when all gaps will be filled with 0 before anything looks at the frame. A definition passes
-    it on to ``trailing_sums`` to read less.
+    it on to ``trailing_sums`` to read less, and ``scratch`` for intermediate tables that end with the run.
     """
 
     spine: Spine
     read: Sources
     keep_gaps: bool = True
+    parameters: RunParameters = RunParameters()
+    scratch: Scratch | None = None
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL with ``{spine}``, any ``{source_table}`` and the trailing-window functions in scope."""
+        """Run SQL with ``{spine}``, any ``{source_table}``, the parameters and the window functions in scope."""
         spark = self.spine.rows.sparkSession
         if "time_window" in query.lower():
             register_window_functions(spark)
-        return run_sql(spark, query, with_tables(self.read, spine=self.spine.rows))
+        return run_sql(spark, query, with_tables(self.read, spine=self.spine.rows), asdict(self.parameters))
 
 
 @dataclass(frozen=True)
@@ -79,6 +104,9 @@ class FeatureDefinition:
     ``compute`` is SQL text or a function of a ``FeatureContext``. It gives the entity id, ``snapshot_ts`` and the
     feature columns, at most once per id and snapshot. Features that are the same at every time leave ``snapshot_ts``
     out. Rows that are not in the spine are ignored.
+
+    Features that are ``delivered`` by another team come with their own metadata, which a run leaves as it is. A run
+    that stores features offers the stored metadata as the source ``feature_metadata``.
     """
 
     name: str
@@ -87,12 +115,18 @@ class FeatureDefinition:
     templates: Sequence[FeatureTemplate]
     compute: str | Callable[[FeatureContext], DataFrame]
     rules: Sequence[Rule] = ()
+    delivered: bool = False
 
     @property
     def gaps_matter(self) -> bool:
         """Whether a missing value must be told from a 0: rules look at it, or it is not filled with 0."""
         return bool(self.rules) or any(template.fillna_with != 0 for template in self.templates)
 
+    @property
+    def needs_timestamp(self) -> bool:
+        """Whether this is SQL that reads the run's timestamp, and so cannot serve several snapshots at once."""
+        return isinstance(self.compute, str) and bool(re.search(r"(?<!:):timestamp\b", self.compute))
+
     def without_rules(self) -> FeatureDefinition:
         """The same features, unchecked."""
         return replace(self, rules=())
@@ -113,5 +147,6 @@ class FeatureDefinition:
         """The metadata of one computed column, from the first template that fits it."""
         for template in self.templates:
             if (description := template.describe(column)) is not None:
-                return Feature(column, self.table, self.category, description, template.tags, template.fillna_with)
+                tags, fill = template.tags, template.fillna_with
+                return Feature(column, self.table, self.category, description, tags, fill, self.name)
         raise ValueError(f"no template of feature definition {self.name!r} describes its column {column!r}")

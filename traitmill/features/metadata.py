@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from traitmill.features.definition import Feature
 from traitmill.functions.text import quoted
-from traitmill.sources.small_tables import collect_small, literal_frame
+from traitmill.sources.small_tables import literal_frame
 
 METADATA_SCHEMA = (
     "feature_name string, table_name string, category string, description string, "
@@ -40,10 +40,7 @@ def fill_from_metadata(features: DataFrame, metadata: DataFrame, keys: Sequence[
     """
     types = {field.name: field.dataType for field in features.schema if field.name not in keys}
     declared = metadata.where(F.col("feature_name").isin(list(types))).select("feature_name", "fillna_with")
-    fills = {
-        name: F.lit(text).try_cast(types[name])
-        for name, text in collect_small(declared, "metadata rows, one per feature", limit=len(types))
-    }
+    fills = {name: F.lit(text).try_cast(types[name]) for name, text in declared.collect()}
     replaced = [(F.col(quoted(name)).isNull() & fill.isNotNull()).cast("int") for name, fill in fills.items()]
     filled = {name: F.coalesce(quoted(name), fill) for name, fill in fills.items()}
     return features.withColumns({**filled, "filled_cells": sum(replaced, F.lit(0))})

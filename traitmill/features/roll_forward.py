@@ -5,21 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition
-from traitmill.features.run import merge_features
+from traitmill.features.run import RunReport, store_features
+from traitmill.features.tables import Period
 from traitmill.features.windowed import WindowedSums
 from traitmill.functions.instants import DAY, Instant, day_start, micros, parse_instant, shift
 from traitmill.functions.windows import TrailingWindow
-from traitmill.sources.inputs import with_tables
+from traitmill.operators.reshape import stack
 from traitmill.sources.warehouse import Table
 from traitmill.workspace import Workspace
 
 _LOAD = "loaded_until"
 _LOAD_FORMAT = "%Y%m%dT%H%M%S.%f"
+_MONTH = "event_month"
+# Sorts after every month, so these rows never fall out of reach.
+_ALWAYS = "always"
 
 
 def roll_forward(
@@ -30,15 +33,16 @@ def roll_forward(
     *,
     load_time: str = "loaded_at",
     entity: str | None = None,
-) -> dict[str, list[str]]:
+) -> RunReport:
     """Add one midnight snapshot of a ``WindowedSums`` definition, from the rows loaded up to ``loaded_until``.
 
     Only the rows loaded since the previous run are read. They are reduced to subtotals per entity and day and kept,
     under the run's load limit, in a ledger; the snapshot is then summed from the ledger. So a late row enters later
     snapshots by its own time and never changes an earlier one, and any night can be repeated with the same result.
 
-    Runs must come in the order of their load limits and snapshots. Returns the partitions touched, which
-    ``FeatureStore.refresh_latest`` takes.
+    Runs must come in the order of their load limits and snapshots. The ledger is partitioned by the month
+    of the events, so only months inside the widest window are opened. The snapshot is checked and stored like that of
+    any run, and reaches the latest table once the other definitions have run for it too.
     """
     chosen = workspace.project.entity(entity)
     (definition,) = chosen.choose_definitions([definition])
@@ -50,18 +54,36 @@ def roll_forward(
     ledger = workspace.operations.table(f"{chosen.name}_{definition.name}_ledger")
     load = loaded_until.strftime(_LOAD_FORMAT)
     arrived = workspace.read(sums.source).where(_is_new(ledger, F.col(load_time), loaded_until))
-    in_reach = arrived.where(F.col(sums.time) > snapshot - max(lengths))
+    horizon, id_column = snapshot - max(lengths), chosen.id_column
     measures = {f"subtotal_{position}": measure for position, measure in enumerate(sums.measures())}
-    subtotals = in_reach.groupBy(chosen.id_column, _part_of_day(sums.time)).agg(
-        *[F.sum(measure.value).alias(name) for name, measure in measures.items()]
+    subtotals = (
+        arrived.where(F.col(sums.time) > horizon)
+        .groupBy(id_column, _part_of_day(sums.time))
+        .agg(*[F.sum(measure.value).alias(name) for name, measure in measures.items()])
+        .withColumn(_MONTH, Period.MONTH.of_column(sums.time))
     )
-    ledger.replace_partitions(subtotals.withColumn(_LOAD, F.lit(load)), _LOAD)
+    firsts = _new_first_events(ledger, arrived.select(id_column, sums.time), load)
+    ledger.replace_partitions(stack([subtotals, firsts]).withColumn(_LOAD, F.lit(load)), _MONTH, _LOAD)
 
     carried = [replace(measure, value=F.col(name)) for name, measure in measures.items()]
     from_ledger = replace(definition, compute=replace(sums, measures=lambda: carried))
-    known = with_tables(workspace.read, **{sums.source: ledger.read().where(F.col(_LOAD) <= load)})
-    computed = compute_features(workspace.spine_at(snapshot, entity=entity), known, [from_ledger], checked=False)
-    return merge_features(workspace.store(entity), computed)
+    known = ledger.read().where((F.col(_LOAD) <= load) & (F.col(_MONTH) >= Period.MONTH.of_instant(horizon)))
+    spine = workspace.spine_at(snapshot, entity=entity)
+    return store_features(workspace.with_inputs(**{sums.source: known}), spine, [from_ledger], entity=entity)
+
+
+def _new_first_events(ledger: Table, arrived: DataFrame, load: str) -> DataFrame:
+    """The time of each entity's first event, unless an earlier load has given one as old.
+
+    Quality rules cover the entities that have any event, however old. These rows, without values, tell them who.
+    """
+    id_column, time = arrived.columns
+    firsts = arrived.dropna().groupBy(id_column).agg(F.min(time).alias(time))
+    if ledger.exists():
+        noted = ledger.read().where((F.col(_MONTH) == _ALWAYS) & (F.col(_LOAD) < load))
+        as_old = (F.col(id_column) == F.col("_id")) & (F.col("_time") <= F.col(time))
+        firsts = firsts.join(noted.select(id_column, time).toDF("_id", "_time"), as_old, "anti")
+    return firsts.withColumn(_MONTH, F.lit(_ALWAYS))
 
 
 def _is_new(ledger: Table, loaded_at: Column, loaded_until: datetime) -> Column:

@@ -4,27 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from traitmill.concurrency import run_together
 from traitmill.features.compute import ComputedFeatures, compute_features
-from traitmill.features.definition import FeatureDefinition
+from traitmill.features.definition import STORED_METADATA, FeatureDefinition, RunParameters
+from traitmill.features.metadata import metadata_rows
 from traitmill.features.store import FeatureStore
 from traitmill.functions.instants import Instant
 from traitmill.functions.text import fingerprint
 from traitmill.operators.quality import RESULT_SCHEMA, log_outcome
-from traitmill.operators.spine import NO_TARGET
+from traitmill.operators.spine import NO_TARGET, SNAPSHOT, Spine
 from traitmill.project import Entity
-from traitmill.sources.inputs import Sources
+from traitmill.sources.inputs import Sources, with_tables
 from traitmill.sources.scratch import Scratch
 from traitmill.sources.small_tables import literal_frame
 from traitmill.workspace import Workspace
 
 QUALITY_RESULTS_TABLE = "quality_results"
 
+_RESULTS_SCHEMA = (
+    f"entity string, target_name string, snapshot_ts timestamp, published boolean, {RESULT_SCHEMA}, run_id string"
+)
+
+
+class Latest(Enum):
+    """When snapshots of all entities may enter the latest table: with the run, at ``advance_latest``, or not at all."""
+
+    NOW = auto()
+    LATER = auto()
+    NEVER = auto()
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -48,38 +62,74 @@ def run_features(
 
     The run covers every id at ``timestamp`` minus ``timeshift`` days, or, for a stored ``target``, each of its events
     at its own time. Only the columns of the chosen ``definitions`` change, and repeating a run changes nothing.
+    The latest table moves to a snapshot once all its definitions have run for it, and never takes a target's rows.
 
     Every rule's outcome is logged and kept in the table ``quality_results``. A rule that does not pass stops the run
     only with ``require_quality``; the store is then left untouched.
     """
-    subject, store = workspace.project.entity(entity), workspace.store(entity)
+    subject, parameters = workspace.project.entity(entity), RunParameters.parse(target, timestamp, timeshift)
     chosen = subject.choose_definitions(definitions)
     spine = subject.spine(workspace.read, target, timestamp, timeshift)
+    return store_features(workspace, spine, chosen, parameters, entity=entity, require_quality=require_quality)
+
+
+def store_features(
+    workspace: Workspace,
+    spine: Spine,
+    definitions: Sequence[FeatureDefinition],
+    parameters: RunParameters | None = None,
+    *,
+    entity: str | None = None,
+    require_quality: bool = False,
+    latest: Latest = Latest.NOW,
+) -> RunReport:
+    """The feature job for any spine. Every job stores features through this, so all keys and rules are checked."""
+    store, target = workspace.store(entity), parameters.target if parameters else NO_TARGET
     with Scratch(workspace.spark) as scratch:
         if not spine.shared_snapshots:
             spine = replace(spine, rows=scratch.materialize(spine.rows))
-        planned = compute_features(spine, workspace.read, chosen)
+        planned = plan_features(workspace, spine, definitions, parameters, entity=entity, scratch=scratch)
         # The events are read once; the rules and all tables then see the very same values.
         computed = replace(planned, rows=scratch.materialize(planned.rows))
-        computed.require_unique_keys()
+        _, outcomes = run_together(workspace.spark, computed.require_unique_keys, lambda: computed.checks().collect())
+        report = RunReport(outcomes, published=not require_quality or all(row.passed for row in outcomes))
 
         def publish() -> None:
-            store.refresh_latest(merge_features(store, computed))
-
-        def check() -> RunReport:
-            outcomes = computed.checks().collect()
-            report = RunReport(outcomes, published=not require_quality or all(row.passed for row in outcomes))
-            _record_checks(workspace, store.entity, target, computed, report)
-            return report
-
-        if not require_quality:
-            return run_together(workspace.spark, check, publish)[0]
-        report = check()
-        if report.published:
-            publish()
+            _merge(store, computed)
+            if spine.shared_snapshots and latest is not Latest.NEVER:
+                store.note_nightly_run(computed)
+                if latest is Latest.NOW:
+                    advance_latest(workspace, entity, computed)
+
+        record = partial(_record_checks, workspace, store.entity, target, computed, report)
+        run_together(workspace.spark, record, *([publish] if report.published else []))
         return report
 
 
+def plan_features(
+    workspace: Workspace,
+    spine: Spine,
+    definitions: Sequence[FeatureDefinition],
+    parameters: RunParameters | None = None,
+    *,
+    entity: str | None = None,
+    scratch: Scratch | None = None,
+) -> ComputedFeatures:
+    """Plan definitions over a workspace's inputs and its stored metadata."""
+
+    def read(name: str) -> DataFrame:
+        return workspace.store(entity).metadata() if name == STORED_METADATA else workspace.read(name)
+
+    return compute_features(spine, read, definitions, parameters=parameters, scratch=scratch)
+
+
+def advance_latest(workspace: Workspace, entity: str | None = None, at_hand: ComputedFeatures | None = None) -> None:
+    """Move an entity's latest table to the newest nightly snapshot that all of its definitions have run for."""
+    subject = workspace.project.entity(entity)
+    ids = workspace.read(subject.master).select(subject.id_column).dropna().distinct()
+    workspace.store(entity).advance_latest(ids, [definition.name for definition in subject.definitions], at_hand)
+
+
 def dry_run(
     entity: Entity,
     read: Sources,
@@ -93,39 +143,41 @@ def dry_run(
 
     It takes the inputs but no warehouse, so it cannot write anything.
     """
+    parameters = RunParameters.parse(target, timestamp, timeshift)
     spine = entity.spine(read, target, timestamp, timeshift)
-    planned = compute_features(spine, read, entity.choose_definitions(definitions))
-    # Caching computes all columns, so a definition that no rule looks at still shows its errors.
-    rows = planned.rows.persist()
-    try:
-        planned.require_unique_keys()
-        return literal_frame(rows.sparkSession, planned.checks().collect(), RESULT_SCHEMA)
-    finally:
-        rows.unpersist()
-
-
-def merge_features(store: FeatureStore, computed: ComputedFeatures) -> dict[str, list[str]]:
-    """Merge filled features into their tables and describe them. Returns the partitions touched, per table."""
+    spark, chosen = spine.rows.sparkSession, entity.choose_definitions(definitions)
+    undescribed = with_tables(read, **{STORED_METADATA: metadata_rows(spark, [])})
+    with Scratch(spark) as scratch:
+        planned = compute_features(spine, undescribed, chosen, parameters=parameters, scratch=scratch)
+        # Caching computes all columns, so a definition that no rule looks at still shows its errors.
+        rows = planned.rows.persist()
+        try:
+            planned.require_unique_keys()
+            return literal_frame(spark, planned.checks().collect(), RESULT_SCHEMA)
+        finally:
+            rows.unpersist()
+
+
+def _merge(store: FeatureStore, computed: ComputedFeatures) -> None:
+    """Merge filled features into their tables and describe them."""
     snapshots = computed.spine.shared_snapshots
     merges = [partial(store.table(name).merge, computed.filled(name), snapshots) for name in computed.tables]
-    *touched, _ = run_together(computed.rows.sparkSession, *merges, partial(store.describe, computed.features))
-    return dict(zip(computed.tables, touched, strict=True))
+    run_together(computed.rows.sparkSession, *merges, partial(store.describe, computed.own_features))
 
 
 def _record_checks(
     workspace: Workspace, entity: str, target: str, computed: ComputedFeatures, report: RunReport
 ) -> None:
     """Log each outcome, and store them under a name of the run, so that a repeated run replaces its own rows."""
-    for check in report.checks:
-        log_outcome(check)
     if not report.checks:
         return
-    snapshot = max(computed.spine.shared_snapshots, default=None)
-    rows = literal_frame(
-        workspace.spark,
-        [(entity, target, snapshot, report.published, *check) for check in report.checks],
-        f"entity string, target_name string, snapshot_ts timestamp, published boolean, {RESULT_SCHEMA}",
-    )
-    run_id = fingerprint(entity, target, snapshot, sorted(definition.name for definition in computed.definitions))
+    names, rows = sorted(definition.name for definition in computed.definitions), []
+    for check in report.checks:
+        log_outcome(check)
+        outcome = check.asDict()
+        snapshot = outcome.pop(SNAPSHOT, None) or max(computed.spine.shared_snapshots, default=None)
+        snapshot = snapshot and snapshot.astimezone(UTC)
+        run = entity, target, snapshot
+        rows.append((*run, report.published, *outcome.values(), fingerprint(*run, names)))
     results = workspace.operations.table(QUALITY_RESULTS_TABLE)
-    results.replace_partitions(rows.withColumn("run_id", F.lit(run_id)).coalesce(1), "run_id")
+    results.replace_partitions(literal_frame(workspace.spark, rows, _RESULTS_SCHEMA).coalesce(1), "run_id")

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitmill.features.compute import ComputedFeatures
 from traitmill.features.definition import Feature
-from traitmill.features.metadata import metadata_rows
+from traitmill.features.metadata import METADATA_SCHEMA, metadata_rows
+from traitmill.features.nightly import Contribution, NightlyRuns
 from traitmill.features.tables import FeatureTable, Period
 from traitmill.functions.instants import from_micros
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import stack
 from traitmill.operators.spine import SNAPSHOT
+from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Table, Warehouse
 
 _ENTITY = "entity"
 
+logger = logging.getLogger(__name__)
+
 
 def latest_table_name(entity: str) -> str:
     """The name under which segments and streams find an entity's latest features."""
@@ -34,6 +40,7 @@ class FeatureStore:
         self.namespace = warehouse.namespace(f"features_{entity}")
         self.latest_table = self.namespace.table(latest_table_name(entity))
         self.metadata_table = self.namespace.table("metadata")
+        self._run_notes = self.latest_table.folder / ".nightly_runs"
         self._period = period
         self._spark = warehouse.spark
 
@@ -48,63 +55,109 @@ class FeatureStore:
         reserved = (self.latest_table.name, self.metadata_table.name)
         return [table.name for table in self.namespace.tables() if table.name not in reserved]
 
+    def clear(self) -> None:
+        """Drop all tables and forget which runs have been made."""
+        self._forget_runs()
+        for table in self.namespace.tables():
+            table.drop()
+
     def metadata(self) -> DataFrame:
         """One row per feature that was ever described."""
+        if not self.metadata_table.exists():
+            return literal_frame(self._spark, [], METADATA_SCHEMA)
         return self._swapped_in(self.metadata_table)
 
     def describe(self, features: Sequence[Feature], *, keep_others: bool = True) -> None:
         """Write these features' metadata rows; without ``keep_others`` they replace the whole table."""
         rows = metadata_rows(self._spark, features)
         if keep_others and self.metadata_table.exists():
-            names = [feature.feature_name for feature in features]
-            rows = self.metadata().where(~F.col("feature_name").isin(names)).unionByName(rows)
+            rows = stack([self.metadata().join(rows, "feature_name", "anti"), rows])
+        self.publish_metadata(rows)
+
+    def publish_metadata(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per feature, the metadata table."""
         self._swap(self.metadata_table, rows.coalesce(1))
 
     def latest(self) -> DataFrame:
-        """One row per entity, with its newest values from every feature table."""
+        """One row per entity. Each table's time is in ``<table>_snapshot_ts``, the newest in ``snapshot_ts``."""
         return self._swapped_in(self.latest_table)
 
     def newest_snapshot(self) -> datetime | None:
-        """The time of the newest row in the latest table; ``None`` without one."""
-        if not self.latest_table.exists():
-            return None
-        (newest,) = self.latest().select(F.unix_micros(F.max(SNAPSHOT))).first()
+        """The time of the newest row in the latest table; ``None`` without one, or if its rows have no time."""
+        newest = NightlyRuns.read(self._run_notes).snapshot
+        if newest is None and self.latest_table.exists() and SNAPSHOT in (latest := self.latest()).columns:
+            (newest,) = latest.select(F.unix_micros(F.max(SNAPSHOT))).first()
         return None if newest is None else from_micros(newest)
 
     def publish_latest(self, rows: DataFrame) -> None:
-        """Make ``rows``, one per entity, the latest table."""
+        """Make ``rows``, one per entity, the latest table until the next nightly run."""
         self._swap(self.latest_table, rows)
+        self._forget_runs()
+
+    def rebuild_latest(self, tables: Sequence[str]) -> None:
+        """Make the latest table from each entity's newest row, taken whole, in each of the named tables.
+
+        This is for tables that are delivered or refreshed at times of their own. It looks at all their rows, so do
+        not name a table whose target runs should stay out.
+        """
+
+        def candidates(name: str) -> DataFrame:
+            stored = self.table(name).read().withColumnRenamed(SNAPSHOT, _time_column(name))
+            row = F.struct(*[quoted(column) for column in stored.columns if column != self.id_column])
+            return stored.select(self.id_column, row.alias(f"{name}_row"))
+
+        times = {f"{name}_row": f"{name}_row.{_time_column(name)}" for name in tables}
+        winners = [F.max_by(row, time).alias(row) for row, time in times.items()]
+        newest = stack(map(candidates, tables)).groupBy(self.id_column).agg(*winners)
+        overall = F.array_max(F.array(*times.values())).alias(SNAPSHOT)
+        self.publish_latest(newest.select(self.id_column, overall, *[f"{row}.*" for row in times]))
+
+    def note_nightly_run(self, computed: ComputedFeatures) -> None:
+        """Record that these features are now stored for every entity at their snapshots."""
+        NightlyRuns.read(self._run_notes).with_run(Contribution.all_of(computed)).write(self._run_notes)
 
-    def refresh_latest(self, changed: Mapping[str, Sequence[str]] | None = None) -> None:
-        """Bring the latest table up to date with the feature tables.
+    def advance_latest(
+        self, ids: DataFrame, configured: Collection[str], at_hand: ComputedFeatures | None = None
+    ) -> None:
+        """Move the latest table, for the given ``ids``, to the newest complete nightly snapshot; see ``NightlyRuns``.
 
-        Each table contributes an entity's newest row, whole, with its time in ``<table>_snapshot_ts``; ``snapshot_ts``
-        is the newest of these. ``changed`` names the partitions that each table's last merges touched. Only these and
-        the previous latest table are then read, so a nightly refresh does not grow with the history.
+        Only that snapshot's rows are read, so the work does not grow with the history and rows of target runs never
+        get in. If the run ``at_hand`` is all that the table needs, nothing is read back at all.
         """
-        previous = self.latest() if changed is not None and self.latest_table.exists() else None
-        names = self.table_names()
-        candidates = stack(self._candidates(name, previous, (changed or {}).get(name, ())) for name in names)
-        winners = [F.max_by(f"{name}_row", f"{name}_rank").alias(f"{name}_row") for name in names]
-        newest = candidates.groupBy(self.id_column).agg(*winners)
-        overall = F.array_max(F.array(*[f"{name}_row.{_time_column(name)}" for name in names])).alias(SNAPSHOT)
-        self.publish_latest(newest.select(self.id_column, overall, *[f"{name}_row.*" for name in names]))
-
-    def _candidates(self, name: str, previous: DataFrame | None, changed: Sequence[str]) -> DataFrame:
-        """The rows of one table that may be an entity's newest, each packed into a struct beside its rank."""
-        time = _time_column(name)
-        incremental = previous is not None and time in previous.columns
-        stored = self.table(name).read(changed if incremental else None).withColumnRenamed(SNAPSHOT, time)
-        rows = stored.withColumn("_fresh", F.lit(True))
-        if incremental:
-            known = [quoted(column) for column in stored.columns if column in previous.columns]
-            rows = stack([rows, previous.where(F.isnotnull(time)).select(*known, F.lit(False).alias("_fresh"))])
-        row = F.struct(*[quoted(column) for column in stored.columns if column != self.id_column])
-        return rows.select(self.id_column, row.alias(f"{name}_row"), F.struct(time, "_fresh").alias(f"{name}_rank"))
+        before = NightlyRuns.read(self._run_notes)
+        after = before.advanced(configured)
+        if after is None:
+            if before.waiting:
+                logger.warning("the latest %s features stay until all their definitions have run", self.entity)
+            return
+        is_all = at_hand is not None and set(after.held) == set(Contribution.all_of(at_hand))
+        rows = at_hand.filled() if is_all else self._assemble(ids, after)
+        times = {SNAPSHOT: after.snapshot} | {_time_column(part.table): part.snapshot for part in after.held}
+        features = dict.fromkeys(quoted(name) for part in after.held for name in part.features)
+        stamps = [f"timestamp_micros({time}) AS {name}" for name, time in times.items()]
+        self._swap(self.latest_table, rows.selectExpr(self.id_column, *stamps, *features))
+        after.write(self._run_notes)
+
+    def _assemble(self, ids: DataFrame, runs: NightlyRuns) -> DataFrame:
+        rows = ids
+        for name, snapshot in dict.fromkeys((part.table, part.snapshot) for part in runs.held):
+            held = {feature for part in runs.held if part.table == name for feature in part.features}
+            wanted = map(quoted, sorted(held - set(rows.columns)))
+            stored = self.table(name).read_at(from_micros(snapshot)).select(self.id_column, *wanted)
+            rows = rows.join(stored, self.id_column, "left")
+        return rows
+
+    def _forget_runs(self) -> None:
+        if self._run_notes.names():
+            NightlyRuns().write(self._run_notes)
 
     def _swap(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows as one partition, so that the old ones stay readable until the new ones are complete."""
-        table.replace_partitions(rows.withColumn(_ENTITY, F.lit(self.entity)), _ENTITY)
+        """Replace all rows, so that the old ones stay readable until the new ones are complete."""
+        labelled = rows.withColumn(_ENTITY, F.lit(self.entity))
+        if table.exists() and set(table.read().dtypes) <= set(labelled.dtypes):
+            table.replace_partitions(labelled, _ENTITY)
+        else:
+            table.replace(labelled, [_ENTITY])
 
     def _swapped_in(self, table: Table) -> DataFrame:
         """Naming the partition lets Spark see its size, which it needs to choose how to join it."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from traitmill.functions.instants import utc_date
 from traitmill.functions.text import quoted
 from traitmill.operators.reshape import last_per_key, stack
 from traitmill.operators.spine import SNAPSHOT
-from traitmill.sources.small_tables import collect_small
 from traitmill.sources.warehouse import Table
 
 
@@ -60,6 +60,16 @@ class FeatureTable:
         partition = rows.columns[-1]
         return (rows if partitions is None else rows.where(F.col(partition).isin(list(partitions)))).drop(partition)
 
+    def read_at(self, snapshot: datetime) -> DataFrame:
+        """The rows of one snapshot, from its partition alone."""
+        return self.read([self.period.of_instant(snapshot)]).where(F.col(SNAPSHOT) == snapshot)
+
+    def read_until(self, time: datetime) -> DataFrame:
+        """The rows at or before a time; later partitions are not opened."""
+        rows, period = self.table.read(), self.period
+        opened = rows.where(F.col(period.value) <= period.of_instant(time)).drop(period.value)
+        return opened.where(F.col(SNAPSHOT) <= time)
+
     def merge(self, rows: DataFrame, snapshots: Sequence[datetime] = ()) -> list[str]:
         """Set the columns of ``rows`` for their keys, and return the partitions touched.
 
@@ -68,6 +78,22 @@ class FeatureTable:
         """
         return self._write(rows, snapshots, self._overlay_columns, first_rows=rows)
 
+    def update(self, rows: DataFrame, snapshot: datetime) -> None:
+        """Like ``merge`` for keys that are all stored, at one snapshot. Few ``rows`` need no shuffle of the table."""
+        self._write(rows, [snapshot], partial(self._overlay_columns, how="left"), first_rows=rows)
+
+    def retain(self, needed: DataFrame, until: datetime) -> None:
+        """Remove the rows at or before ``until`` whose keys are not ``needed``. Later partitions are not touched."""
+        period = self.period
+        old = sorted(partition for partition in self._partitions() if partition <= period.of_instant(until))
+        marked = self.read(old).join(needed.select(*self.keys, F.lit(True).alias("_needed")), self.keys, "left")
+        staying = marked.where(F.col("_needed") | (F.col(SNAPSHOT) > until)).drop("_needed")
+        staying = staying.withColumn(period.value, period.of_column(SNAPSHOT))
+        inhabited = {partition for (partition,) in staying.select(period.value).distinct().collect()}
+        self.table.replace_partitions(staying.hint("rebalance", period.value), period.value)
+        for partition in set(old) - inhabited:
+            self.table.empty_partition(period.value, partition)
+
     def upsert(self, rows: DataFrame, version: str) -> list[str]:
         """Keep for each key the whole row with the greatest ``version``, and return the partitions touched.
 
@@ -91,7 +117,7 @@ class FeatureTable:
         touched = {period.of_instant(snapshot) for snapshot in snapshots}
         if stored and not snapshots:
             occurring = rows.select(period.of_column(SNAPSHOT)).distinct()
-            touched = {partition for (partition,) in collect_small(occurring, "partitions in one merge")}
+            touched = {partition for (partition,) in occurring.collect()}
 
         merged = combine(self.read(sorted(touched & stored)), rows) if touched & stored else first_rows
         # A constant partition value spares the writer from sorting the rows by it.
@@ -103,7 +129,7 @@ class FeatureTable:
     def _partitions(self) -> set[str]:
         return {value for partition in self.table.partitions() for value in partition.values()}
 
-    def _overlay_columns(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _overlay_columns(self, stored: DataFrame, rows: DataFrame, how: str = "full") -> DataFrame:
         old, new = stored.columns, rows.columns
 
         def value(name: str) -> str:
@@ -112,5 +138,5 @@ class FeatureTable:
                 return f"if(new._is_new, new.{column}, old.{column}) AS {column}"
             return column
 
-        both = stored.alias("old").join(rows.withColumn("_is_new", F.lit(True)).alias("new"), self.keys, "full")
+        both = stored.alias("old").join(rows.withColumn("_is_new", F.lit(True)).alias("new"), self.keys, how)
         return both.selectExpr(*self.keys, *[value(name) for name in dict.fromkeys(old + new) if name not in self.keys])

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.functions.instants import Instant
+from traitmill.functions.instants import EPOCH, Instant, time_span
 from traitmill.operators.asof import History, asof_join
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.workspace import Workspace
 
+LABEL_TIME = "target_ts"
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """Features to take from one stored feature table; all of its features if none are named."""
+    """Features to take from one stored feature table; all of its features if none are named.
+
+    The table may belong to another ``entity`` than the labels. ``key`` and ``time`` are the label's columns to look up
+    by; the key is by default named like the entity's id. ``found_at`` names a column for the time of the row found.
+    """
 
     table: str
     features: Sequence[str] = ()
+    entity: str | None = None
+    key: str | None = None
+    time: str = LABEL_TIME
+    found_at: str | None = None
 
     @classmethod
     def parse(cls, text: str) -> Lookup:
@@ -33,21 +44,33 @@ def load_training_set(
     target: str,
     lookups: Sequence[Lookup],
     *,
+    labels: DataFrame | None = None,
     timestamp: Instant | None = None,
     timeshift: int | str = 0,
     entity: str | None = None,
 ) -> DataFrame:
-    """One row per event of ``target``: id, ``target_ts``, the looked-up features, and the label ``target_name``.
+    """One row per label: its own columns, the looked-up features, and ``target`` as ``target_name``.
 
-    Each table supplies the entity's newest row at or before the event. Without one the features are null.
+    ``labels`` are by default the entity's stored events of that target, as id and ``target_ts``. Each table supplies
+    the newest row of its key at or before the label's time. Without one, that table's features are null.
     """
-    spine = workspace.project.entity(entity).spine(workspace.read, target, timestamp, timeshift)
-    store, histories = workspace.store(entity), []
+    if labels is None:
+        spine = workspace.project.entity(entity).spine(workspace.read, target, timestamp, timeshift)
+        labels = spine.rows.withColumnRenamed(SNAPSHOT, LABEL_TIME)
+    newest = {time: (time_span(labels, time) or [EPOCH])[-1] for time in {lookup.time for lookup in lookups}}
+
+    histories = defaultdict(list)
     for lookup in lookups:
-        stored = store.table(lookup.table).read()
-        available = [name for name in stored.columns if name not in spine.keys]
+        store = workspace.store(lookup.entity or entity)
+        table, key = store.table(lookup.table), lookup.key or store.id_column
+        stored = table.read_until(newest[lookup.time])
+        available = [name for name in stored.columns if name not in table.keys]
         if unknown := [name for name in lookup.features if name not in available]:
             raise ValueError(f"feature table {lookup.table!r} has no feature {', '.join(unknown)}")
-        histories.append(History(stored, SNAPSHOT, lookup.features or available))
-    labels = spine.rows.withColumnRenamed(SNAPSHOT, "target_ts")
-    return asof_join(labels, spine.id_column, "target_ts", *histories).withColumn("target_name", F.lit(target))
+        times = {lookup.found_at: F.col(SNAPSHOT)} if lookup.found_at else {}
+        rows = stored.withColumns({key: F.col(store.id_column), **times})
+        histories[key, lookup.time].append(History(rows, SNAPSHOT, [*times, *(lookup.features or available)]))
+
+    for (key, time), shared in histories.items():
+        labels = asof_join(labels, key, time, *shared, until=newest[time])
+    return labels.withColumn("target_name", F.lit(target))

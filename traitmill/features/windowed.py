@@ -33,5 +33,5 @@ class WindowedSums:
         return definition.compute
 
     def __call__(self, context: FeatureContext) -> DataFrame:
-        events, measures = context.read(self.source), self.measures()
-        return trailing_sums(context.spine, events, self.time, measures, self.windows, keep_gaps=context.keep_gaps)
+        sums = context.spine, context.read(self.source), self.time, self.measures(), self.windows
+        return trailing_sums(*sums, keep_gaps=context.keep_gaps, scratch=context.scratch)

@@ -7,11 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traitmill.plans import audiences, exports, feature_frames, feature_runs, models, quality, streams, workflows
+from traitmill.plans import (
+    audiences,
+    exports,
+    feature_frames,
+    feature_runs,
+    models,
+    quality,
+    stores,
+    streams,
+    workflows,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (workflows, feature_runs, feature_frames, quality, exports, audiences, models, streams)
+_MODULES = (workflows, feature_runs, stores, feature_frames, quality, exports, audiences, models, streams)
 
 
 def all_plans() -> dict[str, Plan]:

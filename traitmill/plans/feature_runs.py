@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -26,9 +27,9 @@ from traitmill.bank.definitions import (
 )
 from traitmill.concurrency import run_together
 from traitmill.features.backfill import backfill
-from traitmill.features.compute import compute_features, filled_features
+from traitmill.features.compute import compute_features
 from traitmill.features.roll_forward import roll_forward
-from traitmill.features.run import merge_features, run_features
+from traitmill.features.run import Latest, run_features, store_features
 from traitmill.features.store import FeatureStore
 from traitmill.features.tables import Period
 from traitmill.features.training import Lookup, load_training_set
@@ -69,7 +70,7 @@ def timeshift_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a snapshot 30 days before an existing one, which must stay the latest. Returns the feature table."""
     workspace = new_workspace(spark, data_dir)
     for timeshift in (0, 30):
-        run_features(workspace, timestamp=RUN_TIME, timeshift=timeshift, definitions=PRODUCT_DEFINITIONS)
+        run_features(workspace, timestamp=RUN_TIME, timeshift=timeshift)
     return _with_is_latest(workspace.store(), "product_features").select(*KEYS, "is_latest", *PRODUCT_FEATURES)
 
 
@@ -139,7 +140,7 @@ def product_feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, data_dir)
     products, window_days = product_columns(workspace.read("bank_products")), (7, 14, 30, 90, 180)
     definition, store = catalogue_visit_counts(products, window_days), workspace.store()
-    merge_features(store, compute_features(workspace.spine_at(RUN_TIME), workspace.read, [definition]))
+    store_features(workspace, workspace.spine_at(RUN_TIME), [definition], latest=Latest.NEVER)
     return nonzero_visit_counts(store.table(definition.table).read(), products, window_days)
 
 
@@ -160,13 +161,13 @@ def latest_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store, read = workspace.store(), workspace.read
 
     def store_visit_counts() -> None:
-        store.table("visit").merge(filled_features(target_times(read), read, [visit_counts([MORTGAGES], ["30d"])]))
+        store_features(workspace, target_times(read), [replace(visit_counts([MORTGAGES], ["30d"]), table="visit")])
 
     def store_profiles() -> None:
         store.table("profile").upsert(read("profile_features"), version="written_at")
 
     run_together(spark, store_visit_counts, store_profiles)
-    store.refresh_latest()
+    store.rebuild_latest(["profile", "visit"])
     return store.latest().drop(SNAPSHOT, "written_at")
 
 
@@ -175,7 +176,7 @@ def training_set_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, data_dir)
     monthly = workspace.spine_at(*every_month(RUN_TIME, 13))
     definitions = [visit_counts([INVESTMENTS, LOANS], ["14d"]), EMAIL]
-    merge_features(workspace.store(), compute_features(monthly, workspace.read, definitions, checked=False))
+    store_features(workspace, monthly, definitions, latest=Latest.LATER)
     lookups = [
         Lookup("product_features", [visit_feature(INVESTMENTS, "14d"), visit_feature(LOANS, "14d")]),
         Lookup("simple_features", ["customer_email"]),

@@ -3,6 +3,8 @@
 A project is a folder::
 
     project.toml                              inputs, entities and destinations
+    features/<entity>/<name>.sql or .py       feature definitions; see ``traitmill.features.files``
+    exporters/<type>.py                       a function ``export`` for destinations of that type
     use_cases/<use case>/exports.toml         which segments go to which destination
     use_cases/<use case>/segments/<name>.sql  one query per segment
 """
@@ -10,13 +12,15 @@ A project is a folder::
 from __future__ import annotations
 
 import pkgutil
+import runpy
 import tomllib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any, TypeVar
 
 from traitmill.features.definition import FeatureDefinition
+from traitmill.features.files import load_definitions
 from traitmill.functions.instants import Instant
 from traitmill.operators.spine import NO_TARGET, Spine, build_spine
 from traitmill.sources.inputs import Sources
@@ -36,7 +40,8 @@ class Entity:
     """A kind of thing that has features, such as a customer.
 
     ``master`` is the input that lists all ids and ``targets`` the one with stored target events. ``delivered_latest``
-    is an input of ready-made features, which serves as the latest table until a feature run has written one.
+    and ``delivered_metadata`` are inputs from another team, which the set-up job adopts as the entity's latest and
+    metadata tables.
     """
 
     name: str
@@ -45,6 +50,7 @@ class Entity:
     id_type: str = "bigint"
     targets: str | None = None
     delivered_latest: str | None = None
+    delivered_metadata: str | None = None
     definitions: Sequence[FeatureDefinition] = ()
 
     def choose_definitions(self, chosen: Iterable[str | FeatureDefinition] | None) -> list[FeatureDefinition]:
@@ -70,7 +76,7 @@ class Destination:
     """Where exports go. ``type`` picks the exporter and ``path`` is a folder below the warehouse's exports.
 
     ``attributes`` lists, per entity, the latest features to hand over; ``mapping`` gives, for a field of the
-    destination, the attribute that it is filled from.
+    destination, the attribute that it is filled from. ``options`` are left to the exporter.
     """
 
     name: str
@@ -78,6 +84,7 @@ class Destination:
     path: str
     attributes: Mapping[str, Sequence[str]] = field(default_factory=dict)
     mapping: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.mapping.values()) - set(self.columns)):
@@ -126,13 +133,14 @@ class Project:
     entities: Mapping[str, Entity]
     destinations: Mapping[str, Destination]
     exports: Mapping[str, Export]
+    exporters: Mapping[str, Callable] = field(default_factory=dict)
 
     @classmethod
     def load(cls, folder: str | Path) -> Project:
         """Read a project folder, and check that its parts refer to each other correctly."""
         folder = Path(folder)
         settings = _read_toml(folder / "project.toml")
-        entities = {name: _entity(name, **values) for name, values in settings["entities"].items()}
+        entities = {name: _entity(folder, name, **values) for name, values in settings["entities"].items()}
         destinations = {name: Destination(name, **values) for name, values in settings.get("destinations", {}).items()}
         exports = [
             _export(path.parent, name, **values)
@@ -145,7 +153,9 @@ class Project:
         for export in exports:
             choose(destinations, export.destination, "destination")
         by_address = {export.address: export for export in exports}
-        return cls(settings.get("inputs", ()), settings.get("live_tables", {}), entities, destinations, by_address)
+        exporters = {path.stem: _exporter(path) for path in sorted(folder.glob("exporters/[!_]*.py"))}
+        tables = settings.get("inputs", ()), settings.get("live_tables", {})
+        return cls(*tables, entities, destinations, by_address, exporters)
 
     def entity(self, name: str | None = None) -> Entity:
         """The entity of that name; by default the first one configured."""
@@ -160,8 +170,19 @@ def _read_toml(path: Path) -> dict[str, Any]:
     return tomllib.loads(path.read_text(encoding="utf-8"))
 
 
-def _entity(name: str, definitions: str | None = None, **values: Any) -> Entity:
-    return Entity(name, definitions=pkgutil.resolve_name(definitions) if definitions else (), **values)
+def _entity(folder: Path, name: str, definitions: str | None = None, **values: Any) -> Entity:
+    imported = pkgutil.resolve_name(definitions) if definitions else ()
+    found = [*imported, *load_definitions(folder / "features" / name)]
+    names = [definition.name for definition in found]
+    if repeated := sorted({one for one in names if names.count(one) > 1}):
+        raise ValueError(f"entity {name!r} has several feature definitions named {', '.join(repeated)}")
+    return Entity(name, definitions=found, **values)
+
+
+def _exporter(path: Path) -> Callable:
+    if not callable(export := runpy.run_path(str(path)).get("export")):
+        raise ValueError(f"{path} has no function named export")
+    return export
 
 
 def _export(use_case: Path, name: str, destination: str, segments: Mapping[str, Mapping[str, str]]) -> Export:

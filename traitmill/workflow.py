@@ -6,16 +6,21 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 from traitmill.concurrency import run_together
 from traitmill.features.run import run_features
 from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import fingerprint
-from traitmill.project import choose
+from traitmill.operators.spine import NO_TARGET
+from traitmill.project import Project, choose
 from traitmill.segments.exports import ExportJob
 from traitmill.session import FILTERABLE_TIMESTAMPS, using_settings
 from traitmill.sources.folders import Folder
 from traitmill.sources.inputs import Sources
+from traitmill.sources.warehouse import Warehouse
 from traitmill.workspace import Workspace
 
 SET_UP = "set-up"
@@ -32,22 +37,53 @@ def set_up(workspace: Workspace, inputs: Sources) -> list[str]:
 
     Each of the project's inputs replaces the raw table of its name, rows and schema, and each live table is created
     empty. Feature and segment tables, and the jobs' records about them, were derived from the old rows and are dropped.
+    Features that another team delivers become their entity's latest and metadata tables.
     """
     project = workspace.project
     tables = {name: inputs(name) for name in project.inputs}
     tables |= {name: tables[model].limit(0) for name, model in project.live_tables.items()}
 
     _notes(workspace).write_note(_LOAD_NOTE, uuid.uuid4().hex)
-    feature_stores = [workspace.store(name).namespace for name in project.entities]
-    for namespace in (*feature_stores, workspace.segments, workspace.operations):
-        for table in namespace.tables():
-            table.drop()
+    for name in project.entities:
+        workspace.store(name).clear()
+    for table in (*workspace.segments.tables(), *workspace.operations.tables()):
+        table.drop()
     writes = [partial(workspace.raw.table(name).replace, rows) for name, rows in tables.items()]
     with using_settings(workspace.spark, FILTERABLE_TIMESTAMPS):
-        run_together(workspace.spark, *writes)
+        run_together(workspace.spark, *writes, partial(adopt_deliveries, workspace, inputs))
     return list(tables)
 
 
+def adopt_deliveries(workspace: Workspace, inputs: Sources) -> None:
+    """Replace the latest and metadata tables of each entity that another team delivers them for, unchanged."""
+    writes = []
+    for entity in workspace.project.entities.values():
+        store = workspace.store(entity.name)
+        if entity.delivered_latest:
+            writes.append(partial(store.publish_latest, inputs(entity.delivered_latest)))
+        if entity.delivered_metadata:
+            writes.append(partial(store.publish_metadata, inputs(entity.delivered_metadata)))
+    run_together(workspace.spark, *writes)
+
+
+def run_project(
+    folder: str | Path,
+    warehouse: Warehouse,
+    export: str,
+    *,
+    target: str = NO_TARGET,
+    timestamp: Instant | None = None,
+    timeshift: int | str = 0,
+    inputs: Sources | None = None,
+) -> DataFrame:
+    """Load a project from its files, run its features and then one export; return what the destination received."""
+    workspace = Workspace(Project.load(folder), warehouse, inputs)
+    # Naming the export first rejects an unknown one, or one without an exporter, before any feature is computed.
+    ExportJob(workspace, export)
+    run_features(workspace, target=target, timestamp=timestamp, timeshift=timeshift)
+    return ExportJob(workspace, export).run()
+
+
 def run_workflow(
     workspace: Workspace,
     timestamp: Instant,
@@ -60,11 +96,12 @@ def run_workflow(
 
     A task starts when the one before it has succeeded. Each success is noted under the timestamp, so calling this again
     after a failure, or after ``stop_after`` ended it early, carries on with the first unfinished task.
+    An export is refused if the latest table shows another snapshot than ``timestamp``, as it does for an older day.
     """
     snapshot = parse_instant(timestamp)
     tasks: dict[str, Callable[[], object]] = {SET_UP: partial(set_up, workspace, inputs)} if inputs else {}
     tasks[FEATURES] = partial(run_features, workspace, timestamp=snapshot)
-    tasks |= {address: ExportJob(workspace, address, snapshot=snapshot).run for address in exports}
+    tasks |= {name: partial(_export, workspace, ExportJob(workspace, name, snapshot=snapshot)) for name in exports}
     if stop_after is not None:
         choose(tasks, stop_after, "task")
 
@@ -84,5 +121,12 @@ def run_workflow(
     return ran
 
 
+def _export(workspace: Workspace, job: ExportJob) -> None:
+    shown, wanted = workspace.store().newest_snapshot(), job.identity.snapshot
+    if shown != wanted:
+        raise ValueError(f"the latest table shows {shown}, so its members cannot be exported as those of {wanted}")
+    job.run()
+
+
 def _notes(workspace: Workspace) -> Folder:
     return workspace.warehouse.root / "workflow"
