@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from tests.support import NOW, TICK, assert_same_table, rows_of, run_duckdb
+from tests.support import NOW, TICK, assert_same_table, rows_of, rows_shuffled, run_duckdb
 from traitmill.bank import SCHEMAS
 from traitmill.bank.browsing import product_groups
 from traitmill.bank.definitions import EMAIL, VISIT_COUNTS
@@ -17,8 +17,10 @@ from traitmill.concurrency import run_together
 from traitmill.models.placeholder import PlaceholderScore
 from traitmill.plans import streams_sql
 from traitmill.plans.common import INTEREST_SEGMENTS, new_workspace, publish_latest
+from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 from traitmill.streaming.alerts import AlertStream, AnyVisitAlerts, DailyVisitorScores
+from traitmill.streaming.closed_days import ClosedDays
 from traitmill.streaming.counts import DailyProductCounts
 from traitmill.streaming.earliest import EarliestVisits
 from traitmill.streaming.feed import CUSTOMER_DAY, Replay
@@ -91,9 +93,9 @@ def test_lateness_is_exact_and_closed_days_are_forgotten(odd_bank):
     job = FirstArrivals(odd_bank)
     first = [(1, hour(36)), (1, hour(30)), (2, hour(1))]
     second = [(3, hour(12)), (4, hour(12) + TICK), (2, hour(13)), (None, hour(200))]
-    feed_of(odd_bank, first, second, [(1, hour(199))]).play(job, 1, 2, 3)
+    feed_of(odd_bank, first, second, [(1, hour(199))]).play(job)
     assert kept_visits(job) == [(1, hour(36)), (1, hour(199)), (2, hour(1)), (4, hour(12) + TICK)]
-    assert rows_of(job.filter.seen.read().where("micro_batch = 2").select(CUSTOMER_DAY)) == [(1, hour(192))]
+    assert rows_of(job.filter.seen.read().select(CUSTOMER_DAY)) == [(1, hour(192))]
 
 
 def test_a_job_that_dies_after_writing_resumes_without_loss_or_doubles(odd_bank):
@@ -149,6 +151,44 @@ def test_watermarked_alerts_drop_late_rows_and_evict_their_state(odd_bank):
     assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
 
 
+def test_a_visit_is_late_by_the_batches_before_it_and_is_counted(odd_bank):
+    job = AnyVisitAlerts(publish_latest(odd_bank, definitions=[EMAIL]), mortgage_alert(min_score=0))
+    second = [(2, hour(12)), (2, hour(11)), (3, hour(12.5)), (1, hour(100))]
+    feed_of(odd_bank, [(1, hour(36))], second, [(2, hour(76))]).play(job)
+    assert rows_of(job.result().select(CUSTOMER_DAY)) == [(1, hour(24)), (1, hour(96)), (3, hour(0))]
+    assert rows_of(job.dropped.read().select("watermark", "dropped_rows"))[1:] == [(hour(12), 2), (hour(76), 1)]
+
+
+def test_a_day_takes_rows_until_a_batch_has_closed_it(odd_bank):
+    job = ClosedDays(odd_bank)
+    batches = [(1, hour(5)), (2, hour(47))], [(1, hour(4)), (2, hour(48))], [(1, hour(3)), (3, hour(3)), (2, hour(72))]
+    feed_of(odd_bank, *batches).play(job)
+    assert rows_of(job.result().drop("first_url")) == [(1, hour(0), 2, 0), (2, hour(24), 1, 1)]
+    assert rows_of(job.dropped.read().select("watermark", "dropped_rows"))[1:] == [(hour(23), 0), (hour(24), 2)]
+
+
+def test_a_tiny_batch_on_a_large_state_shuffles_few_rows(spark, bank_of):
+    everyone = spark.range(20_000).selectExpr("id AS arrival_id", "id AS customer_id", "'/hypoteky' AS url")
+    visits = everyone.withColumns({"visit_timestamp": F.lit(hour(1)), "batch_no": F.lit(1)})
+    profiles = everyone.withColumns(dict.fromkeys(["snapshot_ts", "written_at"], F.lit(NOW)))
+    bank = bank_of().with_inputs(bank_customers=everyone, profile_features=profiles)
+    bank.store().publish_latest(everyone.select("customer_id"))
+    live_features = LiveFeatures(bank, VISIT_COUNTS, hour(24))
+    live_features.start_from(visits)
+    jobs = [
+        AlertStream(bank, mortgage_alert()),
+        EarliestVisits(bank),
+        DailyProductCounts(bank, {"hypoteky": None}),
+        live_features,
+        PointInTimeEnrichment(bank, "profile_features", ["snapshot_ts"]),
+    ]
+    run_together(spark, *[partial(job.process, visits, 0) for job in jobs[:3]])
+    tiny = literal_frame(spark, [(-n, n, hour(0), "/hypoteky", 2) for n in (5, 30_000)], SCHEMAS["web_visits_stream"])
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        for job in jobs:
+            assert 0 < rows_shuffled(spark, partial(job.process, tiny, 1)) < 100, job
+
+
 def test_watermarked_alerts_need_a_delay_of_a_whole_day(odd_bank):
     with pytest.raises(ValueError, match="less than a day"):
         AnyVisitAlerts(odd_bank, mortgage_alert(), max_delay=timedelta(hours=23))

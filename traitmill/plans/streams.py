@@ -1,6 +1,6 @@
 """Plans that play the recorded live feed through the stream jobs.
 
-Each job is stopped part-way through the feed and resumed from its checkpoint, as it would be for a deployment.
+Each batch of the feed is one trigger. Between two, the job is stopped and resumed from its checkpoint.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ from traitmill.streaming.landing import VisitLanding
 from traitmill.streaming.live_features import LiveFeatures, PointInTimeEnrichment, SegmentEntries
 from traitmill.workspace import Workspace
 
-STOP_AFTER_BATCH = 6
+REFRESH_AFTER_BATCH = 6
 MORTGAGE_VISITS = INTEREST_FEATURES[MORTGAGES]
 
 
@@ -53,14 +53,17 @@ def mortgage_alert_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same alerts with the features refreshed during the stop; each alert shows the snapshot that it used."""
     workspace = new_workspace(spark, data_dir)
     feed = _feed(workspace)
-    for snapshot, last_batch in ((RUN_TIME, STOP_AFTER_BATCH), (parse_instant("2020-12-16"), None)):
+    for snapshot, last_batch in ((RUN_TIME, REFRESH_AFTER_BATCH), (parse_instant("2020-12-16"), None)):
         job = AlertStream(publish_latest(workspace, snapshot, [INTEREST_COUNTS]), mortgage_alert())
         feed.play(job, last_batch)
     return job.result().select(*CUSTOMER_DAY, "arrival_id", SNAPSHOT, MORTGAGE_VISITS, "score")
 
 
 def mortgage_alert_any_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert once a day on a likely mortgage customer who opens a mortgage page, whichever page they opened first."""
+    """Alert once a day on a likely mortgage customer who opens a mortgage page, whichever page they opened first.
+
+    A visit is too late if it is 24 hours older than the newest mortgage-page visit of any earlier batch.
+    """
     alerts = _play(AnyVisitAlerts(publish_latest(new_workspace(spark, data_dir)), mortgage_alert()))
     return alerts.select(*CUSTOMER_DAY, "customer_email", MORTGAGE_VISITS, "score")
 
@@ -92,12 +95,15 @@ def stream_start_from_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, job = _feed(workspace), FirstArrivals(workspace)
     feed.append_until(3)
     job.skip_to_end(feed.stream())
-    feed.play(job, STOP_AFTER_BATCH, None)
+    feed.play(job)
     return job.result().select(*CUSTOMER_DAY, "arrival_id", "visit_timestamp", "url", "batch_no")
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's visit count and first arrival for the days that the watermark has closed."""
+    """Each customer's visit count and first arrival for the days that the watermark has closed.
+
+    A day closes when a batch brings a usable visit 24 hours past its end; its rows in later batches are too late.
+    """
     return _play(ClosedDays(new_workspace(spark, data_dir)))
 
 
@@ -144,5 +150,5 @@ def _feed(workspace: Workspace) -> Replay:
 
 
 def _play(job: StreamJob) -> DataFrame:
-    _feed(job.workspace).play(job, STOP_AFTER_BATCH, None)
+    _feed(job.workspace).play(job)
     return job.result()

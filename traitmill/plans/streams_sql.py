@@ -13,13 +13,13 @@ from traitmill.plans.common_sql import (
 
 _USABLE = "customer_id IS NOT NULL AND visit_timestamp IS NOT NULL"
 _DAYS = "SELECT *, date_trunc('day', visit_timestamp)::TIMESTAMP AS window_start FROM feed"
+_NEWEST_BEFORE = "max(visit_timestamp) OVER (ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def _first_arrival_steps(started: str = "true") -> dict[str, str]:
     return {
         "screened": f"""
-            SELECT *, max(visit_timestamp) OVER (ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                      - INTERVAL 24 HOUR AS cutoff_ts
+            SELECT *, {_NEWEST_BEFORE} - INTERVAL 24 HOUR AS cutoff_ts
             FROM ({_DAYS}) WHERE {started}
         """,
         "kept": f"""
@@ -62,11 +62,11 @@ MORTGAGE_ALERT_ANY_VISIT = statement(
     SELECT DISTINCT customer_id, window_start, customer_email, hypoteky_web_visits_count_in_last_30d,
            {PLACEHOLDER_SCORE} AS score
     FROM on_page JOIN customers USING (customer_id) JOIN counts USING (customer_id)
-    WHERE score >= 0.8 AND (batch_no > 6 AND visit_timestamp <= (FROM watermark)) IS NOT TRUE
+    WHERE score >= 0.8 AND (visit_timestamp <= date_trunc('millisecond', newest_before) - INTERVAL 24 HOUR) IS NOT TRUE
     """,
-    on_page=f"FROM ({_DAYS}) WHERE {_USABLE} AND contains(url, 'hypoteky') AND epoch_us(visit_timestamp) > 0",
-    watermark="""
-        SELECT date_trunc('millisecond', max(visit_timestamp)) - INTERVAL 24 HOUR FROM on_page WHERE batch_no <= 6
+    on_page=f"""
+        SELECT *, {_NEWEST_BEFORE} AS newest_before
+        FROM ({_DAYS}) WHERE {_USABLE} AND contains(url, 'hypoteky') AND epoch_us(visit_timestamp) > 0
     """,
     spine=everyone_at(),
     counts=visit_counts(["hypoteky"], [30]),
@@ -130,12 +130,11 @@ STREAM_CLOSED_DAYS = statement(
            first(arrival_id ORDER BY batch_no, arrival_id) AS first_arrival_id,
            first(url ORDER BY batch_no, arrival_id) AS first_url
     FROM usable
-    WHERE closes_at <= (SELECT max(visit_timestamp) FROM usable)
-      AND (batch_no > 6 AND closes_at <= (SELECT max(visit_timestamp) FROM usable WHERE batch_no <= 6)) IS NOT TRUE
+    WHERE closes_at <= (SELECT max(visit_timestamp) FROM usable) AND (closes_at <= newest_before) IS NOT TRUE
     GROUP BY ALL
     """,
     usable=f"""
-        SELECT *, window_start + INTERVAL 48 HOUR AS closes_at
+        SELECT *, window_start + INTERVAL 48 HOUR AS closes_at, {_NEWEST_BEFORE} AS newest_before
         FROM ({_DAYS}) WHERE {_USABLE} AND epoch_us(visit_timestamp) >= 0
     """,
 )

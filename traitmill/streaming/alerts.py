@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from traitmill.functions.instants import DAY, day_start, utc_date
 from traitmill.operators.skew import SALTS
-from traitmill.sources.scratch import Scratch
 from traitmill.streaming.feed import CUSTOMER_DAY, MAX_DELAY, VISIT_DAY, days_of, is_usable, visit_day, with_watermark
 from traitmill.streaming.first_arrivals import FirstArrivalFilter
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, not_appended_yet
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, WatermarkedJob, append_batch, not_appended_yet
 from traitmill.workspace import Workspace
 
 
@@ -55,22 +54,20 @@ class AlertStream(MicroBatchJob):
         self._rule = rule
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first_visits = self.filter.apply(batch, batch_id).kept
-        with Scratch(batch.sparkSession) as scratch:
-            # Stored rows have a known size. While they are few, Spark broadcasts them and shuffles no features.
-            on_page = scratch.materialize(first_visits.where(self._rule.on_page))
-            alerts = self._rule.likely(on_page.join(self.workspace.latest(), "customer_id"))
-            append_batch(self.alerts, alerts, batch_id)
+        on_page = self.filter.apply(batch, batch_id).kept.where(self._rule.on_page)
+        append_batch(self.alerts, self._rule.likely(on_page.join(self.workspace.latest(), "customer_id")), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(MICRO_BATCH)
 
 
-class AnyVisitAlerts(StreamJob):
+class AnyVisitAlerts(WatermarkedJob):
     """Alerts once per customer and UTC day on a visit to the rule's pages, whichever page they opened first.
 
     It does not matter which of a day's visits raises the alert, so Spark's own watermark, state store and
     stream-static join do all the work. The latest table is opened at the start: stop the job to refresh it.
+    A visit is dropped, and counted, if it is at least ``max_delay`` older than the newest visit to the rule's pages in
+    any earlier trigger, taken to the millisecond.
     """
 
     def __init__(
@@ -78,13 +75,12 @@ class AnyVisitAlerts(StreamJob):
     ):
         if max_delay < DAY:
             raise ValueError("with a delay of less than a day, a customer would be forgotten before their day is over")
-        super().__init__(workspace, name)
+        super().__init__(workspace, name, max_delay)
         self.alerts = self.tables.table("alerts")
         self._rule = rule
-        self._max_delay = max_delay
 
     def start(self, visits: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        on_page = with_watermark(visits.where(self._rule.on_page), self._max_delay)
+        on_page = with_watermark(visits.where(self._rule.on_page), self.max_delay)
         salt = F.pmod(F.xxhash64(*visits.columns), F.lit(SALTS)).alias("salt")
         midnight = day_start("visit_timestamp").alias("window_start")
         days = on_page.select("customer_id", midnight, "visit_timestamp", salt)

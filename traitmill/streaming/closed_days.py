@@ -10,25 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from traitmill.streaming.feed import ARRIVAL_ORDER, MAX_DELAY, with_watermark
-from traitmill.streaming.job import StreamJob
+from traitmill.streaming.job import WatermarkedJob
 from traitmill.workspace import Workspace
 
 
-class ClosedDays(StreamJob):
+class ClosedDays(WatermarkedJob):
     """Appends one row per customer and UTC day, with its number of visits and its first arrival, once it is final.
 
     A day is final when the newest usable visit is ``max_delay`` past its end. Spark then writes it, forgets it and
-    drops rows that come for it in later triggers; the query's progress reports these as ``numRowsDroppedByWatermark``.
+    drops rows that come for it in later triggers; those of one customer and day count as one dropped row.
     The work per trigger follows the new rows alone, which suits short trigger intervals.
     """
 
     def __init__(self, workspace: Workspace, name: str = "closed_days", max_delay: timedelta = MAX_DELAY):
-        super().__init__(workspace, name)
+        super().__init__(workspace, name, max_delay)
         self.days = self.tables.table("days")
-        self._max_delay = max_delay
 
     def start(self, visits: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        timed = with_watermark(visits, self._max_delay)
+        timed = with_watermark(visits, self.max_delay)
         days = timed.groupBy("customer_id", F.window("visit_timestamp", "24 hours")).agg(
             F.count("*").alias("visits"), F.min(F.struct(*ARRIVAL_ORDER, "url")).alias("first")
         )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from traitmill.operators.reshape import explode_mentions
 from traitmill.sources.small_tables import literal_frame
-from traitmill.streaming.feed import VISIT_DAY, visit_day
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, batch_label
+from traitmill.streaming.feed import VISIT_DAY, days_of, visit_day
+from traitmill.streaming.job import MicroBatchJob, append_batch, appended_by, appended_earlier
 from traitmill.workspace import Workspace
 
 
 class DailyProductCounts(MicroBatchJob):
-    """Keeps the table ``counts`` at the visits and the exact number of visitors per UTC day and product.
+    """Keeps the visits and the exact number of visitors per UTC day and product.
 
-    No row is too late, so no day can be forgotten, and a state store would grow for ever. Visits per customer go to a
-    table partitioned by day instead, and each micro-batch totals again only the days that it added to.
+    No row is too late, so no day can be forgotten, and a state store would grow for ever. Visitors go to a table
+    partitioned by day instead. A micro-batch marks those that are new, and appends to ``counts`` only what it adds.
     """
 
     def __init__(self, workspace: Workspace, product_groups: Mapping[str, str | None], name: str = "product_counts"):
@@ -31,19 +31,24 @@ class DailyProductCounts(MicroBatchJob):
         timed = batch.where(F.isnotnull("visit_timestamp"))
         visits = explode_mentions(timed, "url", list(self._product_groups), "product")
         per_visitor = visits.groupBy(visit_day(), "product", "customer_id").agg(F.count("*").alias("visits"))
-        append_batch(self.visitors, per_visitor, batch_id, partition_by=[VISIT_DAY])
-
-        days = [partition[VISIT_DAY] for partition in self.visitors.partitions(**{MICRO_BATCH: batch_label(batch_id)})]
-        changed = self.visitors.read().where(F.col(VISIT_DAY).isin(days))
-        totals = changed.groupBy(VISIT_DAY, "product").agg(
+        keys = [VISIT_DAY, "product", "customer_id"]
+        known = per_visitor.limit(0)
+        if self.visitors.exists():
+            searched = F.col(VISIT_DAY).isin(days_of(timed)) & F.col("is_new")
+            known = appended_earlier(self.visitors, per_visitor, keys, batch_id, searched)
+        marked = per_visitor.join(known.select(*keys, F.lit(False).alias("is_new")), keys, "left")
+        append_batch(self.visitors, marked.fillna({"is_new": True}), batch_id, partition_by=[VISIT_DAY])
+
+        added = appended_by(self.visitors, batch_id).groupBy(VISIT_DAY, "product").agg(
             F.sum("visits").alias("visits"),
             F.expr("sum(if(customer_id IS NULL, visits, 0)) AS anonymous_visits"),
-            F.count_distinct("customer_id").alias("visitors"),
+            F.expr("count_if(is_new AND customer_id IS NOT NULL) AS visitors"),
         )
-        self.counts.replace_partitions(totals, VISIT_DAY)
+        append_batch(self.counts, added, batch_id)
 
     def result(self) -> DataFrame:
         spark = self.workspace.spark
         groups = literal_frame(spark, self._product_groups.items(), "product string, product_group string")
         counts = self.counts.read().join(groups, "product").withColumn("visit_date", F.to_date(VISIT_DAY))
-        return counts.select("visit_date", *groups.columns, "visits", "anonymous_visits", "visitors")
+        totals = [F.sum(name).alias(name) for name in ("visits", "anonymous_visits", "visitors")]
+        return counts.groupBy("visit_date", *groups.columns).agg(*totals)

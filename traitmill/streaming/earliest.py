@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.instants import DAY, day_start, shift
-from traitmill.operators.reshape import first_per_key
+from traitmill.operators.reshape import first_per_key, stack
 from traitmill.streaming.feed import VISIT_DAY, days_of, is_usable, visit_day
-from traitmill.streaming.job import MicroBatchJob
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, appended_earlier
 from traitmill.workspace import Workspace
 
+_KEYS = ["customer_id", VISIT_DAY]
+_ORDER = ["visit_timestamp", "arrival_id"]
+
 
 class EarliestVisits(MicroBatchJob):
-    """Keeps the table ``earliest`` at each customer's earliest visit of every day, however late it arrives.
+    """Keeps each customer's earliest visit of every day, however late it arrives.
 
-    The table is the only state. A micro-batch rewrites just the days it has rows for, and taking a minimum twice
-    changes nothing, so repeats are harmless.
+    The table ``earliest`` is the only state. A micro-batch appends just the visits that are a day's first or earlier
+    than the one stored, so a late row costs one row; ``result`` leaves out the rows that were corrected.
     """
 
     def __init__(self, workspace: Workspace, name: str = "earliest_visits"):
@@ -26,12 +29,14 @@ class EarliestVisits(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable())
         visits = usable.select("customer_id", "arrival_id", "visit_timestamp", "url", visit_day())
+        changed = first_per_key(visits, _KEYS, _ORDER)
         if self.earliest.exists():
-            visits = visits.unionByName(self.earliest.read().where(F.col(VISIT_DAY).isin(days_of(usable))))
-        earliest = first_per_key(visits, ["customer_id", VISIT_DAY], ["visit_timestamp", "arrival_id"])
-        self.earliest.replace_partitions(earliest, VISIT_DAY)
+            stored = appended_earlier(self.earliest, changed, _KEYS, batch_id, F.col(VISIT_DAY).isin(days_of(usable)))
+            changed = first_per_key(stack([changed, stored]), _KEYS, _ORDER).where(F.isnull(MICRO_BATCH))
+        append_batch(self.earliest, changed, batch_id, partition_by=[VISIT_DAY])
 
     def result(self) -> DataFrame:
         midnight = day_start("visit_timestamp")
         bounds = [midnight.alias("window_start"), shift(midnight, DAY).alias("window_end")]
-        return self.earliest.read().select("customer_id", *bounds, "arrival_id", "visit_timestamp", "url")
+        current = first_per_key(self.earliest.read(), _KEYS, _ORDER)
+        return current.select("customer_id", *bounds, "arrival_id", "visit_timestamp", "url")

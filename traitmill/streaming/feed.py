@@ -1,18 +1,18 @@
 """The live feed of page views as an append-only table, and playing a recorded feed through a job.
 
-Each append to the feed has a ``batch_no``, and rows arrive in the order of ``batch_no``, then ``arrival_id``. Jobs go
-by these columns, not by Spark's micro-batches, so their results do not depend on how often they are triggered.
+Each append to the feed has a ``batch_no``, and rows arrive in the order of ``batch_no``, then ``arrival_id``. All
+jobs but those under Spark's own watermark go by these columns, so their results do not depend on the triggers.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.functions.instants import micros, utc_date
-from traitmill.sources.small_tables import collect_small
 from traitmill.sources.warehouse import Table
 from traitmill.streaming.job import StreamJob
 
@@ -34,7 +34,7 @@ def visit_day() -> Column:
 
 def days_of(visits: DataFrame) -> list[str]:
     """The days that a micro-batch has visits for, and so the only partitions it needs to look at."""
-    return [day for (day,) in collect_small(visits.select(visit_day()).distinct(), "days in one micro-batch")]
+    return [day for (day,) in visits.select(visit_day()).distinct().collect()]
 
 
 def with_arrival_order(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -55,21 +55,26 @@ class Replay:
     """
 
     def __init__(self, recording: DataFrame, table: Table):
-        self._remaining = recording
+        self._recording = recording
         self._table = table
+        self._remaining = deque(sorted(number for (number,) in recording.select("batch_no").distinct().collect()))
 
-    def append_until(self, batch_no: int | None) -> None:
-        """Append the batches not yet appended, up to and including ``batch_no``; all of them for ``None``."""
-        is_due = F.lit(True) if batch_no is None else F.col("batch_no") <= batch_no
-        self._table.append(self._remaining.where(is_due))
-        self._remaining = self._remaining.where(~is_due)
+    def append_until(self, batch_no: int) -> None:
+        """Append, in one go, the batches not yet appended up to and including ``batch_no``."""
+        due = [self._remaining.popleft() for number in list(self._remaining) if number <= batch_no]
+        rows = self._recording.where(F.col("batch_no").between(due[0], due[-1])) if due else self._recording.limit(0)
+        self._table.append(rows)
 
     def stream(self) -> DataFrame:
         """The table as a stream."""
         return self._table.read_stream()
 
-    def play(self, job: StreamJob, *stops: int | None) -> None:
-        """For each stop in turn: append the batches up to it, start the job, let it catch up and stop it."""
-        for batch_no in stops:
+    def play(self, job: StreamJob, until: int | None = None) -> None:
+        """Give each batch, up to ``until`` or to the end, a trigger of its own; the job stops and resumes in between.
+
+        If no batch is due, the job gets one trigger without rows, so that its tables exist in any case.
+        """
+        due = [number for number in self._remaining if until is None or number <= until]
+        for batch_no in due or [until or 0]:
             self.append_until(batch_no)
             job.catch_up(self.stream())

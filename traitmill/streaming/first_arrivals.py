@@ -6,18 +6,17 @@ from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from traitmill.concurrency import run_together
-from traitmill.functions.instants import DAY, day_start, micros
-from traitmill.operators.reshape import stack
-from traitmill.sources.small_tables import collect_small, literal_frame
-from traitmill.streaming.feed import ARRIVAL_ORDER, CUSTOMER_DAY, MAX_DELAY, is_usable, with_arrival_order
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch
+from traitmill.functions.instants import day_start, micros, utc_date
+from traitmill.operators.reshape import first_per_key, stack
+from traitmill.streaming.feed import ARRIVAL_ORDER, MAX_DELAY, VISIT_DAY, is_usable, visit_day, with_arrival_order
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, appended_by, not_appended_yet
 from traitmill.workspace import Workspace
 
-_OTHER_SLOT = {"a": "b", "b": "a"}
+_KEYS = ["customer_id", VISIT_DAY]
 
 
 @dataclass(frozen=True)
@@ -30,23 +29,22 @@ class Screened:
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far the feed had come after a micro-batch, and the slot that holds the customer-days seen by then.
+    """How far the feed had come after a micro-batch, and the days that could still receive rows then.
 
     Times are in microseconds. ``batch_no`` is the last batch of the feed, which may go on in the next micro-batch;
     ``newest_time`` includes its rows and ``newest_time_before`` does not.
     """
 
     micro_batch: int = -1
-    slot: str = "b"
     batch_no: int | None = None
     newest_time_before: int | None = None
     newest_time: int | None = None
+    open_days: tuple[str, ...] = ()
 
-    def after(self, batch_no: int, newest_time: int | None) -> _Progress:
-        """The progress once more rows have come: of the same batch or a later one, and with this newest time."""
-        before = self.newest_time_before if batch_no == self.batch_no else self.newest_time
-        newest = max((time for time in (self.newest_time, newest_time) if time is not None), default=None)
-        return replace(self, batch_no=batch_no, newest_time_before=before, newest_time=newest)
+    def newest_before(self, batch_no: Column) -> Column:
+        """The newest time that earlier micro-batches have brought in batches before this one."""
+        goes_on = batch_no == F.lit(self.batch_no)
+        return F.when(goes_on, self.newest_time_before).otherwise(self.newest_time).cast("long")
 
 
 class FirstArrivalFilter:
@@ -55,9 +53,8 @@ class FirstArrivalFilter:
     A row is late if it is at least ``max_delay`` older than the newest time in any earlier batch of the feed. This is a
     watermark, but one that is exact to the microsecond and independent of the trigger.
 
-    The state is the customer-days seen, without the days that only late rows could still reach. Each micro-batch
-    writes it into the one of two slots that it did not read, so the state stays bounded and a repeated micro-batch
-    finds its predecessor's intact.
+    The state is the rows let through, partitioned by day and micro-batch. A micro-batch looks its own keys up in the
+    open days that it has rows for and appends only the new ones. Days that only late rows could reach are forgotten.
     """
 
     def __init__(self, job: StreamJob, max_delay: timedelta = MAX_DELAY):
@@ -67,52 +64,60 @@ class FirstArrivalFilter:
 
     def apply(self, batch: DataFrame, batch_id: int) -> Screened:
         """Screen one micro-batch and advance the state."""
-        batch = with_arrival_order(batch, batch_id)
-        previous = self._progress_before(batch_id)
-        cutoffs, reached = self._cutoffs(batch, previous)
-        progress = replace(reached, micro_batch=batch_id, slot=_OTHER_SLOT[previous.slot])
-
-        listed = literal_frame(batch.sparkSession, cutoffs.items(), "batch_no int, cutoff bigint")
-        rows = batch.join(listed.select("batch_no", F.timestamp_micros("cutoff").alias("cutoff_ts")), "batch_no")
+        batch, previous = with_arrival_order(batch, batch_id), self._progress_before(batch_id)
+        feed_batches = self._feed_batches(batch, previous)
+        summary = self._summary(feed_batches)
+        if summary.batches > 1:
+            # One row per append to the feed, so fewer than the files that Spark has listed for this micro-batch.
+            rows = batch.join(F.broadcast(feed_batches.select("batch_no", "cutoff_ts")), "batch_no")
+        else:
+            rows = batch.withColumn("cutoff_ts", F.timestamp_micros(F.lit(summary.cutoff).cast("long")))
         rows = rows.withColumn("is_late", F.expr("coalesce(visit_timestamp <= cutoff_ts, false)"))
-        details = [name for name in batch.columns if name not in (*ARRIVAL_ORDER, "customer_id")]
-        candidates = rows.where(is_usable() & ~F.col("is_late")).select(
-            "customer_id",
-            day_start("visit_timestamp").alias("window_start"),
-            F.struct(*ARRIVAL_ORDER, *details).alias("visit"),
+
+        closed = {day for day in (*previous.open_days, *summary.days) if day < (summary.first_open_day or "")}
+        touched = set(summary.days) - closed
+        on_time = rows.where(is_usable() & ~F.col("is_late")).select(*batch.columns, visit_day())
+        order = list(dict.fromkeys([*ARRIVAL_ORDER, *batch.columns]))
+        firsts = first_per_key(on_time, _KEYS, order).withColumn("window_start", day_start("visit_timestamp"))
+        new = not_appended_yet(self.seen, firsts, _KEYS, batch_id, within=F.col(VISIT_DAY).isin(touched))
+        append_batch(self.seen, new, batch_id, partition_by=[VISIT_DAY])
+
+        self.seen.forget_partitions(VISIT_DAY, closed & set(previous.open_days))
+        open_days = tuple(sorted(set(previous.open_days) - closed | touched))
+        reached = summary.last.asDict() if summary.last else {}
+        progress = replace(previous, micro_batch=batch_id, open_days=open_days, **reached)
+        # Two notes take turns, so that a repeated micro-batch finds its predecessor's intact.
+        self._notes.write_note(f"{batch_id % 2}.json", asdict(progress))
+        return Screened(rows, appended_by(self.seen, batch_id).drop(VISIT_DAY))
+
+    def _feed_batches(self, batch: DataFrame, previous: _Progress) -> DataFrame:
+        """One row per batch of the feed in this micro-batch, with its days, its cutoff and the progress after it."""
+        own = batch.groupBy("batch_no").agg(
+            F.unix_micros(F.max("visit_timestamp")).alias("newest_time"), F.collect_set(visit_day()).alias("days")
         )
-        if previous.micro_batch >= 0:
-            candidates = stack([candidates, self._open_days(previous, next(iter(cutoffs.values()), None))])
-
-        # A day seen before has a row without a visit, and so gets no visit now.
-        first_visit = F.expr("if(count(visit) = count(*), min(visit), NULL) AS visit")
-        self._store(candidates.groupBy(CUSTOMER_DAY).agg(first_visit), progress)
-        return Screened(rows, self._state(progress).where("visit IS NOT NULL").select(*CUSTOMER_DAY, "visit.*"))
-
-    def _cutoffs(self, batch: DataFrame, progress: _Progress) -> tuple[dict[int, int | None], _Progress]:
-        """The cutoff of each feed batch in this micro-batch, in order, and the progress after the last one."""
-        newest_times = batch.groupBy("batch_no").agg(F.unix_micros(F.max("visit_timestamp")))
-        cutoffs = {}
-        for batch_no, newest_time in sorted(collect_small(newest_times, "feed batches in one micro-batch")):
-            progress = progress.after(batch_no, newest_time)
-            before = progress.newest_time_before
-            cutoffs[batch_no] = None if before is None else before - self._max_delay
-        return cutoffs, progress
-
-    def _open_days(self, progress: _Progress, cutoff: int | None) -> DataFrame:
-        seen = self._state(progress).select(CUSTOMER_DAY)
-        return seen if cutoff is None else seen.where(F.unix_micros("window_start") + micros(DAY) > cutoff)
-
-    def _state(self, progress: _Progress) -> DataFrame:
-        return self.seen.read().where((F.col("slot") == progress.slot) & (F.col(MICRO_BATCH) == progress.micro_batch))
-
-    def _store(self, state: DataFrame, progress: _Progress) -> None:
-        labels = {MICRO_BATCH: F.lit(progress.micro_batch).cast("long"), "slot": F.lit(progress.slot)}
-        self.seen.replace_partitions(state.withColumns(labels), "slot")
-        self._notes.write_note(f"{progress.slot}.json", asdict(progress))
+        in_order = Window.partitionBy(F.isnull("batch_no")).orderBy("batch_no")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        before = F.greatest(F.max("newest_time").over(earlier), previous.newest_before(F.col("batch_no")))
+        return own.coalesce(1).withColumn("newest_time_before", before).withColumns(
+            {
+                "newest_time": F.greatest("newest_time", "newest_time_before", F.lit(previous.newest_time)),
+                "cutoff_ts": F.timestamp_micros(F.col("newest_time_before") - self._max_delay),
+            }
+        )
+
+    @staticmethod
+    def _summary(feed_batches: DataFrame) -> Row:
+        first_cutoff = F.min_by("cutoff_ts", "batch_no")
+        return feed_batches.agg(
+            F.count("*").alias("batches"),
+            F.unix_micros(first_cutoff).alias("cutoff"),
+            utc_date(first_cutoff).cast("string").alias("first_open_day"),
+            F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
+            F.max(F.struct("batch_no", "newest_time_before", "newest_time")).alias("last"),
+        ).first()
 
     def _progress_before(self, batch_id: int) -> _Progress:
-        noted = [_Progress(**note) for slot in _OTHER_SLOT if (note := self._notes.read_note(f"{slot}.json"))]
+        noted = [_Progress(**note) for turn in range(2) if (note := self._notes.read_note(f"{turn}.json"))]
         earlier = [progress for progress in noted if progress.micro_batch < batch_id]
         return max(earlier, key=lambda progress: progress.micro_batch, default=_Progress())
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from traitmill.functions.instants import parse_instant
+from traitmill.sources.small_tables import literal_frame
 from traitmill.sources.warehouse import Table
 from traitmill.workspace import Workspace
 
@@ -18,6 +22,8 @@ MICRO_BATCH = "micro_batch"
 _POLL_SECONDS = 5
 _SKIPPED_NOTE = "started_at_end.json"
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A named job with its own tables and checkpoint. A job of the same name resumes where the last one stopped."""
@@ -45,10 +51,16 @@ class StreamJob(ABC):
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                for query in queries:
+                    self.watch(query)
         finally:
             for query in queries:
                 query.stop()
 
+    def watch(self, query: StreamingQuery) -> None:
+        """Called for each query every few seconds while ``run`` waits, and once it has ended."""
+        logger.debug("stream job %s: %s", self.tables.name, query.status["message"])
+
     def writer(self, rows: DataFrame, trigger: dict[str, Any], query: str = "main") -> DataStreamWriter:
         """A writer for one of the job's queries, checkpointed in the warehouse."""
         writer = rows.writeStream.option("checkpointLocation", (self.checkpoint / query).path)
@@ -60,6 +72,29 @@ class StreamJob(ABC):
         return self.writer(rows, trigger, table.name).toTable(table.full_name, "parquet")
 
 
+class WatermarkedJob(StreamJob):
+    """A job under Spark's own watermark, which lies ``max_delay`` before the newest time of any earlier trigger.
+
+    What counts as late therefore depends on the triggers: the fewer there are, the less is dropped. While ``run``
+    waits, it stores in the table ``dropped`` each trigger's ``watermark`` and the ``dropped_rows`` that Spark reports.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, max_delay: timedelta):
+        super().__init__(workspace, name)
+        self.dropped = self.tables.table("dropped")
+        self.max_delay = max_delay
+        self._recorded = -1
+
+    def watch(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            if progress.numInputRows and progress.batchId > self._recorded:
+                dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+                row = parse_instant(progress.eventTime["watermark"]), dropped
+                report = literal_frame(self.workspace.spark, [row], "watermark timestamp, dropped_rows bigint")
+                append_batch(self.dropped, report, progress.batchId)
+                self._recorded = progress.batchId
+
+
 class MicroBatchJob(StreamJob):
     """A job that handles each micro-batch with batch operators and keeps what it must remember in tables.
 
@@ -94,11 +129,26 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int, partition_by: Seq
     table.replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_label(batch_id))), *partition_by, MICRO_BATCH)
 
 
+def appended_by(table: Table, batch_id: int) -> DataFrame:
+    """One micro-batch's rows. Spark knows their size, and broadcasts them while they are few."""
+    return table.read().where(F.col(MICRO_BATCH) == batch_label(batch_id)).drop(MICRO_BATCH)
+
+
+def appended_earlier(
+    table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, within: Column | None = None
+) -> DataFrame:
+    """What earlier micro-batches have appended under the keys of ``rows``. ``within`` narrows the partitions searched.
+
+    The keys of a small micro-batch are broadcast, so the table is scanned but only their own rows are shuffled.
+    """
+    earlier = table.read().where(F.col(MICRO_BATCH) < batch_label(batch_id))
+    return (earlier if within is None else earlier.where(within)).join(rows.select(*keys), list(keys), "left_semi")
+
+
 def not_appended_yet(
     table: Table, rows: DataFrame, keys: Sequence[str], batch_id: int, within: Column | None = None
 ) -> DataFrame:
-    """Those of ``rows`` whose keys no earlier micro-batch has appended. ``within`` narrows the partitions searched."""
+    """Those of ``rows`` whose keys no earlier micro-batch has appended."""
     if not table.exists():
         return rows
-    earlier = table.read().where(F.col(MICRO_BATCH) < batch_label(batch_id))
-    return rows.join(earlier if within is None else earlier.where(within), list(keys), "left_anti")
+    return rows.join(appended_earlier(table, rows, keys, batch_id, within), list(keys), "left_anti")

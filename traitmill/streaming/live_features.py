@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.features.compute import compute_features
 from traitmill.features.definition import FeatureDefinition
+from traitmill.features.run import Latest, store_features
 from traitmill.features.windowed import WindowedSums
 from traitmill.functions.instants import Instant, parse_instant
 from traitmill.functions.text import quoted, sql_text
@@ -16,25 +16,27 @@ from traitmill.operators.asof import History, asof_join
 from traitmill.operators.reshape import explode_mentions, first_per_key
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.operators.trailing import trailing_sums
-from traitmill.sources.inputs import with_tables
+from traitmill.sources.scratch import Scratch
 from traitmill.streaming.feed import ARRIVAL_ORDER
 from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, append_batch, not_appended_yet
 from traitmill.workspace import Workspace
 
+_TOTALS_NOTE = "totals_of_batch.json"
+
 
 class LiveFeatures(MicroBatchJob):
     """Keeps a ``WindowedSums`` definition current in its feature table, for a snapshot that is still to come.
 
-    The job stores the values it started from and, apart from them, what each micro-batch adds per customer. The feature
-    table is set to their total and never incremented, so a repeated micro-batch cannot be counted twice.
+    A micro-batch first stores the new totals of its own customers, and then sets these in the feature table. A second
+    attempt reuses the stored totals, so nothing is counted twice. Only the batch's customers are added up or shuffled;
+    the snapshot's files are rewritten, as Parquet has no other way to change a row.
     """
 
     def __init__(
         self, workspace: Workspace, definition: FeatureDefinition, snapshot: Instant, name: str = "live_features"
     ):
         super().__init__(workspace, name)
-        self.starting = self.tables.table("starting_values")
-        self.additions = self.tables.table("additions")
+        self.totals = self.tables.table("totals")
         self.features = workspace.store().table(definition.table)
         self._definition = definition
         self._sums = WindowedSums.of(definition)
@@ -43,26 +45,24 @@ class LiveFeatures(MicroBatchJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Store every customer's values over the events from before the feed. Call it once, before the first start."""
-        read = with_tables(self.workspace.read, **{self._sums.source: history})
-        computed = compute_features(self._spine, read, [self._definition], checked=False)
-        self.starting.replace(computed.filled())
-        self.features.merge(self.starting.read(), [self._snapshot])
-        self.workspace.store().describe(computed.features)
+        before_feed = self.workspace.with_inputs(**{self._sums.source: history})
+        store_features(before_feed, self._spine, [self._definition], latest=Latest.NEVER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sums, keys = self._sums, self._spine.keys
-        added = trailing_sums(self._spine, batch, sums.time, sums.measures(), sums.windows, keep_gaps=False)
-        append_batch(self.additions, added, batch_id)
-
-        columns = [name for name in added.columns if name not in keys]
-        parts = self.starting.read().unionByName(self.additions.read(), allowMissingColumns=True)
-        is_known = F.bool_or(F.isnull(MICRO_BATCH)).alias("_is_known")
-        totals = parts.groupBy(keys).agg(is_known, *[F.sum(quoted(name)).alias(name) for name in columns])
-        self.features.merge(totals.where("_is_known").drop("_is_known"), [self._snapshot])
+        if self.checkpoint.read_note(_TOTALS_NOTE) != batch_id:
+            self.totals.replace(self._new_totals(batch))
+            self.checkpoint.write_note(_TOTALS_NOTE, batch_id)
+        self.features.update(self.totals.read(), self._snapshot)
 
     def result(self) -> DataFrame:
-        partition = self.features.period.of_instant(self._snapshot)
-        return self.features.read([partition]).where(F.col(SNAPSHOT) == self._snapshot)
+        return self.features.read_at(self._snapshot)
+
+    def _new_totals(self, batch: DataFrame) -> DataFrame:
+        sums, keys = self._sums, self._spine.keys
+        added = trailing_sums(self._spine, batch, sums.time, sums.measures(), sums.windows, keep_gaps=False)
+        columns = [quoted(name) for name in added.columns if name not in keys]
+        both = self.result().alias("stored").join(added.alias("added"), keys)
+        return both.selectExpr(*keys, *[f"stored.{name} + coalesce(added.{name}, 0) AS {name}" for name in columns])
 
 
 class SegmentEntries(MicroBatchJob):
@@ -105,6 +105,7 @@ class PointInTimeEnrichment(MicroBatchJob):
 
     The input ``history`` has ``snapshot_ts`` and ``written_at``. A row is known once both have passed, and of the known
     rows the newest snapshot wins, in its newest version. So a restatement never leaks into an earlier visit.
+    The history is scanned once per micro-batch, and only the rows of the batch's customers go further.
     """
 
     def __init__(self, workspace: Workspace, history: str, columns: Sequence[str], name: str = "enrichment"):
@@ -116,7 +117,9 @@ class PointInTimeEnrichment(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         visits, version = batch.select("arrival_id", "customer_id", "visit_timestamp"), [SNAPSHOT, "written_at"]
         known = History(self.workspace.read(self._history), F.greatest(*version), self._columns, rank_by=version)
-        append_batch(self.enriched, asof_join(visits, "customer_id", "visit_timestamp", known), batch_id)
+        with Scratch(batch.sparkSession) as scratch:
+            enriched = asof_join(visits, "customer_id", "visit_timestamp", known, scratch=scratch)
+            append_batch(self.enriched, enriched, batch_id)
 
     def result(self) -> DataFrame:
         return self.enriched.read().drop(MICRO_BATCH)
