@@ -181,4 +181,5 @@ def _alignments(pairs: DataFrame) -> DataFrame:
         similarity = scores / (MATCH * np.diff(items.offsets))
         return batch["doc_id"], batch["item_id"], scores, similarity, *(spans + batch["offset"].to_numpy())
 
-    return map_slices(pairs, score, "doc_id long, item_id long, score long, similarity double, start long, end long", "passage")
+    schema = "doc_id long, item_id long, score long, similarity double, start long, end long"
+    return map_slices(pairs, score, schema, "passage")

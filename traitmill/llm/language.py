@@ -46,7 +46,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> LanguageModel:
-        """Count the n-grams of all whole texts that have a ``lang``. The model's size depends on the languages alone."""
+        """Count the n-grams of all whole texts that have a ``lang``. The model grows only with the languages."""
         rows = documents(labelled, "lang").where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
         languages = tuple(sorted(row.lang for row in rows.select("lang").distinct().collect()))
         if not languages:
@@ -182,7 +182,8 @@ def _ngram_cells(texts: pa.Array, bits: int) -> tuple[list[np.ndarray], np.ndarr
     """The cells of all bigrams and 4-grams, where each phrase's n-grams begin, and where each text's phrases begin."""
     words = Words.of(pc.binary_join_element_wise("", texts.cast(pa.string()), "  ", " "), digits=False)
     per_word = words.ends - words.starts + 1
-    fourgrams = integers_at(words.data * words.is_word, "<u4").astype(np.uint32).take(ranges(words.starts - 1, per_word))
+    at_every_byte = integers_at(words.data * words.is_word, "<u4").astype(np.uint32)
+    fourgrams = at_every_byte.take(ranges(words.starts - 1, per_word))
     hashed = _BIGRAM_CELLS + ((fourgrams * _HASH_MULTIPLIER) >> (32 - bits))
 
     phrases = -(-np.diff(words.offsets) // _PHRASE_WORDS)

@@ -145,7 +145,7 @@ def labelled_paragraphs() -> Iterator[tuple[str, str]]:
     wordings += [(family, name) for family, name in named if "License" in name]
     for family, texts in (NOTICES | {UNKNOWN: LOOKALIKES}).items():
         wordings += [(family, variant) for text in texts for variant in _variants(text)]
-    return ((family, opening + text) for (family, text), opening in product(wordings, OPENINGS) if _fits(family, opening))
+    return ((family, opening + text) for family, text in wordings for opening in OPENINGS if _fits(family, opening))
 
 
 def _variants(text: str) -> Iterator[str]:

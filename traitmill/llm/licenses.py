@@ -113,14 +113,17 @@ class LicenseModel:
         return replace(self, **best.asDict()) if best else self
 
 
-def license_paragraphs(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_match: float = 0.7) -> DataFrame:
-    """The paragraphs that the model takes for a licence: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``.
+def license_paragraphs(
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_match: float = 0.7
+) -> DataFrame:
+    """The paragraphs taken for a licence: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``.
 
     ``template_match`` is the largest share of a template's n-grams that the paragraph holds, and a prediction is
     ``confirmed`` if both figures reach their minimum. Every paragraph of every text is classified; one without any
     of the model's features is ``unknown``. Odd rows are read as ``tables.documents`` says.
     """
-    paragraphs = documents(docs).select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    each_paragraph = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    paragraphs = documents(docs).select("doc_id", each_paragraph)
     # Every feature has a telling word, so looking for those first spares building n-grams that cannot be features.
     cues = sorted({word for gram in model.vocabulary for word in gram.split()})
     words = _words(F.col("text"))
@@ -186,10 +189,8 @@ def _features(words: Column) -> Column:
 
 def _probabilities(temperature: Column, unknown_bias: Column) -> Column:
     """The softmax of the column ``logits``, whose first entry is that of ``unknown``."""
-    powers = F.transform(
-        "logits",
-        lambda logit, place: F.exp((logit - F.array_max("logits") + unknown_bias * (place == 0).cast("int")) / temperature),
-    )
+    biased = F.transform("logits", lambda logit, place: F.when(place == 0, logit + unknown_bias).otherwise(logit))
+    powers = F.transform(biased, lambda logit: F.exp((logit - F.array_max("logits")) / temperature))
     return _once(powers, lambda values: F.transform(values, lambda value: value / _total(values)))
 
 

@@ -57,7 +57,7 @@ class MinHasher:
         for function, multiplier in zip(minima, seeds.astype(np.uint32) | 1, strict=True):
             function[sizes > 0] = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), firsts)
 
-        # Multiplying orders the shingles well but leaves the low bits of different functions related; mixing cures that.
+        # Multiplying orders the shingles well, but the functions' low bits stay related until they are mixed.
         minima = mix(minima.T + seeds)
         fields = (minima & ((1 << self.bits) - 1)).reshape(len(sets), -1, 64 // self.bits)
         signatures = np.bitwise_or.reduce(fields << np.arange(0, 64, self.bits, dtype=np.uint64), axis=2)

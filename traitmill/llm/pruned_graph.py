@@ -64,7 +64,7 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, s
     usable[:, 1:] &= proposed[:, 1:] != proposed[:, :-1]
     distances = np.where(usable, _distances(vectors, proposed, vectors[nodes]), np.inf)
     order = np.argsort(distances, axis=1, kind="stable")[:, : usable.sum(axis=1).max()]
-    proposed, distances, usable = (np.take_along_axis(values, order, axis=1) for values in (proposed, distances, usable))
+    proposed, distances, usable = (np.take_along_axis(each, order, axis=1) for each in (proposed, distances, usable))
 
     ends = vectors[proposed]
     between = np.maximum(1 - ends @ ends.transpose(0, 2, 1), 1e-7)
