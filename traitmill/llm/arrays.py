@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -125,3 +126,15 @@ def hash_ngrams(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
         hashes = hashes * GOLDEN + words[step : step + len(hashes)]
     counts = np.maximum(lengths + padding - size + 1, 0)
     return mix(hashes[ranges(offsets_of(lengths + padding)[:-1], counts)]), offsets_of(counts)
+
+
+def compress_columns(*columns: np.ndarray) -> bytes:
+    """Equally long integer columns as one value. Bytes of equal weight are put together, which compresses well."""
+    matrix = np.stack(columns, dtype=np.int64, casting="unsafe")
+    return zstandard.compress(matrix.view(np.uint8).reshape(*matrix.shape, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def expand_columns(compressed: bytes, count: int) -> np.ndarray:
+    """The ``count`` columns in a value of ``compress_columns``, as rows of signed 64-bit integers."""
+    planes = np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(count, 8, -1)
+    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int64)[:, :, 0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import binary_column, flatten, list_column, marked_runs, merge_spans, offsets_of, ranges
 from traitmill.llm.shared_stretches import PART_WINDOWS, shared_stretches
-from traitmill.llm.suffix_ranks import SHORTEST_DEPTH, shared_suffixes
+from traitmill.llm.suffix_ranks import SHORTEST_DEPTH, rank_suffixes, repeated_positions
 from traitmill.llm.tables import Workbench, documents, join_groups, salts_in_use, stored
 from traitmill.llm.tasks import Columns, map_slices
 
@@ -41,23 +41,26 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFram
 
 def _repeated_spans(texts: DataFrame, length: int, bench: Workbench) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of spans, which may overlap, that cover exactly the bytes to remove."""
+    with Workbench(texts.sparkSession) as first_steps:
+        stretches = bench.materialize(_stretches_once(texts, length, first_steps))
+    copies, originals = stretches.where("bytes IS NULL").drop("bytes"), stretches.where("bytes IS NOT NULL").drop("end")
+    alike_together = bench.materialize(shared_stretches(originals, length, bench)).orderBy("sketch", "doc_id")
+    later = repeated_positions(rank_suffixes(alike_together.drop("sketch"), length, bench))
+    return copies.unionByName(later.withColumn("end", F.col("end") + length - 1))
+
+
+def _stretches_once(texts: DataFrame, length: int, bench: Workbench) -> DataFrame:
+    """The stretches that may hold a repeat. Their ``bytes`` are null if a smaller document has the same stretch."""
     parts = (
         texts.where(F.length("bytes") >= length)
         .selectExpr("doc_id", "bytes", f"explode(sequence(0L, length(bytes) - {length}, {PART_WINDOWS})) AS start")
         .selectExpr("doc_id", "start", f"substring(bytes, int(start) + 1, {PART_WINDOWS + length - 1}) AS bytes")
     )
-    stretches = bench.materialize(shared_stretches(parts, length, bench, cut=True))
-    distinct = bench.materialize(stretches.groupBy("bytes").agg(F.min("doc_id").alias("owner"), salts_in_use("doc_id")))
-    owned = bench.materialize(
-        join_groups(stretches, distinct, "bytes").selectExpr(
-            "doc_id", "start", "start + length(bytes) AS end", "if(doc_id = owner, bytes, NULL) AS bytes"
-        )
+    stretches = bench.materialize(shared_stretches(parts, length, bench, cut=True).drop("sketch"))
+    distinct = stretches.groupBy("bytes").agg(F.min("doc_id").alias("owner"), salts_in_use("doc_id"))
+    return join_groups(stretches, distinct, "bytes").selectExpr(
+        "doc_id", "start", "start + length(bytes) AS end", "if(doc_id = owner, bytes, NULL) AS bytes"
     )
-    copies, originals = owned.where("bytes IS NULL").drop("bytes"), owned.where("bytes IS NOT NULL").drop("end")
-
-    suffixes = shared_suffixes(shared_stretches(originals, length, bench), length, bench)
-    later = suffixes.where("doc_id > first_doc").selectExpr("doc_id", "position AS start", f"position + {length} AS end")
-    return copies.unionByName(later)
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:

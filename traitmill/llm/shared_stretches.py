@@ -48,6 +48,7 @@ def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool
 
     Both have ``doc_id``, ``start`` and ``bytes``, and each window lies in one row at most. With ``cut``, stretches are
     also cut at places chosen by their content, so that copies of a passage fall into identical short stretches.
+    Stretches that overlap in content tend to have the same ``sketch``.
     """
     runs = bench.materialize(_shared_runs(parts, length))
 
@@ -61,10 +62,12 @@ def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool
         begins[1:-1] = (row[1:] != row[:-1]) | (first[1:] > end[:-1]) | (cut & (run[1:] & _CUT_MARK > 0))
         row, first, end = row[begins[:-1]], first[begins[:-1]], end[begins[1:]]
         sizes = end - first + length - 1
-        content = binary_column(data[ranges(offsets[row] + first, sizes)], offsets_of(sizes))
-        return batch["doc_id"].take(row), batch["start"].to_numpy()[row] + first, content
+        content, bounds = data[ranges(offsets[row] + first, sizes)], offsets_of(sizes)
+        inside = np.column_stack([bounds[:-1], bounds[1:] - 7]).ravel()
+        sketch = np.minimum.reduceat(integers_at(content, "<u8") * GOLDEN, inside)[::2].astype(np.int64)
+        return batch["doc_id"].take(row), batch["start"].to_numpy()[row] + first, binary_column(content, bounds), sketch
 
-    return map_slices(parts.join(runs, _PART), extract, "doc_id long, start long, bytes binary", "bytes")
+    return map_slices(parts.join(runs, _PART), extract, "doc_id long, start long, bytes binary, sketch long", "bytes")
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

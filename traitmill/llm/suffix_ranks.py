@@ -1,128 +1,198 @@
 """The order of suffixes up to a given depth, by distributed prefix doubling with discarding.
 
-A suffix starts with its first eight bytes as its rank. Each pass pairs a suffix's rank with that of the suffix a
-growing offset further on, has Spark sort the pairs, and ranks them anew, which doubles the depth that the ranks
-stand for. A suffix leaves as soon as no other document shares its rank.
-
-The sort is a sample sort in which pairs equal to a splitter form a range of their own. Such pairs all get the same
-rank, so they can be spread over any number of tasks, and a pair that fills a third of the corpus does no harm.
+A suffix starts with its first eight bytes as its rank. Each pass pairs the rank at every position with the one a
+growing offset further on, sorts all pairs across the cluster and ranks them anew, which doubles the depth that the
+ranks stand for. A suffix leaves as soon as no other document shares its rank, and the passes end when none is left.
+
+Positions are held in blocks, one table row each. The sort is a sample sort: Spark shuffles each block's pairs to the
+ranges between sampled splitters, each range is sorted by a task, and the new ranks are shuffled back. A block sends a
+pair only once, so a pair that fills a third of the corpus does no harm, and it sends them as compressed columns,
+which take a third of the space of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.llm.arrays import flatten, integers_at, ranges, run_bounds
+from traitmill.llm.arrays import (
+    compress_columns,
+    expand_columns,
+    flatten,
+    integers_at,
+    marked_runs,
+    offsets_of,
+    ranges,
+)
 from traitmill.llm.tables import Workbench, shuffle_partitions
-from traitmill.llm.tasks import Columns, map_partitions, map_slices, whole_groups
+from traitmill.llm.tasks import Columns, arrow_schema, map_partitions, map_slices
 
 SHORTEST_DEPTH = 16
 
-# A suffix is named by its document and its `place`: the start of its stretch, then its offset in the stretch.
-_OFFSET_BITS = 24
-_PAIRS = "doc_id long, place long, left long, right long"
-_RANKS = "doc_id long, place long, rank long, first_doc long"
+_FIRST_DEPTH = 8
+_BLOCKS = "stretches binary, states binary, pairs long, sample binary"
+_MESSAGES = "block long, range int, columns binary"
+_PAIRS_PER_RANGE = 1_000_000
+_SAMPLE_STEP, _MOST_SAMPLES = 2_003, 1 << 22
 
-# A rank is the number of its range, then its position among the range's distinct pairs.
-_RANGE_SHIFT = 40
-_PAIRS_PER_RANGE, _MOST_RANGES, _SAMPLES_PER_RANGE = 200_000, 1 << 19, 8
-_SIGN = np.uint64(1 << 63)
 
+@dataclass(frozen=True)
+class SuffixBlock:
+    """Some stretches of text, and a state for the suffix at each of their bytes.
 
-def shared_suffixes(stretches: DataFrame, depth: int, bench: Workbench) -> DataFrame:
-    """The suffixes whose first ``depth`` bytes may also begin a suffix in another document; all that do are listed.
+    At first a state is the byte itself. After a pass it is twice the suffix's rank, plus 1 if a smaller document
+    holds the same rank, or 0 if the suffix has left.
+    """
 
-    ``stretches`` has ``doc_id``, ``start`` and ``bytes``; suffixes end with their stretch. A suffix is reported as
-    ``doc_id`` and ``position``, with a ``rank`` that orders and equates suffixes as their first ``depth`` bytes do,
-    and the smallest document with that rank as ``first_doc``.
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def read(cls, row: Mapping[str, bytes]) -> SuffixBlock:
+        """The block in a table row."""
+        return cls(*expand_columns(row["stretches"], 3), *expand_columns(row["states"], 1))
+
+    def as_row(self, depth: int, offset: int) -> Columns:
+        """The table row, with the number and a sample of the pairs that the next pass will sort."""
+        _, left, right = self.pairs(depth, offset)
+        sample = _sort_keys(left[::_SAMPLE_STEP], right[::_SAMPLE_STEP]).tobytes()
+        stretches = compress_columns(self.doc_ids, self.starts, self.sizes)
+        return [stretches], [compress_columns(self.states)], [len(left)], [sample]
+
+    def pairs(self, depth: int, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions that still take part, their ranks at ``depth``, and the ranks ``offset`` further on."""
+        at = ranges(offsets_of(self.sizes)[:-1], np.maximum(self.sizes - depth - offset + 1, 0))
+        if depth == _FIRST_DEPTH:
+            ranks = integers_at(self.states.astype(np.uint8), ">u8").astype(np.uint64)
+        else:
+            ranks = self.states.view(np.uint64) >> 1
+            at = at[(ranks[at] > 0) & (ranks[at + offset] > 0)]
+        return at, ranks[at], ranks[at + offset]
+
+    def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, first position and end of each run of suffixes whose rank a smaller document holds."""
+        origins = offsets_of(self.sizes)
+        first, end = marked_runs(self.states & 1 == 1, origins)
+        stretch = np.searchsorted(origins, first, side="right") - 1
+        shift = self.starts[stretch] - origins[stretch]
+        return self.doc_ids[stretch], first + shift, end + shift
+
+
+def rank_suffixes(stretches: DataFrame, depth: int, bench: Workbench) -> DataFrame:
+    """Rows of ``SuffixBlock`` whose ranks order and equate suffixes as their first ``depth`` bytes do.
+
+    ``stretches`` has ``doc_id``, ``start`` and ``bytes``; suffixes end with their stretch. Neighbouring rows go into
+    one block, so the more alike they are, the less is shuffled.
     """
-    reached = SHORTEST_DEPTH
-    ranks = _rerank(bench.materialize(_first_pairs(stretches)))
-    while reached < depth:
-        offset = min(reached, depth - reached)
-        ranks, reached = _rerank(bench.materialize(_pair_up(ranks, offset))), reached + offset
-    ranks = bench.materialize(ranks)
-
-    # Each task has seen only its share of a splitter's suffixes. There are at most _MOST_RANGES splitters.
-    of_splitters = ranks.where(f"shiftright(rank, {_RANGE_SHIFT}) % 2 = 1")
-    firsts = of_splitters.groupBy("rank").agg(F.min("first_doc").alias("overall_first"))
-    return ranks.join(F.broadcast(firsts), "rank", "left").selectExpr(
-        "doc_id",
-        f"shiftright(place, {_OFFSET_BITS}) + place % {1 << _OFFSET_BITS} AS position",
-        "rank",
-        "coalesce(overall_first, first_doc) AS first_doc",
-    )
-
-
-def _first_pairs(stretches: DataFrame) -> DataFrame:
-    def pairs(batch: pa.RecordBatch) -> Columns:
+    reached, offset = _FIRST_DEPTH, _FIRST_DEPTH
+
+    def first_block(batch: pa.RecordBatch) -> Columns:
         data, offsets = flatten(batch["bytes"])
-        counts = np.maximum(np.diff(offsets) - SHORTEST_DEPTH + 1, 0)
-        at = ranges(offsets[:-1], counts)
-        ranks = (integers_at(data, ">u8") ^ _SIGN).view(np.int64)
-        places = ranges(batch["start"].to_numpy() << _OFFSET_BITS, counts)
-        return np.repeat(batch["doc_id"].to_numpy(), counts), places, ranks[at], ranks[at + 8]
-
-    return map_slices(stretches, pairs, _PAIRS, "bytes", size=1 << 17)
-
-
-def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
-    """Pair each rank with the one ``offset`` further on. If any suffix between has left, the longer string is unique."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tail = np.zeros((3, 0), np.int64)
-        for batch in batches:
-            rows = np.hstack([tail, [column.to_numpy() for column in batch.columns]])
-            (doc_id, place, rank), tail = rows, rows[:, -offset:]
-            at = np.flatnonzero((doc_id[offset:] == doc_id[:-offset]) & (place[offset:] == place[:-offset] + offset))
-            yield doc_id[at], place[at], rank[at], rank[at + offset]
-
-    by_stretch = ranks.select("doc_id", "place", "rank").repartition("doc_id", F.shiftright("place", _OFFSET_BITS))
-    return map_partitions(by_stretch.sortWithinPartitions("doc_id", "place"), pairs, _PAIRS)
-
-
-def _rerank(pairs: DataFrame) -> DataFrame:
-    """Sort the pairs, give equal ones one rank, and drop those that a single document holds."""
-    splitters = pairs.sparkSession.sparkContext.broadcast(_splitters(pairs))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            keys = _sort_keys(batch)
-            below = np.searchsorted(splitters.value, keys)
-            is_splitter = splitters.value.take(below, mode="clip") == keys if len(splitters.value) else False
-            yield *batch.columns, 2 * below + is_splitter
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "range", "share"):
-            doc_id, place, left, right, number, _ = (column.to_numpy() for column in batch.columns)
-            bounds = run_bounds(left, right)
-            firsts, sizes = bounds[:-1], np.diff(bounds)
-            ranks = (number[firsts] << _RANGE_SHIFT) + ranges(0, np.diff(run_bounds(number[firsts])))
-            first_doc = np.minimum.reduceat(doc_id, firsts)
-            stays = (number[firsts] % 2 == 1) | (first_doc != np.maximum.reduceat(doc_id, firsts))
-            rows, kept = np.repeat(stays, sizes), sizes * stays
-            yield doc_id[rows], place[rows], np.repeat(ranks, kept), np.repeat(first_doc, kept)
-
-    routed = map_partitions(pairs, route, f"{_PAIRS}, range long")
-    spread = routed.withColumn("share", F.expr(f"if(range % 2 = 1, hash(doc_id, shiftright(place, {_OFFSET_BITS})), 0)"))
-    ordered = spread.repartition("range", "share").sortWithinPartitions("left", "right", "share")
-    return map_partitions(ordered, rank, _RANKS)
-
-
-def _splitters(pairs: DataFrame) -> np.ndarray:
+        block = SuffixBlock(batch["doc_id"].to_numpy(), batch["start"].to_numpy(), np.diff(offsets), data)
+        return block.as_row(_FIRST_DEPTH, _FIRST_DEPTH)
+
+    unnamed = map_slices(stretches, first_block, _BLOCKS, "bytes", size=1 << 19)
+    blocks = bench.materialize(unnamed.withColumn("block", F.monotonically_increasing_id()))
+    while offset:
+        pairs = blocks.agg(F.sum("pairs")).first()[0]
+        if not pairs:
+            return blocks.limit(0)
+        following = min(reached + offset, depth - reached - offset)
+        blocks = bench.materialize(_rerank(blocks, _splitters(blocks, pairs), reached, offset, following))
+        reached, offset = reached + offset, following
+    return blocks
+
+
+def repeated_positions(blocks: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the runs of positions whose rank a smaller document holds."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (SuffixBlock.read(row).repeats() for row in _each_row(batches))
+
+    return map_partitions(blocks.select("stretches", "states"), runs, "doc_id long, start long, end long")
+
+
+class _SortedPairs:
+    """The distinct pairs in order, each with its ``first_doc`` and whether it is ``shared`` by several documents."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, doc_ids: np.ndarray, shared: np.ndarray | bool = False):
+        lefts, left_places = np.unique(left, return_inverse=True)
+        rights, right_places = np.unique(right, return_inverse=True)
+        distinct, self.places = np.unique(left_places << 32 | right_places, return_inverse=True)
+        self.left, self.right = lefts[distinct >> 32], rights[distinct & 0xFFFFFFFF]
+        self.first_doc = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(self.first_doc, self.places, doc_ids)
+        self.is_later = doc_ids > self.first_doc[self.places]
+        self.shared = np.zeros(len(distinct), bool)
+        self.shared[self.places[self.is_later | shared]] = True
+
+
+def _rerank(blocks: DataFrame, splitters: np.ndarray, depth: int, offset: int, following: int) -> DataFrame:
+    """One pass, from ranks at ``depth`` to ranks at ``depth + offset``."""
+    spark, schema = blocks.sparkSession, f"{_BLOCKS}, block long"
+    block_layout, message_layout = arrow_schema(schema), arrow_schema(_MESSAGES)
+    bounds = spark.sparkContext.broadcast(splitters)
+
+    def sort_block(block: SuffixBlock) -> tuple[np.ndarray, _SortedPairs]:
+        at, left, right = block.pairs(depth, offset)
+        return at, _SortedPairs(left, right, np.repeat(block.doc_ids, block.sizes)[at])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in _each_row(batches):
+            _, own = sort_block(SuffixBlock.read(row))
+            keys = _sort_keys(own.left, own.right)
+            cuts = np.concatenate([[0], np.searchsorted(keys, bounds.value), [len(keys)]])
+            used, columns = np.flatnonzero(np.diff(cuts)), (own.left, own.right, own.first_doc, own.shared)
+            parts = [compress_columns(*(column[cuts[n] : cuts[n + 1]] for column in columns)) for n in used]
+            yield np.full(len(used), row["block"]), used, parts
+
+    def answer(questions: pa.Table) -> pa.Table:
+        parts = [expand_columns(columns.as_py(), 4) for columns in questions["columns"]]
+        cuts = offsets_of(np.array([part.shape[1] for part in parts]))
+        left, right, doc_ids, shared = np.hstack(parts)
+        merged = _SortedPairs(left.view(np.uint64), right.view(np.uint64), doc_ids, shared == 1)
+        ranks = (questions["range"][0].as_py() + 1) << 32 | merged.places
+        states = (ranks << 1 | merged.is_later) * merged.shared[merged.places]
+        answers = [compress_columns(states[first:end]) for first, end in pairwise(cuts)]
+        return pa.table([questions["block"], questions["range"], answers], schema=message_layout)
+
+    def update(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = SuffixBlock.read(stored.to_pylist()[0])
+        at, own = sort_block(block)
+        answered = np.hstack([expand_columns(columns.as_py(), 1)[0] for columns in answers.sort_by("range")["columns"]])
+        states = np.zeros(len(block.states), np.int64)
+        states[at] = answered[own.places] | own.is_later
+        row = replace(block, states=states).as_row(depth + offset, following)
+        return pa.table([*row, stored["block"]], schema=block_layout)
+
+    active = blocks.where("pairs > 0").select("block", "stretches", "states")
+    tasks = min(len(splitters) + 1, shuffle_partitions(spark))
+    by_range = map_partitions(active, ask, _MESSAGES).repartitionById(tasks, F.col("range")).groupBy("range")
+    answers_by_block = by_range.applyInArrow(answer, _MESSAGES).groupBy("block")
+    return active.groupBy("block").cogroup(answers_by_block).applyInArrow(update, schema)
+
+
+def _splitters(blocks: DataFrame, pairs: int) -> np.ndarray:
     """Sorted pairs that cut all pairs into ranges of about equal size. They affect the balance, not the order."""
-    total = pairs.count()
-    wanted = min(max(8 * shuffle_partitions(pairs.sparkSession), total // _PAIRS_PER_RANGE), _MOST_RANGES)
-    sample = pairs.select("left", "right").sample(min(wanted * _SAMPLES_PER_RANGE / max(total, 1), 1.0), seed=0)
-    return np.unique(np.sort(_sort_keys(sample.toArrow()))[::_SAMPLES_PER_RANGE])
+    share = min(_MOST_SAMPLES * _SAMPLE_STEP / pairs, 1.0)
+    samples = blocks.select("sample").sample(share, seed=0).collect()
+    ordered = np.sort(np.frombuffer(b"".join(row.sample for row in samples), "S16"))
+    wanted = max(blocks.sparkSession.sparkContext.defaultParallelism, pairs // _PAIRS_PER_RANGE)
+    return np.unique(ordered[np.arange(1, wanted) * len(ordered) // wanted])
 
 
-def _sort_keys(pairs: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Pairs as 16-byte strings with the same order."""
-    both = np.column_stack([pairs["left"].to_numpy(), pairs["right"].to_numpy()])
-    return (both.view(np.uint64) ^ _SIGN).astype(">u8").view("S16").ravel()
+    return np.column_stack([left, right]).astype(">u8").view("S16").ravel()
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
