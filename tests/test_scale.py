@@ -11,7 +11,7 @@ from traitmill.bank.definitions import VISIT_COUNTS
 from traitmill.features.backfill import backfill
 from traitmill.features.compute import filled_features
 from traitmill.features.training import Lookup, load_training_set
-from traitmill.operators.skew import join_skewed, with_group_min
+from traitmill.operators.skew import join_salted, join_skewed, with_group_min
 from traitmill.operators.timeline import AT, MIN_RANGE_ROWS_SETTING, look_back
 from traitmill.plans import audiences, feature_frames, quality, streams
 from traitmill.plans.common import MORTGAGE_TARGET, customer_features, target_times
@@ -67,6 +67,13 @@ def test_a_hot_group_is_spread_over_tasks(skewed):
     assert largest_task_share(with_group_min(skewed.dropna(), ["key"], "id", "least").where("least >= 0")) < 2 / TASKS
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    lookup = spark.range(-1, 1_000).selectExpr("id AS key", "-id AS label")
+    joined = join_salted(skewed.dropna(), lookup, ["key"], ["id"])
+    assert joined.where("label = -key").count() == 20_000
+    assert largest_task_share(joined) < 2 / TASKS
+
+
 def test_null_keys_are_spread_over_tasks(spark, skewed):
     lookup = spark.range(100).selectExpr("id AS key", "id AS label")
     joined = join_skewed(skewed.where("key IS DISTINCT FROM -1"), lookup, "key")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from traitmill.functions.text import quoted, sql_text
 from traitmill.operators.ranking import exact_median, value_ranks
 from traitmill.operators.reshape import feature_values
+from traitmill.operators.skew import join_salted
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.sources.scratch import materialize
 from traitmill.sources.small_tables import literal_frame
@@ -97,7 +98,7 @@ def _ranks_from_zero(features: DataFrame, id_column: str, names: Sequence[str])
     """Each entity's ``rank_<n>`` in the n-th feature, where tied values share their mean rank.
 
     Correlation ignores a shift, so ranks are measured from that of the value 0. Zeros, by far the commonest value,
-    then need no lookup and cannot skew the join.
+    then need no lookup; the join of the other values is salted.
     """
     features = materialize(features.select(id_column, *map(quoted, names)))
     numbered = ", ".join(f"{position}, double({quoted(name)})" for position, name in enumerate(names))
@@ -106,7 +107,7 @@ def _ranks_from_zero(features: DataFrame, id_column: str, names: Sequence[str])
     places = value_ranks(values, "value", ["feature"]).join(origins, "feature")
     ranks = places.selectExpr("feature", "value", "rows_before + tied_rows / 2 - origin AS rank")
 
-    ranked = values.where("value != 0").join(ranks, ["feature", "value"]).select(id_column, "feature", "rank")
+    ranked = join_salted(values.where("value != 0"), ranks, ["feature", "value"], [id_column]).drop("value")
     everyone = features.selectExpr(id_column, "0 AS feature", "0D AS rank")
     columns = [F.expr(f"sum(if(feature = {n}, rank, 0D)) AS rank_{n}") for n in range(len(names))]
     return ranked.unionByName(everyone).groupBy(id_column).agg(*columns)

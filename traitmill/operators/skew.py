@@ -36,6 +36,16 @@ def with_group_min(rows: DataFrame, by: Sequence[str], value: str, output: str)
     return with_group_aggregate(rows, by, F.min, value, output, spread_by=value)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join that splits every key's ``rows`` by a hash of ``spread_by``, with or without adaptive execution.
+
+    A row of ``lookup`` is repeated only for the salts that its key has, so rare keys cost no copies.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), F.lit(SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A left or inner join on a key that may be the same, or null, in very many ``rows``. Their columns come first.
 

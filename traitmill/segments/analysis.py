@@ -13,6 +13,7 @@ from traitmill.functions.money import CENTS, to_cents
 from traitmill.functions.text import quoted, sql_text
 from traitmill.operators.ranking import value_ranks
 from traitmill.operators.reshape import stack
+from traitmill.operators.skew import join_salted
 from traitmill.sources.scratch import materialize
 from traitmill.sources.small_tables import literal_frame
 
@@ -111,4 +112,4 @@ def positive_value_tiers(rows: DataFrame, value: str, tiers: int) -> DataFrame:
     places = value_ranks(rows.where(is_positive), value).selectExpr(
         value, "rows_before AS rows_below", f"int(1 + {tiers} * rows_before div group_rows) AS tier"
     )
-    return stack([rows.where(~is_positive), rows.where(is_positive).join(places, value)])
+    return stack([rows.where(~is_positive), join_salted(rows.where(is_positive), places, [value], rows.columns)])
