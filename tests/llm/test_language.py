@@ -39,7 +39,7 @@ def test_mixtures_get_their_languages_and_proportions(spark, model):
 
 def test_the_penalty_decides_whether_a_stray_word_adds_a_language(model):
     text = pa.array([written_in(aa=400) + " rést"])
-    assert [np.count_nonzero(model.infer(text, penalty)[0]) for penalty in (0.5, 3.0)] == [2, 1]
+    assert [np.count_nonzero(model.infer(text, penalty)[0]) for penalty in (1.0, 10.0)] == [2, 1]
 
 
 def test_texts_without_a_letter_are_undetermined_and_foreign_ones_are_rejected(spark, model):

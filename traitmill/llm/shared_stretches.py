@@ -129,7 +129,8 @@ def _shared_runs(parts: DataFrame, length: int) -> DataFrame:
         keys = (shared[name][bounds[:-1]] for name in _PART)
         return pa.table([*keys, list_column(shared["run"].copy(), bounds)], schema=layout)
 
-    scattered = map_slices(parts, scatter, "bucket int, entries binary", "bytes")
+    # Where an entry goes depends on its slice, so a task that is run again must meet its rows in the same order.
+    scattered = map_slices(parts.sortWithinPartitions(*_PART), scatter, "bucket int, entries binary", "bytes")
     found = scattered.repartitionById(partitions, F.col("bucket")).groupBy("bucket").applyInArrow(gather, schema)
     return found.groupBy(_PART).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
 

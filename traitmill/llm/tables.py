@@ -52,10 +52,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", greatest: str = "text")
 def documents(rows: DataFrame, *others: str) -> DataFrame:
     """The ``doc_id`` and ``text`` of each document, and the columns named in ``others``.
 
-    A null text is empty, a row without an id is no document, and rows that share an id are one document with the
-    greatest of their texts. Further columns are ignored, whatever they are called.
+    A null text is empty and invalid UTF-8 gets replacement characters. A row without an id is no document, and rows
+    that share an id are one document with the greatest of their texts. Further columns are ignored, whatever they
+    are called.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return one_row_per_id(rows.select(F.col("doc_id").cast("long"), text.alias("text"), *others))
 
 

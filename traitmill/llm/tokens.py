@@ -91,7 +91,7 @@ class CachingEncoder:
         missing = [index for index, ids in enumerate(found) if ids is None]
         for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
             asked = missing[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragments[index].decode(errors="replace") for index in asked]
+            texts = [fragments[index].decode() for index in asked]
             for index, encoding in zip(asked, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 found[index] = array("I", encoding.ids).tobytes()
                 if len(fragments[index]) <= _LONGEST_CACHED:
