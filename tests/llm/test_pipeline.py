@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_COLUMNS, by_id, edited, prose
+from tests.llm.test_tokens import as_bytes, plain_ids
 from tests.support import rows_of
-from traitmill.llm.queries import packing_layout
 from traitmill.llm.tables import stored
 from traitmill.sources.small_tables import literal_frame
 
@@ -40,7 +40,9 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert rows_of(docs.select("doc_id", "text", "n_chars", "findings")) == [
         (n, text, len(text), "clash") for n, text in expected.items()
     ]
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packing_layout(docs))
+    packed = rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "start", "ids"))
+    ids = (plain_ids(corpus_pipeline.VOCABULARY, text, corpus_pipeline.END_ID) for text in expected.values())
+    assert b"".join(piece for *_, piece in packed) == b"".join(map(as_bytes, ids))
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

@@ -2,7 +2,8 @@
 
 The method is that of Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). It plans on the
 histogram of lengths, which has at most ``capacity`` entries whatever the size of the corpus. Spark then numbers the
-pieces of each length and joins them to the places that the plan holds for that length.
+pieces of each length and joins them to the places that the plan holds for that length. All this is done on lengths
+alone; the ids move once, at the end.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitmill.llm.tables import Workbench
+from traitmill.llm.tables import stored
 from traitmill.llm.tokens import ID_TYPE
 from traitmill.operators.ranking import with_rows_before
 from traitmill.sources.small_tables import literal_frame
@@ -60,24 +61,25 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     carried = pieces.drop("sequence_id", "offset", "sequence_tokens").where("length > 0")
-    with Workbench(spark) as bench:
-        keyed = bench.materialize(carried.select("doc_id", "start", "length", F.struct("*").alias("piece")))
-        lengths = keyed.groupBy(F.least("length", F.lit(capacity + 1))).count()
-        patterns = plan_patterns(dict(lengths.collect()), capacity)
-        ranked = with_rows_before(keyed, order=["doc_id", "start"], by=["length"])
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = stored(carried.select("doc_id", "start", "length", number, F.struct("*").alias("piece")))
+    lengths = numbered.groupBy(F.least("length", F.lit(capacity + 1))).count()
+    patterns = plan_patterns(dict(lengths.collect()), capacity)
 
     # Each length adds at most two patterns, so the number of slots is bounded by the capacity alone.
     slots = F.broadcast(literal_frame(spark, _slots(patterns), _SLOTS))
-    return (
-        ranked.join(slots, "length")
+    places = (
+        with_rows_before(numbered.drop("piece"), order=["doc_id", "start", "number"], by=["length"])
+        .join(slots, "length")
         .where("first_rank <= rows_before AND rows_before < end_rank")
         .selectExpr(
-            "piece.*",
+            "number",
             "first_sequence + (rows_before - first_rank) div copies AS sequence_id",
             "first_offset + (rows_before - first_rank) % copies * length AS offset",
             "filled AS sequence_tokens",
         )
     )
+    return numbered.join(places, "number").select("piece.*", "sequence_id", "offset", "sequence_tokens")
 
 
 def padded_length(tokens: Column, capacity: int) -> Column:
