@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from traitmill.llm.decontamination import drop_contaminated
 from traitmill.llm.language import LanguageModel, keep_identified
 from traitmill.llm.near_duplicates import drop_near_duplicates
-from traitmill.llm.queries import packing_layout
+from traitmill.llm.packing import cut_pieces, pack
 from traitmill.llm.secret_scan import SecretLedger, redact
 from traitmill.llm.tables import Workbench, stored
+from traitmill.llm.tokens import tokenize, tokenizer_file
 from traitmill.sources.inputs import parquet_inputs
 from traitmill.sources.scratch import fresh_folder
 
+VOCABULARY, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 1024
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not mainly in one of them."""
@@ -46,8 +49,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
-    return packing_layout(docs)
+    """Tokenize the documents and place their pieces, each with its ids and their checksum, in training sequences."""
+    pieces = cut_pieces(tokenize(docs, tokenizer_file(VOCABULARY), END_ID), SEQUENCE_TOKENS)
+    return pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
