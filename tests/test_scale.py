@@ -18,7 +18,7 @@ from traitmill.plans.common import MORTGAGE_TARGET, customer_features, target_ti
 from traitmill.session import using_settings
 from traitmill.sources.scratch import Scratch
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_RANGE_ROWS_SETTING: 1}
 TASKS = 12
 
 
@@ -30,7 +30,7 @@ def physical_plan(frame, capsys):
 @pytest.fixture
 def skewed(spark):
     """Rows a minute apart, a third under one key and a third without any, in a session that repairs no skew."""
-    rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS, MIN_RANGE_ROWS_SETTING: 1}
+    rigid = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": TASKS}
     with using_settings(spark, AS_IF_LARGE | rigid):
         key = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id div 30 END AS key"
         yield spark.range(30_000, numPartitions=TASKS).selectExpr("id", key, f"id * 60000000 AS {AT}")
