@@ -7,7 +7,6 @@ A prediction stands only if the paragraph also contains most of one of that fami
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 from traitmill.llm import license_texts
 from traitmill.llm.license_texts import UNKNOWN
 from traitmill.llm.tables import Workbench, documents, stored
+from traitmill.sources.small_tables import literal_array
 
 # A blank line ends a paragraph, and so does a line that ends a sentence. Hard-wrapped sentences stay whole.
 _PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
@@ -210,5 +210,5 @@ def _safe_log(value: Column) -> Column:
 def _constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Configuration-sized rows as one literal that the JVM expands."""
     names = StructType.fromDDL(schema).names
-    listed = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{schema}>>")))
+    listed = literal_array((dict(zip(names, row, strict=True)) for row in rows), f"struct<{schema}>")
+    return spark.range(0, 1, 1, 1).select(F.inline(listed))

@@ -27,7 +27,7 @@ class Workbench(Scratch):
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for a result that is handed back lazily; the files stay in the shared folder."""
+    """Compute ``rows`` once for a result that is handed back lazily; the files stay until the application ends."""
     return Workbench(rows.sparkSession).materialize(rows)
 
 
