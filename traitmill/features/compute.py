@@ -49,11 +49,11 @@ class ComputedFeatures:
         """Names of the features that one definition gave."""
         return tuple(feature.feature_name for feature in self.features if feature.definition == definition.name)
 
-    def require_unique_keys(self) -> None:
-        """Fail if a definition multiplied the rows by giving an id and snapshot twice."""
-        repeated = self.rows.groupBy(self.spine.keys).count().where("count > 1")
-        (example,) = repeated.select(F.min(self.spine.id_column)).first()
-        if example is not None:
+    def require_unique_keys(self, spine_rows: int) -> None:
+        """Fail if a definition gave an id and snapshot twice, which is the only way to outnumber the spine's rows."""
+        if self.rows.count() > spine_rows:
+            repeated = self.rows.groupBy(self.spine.keys).count().where("count > 1")
+            (example,) = repeated.select(F.min(self.spine.id_column)).first()
             names = ", ".join(definition.name for definition in self.definitions)
             raise ValueError(f"one of these definitions gives several rows for id {example!r}: {names}")
 

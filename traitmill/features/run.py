@@ -90,9 +90,9 @@ def store_features(
             spine = replace(spine, rows=scratch.materialize(spine.rows))
         planned = plan_features(workspace, spine, definitions, parameters, entity=entity, scratch=scratch)
         # The events are read once; the rules and all tables then see the very same values.
-        computed = replace(planned, rows=scratch.materialize(planned.rows))
-        _, outcomes = run_together(workspace.spark, computed.require_unique_keys, lambda: computed.checks().collect())
-        report = RunReport(outcomes, published=not require_quality or all(row.passed for row in outcomes))
+        rows, spine_rows = run_together(workspace.spark, partial(scratch.materialize, planned.rows), spine.rows.count)
+        computed = replace(planned, rows=rows)
+        computed.require_unique_keys(spine_rows)
 
         def publish() -> None:
             _merge(store, computed)
@@ -101,8 +101,17 @@ def store_features(
                 if latest is Latest.NOW:
                     advance_latest(workspace, entity, computed)
 
-        record = partial(_record_checks, workspace, store.entity, target, computed, report)
-        run_together(workspace.spark, record, *([publish] if report.published else []))
+        def check() -> RunReport:
+            outcomes = computed.checks().collect()
+            report = RunReport(outcomes, published=not require_quality or all(row.passed for row in outcomes))
+            _record_checks(workspace, store.entity, target, computed, report)
+            return report
+
+        if not require_quality:
+            return run_together(workspace.spark, check, publish)[0]
+        report = check()
+        if report.published:
+            publish()
         return report
 
 
@@ -152,7 +161,7 @@ def dry_run(
         # Caching computes all columns, so a definition that no rule looks at still shows its errors.
         rows = planned.rows.persist()
         try:
-            planned.require_unique_keys()
+            planned.require_unique_keys(spine.rows.count())
             return literal_frame(spark, planned.checks().collect(), RESULT_SCHEMA)
         finally:
             rows.unpersist()

@@ -36,6 +36,7 @@ from traitmill.features.training import Lookup, load_training_set
 from traitmill.functions.instants import every_month, every_n_days, parse_instant
 from traitmill.operators.spine import SNAPSHOT
 from traitmill.plans.common import MORTGAGE_TARGET, RUN_TIME, new_workspace, target_times
+from traitmill.session import WIDE_TABLES, using_settings
 from traitmill.sources.scratch import materialize
 
 KEYS = ("customer_id", SNAPSHOT)
@@ -140,7 +141,8 @@ def product_feature_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, data_dir)
     products, window_days = product_columns(workspace.read("bank_products")), (7, 14, 30, 90, 180)
     definition, store = catalogue_visit_counts(products, window_days), workspace.store()
-    store_features(workspace, workspace.spine_at(RUN_TIME), [definition], latest=Latest.NEVER)
+    with using_settings(spark, WIDE_TABLES):
+        store_features(workspace, workspace.spine_at(RUN_TIME), [definition], latest=Latest.NEVER)
     return nonzero_visit_counts(store.table(definition.table).read(), products, window_days)
 
 

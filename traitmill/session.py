@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # The default, INT96, has no column statistics, so time filters could not skip row groups.
 FILTERABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Planning with inferred constraints takes quadratic time in the number of columns.
+WIDE_TABLES = {"spark.sql.constraintPropagation.enabled": "false"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

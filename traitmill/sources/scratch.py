@@ -32,7 +32,7 @@ def fresh_folder(spark: SparkSession, label: str) -> Folder:
 class Scratch:
     """A private folder for one job's intermediate tables.
 
-    Used as a context manager, it removes the folder it made when the job ends.
+    Used as a context manager, it removes the folder it made when the job ends; otherwise when the application does.
     """
 
     def __init__(self, spark: SparkSession):
@@ -42,6 +42,7 @@ class Scratch:
         """Compute ``rows`` once and return a scan of the result, without their lineage."""
         path = (self._folder / uuid.uuid4().hex).path
         rows.write.parquet(path)
+        self._folder.file_system.deleteOnExit(self._folder.hadoop_path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
@@ -49,8 +50,9 @@ class Scratch:
 
     def __exit__(self, *exception: object) -> None:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
+        self._folder.file_system.cancelDeleteOnExit(self._folder.hadoop_path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for a result that is handed back lazily; the files therefore stay in place."""
+    """Compute ``rows`` once for a result that is handed back lazily; the files stay until the application ends."""
     return Scratch(rows.sparkSession).materialize(rows)
