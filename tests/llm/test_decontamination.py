@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, corpus_of, edited, prose, sample_
 from tests.support import data_dir
 from traitmill.llm import queries
 from traitmill.llm.alignment import GAP, MATCH, MISMATCH, align
-from traitmill.llm.decontamination import drop_contaminated, flag_contaminated
+from traitmill.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from traitmill.sources.small_tables import literal_frame
 
 TEMPLATE = "Read the question below with care and then choose the one answer that fits it best:"
@@ -70,6 +70,13 @@ def test_copies_are_flagged_however_they_were_edited_and_clean_texts_are_not(spa
     assert found[7].score == plain_score(ITEMS[2].split(), copies[7][1].split())
 
 
+def test_a_document_that_holds_a_whole_benchmark_has_each_item_in_its_place(spark):
+    items = {n: prose(n, 10 + n % 70) for n in range(300)}
+    dump = "\n".join(items.values())
+    leaks = find_leaks(corpus_of(spark, [dump]), benchmark_of(spark, items)).collect()
+    assert sorted((leak.item_id, dump[leak.start : leak.end]) for leak in leaks) == list(items.items())
+
+
 def test_an_item_in_a_third_of_all_documents_is_still_rare_enough(spark):
     docs = corpus_of(spark, [f"{prose(100 + n, 30)} {'' if n % 3 else ITEMS[1]}" for n in range(300)])
     remaining = drop_contaminated(docs, benchmark_of(spark, ITEMS))

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.llm.alignment import MATCH, align
-from traitmill.llm.arrays import hash_ngrams, merge_spans, owners, run_bounds
+from traitmill.llm.arrays import binary_column, hash_ngrams, list_column, offsets_of, owners, ranges, run_bounds
 from traitmill.llm.tables import Workbench, documents, one_row_per_id, stored
 from traitmill.llm.tasks import Columns, map_slices, total_counts
 from traitmill.llm.words import Words
 
+_PASSAGE = ["doc_id", "place"]
 _WORD_CELLS = 1 << 18
 _FILTER_CELLS_PER_SEED = 512
 _LARGEST_FILTER = 1 << 25
@@ -60,12 +61,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     with Workbench(docs.sparkSession) as bench:
         seeds = bench.materialize(_rare_seeds(items, _word_surprise(texts), criteria))
         passages = bench.materialize(_passages(texts, _seed_filter(seeds), criteria.seed_words))
-        hits = passages.select("doc_id", "offset", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        pairs = hits.select("doc_id", "offset", "item_id").distinct().join(passages.drop("seeds"), ["doc_id", "offset"])
+        hits = passages.select(*_PASSAGE, F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
+        pairs = hits.select(*_PASSAGE, "item_id").distinct().join(passages.drop("seeds"), _PASSAGE)
         # Spread anew, because one item may have leaked into a large part of the corpus.
-        aligned = _alignments(pairs.join(items, "item_id").repartition("doc_id", "offset", "item_id"))
+        aligned = _alignments(pairs.join(items, "item_id").repartition(*_PASSAGE, "item_id"))
         convincing = (F.col("similarity") >= criteria.min_similarity) | (F.col("score") >= criteria.sure_score)
-        return stored(aligned.where(convincing & (F.col("score") >= criteria.min_score)))
+        return stored(aligned.where(convincing & (F.col("score") >= criteria.min_score)).distinct())
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -143,7 +144,11 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -> DataFrame:
-    """The stretches of text around n-grams that pass the filter, with their ``offset`` and those ``seeds``."""
+    """The stretches of text around n-grams that pass the filter, with their ``offset`` and those ``seeds``.
+
+    A passage serves the hits of one reach within four times that reach, so its length follows that of its items and
+    not that of the document, even if the document holds a whole benchmark.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -153,19 +158,23 @@ def _passages(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -> Dat
         reach = np.minimum(table.take(grams & last_cell), table.take((grams >> 32) & last_cell))
         hits = np.flatnonzero(reach)
         rows = np.searchsorted(offsets, hits, side="right") - 1
-
-        found = []
-        for first, end in pairwise(run_bounds(rows)):
-            row, own = rows[first], hits[first:end]
-            at, radius = own - offsets[row] + words.offsets[row], 1 << reach[own].astype(np.int64)
-            lows, highs = np.clip(merge_spans(at - radius, at + radius), *words.offsets[row : row + 2])
-            starts, ends = words.code_points(row, np.array([words.starts[lows], words.ends[highs - 1]]))
-            doc_id, text = batch["doc_id"][row].as_py(), batch["text"][row].as_py()
-            for start, stop, seeds in zip(starts, ends, np.split(grams[own], np.searchsorted(at, lows[1:]))):
-                found.append((doc_id, start, text[start:stop], np.unique(seeds)))
-        return [[passage[column] for passage in found] for column in range(4)]
-
-    return map_slices(texts, cut, "doc_id long, offset long, passage string, seeds array<long>", "text")
+        places, powers = hits - offsets[rows], reach[hits].astype(np.int64)
+        keys = places >> (powers + 2), powers, rows
+        order = np.lexsort(keys)
+        bounds = run_bounds(*(key[order] for key in keys))
+        first, last = order[bounds[:-1]], order[bounds[1:] - 1]
+
+        row, radius = rows[first], 1 << powers[first]
+        lows = words.offsets[row] + np.maximum(places[first] - radius, 0)
+        highs = np.minimum(words.offsets[row] + places[last] + radius, words.offsets[row + 1])
+        starts, ends = words.starts[lows], words.ends[highs - 1]
+        before = np.zeros_like(starts)
+        for low, high in pairwise(run_bounds(row)):
+            before[low:high] = words.code_points(row[low], starts[low:high])
+        passages = binary_column(words.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        return batch["doc_id"].take(row), places[first], before, passages, list_column(grams[hits[order]], bounds)
+
+    return map_slices(texts, cut, "doc_id long, place long, offset long, passage string, seeds array<long>", "text")
 
 
 def _alignments(pairs: DataFrame) -> DataFrame:
