@@ -11,8 +11,10 @@ from traitmill.sources.scratch import Scratch
 SALTS = 64
 
 # Once a table is written nothing reads the shuffles behind it again, so their disk space is given back at once.
+# Small Arrow batches keep down the memory that executors and their Python workers hold outside the heap.
 WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
 }
