@@ -20,7 +20,7 @@ from traitmill.sources.scratch import Scratch
 
 AT = "_at"
 MIN_RANGE_ROWS_SETTING = "spark.traitmill.minRangeRows"
-DEFAULT_MIN_RANGE_ROWS = 50_000
+DEFAULT_MIN_RANGE_ROWS = 20_000
 
 _SAMPLES_PER_RANGE, _MOST_SAMPLES = 500, 1_000_000
 _RANGE = "_range"

@@ -32,8 +32,9 @@ from traitmill.sources.small_tables import literal_array
 
 WINDOW_PLACEHOLDER = "{time_window}"
 
-# Running totals of fractional values are decimals. Values too large for those have a running total of their own.
-_EXACT_TYPE, _EXACT_BELOW = "decimal(38, 6)", 1e22
+# A fractional value is split into whole numbers, whose running totals are exact at a fraction of the cost of decimals:
+# multiples of _HIGH, units and millionths. Values too large for that have a floating-point total of their own.
+_HIGH, _VAST = f"{2**30}D", f"{2**62}D"
 
 
 @dataclass(frozen=True)
@@ -207,12 +208,18 @@ def _totals_at_edges(
     ages = [1, *{micros(window.length) for window in windows}, *([0] if keep_gaps else [])]
     values = [f"bigint({slot} IS NOT NULL) AS {slot}_count" for slot in slots if keep_gaps]
     for slot in slots:
-        value = slot if keep_gaps else f"nullif({slot}, 0)"
+        units = slot
         if slot in fractional:
-            vast = f"abs({slot}) >= {_EXACT_BELOW}"
-            values += [f"if({vast}, {slot}, NULL) AS {slot}_vast", f"if({vast}, 1L, NULL) AS {slot}_vast_count"]
-            value = f"CAST(if({vast}, 0, {value}) AS {_EXACT_TYPE})"
-        values.append(f"{value} AS {slot}")
+            vast = f"abs({slot}) >= {_VAST}"
+            ordinary = f"if({vast}, 0D, {slot})"
+            units = f"bigint({ordinary}) % bigint({_HIGH})"
+            values += [
+                f"nullif(bigint({ordinary} / {_HIGH}), 0) AS {slot}_high",
+                f"nullif(bigint(rint(({ordinary} - bigint({ordinary})) * 1e6)), 0) AS {slot}_millionths",
+                f"if({vast}, {slot}, NULL) AS {slot}_vast",
+                f"if({vast}, 1L, NULL) AS {slot}_vast_count",
+            ]
+        values.append(f"{units} AS {slot}" if keep_gaps else f"nullif({units}, 0) AS {slot}")
     edges = spine.rows.selectExpr("*", f"explode(array({', '.join(f'{age}L' for age in ages)})) AS _age")
     probes = edges.withColumn(AT, F.unix_micros(SNAPSHOT) - F.col("_age"))
     valued = events.selectExpr(spine.id_column, AT, *values)
@@ -226,5 +233,7 @@ def _between_edges(slot: str, window: TrailingWindow, keep_gaps: bool, fractiona
 
     inside = growth(slot)
     if slot in fractional:
-        inside = f"(double({inside}) + if({growth(f'{slot}_vast_count')} > 0, {growth(f'{slot}_vast')}, 0))"
+        high, units, millionths = (f"coalesce({growth(slot + part)}, 0)" for part in ("_high", "", "_millionths"))
+        vast = f"if({growth(f'{slot}_vast_count')} > 0, {growth(f'{slot}_vast')}, 0)"
+        inside = f"({high} * {_HIGH} + {units} + {millionths} / 1e6 + {vast})"
     return f"if({growth(f'{slot}_count')} > 0, {inside}, NULL)" if keep_gaps else inside

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from traitmill.concurrency import run_together
 from traitmill.functions.instants import day_start, micros, utc_date
-from traitmill.operators.reshape import first_per_key, stack
+from traitmill.operators.reshape import stack
 from traitmill.streaming.feed import ARRIVAL_ORDER, MAX_DELAY, VISIT_DAY, is_usable, visit_day, with_arrival_order
-from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, appended_by, not_appended_yet
+from traitmill.streaming.job import MICRO_BATCH, MicroBatchJob, StreamJob, append_batch, appended_by, batch_label
 from traitmill.workspace import Workspace
 
 _KEYS = ["customer_id", VISIT_DAY]
+_SMALL_BATCH = 500_000
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,15 @@ class FirstArrivalFilter:
 
         closed = {day for day in (*previous.open_days, *summary.days) if day < (summary.first_open_day or "")}
         touched = set(summary.days) - closed
-        on_time = rows.where(is_usable() & ~F.col("is_late")).select(*batch.columns, visit_day())
-        order = list(dict.fromkeys([*ARRIVAL_ORDER, *batch.columns]))
-        firsts = first_per_key(on_time, _KEYS, order).withColumn("window_start", day_start("visit_timestamp"))
-        new = not_appended_yet(self.seen, firsts, _KEYS, batch_id, within=F.col(VISIT_DAY).isin(touched))
+        details = [name for name in batch.columns if name not in (*ARRIVAL_ORDER, "customer_id")]
+        visit = F.struct(*ARRIVAL_ORDER, *details).alias("visit")
+        candidates = rows.where(is_usable() & ~F.col("is_late")).select("customer_id", visit_day(), visit)
+        if searched := touched & set(previous.open_days):
+            candidates = stack([candidates, self._seen_before(batch_id, searched, candidates, summary.rows)])
+
+        # A day seen before has a row without a visit, and so gets no visit now.
+        days = candidates.groupBy(_KEYS).agg(F.min("visit").alias("visit"), F.count_if(F.isnull("visit")).alias("seen"))
+        new = days.where("seen = 0").select(*_KEYS, "visit.*").withColumn("window_start", day_start("visit_timestamp"))
         append_batch(self.seen, new, batch_id, partition_by=[VISIT_DAY])
 
         self.seen.forget_partitions(VISIT_DAY, closed & set(previous.open_days))
@@ -90,10 +96,18 @@ class FirstArrivalFilter:
         self._notes.write_note(f"{batch_id % 2}.json", asdict(progress))
         return Screened(rows, appended_by(self.seen, batch_id).drop(VISIT_DAY))
 
+    def _seen_before(self, batch_id: int, days: set[str], candidates: DataFrame, batch_rows: int) -> DataFrame:
+        """The keys that earlier micro-batches let through on these days; for a small batch, only those that it has."""
+        earlier = F.col(VISIT_DAY).isin(days) & (F.col(MICRO_BATCH) < batch_label(batch_id))
+        seen = self.seen.read().where(earlier).select(_KEYS)
+        return seen.join(F.broadcast(candidates.select(_KEYS)), _KEYS, "semi") if batch_rows <= _SMALL_BATCH else seen
+
     def _feed_batches(self, batch: DataFrame, previous: _Progress) -> DataFrame:
         """One row per batch of the feed in this micro-batch, with its days, its cutoff and the progress after it."""
         own = batch.groupBy("batch_no").agg(
-            F.unix_micros(F.max("visit_timestamp")).alias("newest_time"), F.collect_set(visit_day()).alias("days")
+            F.count("*").alias("rows"),
+            F.unix_micros(F.max("visit_timestamp")).alias("newest_time"),
+            F.collect_set(visit_day()).alias("days"),
         )
         in_order = Window.partitionBy(F.isnull("batch_no")).orderBy("batch_no")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,6 +124,7 @@ class FirstArrivalFilter:
         first_cutoff = F.min_by("cutoff_ts", "batch_no")
         return feed_batches.agg(
             F.count("*").alias("batches"),
+            F.sum("rows").alias("rows"),
             F.unix_micros(first_cutoff).alias("cutoff"),
             utc_date(first_cutoff).cast("string").alias("first_open_day"),
             F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
