@@ -32,7 +32,7 @@ def plain_classes(texts):
 
 
 def tangled_texts():
-    """Pairs on the threshold, a chain, a group that hovers around it, and a passage that many texts share."""
+    """Pairs on the threshold, a chain, a group that hovers around it, a passage that many share, and copies."""
     rng, base, road = random.Random(1), prose(1, 120).split(), prose(2, 600).split()
 
     def variant(edits):
@@ -44,7 +44,7 @@ def tangled_texts():
     texts += [f"{prose(3, 60)} {prose(100 + n, rng.randrange(5, 25))}" for n in range(120)]
     texts += [prose(4, 104), prose(4, 79), prose(5, 104), prose(5, 78), *[prose(6, 30)] * 100]
     texts += [prose(7, 30_000), edited(prose(7, 30_000), 100), "Two  WORDS", "two\x0bwords\n", "two\xa0words", "É", "é"]
-    texts += [*ODD_TEXTS, None, ""]
+    texts += [*ODD_TEXTS, None, "", *texts[:200:3]]
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 

@@ -1,11 +1,12 @@
-"""The reading of odd rows that all corpus operators share, and their join for hot groups."""
+"""The reading of odd rows that all corpus operators share, and their joins for hot groups."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from traitmill.llm.tables import documents, join_groups, salts_in_use
+from traitmill.llm.tables import attach, documents, join_groups, look_up, salts_in_use
 from traitmill.session import using_settings
 from traitmill.sources.small_tables import literal_frame
 
@@ -19,15 +20,41 @@ def test_odd_rows_become_one_valid_text_per_id(spark):
     assert rows_of(documents(docs)) == [(1, "b"), (2, ""), (3, "cut �")]
 
 
-def test_a_group_with_a_third_of_all_rows_is_spread_over_tasks(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share a band, in a session that neither broadcasts nor repairs skew by itself."""
     rigid = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": TASKS,
     }
-    rows = spark.range(9_000).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS band")
-    groups = rows.groupBy("band").agg(F.count("*").alias("size"), salts_in_use("doc_id"))
     with using_settings(spark, rigid):
-        joined = join_groups(rows, groups, "band").withColumn("task", F.spark_partition_id()).collect()
+        yield spark.range(9_000).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS band")
+
+
+def evenly_collected(rows):
+    collected = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in collected).values()) < 2 * len(collected) / TASKS
+    return collected
+
+
+def test_a_group_with_a_third_of_all_rows_is_spread_over_tasks(skewed):
+    groups = skewed.groupBy("band").agg(F.count("*").alias("size"), salts_in_use("doc_id"))
+    joined = evenly_collected(join_groups(skewed, groups, "band"))
     assert Counter(row.size for row in joined) == {3_000: 3_000, 1: 6_000}
-    assert max(Counter(row.task for row in joined).values()) < 2 * len(joined) / TASKS
+
+
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", 0), ("left", 5_999)])
+def test_a_hot_key_is_looked_up_by_many_tasks(spark, skewed, how, unmatched):
+    names = literal_frame(spark, [(-1, "hot"), (-1, "twin"), (1, "rare"), (-2, "unused")], "band long, name string")
+    joined = evenly_collected(look_up(skewed, names, "band", how=how))
+    assert Counter(row.name for row in joined) == Counter({"hot": 3_000, "twin": 3_000, "rare": 1, None: unmatched})
+
+
+@pytest.mark.parametrize(("band", "matches"), [(-1, 3_000), (1, 1)])
+def test_attaching_spreads_a_hot_key_whatever_the_other_columns_hold(spark, skewed, band, matches):
+    awkward = {"salt": F.current_timestamp(), "copies": F.create_map(F.lit(1), F.lit(2)), "row": F.lit(None)}
+    rows = skewed.withColumns(awkward)
+    joined = attach(rows, literal_frame(spark, [(band, "found")], "band long, name string"), "band")
+    assert joined.columns == [*rows.columns, "name"]
+    assert Counter(row.name for row in evenly_collected(joined)) == {"found": matches, None: 9_000 - matches}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from traitmill.llm.alignment import MATCH, align
 from traitmill.llm.arrays import binary_column, hash_ngrams, list_column, offsets_of, owners, ranges, run_bounds
-from traitmill.llm.tables import Workbench, documents, one_row_per_id, stored
+from traitmill.llm.tables import Workbench, documents, look_up, one_row_per_id, stored
 from traitmill.llm.tasks import Columns, map_slices, total_counts
 from traitmill.llm.words import Words
 
@@ -61,10 +61,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     with Workbench(docs.sparkSession) as bench:
         seeds = bench.materialize(_rare_seeds(items, _word_surprise(texts), criteria))
         passages = bench.materialize(_passages(texts, _seed_filter(seeds), criteria.seed_words))
-        hits = passages.select(*_PASSAGE, F.explode(F.array_distinct("seeds")).alias("seed")).join(seeds, "seed")
-        pairs = hits.select(*_PASSAGE, "item_id").distinct().join(passages.drop("seeds"), _PASSAGE)
-        # Spread anew, because one item may have leaked into a large part of the corpus.
-        aligned = _alignments(pairs.join(items, "item_id").repartition(*_PASSAGE, "item_id"))
+        hits = passages.select(*_PASSAGE, F.explode(F.array_distinct("seeds")).alias("seed"))
+        # Seeds and items are looked up under a salt, because one item may have leaked into a large part of the corpus.
+        pairs = bench.materialize(look_up(hits, seeds, "seed").select(*_PASSAGE, "item_id").distinct())
+        with_texts = look_up(pairs, items, "item_id").join(passages.drop("seeds"), _PASSAGE)
+        aligned = _alignments(with_texts.repartition(*_PASSAGE, "item_id"))
         convincing = (F.col("similarity") >= criteria.min_similarity) | (F.col("score") >= criteria.sure_score)
         return stored(aligned.where(convincing & (F.col("score") >= criteria.min_score)).distinct())
 

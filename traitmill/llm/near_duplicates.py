@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import as_matrix, matrix_column, run_bounds
 from traitmill.llm.minhash import MinHasher
-from traitmill.llm.tables import Workbench, documents, join_groups, one_row_per_id, salts_in_use, stored
+from traitmill.llm.tables import Workbench, documents, join_groups, look_up, one_row_per_id, salts_in_use, stored
 from traitmill.llm.tasks import Columns, map_partitions, map_slices, whole_groups
 from traitmill.operators.components import connected_components
 
@@ -56,14 +56,12 @@ def near_duplicate_classes(docs: DataFrame, hasher: MinHasher = MinHasher(), til
         candidates = bench.materialize(involved.join(texts, "doc_id"))
 
         rough = connected_components(_confirm(_seats_by_leader(members, tile), candidates, hasher))
-        classified = bench.materialize(_with_root(members, "doc_id", rough, "component"))
+        classified = bench.materialize(_with_root(members, rough, "component"))
         seats = _screen(_seats_across_classes(classified, tile), candidates, hasher)
         merged = connected_components(_confirm(seats, candidates, hasher))
 
-        rows = sketches.select("doc_id", "n_shingles")
-        rows = _with_root(rows, "doc_id", copies.toDF("node", "root"), "component_id")
-        for stars in (rough, merged):
-            rows = _with_root(rows, "component_id", stars, "component_id")
+        stars = _grafted(copies.toDF("node", "root"), _grafted(rough, merged))
+        rows = _with_root(sketches.select("doc_id", "n_shingles"), stars, "component_id")
         return stored(rows.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
@@ -87,10 +85,16 @@ def _in_shared_groups(rows: DataFrame, key: str) -> DataFrame:
     return join_groups(rows, groups.where("size > 1").drop("size"), key)
 
 
-def _with_root(rows: DataFrame, node: str, stars: DataFrame, output: str) -> DataFrame:
-    """Add the root that ``stars`` hold for a node, or else the node itself."""
-    joined = rows.join(stars, F.col(node) == F.col("node"), "left")
-    return joined.withColumn(output, F.coalesce("root", node)).drop("node", "root")
+def _with_root(rows: DataFrame, stars: DataFrame, output: str) -> DataFrame:
+    """Add the root that ``stars`` hold for a document, or else the document itself."""
+    joined = rows.join(stars, F.col("doc_id") == F.col("node"), "left")
+    return joined.withColumn(output, F.coalesce("root", "doc_id")).drop("node", "root")
+
+
+def _grafted(stars: DataFrame, upper: DataFrame) -> DataFrame:
+    """One set of stars from two, where roots of ``stars`` may be nodes of ``upper``. A star may be of any size."""
+    raised = look_up(stars, upper.selectExpr("node AS root", "root AS top"), "root", member="node", how="left")
+    return raised.selectExpr("node", "coalesce(top, root) AS root").unionByName(upper)
 
 
 def _tile_among(tiles: Column | str) -> Column:

@@ -16,7 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from traitmill.llm.tables import WRITE_SETTINGS, stored
+from traitmill.llm.tables import WRITE_SETTINGS, attach
 from traitmill.session import using_settings
 from traitmill.sources.folders import Folder
 
@@ -95,8 +95,7 @@ class SecretLedger:
         with using_settings(self._folder.spark, WRITE_SETTINGS):
             self._scan_unseen(blobs).write.mode("append").parquet(self._folder.path)
 
-        # As a stored table the findings can be broadcast if they are few, and a much-copied blob split if not.
-        found = addressed.join(stored(self._findings()), "blob_id", "left")
+        found = attach(addressed, self._findings(), "blob_id")
         return found.withColumn("findings", F.coalesce("findings", F.array()))
 
     def _scan_unseen(self, blobs: DataFrame) -> DataFrame:

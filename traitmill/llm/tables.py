@@ -10,6 +10,9 @@ from traitmill.sources.scratch import Scratch
 
 SALTS = 64
 
+# A key is hot if more than one row in so many has it. Fewer keys than that can be hot, at any size of input.
+_HOT_ONE_IN = 10_000
+
 # Once a table is written nothing reads the shuffles behind it again, so their disk space is given back at once.
 # Small Arrow batches keep down the memory that executors and their Python workers hold outside the heap.
 WRITE_SETTINGS = {
@@ -62,7 +65,7 @@ def documents(rows: DataFrame, *others: str) -> DataFrame:
     return one_row_per_id(rows.select(F.col("doc_id").cast("long"), text.alias("text"), *others))
 
 
-def salt_of(member: str) -> Column:
+def salt_of(member: Column | str) -> Column:
     """One of ``SALTS`` numbers, which spreads the members of a group over tasks."""
     return F.pmod(F.xxhash64(member), F.lit(SALTS)).cast("int")
 
@@ -80,3 +83,27 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, member: str = "doc
     present = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.getbit("salts", salt) == 1)
     spread = groups.withColumn("salt", F.explode(present)).drop("salts")
     return rows.withColumn("salt", salt_of(member)).join(spread, [key, "salt"]).drop("salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, member: str = "doc_id", how: str = "inner") -> DataFrame:
+    """An inner or left join on a ``key`` that a large part of ``rows`` may share. Those are split by ``member``."""
+    return join_groups(rows, rows.groupBy(key).agg(salts_in_use(member)).join(table, key, how), key, member)
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join that splits hot keys, for ``rows`` that have no id and whose columns may be called anything.
+
+    What ``table`` holds for a hot key is repeated for every salt. So a row finds its match even if some of its columns,
+    such as the current time, differ from one reading to the next.
+    """
+    copies = rows.groupBy(key).agg(F.count("*").alias("copies"))
+    hot = F.broadcast(stored(copies.where(F.col("copies") > max(rows.count() / _HOT_ONE_IN, SALTS))))
+    is_hot = F.isnotnull("copies")
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))).alias("salt")
+    added = [name for name in table.columns if name != key]
+    spread = stored(table.join(hot, key, "left").select(key, every_salt, *added))
+
+    own_salt = F.when(is_hot, salt_of(F.col("row").cast("string"))).otherwise(0).alias("salt")
+    salted = rows.select(key, F.struct("*").alias("row")).join(hot, key, "left").select(key, own_salt, "row")
+    return salted.join(spread, [key, "salt"], "left").select("row.*", *added)
