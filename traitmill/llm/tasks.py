@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import traitmill
 from traitmill.llm.arrays import run_bounds
+from traitmill.llm.worker_memory import enter_step, release_unused
 from traitmill.sources.scratch import fresh_folder
 
 SLICE_BYTES = 1 << 20
@@ -55,11 +57,13 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
     ship_library(rows.sparkSession)
-    layout = arrow_schema(schema)
+    layout, step = arrow_schema(schema), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        enter_step(step)
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=layout)
+        release_unused()
 
     return rows.mapInArrow(run, schema)
 

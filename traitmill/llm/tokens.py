@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from tokenizers import Tokenizer
 from traitmill.llm.arrays import binary_column, flatten
 from traitmill.llm.tables import documents
 from traitmill.llm.tasks import Columns, map_slices
+from traitmill.llm.worker_memory import kept_for_step, release_unused
 
 ID_TYPE = np.dtype("<u4")
 """Token ids travel as binary values that hold little-endian unsigned 32-bit integers."""
@@ -51,7 +51,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = _encoder(vocabulary.value).encode(batch["text"])
+        ids, offsets = kept_for_step(_encoder, vocabulary.value).encode(batch["text"])
+        release_unused()
         ended = offsets + np.arange(len(offsets))
         return batch["doc_id"], np.diff(ended), binary_column(np.insert(ids, offsets[1:], end_id), ended)
 
@@ -99,9 +100,8 @@ class CachingEncoder:
         return found
 
 
-@lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> CachingEncoder:
-    """One encoder per Python worker, kept between tasks. Spark already runs one worker per core."""
+    """An encoder without threads of its own, as Spark already runs one worker per core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachingEncoder(vocabulary)
 
