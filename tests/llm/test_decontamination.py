@@ -70,6 +70,11 @@ def test_copies_are_flagged_however_they_were_edited_and_clean_texts_are_not(spa
     assert found[7].score == plain_score(ITEMS[2].split(), copies[7][1].split())
 
 
+def test_full_width_punctuation_does_not_hide_a_copy(spark):
+    (leak,) = find_leaks(corpus_of(spark, ["，".join(ITEMS[5]) + "。"]), benchmark_of(spark, ITEMS)).collect()
+    assert (leak.item_id, leak.similarity, leak.start, leak.end) == (5, 1, 0, 2 * len(ITEMS[5]) - 1)
+
+
 def test_a_document_that_holds_a_whole_benchmark_has_each_item_in_its_place(spark):
     items = {n: prose(n, 10 + n % 70) for n in range(300)}
     dump = "\n".join(items.values())

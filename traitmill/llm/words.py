@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from traitmill.llm.arrays import flatten, hash_spans, marked_runs
+from traitmill.llm.arrays import binary_column, flatten, hash_spans, marked_runs
 
-# First UTF-8 bytes of the blocks of punctuation and symbols (Latin-1, U+2000 to U+2FFF, emoji), and their lengths.
-_SYMBOL_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
-# First UTF-8 bytes of kana and Chinese characters, which are written without spaces; each counts as a word.
-_FIRST_UNSPACED, _LAST_UNSPACED = 0xE3, 0xE9
+# Letters and combining marks of any script, except the variation selectors that follow emoji.
+_LETTER = r"\pL|[^\PM\x{FE00}-\x{FE0F}]"
+_LETTER_OR_DIGIT = _LETTER + r"|\p{Nd}"
+# Kana and Chinese characters are written without spaces; each counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 @dataclass(frozen=True)
@@ -31,14 +32,18 @@ class Words:
     def of(cls, texts: pa.Array, digits: bool = True) -> Words:
         """Split a string column. Lower-casing maps code points one to one, so positions still fit the original."""
         data, bounds = flatten(pc.utf8_lower(texts))
-        is_word = (data >= 0x80) | ((data - ord("a")) < 26)
+        is_word = (data - ord("a")) < 26
         if digits:
             is_word |= (data - ord("0")) < 10
-        leads = np.flatnonzero(data >= 0xC2)
-        for lead, length in _SYMBOL_LEADS.items():
-            is_word[leads[data[leads] == lead, None] + np.arange(length)] = False
-        unspaced = leads[(data[leads] >= _FIRST_UNSPACED) & (data[leads] <= _LAST_UNSPACED)]
-        starts, ends = marked_runs(is_word, np.concatenate([bounds, unspaced, unspaced + 3]))
+
+        # The bytes outside ASCII, cut into characters wherever one is not a continuation byte.
+        wide = np.flatnonzero(data >= 0x80)
+        cuts = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
+        characters = binary_column(data[wide], cuts).view(pa.string()).dictionary_encode()
+        is_word[wide] = np.repeat(_matching(characters, _LETTER_OR_DIGIT if digits else _LETTER), np.diff(cuts))
+        unspaced = np.flatnonzero(_matching(characters, _UNSPACED))
+        breaks = np.concatenate([bounds, wide[cuts[unspaced]], wide[cuts[unspaced + 1] - 1] + 1])
+        starts, ends = marked_runs(is_word, breaks)
         return cls(data, is_word, starts, ends, np.searchsorted(starts, bounds), bounds)
 
     def hashes(self) -> np.ndarray:
@@ -50,3 +55,9 @@ class Words:
         first = self.texts[text]
         continuations = np.flatnonzero((self.data[first : self.texts[text + 1]] & 0xC0) == 0x80)
         return positions - first - np.searchsorted(continuations, positions - first)
+
+
+def _matching(characters: pa.DictionaryArray, pattern: str) -> np.ndarray:
+    """Whether each character matches. Only the distinct ones are tested."""
+    matches = pc.match_substring_regex(characters.dictionary, pattern).to_numpy(zero_copy_only=False)
+    return matches[characters.indices.to_numpy()]
