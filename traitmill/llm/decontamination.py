@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from traitmill.llm.alignment import MATCH, align
 from traitmill.llm.arrays import binary_column, hash_ngrams, list_column, offsets_of, owners, ranges, run_bounds
-from traitmill.llm.tables import Workbench, documents, look_up, one_row_per_id, stored
+from traitmill.llm.tables import Workbench, documents, join_groups, look_up, one_row_per_id, salts_in_use, stored
 from traitmill.llm.tasks import Columns, map_slices, total_counts
 from traitmill.llm.words import Words
 
@@ -121,10 +121,12 @@ def _rare_seeds(items: DataFrame, surprise: np.ndarray, criteria: LeakCriteria)
         return batch["item_id"].take(item), np.diff(words.offsets)[item], seeds.view(np.int64), bits
 
     grams = map_slices(items, ngrams, "item_id long, item_words long, seed long, bits float", "item").distinct()
-    holders = grams.groupBy("seed").agg(F.greatest(F.count("*"), F.lit(criteria.seed_items)).alias("holders"))
+    holders = F.greatest(F.count("*"), F.lit(criteria.seed_items)).alias("holders")
+    # A template's n-grams may be in every item, so their counts are joined back under a salt.
+    counted = join_groups(grams, grams.groupBy("seed").agg(holders, salts_in_use("item_id")), "seed", "item_id")
     place = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", F.desc("bits"), "seed"))
     rare = (F.col("holders") <= criteria.seed_items) & (F.col("bits") >= criteria.seed_bits)
-    ranked = grams.join(holders, "seed").withColumn("place", place)
+    ranked = counted.withColumn("place", place)
     return ranked.where(rare | (F.col("place") <= criteria.min_seeds)).select("item_id", "seed", "item_words")
 
 
