@@ -71,6 +71,13 @@ def test_without_labels_nothing_is_determined(spark):
     assert keep_identified(corpus_of(spark, []), blank).count() == 0
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark):
+    docs = literal_frame(spark, [(1, "words", None), (2, "404", None), (3, None, None)], LABELLED)
+    blank = LanguageModel.fit(docs)
+    assert list(by_id(keep_identified(docs, blank))) == [1]
+    assert keep_identified(docs, blank, wanted=["aa"]).count() == 0
+
+
 def test_held_out_documents_are_identified_and_never_learned_from(spark, tmp_path):
     rows = sample_rows("documents")
     held_out = {row["doc_id"]: row["lang"] for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}

@@ -23,6 +23,7 @@ from traitmill.llm.words import Words
 
 UNDETERMINED = "und"
 
+_LETTER = r"\pL"
 _BIGRAM_CELLS = 1 << 16
 _FOURGRAM_BITS = 18
 _MODEL_CELLS = 1 << 23
@@ -69,7 +70,7 @@ class LanguageModel:
     def infer(self, texts: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """Each text's proportion of each language, and its score. Texts without a letter get zeros."""
         shares, scores = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         if not self.languages or not lettered.any():
             return shares, scores
         orders, bounds, offsets = _ngram_cells(texts, self.fourgram_bits)
@@ -111,11 +112,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Sequence[str] | None = None
 ) -> DataFrame:
-    """The documents, with all their columns, that are mainly in a ``wanted`` language (by default, any learned one)."""
-    languages = list(model.languages if wanted is None else wanted)
-    accepted = F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)
-    rejected = stored(identify_languages(docs, model).where(~accepted).select("doc_id"))
-    return one_row_per_id(docs).join(rejected, "doc_id", "anti")
+    """The documents, with all their columns, that are mainly in a ``wanted`` language (by default, any learned one).
+
+    If no language is either learned or asked for, no text can be in a wrong one: only those without a letter go.
+    """
+    if model.languages or wanted is not None:
+        languages = list(model.languages if wanted is None else wanted)
+        accepted = F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)
+        rejected = identify_languages(docs, model).where(~accepted)
+    else:
+        rejected = documents(docs).where(~F.col("text").rlike(_LETTER))
+    return one_row_per_id(docs).join(stored(rejected.select("doc_id")), "doc_id", "anti")
 
 
 def select_mixtures(
