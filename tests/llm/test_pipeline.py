@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end. Texts and the credential are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,6 +46,26 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert b"".join(piece for *_, piece in packed) == b"".join(map(as_bytes, ids))
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [1, 4, 5, 6]),
+        ("near_dedup", [1, 2, 3, 5, 6]),
+        ("decontamination", [1, 2, 3, 4, 5]),
+        ("secret_scan", [None, 1, 1, 2, 3, 4, 5, 5, 6]),
+        ("packing", [1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_gives_odd_rows_their_stated_result(spark, tmp_path, stage, kept):
+    texts = [(None, CLEAN[0]), (1, CLEAN[1]), (1, CLEAN[1]), (2, None), (3, ""), (4, CLEAN[1]), (5, CLEAN[5]), (5, "")]
+    rows = [*((n, text, "aa", None, None) for n, text in texts), (6, f"{prose(6, 30_000)} {ITEM}", None, "web", 0)]
+    docs = literal_frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    write_inputs(spark, tmp_path, {})
+    result = dict(corpus_pipeline.STAGES)[stage](spark, stored(docs), str(tmp_path))
+    firsts = result.where("start = 0") if stage == "packing" else result
+    assert [row.doc_id for row in firsts.select("doc_id").orderBy("doc_id").collect()] == kept
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_inputs(spark, tmp_path, {})
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
