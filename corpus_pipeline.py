@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of input tables. All but the
-last return documents with the columns that they were given.
+last return documents with the columns that they were given, whatever those are called and nulls included.
+
+Texts are read whole, and no documents give no rows. Every stage but the secret scan drops rows without a ``doc_id``
+and takes rows that share one as a single document, with the greatest of their texts.
 """
 
 from __future__ import annotations
@@ -23,22 +26,29 @@ VOCABULARY, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 1024
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not mainly in one of them."""
+    """Learn the languages from the labelled documents, and drop those that are not mainly in one of them.
+
+    Texts that are null or have no letter always go. A document without a ``lang`` is judged like any other; if no
+    document has one, all texts with a letter stay.
+    """
     return keep_identified(docs, LanguageModel.fit(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact or near copies."""
+    """Keep the smallest id of each group of exact or near copies. Null and empty texts are copies of nothing."""
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, as do all if there is no item."""
     return drop_contaminated(docs, parquet_inputs(spark, sf_dir)("benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret, and correct ``n_chars`` where a text has changed."""
+    """Put a marker in place of every secret, and correct ``n_chars`` where a text has changed.
+
+    Every row stays, repeated ones and those without an id too. A null text stays null.
+    """
     ledger = SecretLedger(spark, fresh_folder(spark, "secret-ledger").path)
     scanned = ledger.scan(docs.select(F.struct("*").alias("doc")), text="doc.text")
     redacted = scanned.withColumn("doc", F.col("doc").withField("text", redact(F.col("doc.text"), F.col("findings"))))
@@ -49,7 +59,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, each with its ids and their checksum, in training sequences."""
+    """Tokenize the documents and place their pieces, each with its ids and their checksum, in training sequences.
+
+    A null or empty text is one piece that holds the end id. Pieces of equal length are placed in the order of their
+    documents, and columns other than ``doc_id`` and ``text`` are ignored.
+    """
     pieces = cut_pieces(tokenize(docs, tokenizer_file(VOCABULARY), END_ID), SEQUENCE_TOKENS)
     return pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
