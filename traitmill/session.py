@@ -22,6 +22,8 @@ SETTINGS = {
     **FILTERABLE_TIMESTAMPS,
     # Recording the Python call site of every expression makes wide feature plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A chain of jobs generates more than the 100 classes that Spark keeps, and would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
