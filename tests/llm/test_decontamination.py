@@ -88,6 +88,37 @@ def test_an_item_in_a_third_of_all_documents_is_still_rare_enough(spark):
     assert (remaining.columns, list(by_id(remaining))) == (docs.columns, [n for n in range(300) if n % 3])
 
 
+def test_a_passage_is_found_for_all_items_that_share_it_but_their_template_is_not(spark):
+    # Items, words of their passage, and words of each one's own question.
+    shapes = [(8, 200, 10), (9, 200, 10), (30, 25, 4), (9, 60, 150)]
+    passages = [prose(300 + doc_id, words) for doc_id, (_, words, _) in enumerate(shapes)]
+    items = {
+        n: f"{TEMPLATE} {passages[doc_id]} {prose(1000 + n, question)}"
+        for doc_id, (count, _, question) in enumerate(shapes)
+        for n in range(100 * doc_id, 100 * doc_id + count)
+    }
+    texts = [f"{prose(50, 100)} {quote} {prose(51, 100)}" for quote in (*passages, TEMPLATE)]
+    leaks = find_leaks(corpus_of(spark, texts), benchmark_of(spark, items)).collect()
+    found = sorted((leak.item_id, leak.score, texts[leak.doc_id][leak.start : leak.end]) for leak in leaks)
+    assert found == [(n, MATCH * shapes[n // 100][1], passages[n // 100]) for n in items]
+
+
+def test_a_shared_passage_without_rare_words_still_has_seeds(spark):
+    items = {n: f"{ITEMS[1]} {prose(100 + n, 10)}" for n in range(9)}
+    docs = corpus_of(spark, [ITEMS[1], " ".join(word for word in ITEMS[1].split() for _ in range(5000))])
+    found = by_id(flag_contaminated(docs, benchmark_of(spark, items)))
+    assert [row.n_items for row in found.values()] == [9, 0]
+
+
+def test_copies_of_an_item_count_as_one_holder_and_are_all_reported(spark):
+    long = prose(6, 100)
+    excerpts = [" ".join(long.split()[first : first + 14]) for first in range(0, 84, 14)]
+    items = {**dict.fromkeys(range(12), long), 12: f"{excerpts[0]} {prose(7, 60)}"}
+    leaks = find_leaks(corpus_of(spark, excerpts), benchmark_of(spark, items)).collect()
+    expected = [(0, 12), *((doc_id, n) for doc_id in range(len(excerpts)) for n in range(12))]
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == sorted(expected)
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), ([ITEMS[1], None], {})], ids=["no documents", "no items"])
 def test_an_empty_table_matches_nothing(spark, texts, items):
     found = flag_contaminated(corpus_of(spark, texts), benchmark_of(spark, items))

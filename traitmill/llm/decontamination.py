@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, even if edited, by seeding and aligning.
 
 An item's seeds are its word n-grams that are rare: made of words that are uncommon in the whole corpus, and not part
-of a template that many items share. Passages around possible seeds are joined to the items on those seeds, and a
-Smith-Waterman alignment of the words scores each such pair. Case and punctuation play no part.
+of a short template that many items share. Passages around possible seeds are joined to the items on those seeds, and
+a Smith-Waterman alignment of the words scores each such pair. Case and punctuation play no part. Items with the same
+text are seeded and aligned once, and each of them is reported.
 
 The benchmark stays a table of any size. Only two tables of bounded size are broadcast: hashed word counts, and a
 filter that spares shuffling the passages that certainly hold no seed.
@@ -34,10 +35,14 @@ _LARGEST_FILTER = 1 << 25
 class LeakCriteria:
     """What counts as a seed and as a leak. Scores give 2 for an equal word and -1 for a changed, added or lost one.
 
-    A seed has ``seed_words`` words whose corpus frequencies multiply to at most ``2 ** -seed_bits``, and occurs in at
-    most ``seed_items`` items; an item's ``min_seeds`` rarest n-grams are seeds in any case. A leak scores at least
-    ``min_similarity`` of what an exact copy would, or ``sure_score`` (13 equal words) however long the item is, and
-    never less than ``min_score``: items of under six words occur by chance.
+    A seed has ``seed_words`` words whose corpus frequencies multiply to at most ``2 ** -seed_bits``, and is no part
+    of its item's template. That is the item's most widely held wording, as far as it is in more than ``seed_items``
+    distinct items, has at most ``template_words`` words and is less than ``min_similarity`` of the item. Any larger
+    shared part is seeded, however many items hold it. An item's ``min_seeds`` rarest n-grams are seeds in any case,
+    and so are those of a shared part that reaches ``min_similarity`` of it.
+
+    A leak scores at least ``min_similarity`` of what an exact copy would, or ``sure_score`` (13 equal words) however
+    long the item is, and never less than ``min_score``: items of under six words occur by chance.
     """
 
     seed_words: int = 3
@@ -47,6 +52,7 @@ class LeakCriteria:
     min_similarity: float = 0.5
     sure_score: int = 26
     min_score: int = 12
+    template_words: int = 32
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -57,9 +63,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
     ``tables.documents`` says.
     """
     texts = documents(docs)
-    items = documents(benchmark.select(F.col("item_id").alias("doc_id"), "text")).toDF("item_id", "item")
+    copies = documents(benchmark.select(F.col("item_id").alias("doc_id"), "text")).toDF("copy_id", "item")
     with Workbench(docs.sparkSession) as bench:
-        seeds = bench.materialize(_rare_seeds(items, _word_surprise(texts), criteria))
+        first_id = F.min("copy_id").alias("item_id")
+        distinct = bench.materialize(copies.groupBy("item").agg(first_id, salts_in_use("copy_id")))
+        items = distinct.drop("salts")
+        seeds = bench.materialize(_rare_seeds(items, _word_surprise(texts), criteria, bench))
         passages = bench.materialize(_passages(texts, _seed_filter(seeds), criteria.seed_words))
         hits = passages.select(*_PASSAGE, F.explode(F.array_distinct("seeds")).alias("seed"))
         # Seeds and items are looked up under a salt, because one item may have leaked into a large part of the corpus.
@@ -67,7 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = L
         with_texts = look_up(pairs, items, "item_id").join(passages.drop("seeds"), _PASSAGE)
         aligned = _alignments(with_texts.repartition(*_PASSAGE, "item_id"))
         convincing = (F.col("similarity") >= criteria.min_similarity) | (F.col("score") >= criteria.sure_score)
-        return stored(aligned.where(convincing & (F.col("score") >= criteria.min_score)).distinct())
+        leaks = bench.materialize(aligned.where(convincing & (F.col("score") >= criteria.min_score)).distinct())
+        per_copy = look_up(leaks, join_groups(copies, distinct, "item", "copy_id").drop("item"), "item_id")
+        return stored(per_copy.withColumn("item_id", F.col("copy_id")).select(leaks.columns))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
@@ -106,7 +117,7 @@ def _word_surprise(texts: DataFrame) -> np.ndarray:
     return np.log2(counts.sum() / counts).astype(np.float32)
 
 
-def _rare_seeds(items: DataFrame, surprise: np.ndarray, criteria: LeakCriteria) -> DataFrame:
+def _rare_seeds(items: DataFrame, surprise: np.ndarray, criteria: LeakCriteria, bench: Workbench) -> DataFrame:
     """``item_id``, ``seed``, and the item's length as ``item_words``."""
     shared = items.sparkSession.sparkContext.broadcast(surprise)
 
@@ -115,21 +126,57 @@ def _rare_seeds(items: DataFrame, surprise: np.ndarray, criteria: LeakCriteria)
         hashes = words.hashes()
         seeds, offsets = hash_ngrams(hashes, words.offsets, criteria.seed_words)
         item = owners(offsets)
-        first = words.offsets[item] + np.arange(len(seeds)) - offsets[item]
+        position = np.arange(len(seeds)) - offsets[item]
+        first = words.offsets[item] + position
         covered = np.minimum(first[:, None] + np.arange(criteria.seed_words), words.offsets[item + 1, None] - 1)
         bits = shared.value[_word_cells(hashes)][covered].sum(axis=1)
-        return batch["item_id"].take(item), np.diff(words.offsets)[item], seeds.view(np.int64), bits
+        return batch["item_id"].take(item), np.diff(words.offsets)[item], seeds.view(np.int64), bits, position
 
-    grams = map_slices(items, ngrams, "item_id long, item_words long, seed long, bits float", "item").distinct()
+    grams = (
+        map_slices(items, ngrams, "item_id long, item_words long, seed long, bits float, position long", "item")
+        .groupBy("item_id", "item_words", "seed", "bits")
+        .agg(F.collect_list("position").alias("positions"))
+    )
     holders = F.greatest(F.count("*"), F.lit(criteria.seed_items)).alias("holders")
     # A template's n-grams may be in every item, so their counts are joined back under a salt.
-    counted = join_groups(grams, grams.groupBy("seed").agg(holders, salts_in_use("item_id")), "seed", "item_id")
+    counts = grams.groupBy("seed").agg(holders, salts_in_use("item_id"))
+    counted = bench.materialize(join_groups(grams, counts, "seed", "item_id"))
+
+    widely_held = F.col("holders") > criteria.seed_items
+    limits = _holder_limits(counted.where(widely_held), criteria)
+    in_template = F.col("holders") > F.greatest(F.lit(criteria.seed_items), "main_holders", "long_holders")
+    rare = ~in_template & (F.col("bits") >= criteria.seed_bits)
     place = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", F.desc("bits"), "seed"))
-    rare = (F.col("holders") <= criteria.seed_items) & (F.col("bits") >= criteria.seed_bits)
-    ranked = counted.withColumn("place", place)
+    main_place = F.row_number().over(Window.partitionBy("item_id", "in_main").orderBy(F.desc("bits"), "seed"))
+    ranked = (
+        counted.join(limits, "item_id", "left")
+        .withColumn("in_main", widely_held & (F.col("holders") <= F.col("main_holders")))
+        .withColumn("place", F.least(place, F.when(F.col("in_main"), main_place)))
+    )
     return ranked.where(rare | (F.col("place") <= criteria.min_seeds)).select("item_id", "seed", "item_words")
 
 
+def _holder_limits(grams: DataFrame, criteria: LeakCriteria) -> DataFrame:
+    """Per item, the most holders that a part of it has which is too large for a template, or null if it has none.
+
+    Words are counted from the most widely held down, so a template is told from a shared passage right beside it.
+    At ``main_holders`` they reach ``min_similarity`` of the item; at ``long_holders`` they exceed ``template_words``.
+    """
+    last = F.least(F.col("position") + criteria.seed_words, "item_words") - 1
+    words = (
+        grams.withColumn("position", F.explode("positions"))
+        .withColumn("word", F.explode(F.sequence("position", last)))
+        .groupBy("item_id", "item_words", "word")
+        .agg(F.max("holders").alias("holders"))
+        .withColumn("covered", F.count("*").over(Window.partitionBy("item_id").orderBy(F.desc("holders"))))
+    )
+    covered, holders = F.col("covered"), F.col("holders")
+    return words.groupBy("item_id").agg(
+        F.max(F.when(covered / F.col("item_words") >= criteria.min_similarity, holders)).alias("main_holders"),
+        F.max(F.when(covered > criteria.template_words, holders)).alias("long_holders"),
+    )
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter whose cells also say how far a copy may reach from the seed, as a power of two of words.
 
