@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from traitmill.llm.repeated_substrings import remove_repeated_substrings
 from traitmill.llm.shared_stretches import PART_WINDOWS
 from traitmill.llm.suffix_ranks import SuffixBlock, rank_suffixes
 from traitmill.llm.tables import Workbench
+from traitmill.llm.tasks import map_slices
 from traitmill.sources.small_tables import literal_frame
 
 
@@ -55,6 +57,18 @@ def test_repeats_are_found_across_the_parts_of_a_very_long_text_but_not_across_d
     assert found[4].spans == [(seam.start, seam.stop), (len(long) - 50, len(long))]
 
 
+def test_a_passage_shared_with_one_other_document_goes_from_every_slice_that_repeats_it(spark, monkeypatch):
+    monkeypatch.setattr("traitmill.llm.repeated_substrings.PART_WINDOWS", 400)
+    monkeypatch.setattr("traitmill.llm.shared_stretches.map_slices", partial(map_slices, size=1500))
+    texts = {}
+    for n in range(40):
+        passage = prose(n, 20)
+        repeating = " ".join(f"{passage} {prose(1000 + 3 * n + copy, 150)}" for copy in range(3)) + passage
+        texts[2 * n], texts[2 * n + 1] = (passage, repeating) if n % 4 else (repeating, passage)
+    found = by_id(remove_repeated_substrings(corpus_of(spark, texts)))
+    assert list(map(tuple, found.values())) == list(plain_removal(texts, 50))
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"], [prose(1, 50), prose(2, 50)]], ids=["empty", "short", "unique"])
 def test_nothing_goes_without_a_repeat(spark, texts):
     found = by_id(remove_repeated_substrings(corpus_of(spark, texts)))

@@ -41,6 +41,8 @@ _ALWAYS_SHARED = 1024
 # A run of windows with one anchor is packed as its first window, a mark for "cut here", and its number of windows.
 _FIRST_SHIFT, _CUT_MARK, _COUNT_MASK = 8, 0x80, 0x7F
 _ANCHORS_PER_CUT = 3
+# On its way to a bucket, a run has this bit above its first window if its slice has already found its anchor shared.
+_SHARED_MARK = 1 << 30
 
 
 def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool = False) -> DataFrame:
@@ -108,11 +110,13 @@ def _shared_runs(parts: DataFrame, length: int) -> DataFrame:
         entries = np.rec.fromarrays([anchor, doc_id, start, first << _FIRST_SHIFT | marks | count], _ENTRY)
 
         # Of an anchor that this slice alone shows to be shared, just one entry goes to the anchor's own bucket,
-        # however common it is. Its entries meet each other in a bucket that changes from slice to slice.
+        # however common it is, and is marked to stand for the documents left behind. Its entries meet each other in
+        # a bucket that changes from slice to slice.
         order, bounds, is_shared = _by_anchor(entries)
         goes_home = ~is_shared
         goes_home[bounds[:-1]] = True
         home, spread = np.sort(order[goes_home]), np.sort(order[is_shared])
+        entries["run"][spread] |= _SHARED_MARK
         salt = mix((doc_id[:1] + start[:1]).view(np.uint64))
         bucket = (np.concatenate([anchor[home], anchor[spread] ^ salt]) >> 8) % buckets
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
@@ -127,7 +131,7 @@ def _shared_runs(parts: DataFrame, length: int) -> DataFrame:
         shared = shared.take(np.lexsort((shared["start"], shared["doc_id"])))
         bounds = run_bounds(shared["doc_id"], shared["start"])
         keys = (shared[name][bounds[:-1]] for name in _PART)
-        return pa.table([*keys, list_column(shared["run"].copy(), bounds)], schema=layout)
+        return pa.table([*keys, list_column(shared["run"] & ~_SHARED_MARK, bounds)], schema=layout)
 
     # Where an entry goes depends on its slice, so a task that is run again must meet its rows in the same order.
     scattered = map_slices(parts.sortWithinPartitions(*_PART), scatter, "bucket int, entries binary", "bytes")
@@ -140,4 +144,5 @@ def _by_anchor(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     order = np.argsort(entries["anchor"])
     bounds, doc_id = run_bounds(entries["anchor"][order]), entries["doc_id"][order]
     several = np.minimum.reduceat(doc_id, bounds[:-1]) != np.maximum.reduceat(doc_id, bounds[:-1])
-    return order, bounds, np.repeat(several | (np.diff(bounds) > _ALWAYS_SHARED), np.diff(bounds))
+    marked = np.logical_or.reduceat(entries["run"][order] >= _SHARED_MARK, bounds[:-1])
+    return order, bounds, np.repeat(several | marked | (np.diff(bounds) > _ALWAYS_SHARED), np.diff(bounds))
