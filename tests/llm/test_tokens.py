@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus_of, prose, sample_texts
@@ -161,3 +162,18 @@ def test_the_packing_report_wastes_little_and_its_digests_match(spark):
         assert piece.ids_crc32 == zlib.crc32(as_bytes(ids[piece.doc_id][piece.start : piece.start + piece.length]))
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert sum(map(len, ids.values())) > 0.97 * 1024 * len({piece.sequence_id for piece in pieces})
+
+
+def test_the_packing_report_is_read_from_the_assembled_sequences(spark, monkeypatch):
+    # Made up for the test: these ids overwrite every sequence, so that each id is its own offset.
+    positions = as_bytes(list(range(1030)))
+
+    def overwritten(*args, **kwargs):
+        return assemble_sequences(*args, **kwargs).withColumn("ids", F.lit(positions))
+
+    monkeypatch.setattr("traitmill.llm.packing.assemble_sequences", overwritten)
+    pieces = queries.packed_pieces(spark, data_dir("sf0.001")).collect()
+    assert {piece.doc_id for piece in pieces} == set(sample_texts("sf0.001"))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(list(range(piece.offset, piece.offset + piece.length))))
+        assert piece.sequence_padding == 1030 - piece.sequence_tokens

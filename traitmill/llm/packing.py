@@ -89,8 +89,12 @@ def padded_length(tokens: Column, capacity: int) -> Column:
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """One row per sequence of packed pieces: ``n_tokens``, the padded ``ids``, and its ``pieces`` in order."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    gathered = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
+    fields, is_full = F.struct("offset", "length", "doc_id", "start", "ids"), F.col("length") == capacity
+    # A full piece is a sequence by itself. The others are gathered and stored first, which frees their shuffles' disk.
+    alone = placed.where(is_full).select("sequence_id", "length", F.array(fields))
+    pieces = F.array_sort(F.collect_list(fields)).alias("pieces")
+    together = placed.where(~is_full).groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
+    gathered = stored(together).union(alone)
     missing = (padded_length(F.col("n_tokens"), capacity) - F.col("n_tokens")).cast("int")
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little").hex()), missing))
     content = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece.ids))

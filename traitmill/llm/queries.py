@@ -5,7 +5,7 @@ Texts and token ids are reported as digests, so that two runs over a large corpu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from traitmill.llm import chat, neighbours, packing, secret_scan, token_files
@@ -15,7 +15,7 @@ from traitmill.llm.licenses import LicenseModel, document_licenses
 from traitmill.llm.near_duplicates import near_duplicate_classes
 from traitmill.llm.repeated_substrings import remove_repeated_substrings
 from traitmill.llm.tables import documents
-from traitmill.llm.tokens import tokenize, tokenizer_file
+from traitmill.llm.tokens import ID_TYPE, tokenize, tokenizer_file
 from traitmill.sources.inputs import parquet_inputs
 from traitmill.sources.scratch import fresh_folder
 
@@ -90,13 +90,25 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed training sequences."""
+    """Where each piece of each document lies in the padded training sequences, as read back from them."""
     docs = _table(spark, data_dir, "documents")
     pieces = packing.cut_pieces(tokenize(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0), SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    filled = F.col("sequence_tokens")
-    padding = packing.padded_length(filled, SEQUENCE_TOKENS) - filled
-    return packing.pack(digests, SEQUENCE_TOKENS).withColumn("sequence_padding", padding)
+    sequences = packing.assemble_sequences(packing.pack(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS, pad_id=0)
+    width = ID_TYPE.itemsize
+
+    def with_digest(piece: Column) -> Column:
+        ids = F.substring("ids", (piece["offset"] * width + 1).cast("int"), (piece["length"] * width).cast("int"))
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    read_back = sequences.select(
+        "sequence_id",
+        F.col("n_tokens").alias("sequence_tokens"),
+        (F.expr(f"length(ids) div {width}") - F.col("n_tokens")).alias("sequence_padding"),
+        F.transform("pieces", with_digest).alias("pieces"),
+    ).select("*", F.inline("pieces"))
+    doc_tokens = F.sum("length").over(Window.partitionBy("doc_id")).alias("doc_tokens")
+    place = "sequence_id", "offset", "sequence_tokens", "sequence_padding"
+    return read_back.select("doc_id", "start", "length", "ids_crc32", doc_tokens, *place)
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
