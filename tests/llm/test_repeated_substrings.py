@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, corpus_of, edited, prose, sample_texts
-from tests.support import data_dir
+from tests.support import data_dir, rows_shuffled
 from traitmill.llm import queries
+from traitmill.llm.arrays import sort_order
 from traitmill.llm.repeated_substrings import remove_repeated_substrings
-from traitmill.llm.shared_stretches import PART_WINDOWS
+from traitmill.llm.shared_stretches import PART_WINDOWS, shared_stretches
 from traitmill.llm.suffix_ranks import SuffixBlock, rank_suffixes
 from traitmill.llm.tables import Workbench
 from traitmill.llm.tasks import map_slices
@@ -69,6 +70,42 @@ def test_a_passage_shared_with_one_other_document_goes_from_every_slice_that_rep
     assert list(map(tuple, found.values())) == list(plain_removal(texts, 50))
 
 
+def parts_of(spark, texts):
+    rows = [(doc_id, 0, text.encode()) for doc_id, text in enumerate(texts)]
+    return literal_frame(spark, rows, "doc_id long, start long, bytes binary")
+
+
+def test_removal_equals_brute_force_with_many_buckets_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr("traitmill.llm.shared_stretches._TEXT_BYTES_PER_BUCKET", 3_000)
+    monkeypatch.setattr("traitmill.llm.suffix_ranks._PAIRS_PER_RANGE", 500)
+    texts = overlapping_texts()
+    found = by_id(remove_repeated_substrings(corpus_of(spark, texts)))
+    assert list(map(tuple, found.values())) == list(plain_removal(texts, 50))
+
+
+def test_anchors_do_not_return_as_one_row_per_document_and_bucket(spark, monkeypatch):
+    texts = [prose(n // 2, 200) for n in range(1000)]
+    monkeypatch.setattr("traitmill.llm.shared_stretches._TEXT_BYTES_PER_BUCKET", sum(map(len, texts)) // 20)
+    with Workbench(spark) as bench:
+        assert rows_shuffled(spark, lambda: shared_stretches(parts_of(spark, texts), 50, bench)) < 2 * len(texts)
+
+
+def test_phrases_well_below_the_length_are_not_passed_on_for_ranking(spark):
+    phrases = [prose(1000 + n, 20, "abcdefghijklmnop")[:40] for n in range(50)]
+    texts = [f"{prose(n, 20)}{n % 2}{phrases[n // 2]}{n % 2}{prose(2000 + n, 20)}" for n in range(100)]
+    with Workbench(spark) as bench:
+        assert shared_stretches(parts_of(spark, texts), 50, bench).count() == 0
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 4096, 4097])
+def test_the_order_by_several_keys_equals_a_stable_sort(count):
+    rng = np.random.default_rng(count)
+    signed = rng.choice(np.array([-(2**63), -1, 0, 1, 2**63 - 1]), count)
+    unsigned = rng.choice(np.array([0, 1, 2**40, 2**63, 2**64 - 1], np.uint64), count)
+    keys = signed, np.full(count, 7), unsigned, rng.integers(-3, 3, count, np.int32)
+    assert sort_order(*keys).tolist() == np.lexsort(keys[::-1]).tolist()
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"], [prose(1, 50), prose(2, 50)]], ids=["empty", "short", "unique"])
 def test_nothing_goes_without_a_repeat(spark, texts):
     found = by_id(remove_repeated_substrings(corpus_of(spark, texts)))

@@ -73,6 +73,34 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by integer keys, of which the first weighs most.
+
+    Numpy sorts values several times faster than it finds their order. So the bits that the keys need are dealt into
+    words that also hold the item's place, and these are sorted, least significant first.
+    """
+    places = np.arange(len(keys[0]))
+    if len(places) < 2:
+        return places
+    place_bits, words, used = (len(places) - 1).bit_length(), [], 64
+    for key in reversed(keys):
+        rest = key.astype(np.uint64) - key.min().astype(np.uint64)
+        bits = int(rest.max()).bit_length()
+        while bits:
+            if used == 64:
+                words, used = [*words, np.zeros(len(places), np.uint64)], place_bits
+            taken = min(bits, 64 - used)
+            words[-1] |= rest << used
+            rest >>= taken
+            bits, used = bits - taken, used + taken
+    order = places
+    for word in words:
+        packed = word[order] | places.view(np.uint64)
+        packed.sort()
+        order = order[packed.view(np.int64) & (1 << place_bits) - 1]
+    return order
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as sorted spans that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

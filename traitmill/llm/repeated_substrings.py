@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import binary_column, flatten, list_column, marked_runs, merge_spans, offsets_of, ranges
 from traitmill.llm.shared_stretches import PART_WINDOWS, shared_stretches
 from traitmill.llm.suffix_ranks import SHORTEST_DEPTH, rank_suffixes, repeated_positions
-from traitmill.llm.tables import Workbench, documents, join_groups, salts_in_use, stored
+from traitmill.llm.tables import Workbench, documents, stored
 from traitmill.llm.tasks import Columns, map_slices
 
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -44,21 +44,23 @@ def _repeated_spans(texts: DataFrame, length: int, bench: Workbench) -> DataFram
     with Workbench(texts.sparkSession) as first_steps:
         stretches = bench.materialize(_stretches_once(texts, length, first_steps))
     copies, originals = stretches.where("bytes IS NULL").drop("bytes"), stretches.where("bytes IS NOT NULL").drop("end")
-    alike_together = bench.materialize(shared_stretches(originals, length, bench)).orderBy("sketch", "doc_id")
+    trimmed = shared_stretches(originals, length, bench).select("doc_id", "start", "bytes", "sketch")
+    alike_together = bench.materialize(trimmed).orderBy("sketch", "doc_id")
     later = repeated_positions(rank_suffixes(alike_together.drop("sketch"), length, bench))
     return copies.unionByName(later.withColumn("end", F.col("end") + length - 1))
 
 
 def _stretches_once(texts: DataFrame, length: int, bench: Workbench) -> DataFrame:
-    """The stretches that may hold a repeat. Their ``bytes`` are null if a smaller document has the same stretch."""
+    """The stretches that may hold a repeat. Their ``bytes`` are null only if a smaller document has the same."""
     parts = (
         texts.where(F.length("bytes") >= length)
         .selectExpr("doc_id", "bytes", f"explode(sequence(0L, length(bytes) - {length}, {PART_WINDOWS})) AS start")
         .selectExpr("doc_id", "start", f"substring(bytes, int(start) + 1, {PART_WINDOWS + length - 1}) AS bytes")
     )
-    stretches = bench.materialize(shared_stretches(parts, length, bench, cut=True).drop("sketch"))
-    distinct = stretches.groupBy("bytes").agg(F.min("doc_id").alias("owner"), salts_in_use("doc_id"))
-    return join_groups(stretches, distinct, "bytes").selectExpr(
+    # One copy per slice meets those of other slices, so even the most common stretch makes a small group.
+    meeting = F.when(F.col("is_first"), F.xxhash64("bytes")).otherwise(F.xxhash64("doc_id", "start"))
+    stretches = shared_stretches(parts, length, bench, cut=True).withColumn("meeting", meeting)
+    return stretches.withColumn("owner", F.min("first_doc").over(Window.partitionBy("meeting", "bytes"))).selectExpr(
         "doc_id", "start", "start + length(bytes) AS end", "if(doc_id = owner, bytes, NULL) AS bytes"
     )
 

@@ -3,21 +3,21 @@
 A window is a string of a given length at some position. Each window has an anchor, a shorter string inside it that is
 chosen by the window's content alone (the mod-minimizer of Groot Koerkamp and Pibiri, 2024). Equal windows have equal
 anchors, so a window is not shared unless its anchor is. Neighbouring windows mostly have the same anchor: at a
-length of 50, about one position in fourteen is shuffled.
+length of 50, about one position in fourteen is shuffled. Anchors travel packed, many to a row, both to the bucket
+where equal ones meet and back to their text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import (
     GOLDEN,
     binary_column,
     flatten,
-    hash_spans,
     integers_at,
     list_column,
     mix,
@@ -25,6 +25,7 @@ from traitmill.llm.arrays import (
     owners,
     ranges,
     run_bounds,
+    sort_order,
 )
 from traitmill.llm.tables import Workbench, shuffle_partitions
 from traitmill.llm.tasks import Columns, arrow_schema, map_slices
@@ -34,7 +35,9 @@ PART_WINDOWS = 1 << 20
 
 _TEXT_BYTES_PER_BUCKET = 24 << 20
 _PART = ["doc_id", "start"]
+_STRETCHES = "doc_id long, start long, bytes binary, sketch long, first_doc long, is_first boolean"
 _ENTRY = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("run", "<i4")])
+_RUN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("run", "<i4")])
 # An anchor this frequent is passed on even if one document holds it alone, which keeps periodic text out of one bucket.
 _ALWAYS_SHARED = 1024
 
@@ -44,15 +47,23 @@ _ANCHORS_PER_CUT = 3
 # On its way to a bucket, a run has this bit above its first window if its slice has already found its anchor shared.
 _SHARED_MARK = 1 << 30
 
+# An anchor covers all but one of so many strides of its window. Short anchors are few; long ones are seldom shared by
+# chance, which short ones are more and more often as a corpus grows.
+_SHORT_ANCHORS, _LONG_ANCHORS = 2, 6
+# Anchors are chosen for so many windows at a time, which fit the processor's cache and have 16-bit positions.
+_WINDOWS_AT_ONCE = 1 << 15
+
 
 def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool = False) -> DataFrame:
     """The stretches of ``parts`` that hold every window of ``length`` bytes that occurs in several documents.
 
     Both have ``doc_id``, ``start`` and ``bytes``, and each window lies in one row at most. With ``cut``, stretches are
     also cut at places chosen by their content, so that copies of a passage fall into identical short stretches.
-    Stretches that overlap in content tend to have the same ``sketch``.
+    Without it, longer anchors trim them more closely to the shared windows.
+    Stretches that overlap in content tend to have the same ``sketch``. Among the identical stretches of one slice,
+    ``first_doc`` is the smallest document, and exactly one of its rows ``is_first``.
     """
-    runs = bench.materialize(_shared_runs(parts, length))
+    runs = bench.materialize(_shared_runs(parts, length, _SHORT_ANCHORS if cut else _LONG_ANCHORS))
 
     def extract(batch: pa.RecordBatch) -> Columns:
         data, offsets = flatten(batch["bytes"])
@@ -67,22 +78,27 @@ def shared_stretches(parts: DataFrame, length: int, bench: Workbench, cut: bool
         content, bounds = data[ranges(offsets[row] + first, sizes)], offsets_of(sizes)
         inside = np.column_stack([bounds[:-1], bounds[1:] - 7]).ravel()
         sketch = np.minimum.reduceat(integers_at(content, "<u8") * GOLDEN, inside)[::2].astype(np.int64)
-        return batch["doc_id"].take(row), batch["start"].to_numpy()[row] + first, binary_column(content, bounds), sketch
+        doc_id, start = (batch[name].to_numpy()[row] for name in _PART)
+        stretches = binary_column(content, bounds)
+        return doc_id, start + first, stretches, sketch, *_first_copies(stretches, doc_id)
+
+    return map_slices(parts.join(runs, _PART), extract, _STRETCHES, "bytes")
+
 
-    return map_slices(parts.join(runs, _PART), extract, "doc_id long, start long, bytes binary, sketch long", "bytes")
+def _first_copies(stretches: pa.Array, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch the smallest document with an identical one, and whether it is that document's first."""
+    content = stretches.dictionary_encode().indices.to_numpy()
+    order = sort_order(content, doc_id)
+    first = order[run_bounds(content[order])[:-1]][content]
+    return doc_id[first], first == np.arange(len(first))
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def anchor_runs(
+    data: np.ndarray, offsets: np.ndarray, length: int, strides: int = _SHORT_ANCHORS
+) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: its text, its first window there, its windows, and the anchor's hash."""
-    choices = min((length - 7) // 2, _COUNT_MASK)
-    positions = np.arange(len(data), dtype=np.uint32)
-    smallest = ((integers_at(data, "<u8") * GOLDEN) & np.uint64(0xFFFFFFFF << 32)) | positions
-    covered = 1
-    while covered < 2 * choices:
-        step = min(covered, 2 * choices - covered)
-        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
-    anchors = smallest.astype(np.uint32)
-    anchors -= (anchors - positions[: len(anchors)] >= choices) * np.uint32(choices)
+    choices, octets = min((length - 7) // strides, _COUNT_MASK), integers_at(data, "<u8")
+    anchors = _anchor_positions(octets, choices, strides * choices)
 
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     begins = np.zeros(len(data) + 1, bool)
@@ -91,58 +107,92 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     text = np.repeat(np.arange(len(window_ends)), np.diff(np.searchsorted(bounds, offsets)))
     inside = bounds[:-1] < window_ends[text]
     text, first, count = text[inside], bounds[:-1][inside], np.diff(bounds)[inside]
-    at = anchors[first].astype(np.int64)
-    return text, first - offsets[text], count, hash_spans(data, at, at + choices + 8)
-
-
-def _shared_runs(parts: DataFrame, length: int) -> DataFrame:
+    at, hashes = anchors[first].astype(np.int64), np.zeros(len(first), np.uint64)
+    last = (strides - 1) * choices
+    for offset in (*range(0, last, 8), last):
+        hashes = mix(hashes + octets[at + offset])
+    return text, first - offsets[text], count, hashes
+
+
+def _anchor_positions(octets: np.ndarray, choices: int, span: int) -> np.ndarray:
+    """For every ``span`` consecutive ``octets``, where the first of least hash is, counted modulo ``choices``."""
+    anchors = np.empty(max(len(octets) - span + 1, 0), np.uint32)
+    positions = np.arange(_WINDOWS_AT_ONCE + span - 1, dtype=np.uint32)
+    for first in range(0, len(anchors), _WINDOWS_AT_ONCE):
+        hashes = (octets[first : first + len(positions)] * GOLDEN >> 48).astype(np.uint32)
+        smallest, covered = hashes << 16 | positions[: len(hashes)], 1
+        while covered < span:
+            step = min(covered, span - covered)
+            smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+        found = smallest & 0xFFFF
+        anchors[first : first + len(found)] = first + found - (found - positions[: len(found)]) // choices * choices
+    return anchors
+
+
+def _shared_runs(parts: DataFrame, length: int, strides: int) -> DataFrame:
     """Per part that has any, the sorted ``runs`` whose anchor may occur in another document."""
     partitions = shuffle_partitions(parts.sparkSession)
     total = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    buckets = partitions * (1 + total // (partitions * _TEXT_BYTES_PER_BUCKET))
-    schema = "doc_id long, start long, runs array<int>"
-    layout = arrow_schema(schema)
+    needed = 1 + total // _TEXT_BYTES_PER_BUCKET
+    tasks = min(partitions, max(needed, parts.sparkSession.sparkContext.defaultParallelism))
+    buckets = tasks * -(-needed // tasks)
+    schema, packed = "doc_id long, start long, runs array<int>", "bucket int, entries binary"
+    layout, packed_layout = arrow_schema(schema), arrow_schema(packed)
 
     def scatter(batch: pa.RecordBatch) -> Columns:
-        text, first, count, anchor = anchor_runs(*flatten(batch["bytes"]), length)
+        text, first, count, anchor = anchor_runs(*flatten(batch["bytes"]), length, strides)
         marks = _CUT_MARK * ((anchor % _ANCHORS_PER_CUT == 0) & (count >= min(length // 6, _COUNT_MASK)))
         doc_id, start = (batch[name].to_numpy()[text] for name in _PART)
         entries = np.rec.fromarrays([anchor, doc_id, start, first << _FIRST_SHIFT | marks | count], _ENTRY)
 
         # Of an anchor that this slice alone shows to be shared, just one entry goes to the anchor's own bucket,
-        # however common it is, and is marked to stand for the documents left behind. Its entries meet each other in
-        # a bucket that changes from slice to slice.
-        order, bounds, is_shared = _by_anchor(entries)
-        goes_home = ~is_shared
-        goes_home[bounds[:-1]] = True
-        home, spread = np.sort(order[goes_home]), np.sort(order[is_shared])
-        entries["run"][spread] |= _SHARED_MARK
-        salt = mix((doc_id[:1] + start[:1]).view(np.uint64))
-        bucket = (np.concatenate([anchor[home], anchor[spread] ^ salt]) >> 8) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bounds = run_bounds(bucket[order])
-        chosen = entries.take(np.concatenate([home, spread])[order])
-        return bucket[order[bounds[:-1]]].astype(np.int32), binary_column(chosen, bounds)
+        # however common it is, and is marked to stand for the documents left behind. Its other entries go to a
+        # bucket that changes from slice to slice.
+        order, bounds, is_shared = _by_anchor(anchor, entries)
+        entries["run"][order[is_shared]] |= _SHARED_MARK
+        is_shared[bounds[:-1]] = False
+        anchor[order[is_shared]] ^= mix((doc_id[:1] + start[:1]).view(np.uint64))
+        return _pack(entries, anchor >> 8, buckets)
 
     def gather(bucket: pa.Table) -> pa.Table:
-        entries = np.concatenate([flatten(chunk, _ENTRY)[0] for chunk in bucket["entries"].chunks])
-        order, _, is_shared = _by_anchor(entries)
-        shared = entries.take(order[is_shared])
-        shared = shared.take(np.lexsort((shared["start"], shared["doc_id"])))
+        entries = _unpack(bucket, _ENTRY)
+        # Within one bucket, 40 bits tell anchors apart well enough: a collision only lets a run through.
+        order, _, is_shared = _by_anchor(entries["anchor"] >> 24, entries)
+        shared = entries.take(np.sort(order[is_shared]))[list(_RUN.names)].astype(_RUN)
+        part = mix((shared["doc_id"] + shared["start"]).view(np.uint64))
+        return pa.table(_pack(shared, part, buckets), schema=packed_layout)
+
+    def list_runs(bucket: pa.Table) -> pa.Table:
+        shared = _unpack(bucket, _RUN)
+        shared = shared.take(sort_order(shared["doc_id"], shared["start"], shared["run"] & ~_SHARED_MARK))
         bounds = run_bounds(shared["doc_id"], shared["start"])
         keys = (shared[name][bounds[:-1]] for name in _PART)
         return pa.table([*keys, list_column(shared["run"] & ~_SHARED_MARK, bounds)], schema=layout)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
+
     # Where an entry goes depends on its slice, so a task that is run again must meet its rows in the same order.
-    scattered = map_slices(parts.sortWithinPartitions(*_PART), scatter, "bucket int, entries binary", "bytes")
-    found = scattered.repartitionById(partitions, F.col("bucket")).groupBy("bucket").applyInArrow(gather, schema)
-    return found.groupBy(_PART).agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
+    scattered = map_slices(parts.sortWithinPartitions(*_PART), scatter, packed, "bytes")
+    return by_bucket(by_bucket(scattered).applyInArrow(gather, packed)).applyInArrow(list_runs, schema)
+
+
+def _pack(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> Columns:
+    """One row for each bucket that the ``hashes`` choose, with all its entries."""
+    bucket = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = run_bounds(bucket[order])
+    return [bucket[order[bounds[:-1]]].astype(np.int32), binary_column(entries.take(order), bounds)]
+
+
+def _unpack(bucket: pa.Table, dtype: np.dtype) -> np.ndarray:
+    return np.concatenate([flatten(chunk)[0] for chunk in bucket["entries"].chunks]).view(dtype)
 
 
-def _by_anchor(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _by_anchor(anchors: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries' order by anchor, where each anchor begins in it, and which entries in it count as shared."""
-    order = np.argsort(entries["anchor"])
-    bounds, doc_id = run_bounds(entries["anchor"][order]), entries["doc_id"][order]
-    several = np.minimum.reduceat(doc_id, bounds[:-1]) != np.maximum.reduceat(doc_id, bounds[:-1])
-    marked = np.logical_or.reduceat(entries["run"][order] >= _SHARED_MARK, bounds[:-1])
-    return order, bounds, np.repeat(several | marked | (np.diff(bounds) > _ALWAYS_SHARED), np.diff(bounds))
+    order = sort_order(anchors)
+    bounds, doc_id = run_bounds(anchors[order]), entries["doc_id"][order]
+    group, shared = owners(bounds), np.diff(bounds) > _ALWAYS_SHARED
+    shared[group[(doc_id != doc_id[bounds[group]]) | (entries["run"] >= _SHARED_MARK)[order]]] = True
+    return order, bounds, shared[group]

@@ -6,15 +6,14 @@ ranks stand for. A suffix leaves as soon as no other document shares its rank, a
 
 Positions are held in blocks, one table row each. The sort is a sample sort: Spark shuffles each block's pairs to the
 ranges between sampled splitters, each range is sorted by a task, and the new ranks are shuffled back. A block sends a
-pair only once, so a pair that fills a third of the corpus does no harm, and it sends them as compressed columns,
-which take a third of the space of rows.
+pair only once, so a pair that fills a third of the corpus does no harm. What it sends to one range is one row of
+packed records. Such rows get ever shorter as blocks and ranges multiply, so no step handles them one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import (
+    binary_column,
     compress_columns,
     expand_columns,
     flatten,
     integers_at,
     marked_runs,
     offsets_of,
+    owners,
     ranges,
+    run_bounds,
+    sort_order,
 )
 from traitmill.llm.tables import Workbench, shuffle_partitions
 from traitmill.llm.tasks import Columns, arrow_schema, map_partitions, map_slices
@@ -37,7 +40,8 @@ SHORTEST_DEPTH = 16
 
 _FIRST_DEPTH = 8
 _BLOCKS = "stretches binary, states binary, pairs long, sample binary"
-_MESSAGES = "block long, range int, columns binary"
+_MESSAGES = "block long, range int, records binary"
+_QUESTION = np.dtype([("left", ">u8"), ("right", ">u8"), ("first_doc", "<i8"), ("shared", "?")])
 _PAIRS_PER_RANGE = 1_000_000
 _SAMPLE_STEP, _MOST_SAMPLES = 2_003, 1 << 22
 
@@ -124,14 +128,16 @@ class _SortedPairs:
     """The distinct pairs in order, each with its ``first_doc`` and whether it is ``shared`` by several documents."""
 
     def __init__(self, left: np.ndarray, right: np.ndarray, doc_ids: np.ndarray, shared: np.ndarray | bool = False):
-        lefts, left_places = np.unique(left, return_inverse=True)
-        rights, right_places = np.unique(right, return_inverse=True)
-        distinct, self.places = np.unique(left_places << 32 | right_places, return_inverse=True)
-        self.left, self.right = lefts[distinct >> 32], rights[distinct & 0xFFFFFFFF]
-        self.first_doc = np.full(len(distinct), np.iinfo(np.int64).max)
+        order = sort_order(left, right)
+        left, right = left[order], right[order]
+        bounds = run_bounds(left, right)
+        self.left, self.right = left[bounds[:-1]], right[bounds[:-1]]
+        self.places = np.empty_like(order)
+        self.places[order] = owners(bounds)
+        self.first_doc = np.full(len(self.left), np.iinfo(np.int64).max)
         np.minimum.at(self.first_doc, self.places, doc_ids)
         self.is_later = doc_ids > self.first_doc[self.places]
-        self.shared = np.zeros(len(distinct), bool)
+        self.shared = np.zeros(len(self.left), bool)
         self.shared[self.places[self.is_later | shared]] = True
 
 
@@ -150,24 +156,22 @@ def _rerank(blocks: DataFrame, splitters: np.ndarray, depth: int, offset: int, f
             _, own = sort_block(SuffixBlock.read(row))
             keys = _sort_keys(own.left, own.right)
             cuts = np.concatenate([[0], np.searchsorted(keys, bounds.value), [len(keys)]])
-            used, columns = np.flatnonzero(np.diff(cuts)), (own.left, own.right, own.first_doc, own.shared)
-            parts = [compress_columns(*(column[cuts[n] : cuts[n + 1]] for column in columns)) for n in used]
-            yield np.full(len(used), row["block"]), used, parts
+            used = np.flatnonzero(np.diff(cuts))
+            records = np.rec.fromarrays([own.left, own.right, own.first_doc, own.shared], _QUESTION)
+            yield np.full(len(used), row["block"]), used, binary_column(records, np.append(cuts[used], len(keys)))
 
     def answer(questions: pa.Table) -> pa.Table:
-        parts = [expand_columns(columns.as_py(), 4) for columns in questions["columns"]]
-        cuts = offsets_of(np.array([part.shape[1] for part in parts]))
-        left, right, doc_ids, shared = np.hstack(parts)
-        merged = _SortedPairs(left.view(np.uint64), right.view(np.uint64), doc_ids, shared == 1)
+        records, cuts = _records(questions, _QUESTION)
+        left, right, doc_ids, shared = (records[name] for name in _QUESTION.names)
+        merged = _SortedPairs(left.astype(np.uint64), right.astype(np.uint64), doc_ids.copy(), shared)
         ranks = (questions["range"][0].as_py() + 1) << 32 | merged.places
         states = (ranks << 1 | merged.is_later) * merged.shared[merged.places]
-        answers = [compress_columns(states[first:end]) for first, end in pairwise(cuts)]
-        return pa.table([questions["block"], questions["range"], answers], schema=message_layout)
+        return pa.table([questions["block"], questions["range"], binary_column(states, cuts)], schema=message_layout)
 
     def update(stored: pa.Table, answers: pa.Table) -> pa.Table:
         block = SuffixBlock.read(stored.to_pylist()[0])
         at, own = sort_block(block)
-        answered = np.hstack([expand_columns(columns.as_py(), 1)[0] for columns in answers.sort_by("range")["columns"]])
+        answered, _ = _records(answers.sort_by("range"), np.int64)
         states = np.zeros(len(block.states), np.int64)
         states[at] = answered[own.places] | own.is_later
         row = replace(block, states=states).as_row(depth + offset, following)
@@ -194,5 +198,10 @@ def _sort_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.column_stack([left, right]).astype(">u8").view("S16").ravel()
 
 
+def _records(messages: pa.Table, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The records of all messages end to end, and where each message begins."""
+    return flatten(messages["records"].cast(pa.large_binary()).combine_chunks(), dtype)
+
+
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
