@@ -144,7 +144,8 @@ class FeatureStore:
             held = {feature for part in runs.held if part.table == name for feature in part.features}
             wanted = map(quoted, sorted(held - set(rows.columns)))
             stored = self.table(name).read_at(from_micros(snapshot)).select(self.id_column, *wanted)
-            rows = rows.join(stored, self.id_column, "left")
+            # However small its files are, a snapshot has a row for every entity and must not be broadcast.
+            rows = rows.join(stored.hint("merge"), self.id_column, "left")
         return rows
 
     def _forget_runs(self) -> None:

@@ -129,7 +129,9 @@ def with_attributes(workspace: Workspace, members: DataFrame, attributes: Mappin
         entity = workspace.project.entity(name)
         latest = workspace.latest(name).select(entity.id_column, *map(quoted, columns))
         if entity.id_column in members.columns:
-            members = join_skewed(members, latest, entity.id_column)
+            # Spark takes a few columns of a wide, compressed table for far smaller than they are, and would broadcast
+            # the attributes of millions of entities.
+            members = join_skewed(members, latest.hint("merge"), entity.id_column)
         else:
             nulls = {column: F.lit(None).cast(latest.schema[column].dataType) for column in columns}
             members = members.withColumns(nulls)
