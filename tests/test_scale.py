@@ -2,21 +2,25 @@
 
 import re
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW
-from traitmill.bank.definitions import VISIT_COUNTS
+from tests.support import NOW, days_ago, rows_of
+from traitmill.bank.definitions import TRANSACTION_SUMS, VISIT_COUNTS
 from traitmill.features.backfill import backfill
 from traitmill.features.compute import filled_features
 from traitmill.features.training import Lookup, load_training_set
 from traitmill.operators.skew import join_salted, join_skewed, with_group_min
+from traitmill.operators.spine import Spine
 from traitmill.operators.timeline import AT, MIN_RANGE_ROWS_SETTING, look_back
+from traitmill.operators.trailing import Measure, trailing_sums
 from traitmill.plans import audiences, feature_frames, quality, streams
 from traitmill.plans.common import MORTGAGE_TARGET, customer_features, target_times
 from traitmill.session import using_settings
 from traitmill.sources.scratch import Scratch
+from traitmill.sources.small_tables import literal_frame
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_RANGE_ROWS_SETTING: 1}
 TASKS = 12
@@ -102,6 +106,25 @@ def test_nightly_features_read_only_what_they_need_and_shuffle_each_input_once(s
         assert re.search(rf"PushedFilters: .*LessThanOrEqual\({time}.*GreaterThan\({time}", plan)
 
 
+def test_sums_at_many_snapshots_neither_group_nor_sort_a_row_per_id_and_snapshot(spark, odd_bank, capsys):
+    spine = Spine.at(odd_bank.read("bank_customers"), "customer_id", *(days_ago(30 * n) for n in range(18)))
+    with using_settings(spark, AS_IF_LARGE):
+        plan = physical_plan(TRANSACTION_SUMS.frame(spine, odd_bank.read), capsys)
+    assert not re.search(r"^Keys .*snapshot_ts|^\(\d+\) Sort", plan, re.MULTILINE)
+
+
+def test_sums_at_many_snapshots_widen_their_types_and_equal_the_sums_at_one(spark):
+    rows = [(1, days_ago(age), Decimal("99.95"), 2**31 - 1, 0.5) for age in (0.5, 1.5, 2.5)]
+    events = literal_frame(spark, rows, "id bigint, time timestamp, exact decimal(4, 2), whole int, part float")
+    measures = [Measure(name, F.col(name)) for name in ("exact", "whole", "part")]
+    one, many = (
+        trailing_sums(Spine.at(events, "id", *snapshots), events, "time", measures, ["3d"])
+        for snapshots in ([NOW], [days_ago(1), NOW])
+    )
+    assert many.dtypes[2:] == [("exact", "decimal(24,2)"), ("whole", "bigint"), ("part", "double")]
+    assert rows_of(many)[1:] == rows_of(one)
+
+
 @pytest.mark.parametrize(
     "plan",
     [

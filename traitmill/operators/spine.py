@@ -76,7 +76,9 @@ class Spine:
         if self.shared_ids is None:
             return frame.join(self.rows, self.keys, "left_semi")
         on_time = frame.where(F.col(SNAPSHOT).isin(*self.shared_snapshots))
-        return on_time.join(self.shared_ids, self.id_column, "left_semi")
+        # With several rows per id, it takes less memory to hash the ids than to sort the rows.
+        ids = self.shared_ids.hint("shuffle_hash") if len(self.shared_snapshots) > 1 else self.shared_ids
+        return on_time.join(ids, self.id_column, "left_semi")
 
     def attach(self, frames: Sequence[DataFrame]) -> DataFrame:
         """Every spine row with the columns of all ``frames``; null where a frame has no row for it."""

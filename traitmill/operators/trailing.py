@@ -4,7 +4,7 @@ For sums and counts, events are never joined to snapshots pair by pair. The plan
 
 * One shared snapshot: a time-bounded scan and a single aggregation by id.
 * Several shared snapshots: events are first added up between window edges, which leaves every id a bounded number of
-  rows, and only these subtotals are handed to the snapshots that cover them.
+  subtotals. These are gathered in one row, from which each snapshot's sums are read without any further grouping.
 * Each entity with its own snapshots: a window's sum is the difference of two running totals along the timeline.
 
 Any other aggregate needs the events themselves; ``events_in_window`` hands each snapshot just those inside its window.
@@ -12,7 +12,7 @@ Any other aggregate needs the events themselves; ``events_in_window`` hands each
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -87,8 +87,15 @@ def trailing_sums(
     events = spine.in_reach(events, time, None if keep_gaps else max(windows).length)
     measured = with_costly_columns(events, {slot: measure.value for slot, measure in slots.items()})
     narrow = measured.select(spine.id_column, F.unix_micros(time).alias(AT), *slots)
-    if spine.shared_snapshots:
-        parts, total = _aged_events(spine, narrow, list(slots), windows, keep_gaps), _sum_by_age
+    if spine.shared_snapshots and not keep_gaps:
+        narrow = narrow.where(" OR ".join(f"{slot} != 0" for slot in slots))
+    if len(spine.shared_snapshots) > 1:
+        subtotals = _subtotals_between_edges(spine, narrow, list(slots), windows)
+        parts = _recent_subtotals(spine, subtotals, list(slots), windows, keep_gaps)
+        types = dict(subtotals.select([F.sum(slot).alias(slot) for slot in slots]).dtypes)
+        total = partial(_sum_of_recent, types=types)
+    elif spine.shared_snapshots:
+        parts, total = _aged_events(spine, narrow, windows, keep_gaps), _sum_by_age
     else:
         fractional = {name for name, kind in narrow.dtypes if kind in ("double", "float")}
         parts = _totals_at_edges(spine, narrow, list(slots), windows, keep_gaps, fractional, scratch)
@@ -99,7 +106,9 @@ def trailing_sums(
         for slot, measure in slots.items()
         for window in windows
     ]
-    if len(spine.shared_snapshots) != 1:
+    if len(spine.shared_snapshots) > 1:
+        return parts.select(*spine.keys, *sums)
+    if not spine.shared_snapshots:
         return parts.groupBy(*spine.keys).agg(*sums)
     # Grouped by id alone, the sums are already partitioned as the join to the spine needs them.
     per_id = parts.groupBy(spine.id_column).agg(*sums)
@@ -156,16 +165,9 @@ def _scaling(measure: Measure) -> str:
     return f" / {measure.divisor}D" if measure.divisor else ""
 
 
-def _aged_events(
-    spine: Spine, events: DataFrame, slots: Sequence[str], windows: Sequence[TrailingWindow], keep_gaps: bool
-) -> DataFrame:
-    """Events, or subtotals of them, once per shared snapshot that they matter to, with their ``_age`` at it."""
+def _aged_events(spine: Spine, events: DataFrame, windows: Sequence[TrailingWindow], keep_gaps: bool) -> DataFrame:
+    """The events that matter to the one shared snapshot, with their ``_age`` at it."""
     snapshots, widest = spine.shared_snapshots, micros(max(windows).length)
-    if not keep_gaps:
-        events = events.where(" OR ".join(f"{slot} != 0" for slot in slots))
-    if len(snapshots) > 1:
-        # Subtotals are few per id, so gathering them by id is safe, and the rows multiply only after the shuffle.
-        events = _subtotals_between_edges(spine, events, slots, windows).repartition(spine.id_column)
     aged = events.withColumn(SNAPSHOT, each_snapshot(snapshots))
     aged = aged.withColumn("_age", F.unix_micros(SNAPSHOT) - F.col(AT))
     return aged.where("_age >= 0" if keep_gaps else f"_age > 0 AND _age < {widest}")
@@ -187,6 +189,29 @@ def _subtotals_between_edges(
     return events.groupBy(spine.id_column, moved).agg(*[F.sum(slot).alias(slot) for slot in slots])
 
 
+def _recent_subtotals(
+    spine: Spine, subtotals: DataFrame, slots: Sequence[str], windows: Sequence[TrailingWindow], keep_gaps: bool
+) -> DataFrame:
+    """One row per id and shared snapshot, with the subtotals inside its widest window as the array ``_recent``.
+
+    Subtotals are few per id, so gathering them is safe. Rows multiply only afterwards, and no task has to hold them.
+    """
+    histories = subtotals.groupBy(spine.id_column).agg(
+        F.min(AT).alias("_first"), F.collect_list(F.struct(AT, *slots)).alias("_history")
+    )
+    paired = histories.withColumn(SNAPSHOT, each_snapshot(spine.shared_snapshots))
+    paired = paired.withColumn("_now", F.unix_micros(SNAPSHOT))
+    inside = f"_part -> _part.{AT} < _now AND _part.{AT} > _now - {micros(max(windows).length)}"
+    needed = paired.where("_first <= _now" if keep_gaps else f"exists(_history, {inside})")
+    return needed.selectExpr(quoted(spine.id_column), SNAPSHOT, "_now", f"filter(_history, {inside}) AS _recent")
+
+
+def _sum_of_recent(slot: str, window: TrailingWindow, types: Mapping[str, str]) -> str:
+    counts = f"_part.{AT} > _now - {micros(window.length)} AND _part.{slot} IS NOT NULL"
+    added = f"CAST(coalesce(_sum + _part.{slot}, _part.{slot}) AS {types[slot]})"
+    return f"aggregate(_recent, CAST(NULL AS {types[slot]}), (_sum, _part) -> if({counts}, {added}, _sum))"
+
+
 def _sum_by_age(slot: str, window: TrailingWindow) -> str:
     return f"sum(if(_age > 0 AND _age < {micros(window.length)}, {slot}, NULL))"
 
