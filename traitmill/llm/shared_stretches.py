@@ -9,9 +9,11 @@ where equal ones meet and back to their text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traitmill.llm.arrays import (
@@ -28,7 +30,7 @@ from traitmill.llm.arrays import (
     sort_order,
 )
 from traitmill.llm.tables import Workbench, shuffle_partitions
-from traitmill.llm.tasks import Columns, arrow_schema, map_slices
+from traitmill.llm.tasks import Columns, arrow_schema, map_groups, map_slices
 
 PART_WINDOWS = 1 << 20
 """The most windows that one input row may have."""
@@ -169,12 +171,12 @@ def _shared_runs(parts: DataFrame, length: int, strides: int) -> DataFrame:
         keys = (shared[name][bounds[:-1]] for name in _PART)
         return pa.table([*keys, list_column(shared["run"] & ~_SHARED_MARK, bounds)], schema=layout)
 
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
+    def by_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], result: str) -> DataFrame:
+        return map_groups(rows.repartitionById(tasks, F.col("bucket")), "bucket", work, result)
 
     # Where an entry goes depends on its slice, so a task that is run again must meet its rows in the same order.
     scattered = map_slices(parts.sortWithinPartitions(*_PART), scatter, packed, "bytes")
-    return by_bucket(by_bucket(scattered).applyInArrow(gather, packed)).applyInArrow(list_runs, schema)
+    return by_bucket(by_bucket(scattered, gather, packed), list_runs, schema)
 
 
 def _pack(entries: np.ndarray, hashes: np.ndarray, buckets: int) -> Columns:

@@ -34,7 +34,7 @@ from traitmill.llm.arrays import (
     sort_order,
 )
 from traitmill.llm.tables import Workbench, shuffle_partitions
-from traitmill.llm.tasks import Columns, arrow_schema, map_partitions, map_slices
+from traitmill.llm.tasks import Columns, arrow_schema, map_groups, map_partitions, map_slices
 
 SHORTEST_DEPTH = 16
 
@@ -168,10 +168,13 @@ def _rerank(blocks: DataFrame, splitters: np.ndarray, depth: int, offset: int, f
         states = (ranks << 1 | merged.is_later) * merged.shared[merged.places]
         return pa.table([questions["block"], questions["range"], binary_column(states, cuts)], schema=message_layout)
 
-    def update(stored: pa.Table, answers: pa.Table) -> pa.Table:
+    def update(rows: pa.Table) -> pa.Table:
+        # The block itself has no range, so it comes after its answers.
+        rows = rows.sort_by("range")
+        answers, stored = rows[:-1], rows[-1:]
         block = SuffixBlock.read(stored.to_pylist()[0])
         at, own = sort_block(block)
-        answered, _ = _records(answers.sort_by("range"), np.int64)
+        answered, _ = _records(answers, np.int64)
         states = np.zeros(len(block.states), np.int64)
         states[at] = answered[own.places] | own.is_later
         row = replace(block, states=states).as_row(depth + offset, following)
@@ -179,9 +182,9 @@ def _rerank(blocks: DataFrame, splitters: np.ndarray, depth: int, offset: int, f
 
     active = blocks.where("pairs > 0").select("block", "stretches", "states")
     tasks = min(len(splitters) + 1, shuffle_partitions(spark))
-    by_range = map_partitions(active, ask, _MESSAGES).repartitionById(tasks, F.col("range")).groupBy("range")
-    answers_by_block = by_range.applyInArrow(answer, _MESSAGES).groupBy("block")
-    return active.groupBy("block").cogroup(answers_by_block).applyInArrow(update, schema)
+    by_range = map_partitions(active, ask, _MESSAGES).repartitionById(tasks, F.col("range"))
+    with_answers = active.unionByName(map_groups(by_range, "range", answer, _MESSAGES), allowMissingColumns=True)
+    return map_groups(with_answers.repartition("block"), "block", update, schema)
 
 
 def _splitters(blocks: DataFrame, pairs: int) -> np.ndarray:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import io
+import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,7 @@ from traitmill.llm.worker_memory import enter_step, release_unused
 from traitmill.sources.scratch import fresh_folder
 
 SLICE_BYTES = 1 << 20
+_INPUT_BYTES_IN_MEMORY = 16 << 20
 _STRIPES = 512
 _ARCHIVE = "traitmill-code.zip"
 
@@ -61,13 +63,46 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enter_step(step)
-        for columns in work(batch for batch in batches if batch.num_rows):
+        for columns in work(_received_first(batch for batch in batches if batch.num_rows)):
             yield pa.record_batch(list(columns), schema=layout)
         release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+def _received_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, once the last has arrived. A large input waits in a temporary file.
+
+    A worker that answers while Spark is still sending can fill their connection in both directions. If a packet is
+    dropped then, each side may wait for the other forever.
+    """
+    if (batch := next(batches, None)) is None:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with tempfile.SpooledTemporaryFile(_INPUT_BYTES_IN_MEMORY) as waiting:
+        with pa.ipc.new_stream(waiting, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+            for batch in batches:
+                writer.write_batch(batch)
+        waiting.seek(0)
+        yield from pa.ipc.open_stream(waiting, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to each group of ``rows`` that are partitioned by an integer ``key``. Groups must be bounded."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in pairwise(run_bounds(batch[key].to_numpy())):
+                yield batch.slice(first, last - first)
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, group in groupby(runs(batches), lambda run: run[key][0].as_py()):
+            yield from (batch.columns for batch in work(pa.Table.from_batches(group)).to_batches())
+
+    return map_partitions(rows.sortWithinPartitions(key), each_group, schema)
+
+
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str, size: int = SLICE_BYTES
 ) -> DataFrame:
